@@ -1,0 +1,195 @@
+"""The valid outline of the ground inside any of a few polygons.
+
+Coordinates are put on a fine decimal lattice and crossings are kept as fractions, so every
+predicate is exact and shared borders cancel without leaving seams.
+"""
+
+from __future__ import annotations
+
+import bisect
+import itertools
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+
+_STEPS_PER_UNIT = 10**7
+_POLYGONS = pa.list_(pa.list_(pa.struct(dict.fromkeys(["xs", "ys"], pa.list_(pa.float64())))))
+_MERGED = pa.struct({"polygons": _POLYGONS, "exact": pa.string(), "size": pa.float64()})
+
+Position = tuple[int | Fraction, int | Fraction]
+Ring = list[Position]
+Polygon = list[Ring]
+Edge = tuple[Position, Position]
+
+
+def merge_lots(lots: pa.Array, is_last: pa.Array) -> pa.Array:
+    """Merge each array of members, which have either ``polygons`` or an ``exact`` outline.
+
+    A result that will be merged again is given as ``exact`` text, the last one as ``polygons``.
+    """
+    merged = []
+    for lot, last in zip(lots, is_last.to_pylist()):
+        polygons = outline(polygon for member in lot.as_py() for polygon in _read(member))
+        if last:
+            size = sum(_twice_size(ring) for polygon in polygons for ring in polygon)
+            written = [[_as_path(ring) for ring in polygon] for polygon in polygons]
+            merged.append({"polygons": written, "size": size / 2 / _STEPS_PER_UNIT**2})
+        else:
+            merged.append({"exact": json.dumps(polygons, default=str)})
+    return pa.array(merged, _MERGED)
+
+
+def _read(member: dict) -> list[Polygon]:
+    def exact(value: int | str) -> int | Fraction:
+        return Fraction(value) if isinstance(value, str) else value
+
+    if member["exact"] is not None:
+        polygons = json.loads(member["exact"])
+        return [[[(exact(x), exact(y)) for x, y in ring] for ring in rings] for rings in polygons]
+    return [[_on_lattice(ring) for ring in rings] for rings in member["polygons"]]
+
+
+def _on_lattice(path: dict) -> Ring:
+    return list(zip(*([round(v * _STEPS_PER_UNIT) for v in path[name]] for name in ("xs", "ys"))))
+
+
+def _as_path(ring: Ring) -> dict:
+    xs, ys = ([float(v / _STEPS_PER_UNIT) for v in values] for values in zip(*ring))
+    return {"xs": xs, "ys": ys}
+
+
+def outline(polygons: Iterable[Polygon]) -> list[Polygon]:
+    """Polygons whose rings neither cross nor overlap, each a shell followed by its holes."""
+    owners: dict[Edge, int] = defaultdict(int)
+    for number, rings in enumerate(polygons):
+        for p, q in itertools.chain.from_iterable(map(itertools.pairwise, rings)):
+            owners[min(p, q), max(p, q)] ^= 1 << number
+    faces = _ground_faces(_split_at_contacts(owners))
+    return [sorted(_rings(edges), key=_is_hole) for edges in faces]
+
+
+def _is_hole(ring: Ring) -> bool:
+    """Whether a ring that starts at its least position runs clockwise."""
+    return _turn(ring[-2], ring[0], ring[1]) < 0
+
+
+def _turn(p: Position, q: Position, r: Position) -> int | Fraction:
+    return (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+
+
+def _twice_size(ring: Ring) -> float:
+    return sum(float(_turn(ring[0], p, q)) for p, q in itertools.pairwise(ring))
+
+
+def _split_at_contacts(owners: dict[Edge, int]) -> dict[Edge, int]:
+    """Cut edges until they share only ends. An edge maps to a bit for each polygon it bounds."""
+    edges = [(p, q) for (p, q), bits in owners.items() if bits and p != q]
+    stops = [set(edge) for edge in edges]
+    for first, second in _close_pairs(edges):
+        (p, q), (r, s) = edges[first], edges[second]
+        at_p, at_q, at_r, at_s = _turn(r, s, p), _turn(r, s, q), _turn(p, q, r), _turn(p, q, s)
+        if at_p * at_q < 0 and at_r * at_s < 0:
+            part = Fraction(at_p) / (at_p - at_q)
+            crossing = (p[0] + part * (q[0] - p[0]), p[1] + part * (q[1] - p[1]))
+            stops[first].add(crossing)
+            stops[second].add(crossing)
+        else:
+            stops[first].update(v for v, off in ((r, at_r), (s, at_s)) if not off and p < v < q)
+            stops[second].update(v for v, off in ((p, at_p), (q, at_q)) if not off and r < v < s)
+    pieces: dict[Edge, int] = defaultdict(int)
+    for edge, positions in zip(edges, stops):
+        for piece in itertools.pairwise(sorted(positions)):
+            pieces[piece] ^= owners[edge]
+    return {piece: bits for piece, bits in pieces.items() if bits}
+
+
+def _close_pairs(edges: list[Edge], at_once: int = 128) -> Iterator[tuple[int, int]]:
+    """The pairs of edges whose boxes meet, found along a sweep in x."""
+    ends = np.array(edges, dtype=float).reshape(-1, 2, 2)
+    order = np.argsort(ends[:, 0, 0])
+    (left, bottom), (right, top) = ends[order].min(axis=1).T, ends[order].max(axis=1).T
+    for start in range(0, len(edges), at_once):
+        a = np.arange(start, min(start + at_once, len(edges)))[:, None]
+        b = np.arange(start, np.searchsorted(left, right[a].max(), side="right"))
+        meet = (a < b) & (left[b] <= right[a]) & (bottom[b] <= top[a]) & (top[b] >= bottom[a])
+        yield from order[start + np.argwhere(meet)].tolist()
+
+
+def _ground_faces(owners: dict[Edge, int]) -> list[list[Edge]]:
+    """The edges around each connected patch of ground, directed with the ground on their left.
+
+    A sweep over the positions in order keeps the edges under way from bottom to top, each with the
+    polygons that cover the space above it and the patch that this space belongs to.
+    """
+    leaving = defaultdict(list)
+    for p, q in owners:
+        leaving[p].append(q)
+    merged_into = {}
+
+    def patch_of(patch: int) -> int:
+        while patch in merged_into:
+            above = merged_into[patch]
+            merged_into[patch] = patch = merged_into.get(above, above)
+        return patch
+
+    new_patches = itertools.count(1)
+    under_way: list[tuple[Position, Position, int, int]] = []
+    border = []
+    for p in sorted(set(itertools.chain.from_iterable(owners))):
+        low = high = bisect.bisect_left(under_way, 0, key=lambda e: -_turn(e[0], e[1], p))
+        while high < len(under_way) and under_way[high][1] == p:
+            high += 1
+        cover, patch = under_way[low - 1][2:] if low else (0, 0)
+        top_patch = under_way[high - 1][3] if high else 0
+        starting = []
+        for q in _anticlockwise(p, leaving[p]):
+            above = cover ^ owners[p, q]
+            if not cover:
+                patch = next(new_patches)
+            if not (cover and above):
+                border.append((patch, (p, q) if above else (q, p)))
+            starting.append((p, q, above, patch))
+            cover = above
+        if cover and patch_of(patch) != patch_of(top_patch):
+            merged_into[patch_of(patch)] = patch_of(top_patch)
+        under_way[low:high] = starting
+
+    faces = defaultdict(list)
+    for patch, edge in border:
+        faces[patch_of(patch)].append(edge)
+    return list(faces.values())
+
+
+def _anticlockwise(p: Position, ahead: list[Position]) -> list[Position]:
+    if len(ahead) < 2:
+        return ahead
+    return sorted(ahead, key=lambda q: Fraction(q[1] - p[1]) / (q[0] - p[0] + abs(q[1] - p[1])))
+
+
+def _rings(edges: list[Edge]) -> Iterator[Ring]:
+    """Walk a face's edges, closing a ring whenever the walk meets itself.
+
+    The rings of one face touch without enclosing anything between them, so any walk finds the same
+    rings. Each starts at its least position.
+    """
+    onward = defaultdict(list)
+    for p, q in edges:
+        onward[p].append(q)
+    for start, exits in onward.items():
+        walk, steps = [start], {start: 0}
+        while exits or len(walk) > 1:
+            q = onward[walk[-1]].pop()
+            if q in steps:
+                ring = walk[steps[q]:]
+                least = ring.index(min(ring))
+                yield ring[least:] + ring[:least + 1]
+                for position in ring[1:]:
+                    del steps[position]
+                del walk[steps[q] + 1:]
+            else:
+                steps[q] = len(walk)
+                walk.append(q)

@@ -1,0 +1,60 @@
+"""Areas as rows of runs, and runs as rows of edges.
+
+Spark interprets the lambdas of its array functions but compiles generators, so a loop over edges is
+many times faster as ``explode`` and an aggregate. The exploded rows never leave the generated code
+of their stage: only runs, with their plain arrays of numbers, are ever shuffled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from zonetag.functions.planar import Edge, Path
+
+RUN = Path("xs", "ys")
+RUN_COLUMNS = ("polygon_no", "polygon_box", "ring_no", "run_start", "run_box", *RUN)
+
+
+def area_runs(areas: DataFrame) -> DataFrame:
+    """Split rows from ``parse_areas`` into runs: the area's other columns and ``RUN_COLUMNS``."""
+    ring = Path.of("_ring")
+    run = ring.run("run_start")
+    return (
+        areas.selectExpr("*", "posexplode(polygons) AS (polygon_no, _rings)")
+        .selectExpr("*", f"{Path.through('_rings').box.struct()} AS polygon_box")
+        .selectExpr("*", "posexplode(_rings) AS (ring_no, _ring)")
+        .selectExpr("*", f"explode({ring.run_starts}) AS run_start")
+        .selectExpr(
+            "* EXCEPT (polygons, box, _rings, _ring)",
+            f"{run.box.struct()} AS run_box",
+            *(f"{values} AS {name}" for values, name in zip(run, RUN)),
+        )
+    )
+
+
+def run_array(polygons: str, **fields: str) -> str:
+    """An SQL expression for all the runs of an area in one array, for work within its row.
+
+    A run has ``xs``, ``ys``, ``box``, ``start`` and the given fields. These are evaluated once per
+    ring and may use ``_polygon_no``, ``_ring_no`` and ``_ring``.
+    """
+    ring = Path.of("_at.ring")
+    run = ring.run("_start")
+    per_ring = "".join(f", '{name}', {sql}" for name, sql in fields.items())
+    rings = f"""flatten(transform({polygons}, (_rings, _polygon_no) ->
+        transform(_rings, (_ring, _ring_no) -> named_struct('ring', _ring{per_ring}))))"""
+    per_run = "".join(f", '{name}', _at.{name}" for name in fields)
+    return f"""flatten(transform({rings}, _at -> transform({ring.run_starts}, _start -> named_struct(
+        'xs', {run.xs}, 'ys', {run.ys}, 'box', {run.box.struct()}, 'start', _start{per_run}))))"""
+
+
+def with_edges(rows: DataFrame, path: Path = RUN, name: str = "edge") -> tuple[DataFrame, Edge]:
+    """Give each row once per position of its path, and return the edge that ends there.
+
+    The positions are numbered from 0 as ``{name}_no``. The edge at position 0 has no length: it is
+    the start of the path alone. A row without a path is kept once, with a null edge.
+    """
+    edge = Edge(*(f"{name}_{field}" for field in Edge._fields))
+    start, end = path.position(f"greatest({name}_no - 1, 0)"), path.position(f"{name}_no")
+    ends = rows.selectExpr("*", f"posexplode_outer({path.ys}) AS ({name}_no, {edge.y2})")
+    return ends.selectExpr("*", *(f"{sql} AS {c}" for sql, c in zip([*start, end.x], edge))), edge

@@ -1,0 +1,93 @@
+"""Finding the flaws of areas. Each area is judged alone, in generated code, within its own row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from zonetag.functions.planar import INSIDE, Box, Path, placement
+from zonetag.operators.columns import bind, named
+from zonetag.operators.runs import run_array, with_edges
+from zonetag.session import materialize
+
+# An area's flaw is the first of these that it has.
+FLAWS = ("bad_edges", "stray_hole", "nested_polygons")
+_BAD_EDGES, _STRAY_HOLE, _NESTED_POLYGONS = range(3)
+
+
+def area_flaws(areas: DataFrame, key: str) -> DataFrame:
+    """The ``key`` and ``flaw`` of every area that is not simple. ``areas`` is read twice.
+
+    ``bad_edges``: a ring has under three edges, or two edges share anything but the common end of
+    neighbours. ``stray_hole``: a hole lies beyond its shell or in another hole of its polygon.
+    ``nested_polygons``: some position is inside two polygons.
+    """
+    found = _edge_flaws(areas, key).union(_nesting_flaws(areas, key))
+    return found.groupBy(key).agg(*named(flaw=f"array{FLAWS}[min(flaw)]"))
+
+
+def simple_areas(areas: DataFrame, key: str) -> DataFrame:
+    """Keep the areas that have no flaw."""
+    areas = materialize(areas)
+    return areas.join(area_flaws(areas, key), key, "left_anti")
+
+
+def _edge_flaws(areas: DataFrame, key: str) -> DataFrame:
+    """Compare the edges of those runs of one area whose boxes meet."""
+    rows = bind(areas, _distinct=_without_repeats("polygons"))
+    rows = bind(
+        rows,
+        _runs=run_array(
+            "_distinct", polygon_no="_polygon_no", ring_no="_ring_no", edges="size(_ring.xs) - 1"
+        ),
+    )
+    run_pairs = (
+        rows.selectExpr(key, "_runs", "posexplode(_runs) AS (_first_no, _first)")
+        .selectExpr("*", "posexplode(_runs) AS (_second_no, _second)")
+        .where(f"_first_no <= _second_no AND {Box.of('_first.box').meets(Box.of('_second.box'))}")
+    )
+    firsts, a = with_edges(run_pairs, Path.of("_first"), "a")
+    firsts = firsts.where(a.box.meets(Box.of("_second.box")))
+    pairs, b = with_edges(firsts, Path.of("_second"), "b")
+    apart = "(_second.start + b_no - _first.start - a_no)"
+    neighbours = f"""_first.polygon_no = _second.polygon_no AND _first.ring_no = _second.ring_no
+        AND ({apart} = 1 OR {apart} = _first.edges - 1)"""
+    folds_back = f"{a.dx} * {b.dy} = {a.dy} * {b.dx} AND {a.dx} * {b.dx} + {a.dy} * {b.dy} < 0D"
+    in_order = "a_no > 0 AND b_no > IF(_first_no = _second_no, a_no, 0)"
+    flawed = f"_first.edges < 3 OR ({in_order} AND IF({neighbours}, {folds_back}, {a.meets(b)}))"
+    return pairs.where(flawed).selectExpr(key, f"{_BAD_EDGES} AS flaw")
+
+
+def _without_repeats(polygons: str) -> str:
+    """The polygons with positions that are repeated in succession given once."""
+    ring = Path.of("_ring")
+    moved = " OR ".join(f"{values}[_no] != get({values}, _no - 1)" for values in ring)
+    kept = f"filter(sequence(0, size({ring.xs}) - 1), _no -> _no = 0 OR {moved})"
+    thinned = Path(*(f"transform(_kept, _no -> {values}[_no])" for values in ring))
+    return f"""transform({polygons}, _rings -> transform(_rings, _ring -> transform(array({kept}),
+        _kept -> IF(size(_kept) = size({ring.xs}), _ring, {thinned.struct()}))[0]))"""
+
+
+def _nesting_flaws(areas: DataFrame, key: str) -> DataFrame:
+    """Place the first position of each ring; rings that do not touch lie where that one does."""
+    rings = f"""flatten(transform(polygons, (_rings, _polygon_no) -> transform(_rings,
+        (_ring, _ring_no) -> struct(_polygon_no AS polygon_no, _ring_no AS ring_no, _ring.xs,
+            _ring.ys, {Path.of("_ring").box.struct()} AS box))))"""
+    start = Path.of("_inner").position(0)
+    same_polygon = "_inner.polygon_no = _outer.polygon_no"
+    may_enclose = Box.of("_outer.box").covers(start.box)
+    ring_pairs = (
+        bind(areas.where("size(polygons) > 1 OR size(polygons[0]) > 1"), _all=rings)
+        .selectExpr(key, "_all", "posexplode(_all) AS (_inner_no, _inner)")
+        .selectExpr("*", "explode(_all) AS _outer")
+        .where(f"""IF({same_polygon},
+            _inner.ring_no NOT IN (0, _outer.ring_no) AND (_outer.ring_no = 0 OR {may_enclose}),
+            _inner.ring_no = 0 AND {may_enclose})""")
+        .selectExpr("*", f"IF({same_polygon}, _outer.ring_no, NULL) AS _own_ring_no")
+    )
+    edges, edge = with_edges(ring_pairs, Path.of("_outer"))
+    placed = edges.groupBy(key, "_inner_no", "_outer.polygon_no", "_own_ring_no").agg(
+        *named(enclosed=f"{placement(f'sum({edge.ray_crossing(start)})')} = {INSIDE}")
+    )
+    return placed.where("enclosed != (_own_ring_no <=> 0)").selectExpr(
+        key, f"IF(_own_ring_no IS NULL, {_NESTED_POLYGONS}, {_STRAY_HOLE}) AS flaw"
+    )
