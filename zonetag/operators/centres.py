@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import XY, double
@@ -32,7 +33,7 @@ def learn_centres(points: DataFrame, grid: Grid, k: int, seed: int = 0) -> list[
     )
     if summary.isEmpty():
         return []
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=12).fit(summary)
+    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=12).fit(summary.withColumn("features", array_to_vector("features")))
     centres, cost = _refine(points, [tuple(centre) for centre in model.clusterCenters()])
     if grid.n**2 <= k:
         cell_means, _, cell_cost = _means(points.selectExpr("*", "0D AS cost"), grid.home_cell())

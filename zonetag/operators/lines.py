@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from zonetag.functions import delimited
 from zonetag.operators.columns import bind, named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import IS_AREA, IS_EMPTY, IS_POINT, as_areas, with_geometry
+from zonetag.operators.geometry import (
+    IS_AREA,
+    IS_EMPTY,
+    IS_POINT,
+    as_areas,
+    as_points,
+    with_geometry,
+)
 
 
 @dataclass(frozen=True)

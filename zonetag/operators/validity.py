@@ -76,7 +76,7 @@ def _nesting_flaws(areas: DataFrame, key: str) -> DataFrame:
     same_polygon = "_inner.polygon_no = _outer.polygon_no"
     may_enclose = Box.of("_outer.box").covers(start.box)
     ring_pairs = (
-        bind(areas.where("size(polygons) > 1 OR size(polygons[0]) > 1"), _all=rings)
+        bind(areas.where("size(flatten(polygons)) > 1"), _all=rings)
         .selectExpr(key, "_all", "posexplode(_all) AS (_inner_no, _inner)")
         .selectExpr("*", "explode(_all) AS _outer")
         .where(f"""IF({same_polygon},
