@@ -1,95 +1,31 @@
-"""Reading and writing well-known text (WKT) with Spark's own string functions.
+"""Well-known text (WKT) in Spark's own string functions: reading points and writing areas.
 
-Text is *readable* if it is one point, line or polygon, one multi-geometry, or one flat collection
-of those, with finite coordinates and closed rings. Letter case, white space, a ``Z`` tag and third
-coordinates do not matter. A whole text such as ``POINT EMPTY`` is readable and has no parts.
-
-Every quantifier in the patterns is possessive, so text of any length is matched in one pass and
-without recursion.
+Points are the bulk of any input, so they are read in generated code. ``kernels.wkt`` reads all
+other kinds and says what counts as readable.
 """
 
 from __future__ import annotations
 
-from zonetag.functions.planar import Path
+from zonetag.functions.planar import XY
 
 AREA_KINDS = ("POLYGON", "MULTIPOLYGON")
 
+# The quantifiers are possessive, so that no text makes the matcher backtrack.
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:E[+-]?+\d++)?+"
-_THIRD = rf"(?:\s++{_NUMBER})?+"
-_POSITION = rf"{_NUMBER}\s++{_NUMBER}{_THIRD}"
-_TAG = r"\s*+Z?+\s*+"
-
-
-def _listed(item: str, at_least: int = 1) -> str:
-    return rf"\((?:\s*+{item}\s*+(?:,(?!\s*+\))|(?=\)))){{{at_least},}}+\)"
-
-
-_POINT = rf"\(\s*+{_POSITION}\s*+\)"
-_LINE = _listed(_POSITION, 2)
-_POLYGON = _listed(_listed(_POSITION, 4))
-_BODIES = {
-    "POINT": _POINT,
-    "LINESTRING": _LINE,
-    "POLYGON": _POLYGON,
-    "MULTIPOINT": _listed(f"(?:{_POINT}|{_POSITION})"),
-    "MULTILINESTRING": _listed(_LINE),
-    "MULTIPOLYGON": _listed(_POLYGON),
-}
-_MEMBER = "(?:" + "|".join(kind + _TAG + body for kind, body in _BODIES.items()) + ")"
-_KIND = "|".join([*_BODIES, "GEOMETRYCOLLECTION"])
-_GEOMETRY_TEXT = (
-    rf"(?i)\A\s*+(?=({_KIND}))"
-    rf"(?:{_MEMBER}|GEOMETRYCOLLECTION{_TAG}{_listed(_MEMBER)}|\1(?:\s*+Z)?+\s++EMPTY)\s*+\z"
-)
-_POINT_TEXT = rf"(?i)\A\s*+POINT{_TAG}\(\s*+({_NUMBER}\s++{_NUMBER}){_THIRD}\s*+\)\s*+\z"
-
-# These only take apart text that has matched _GEOMETRY_TEXT.
-_EACH_MEMBER = r"(?i)(?:POINT|LINESTRING|POLYGON)[^PLM]*+"
-_BETWEEN_POLYGONS = r"\)(?=\s*+,\s*+\(\s*+\()"
-_EACH_PATH = r"\(([^()]*+)\)"
-_EACH_POSITION = r"([^\s,]++)\s++([^\s,]++)[^,]*+"
-
-
-def point_coordinates(text: str) -> str:
-    """``[x, y]`` if the text is written as a non-empty point, else null."""
-    pair = f"regexp_extract_all({text}, r'{_POINT_TEXT}', 1)"
-    return rf"try_cast(split(get({pair}, 0), r'\s+') AS array<double>)"
-
-
-def geometry_kind(text: str) -> str:
-    """The leading keyword in upper case; ``''`` or null if the text breaks the grammar."""
-    return f"upper(regexp_extract({text}, r'{_GEOMETRY_TEXT}', 1))"
-
-
-def geometry_parts(text: str, kind: str) -> str:
-    """The parts of grammatical text, as ``array<struct<dimension, paths>>`` in text order.
-
-    A part of dimension 2 is one polygon, shell first. In a part of dimension 1 every path is a
-    line, and in a part of dimension 0 every position is a point.
-    """
-    members = f"""CASE WHEN NOT contains({text}, '(') THEN array()
-        WHEN {kind} = 'GEOMETRYCOLLECTION' THEN regexp_extract_all({text}, r'{_EACH_MEMBER}', 0)
-        ELSE array({text}) END"""
-    dimension = """CASE upper(regexp_extract(_member, '(?i)POIN|LINE|POLY', 0))
-        WHEN 'POLY' THEN 2 WHEN 'LINE' THEN 1 ELSE 0 END"""
-    pieces = f"IF({kind} = 'POLYGON', array(_member), split(_member, r'{_BETWEEN_POLYGONS}'))"
-    path = Path(*(
-        f"cast(regexp_extract_all(_path, r'{_EACH_POSITION}', {group}) AS array<double>)"
-        for group in (1, 2)
-    ))
-    paths = f"transform(regexp_extract_all(_piece, r'{_EACH_PATH}', 1), _path -> {path.struct()})"
-    part = f"named_struct('dimension', {dimension}, 'paths', {paths})"
-    return f"flatten(transform({members}, _member -> transform({pieces}, _piece -> {part})))"
+_POSITION = rf"({_NUMBER}\s++{_NUMBER})(?:\s++{_NUMBER})?+"
+_POINT = rf"(?i)\A\s*+POINT\s*+Z?+\s*+\(\s*+{_POSITION}\s*+\)\s*+\z"
 
 
-def rings_are_closed(parts: str) -> str:
-    ends = [f"{values}[0] = element_at({values}, -1)" for values in Path.of("_ring")]
-    closed = f"forall(_part.paths, _ring -> {' AND '.join(ends)})"
-    return f"forall({parts}, _part -> _part.dimension < 2 OR {closed})"
+def point_numbers(text: str) -> str:
+    """The part of a text that holds x and y if it is written as a non-empty point, else ``''``."""
+    return f"regexp_extract({text}, r'{_POINT}', 1)"
 
 
-def all_finite(*numbers: str) -> str:
-    return " AND ".join(f"abs({number}) < double('inf')" for number in numbers)
+def coordinates(numbers: str) -> XY:
+    """The values in a column of ``point_numbers``; they are infinite if they overflow a double."""
+    spaced = rf"IF(contains({numbers}, ' '), {numbers}, regexp_replace({numbers}, r'\s', ' '))"
+    x, y = (f"double(substring_index({spaced}, ' ', {end}))" for end in (1, -1))
+    return XY(f"IF({numbers} != '', {x}, NULL)", f"IF({numbers} != '', {y}, NULL)")
 
 
 def area_text(polygons: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from zonetag.kernels.lists import as_lists, offsets_of
+
 _LEAST_POSITIONS = 4
 
 
@@ -12,20 +14,16 @@ def thin_polygons(polygons: pa.Array, tolerance: float) -> pa.Array:
     """Thin the rings in a column of arrays of polygons, keeping their nesting."""
     rings = polygons.flatten().flatten()
     x, y = (rings.field(name).flatten().to_numpy() for name in ("xs", "ys"))
-    bounds = _offsets(rings.field("xs"))
+    bounds = offsets_of(rings.field("xs"))
     kept = _kept_positions(x + 1j * y, bounds, tolerance)
     new_bounds = np.append(0, np.cumsum(kept))[bounds]
-    paths = [pa.ListArray.from_arrays(new_bounds, values[kept]) for values in (x, y)]
+    paths = [as_lists(values[kept], new_bounds) for values in (x, y)]
     thinned = pa.StructArray.from_arrays(paths, names=["xs", "ys"])
     for nesting in (polygons.flatten(), polygons):
-        thinned = pa.ListArray.from_arrays(_offsets(nesting), thinned)
+        thinned = as_lists(thinned, offsets_of(nesting))
     return thinned
 
 
-def _offsets(lists: pa.Array) -> np.ndarray:
-    return np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-
-
 def _kept_positions(at: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
     """Keep the ends of each ring, then the farthest position of every gap that is too wide."""
     kept = np.zeros(len(at), dtype=bool)

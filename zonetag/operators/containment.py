@@ -30,7 +30,7 @@ from zonetag.operators.tiling import (
     points_on_tiles,
     size_census,
 )
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 
 _POINT = XY()
 _RUN_BOX, _POLYGON_BOX = Box.of("run_box"), Box.of("polygon_box")
@@ -147,7 +147,7 @@ class AreaIndex:
         """Pair points with runs, and name the columns that identify a point and a polygon."""
         own = points.columns
         if self.runs.is_small:
-            points, partitioning = spread(points, *own).distinct(), []
+            points, partitioning = points.distinct(), []
         else:
             # The number keeps equal rows from adding up their crossings. It decides neither a
             # partition nor a result, so a retried task is free to number its rows differently.

@@ -2,59 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetag.functions import wkt
-from zonetag.functions.planar import XY, Box, Path
+from zonetag.kernels.wkt import read_envelopes, read_geometries
 from zonetag.operators.columns import bind, other_columns
-from zonetag.session import spread
 
 IS_POINT = "(kind = 'POINT' AND box IS NOT NULL)"
 IS_AREA = f"(kind IN {wkt.AREA_KINDS} AND box IS NOT NULL)"
 IS_EMPTY = "(kind IS NOT NULL AND box IS NULL)"
 
-_COORDINATES = XY("_xy[0]", "_xy[1]")
+BOX_TYPE = "struct<minx: double, maxx: double, miny: double, maxy: double>"
+PATHS_TYPE = "array<struct<xs: array<double>, ys: array<double>>>"
+POLYGONS_TYPE = f"array<{PATHS_TYPE}>"
 
 
 def with_point(rows: DataFrame) -> DataFrame:
     """Add ``x`` and ``y``, which are null unless the text is a point."""
-    finite = wkt.all_finite(*_COORDINATES)
-    return bind(rows, _xy=wkt.point_coordinates("wkt")).selectExpr(
-        "* EXCEPT (_xy)",
-        f"IF({finite}, {_COORDINATES.x}, NULL) AS x",
-        f"IF({finite}, {_COORDINATES.y}, NULL) AS y",
+    extracted = rows.selectExpr("*", f"{wkt.point_numbers('wkt')} AS _numbers")
+    is_finite = "greatest(abs(x), abs(y)) < double('inf')"
+    return bind(extracted, **wkt.coordinates("_numbers")._asdict()).selectExpr(
+        "* EXCEPT (_numbers, x, y)",
+        f"IF({is_finite}, x, NULL) AS x",
+        f"IF({is_finite}, y, NULL) AS y",
     )
 
 
+def with_envelope(rows: DataFrame) -> DataFrame:
+    """Add the ``kind`` and the envelope ``box``. An empty geometry has a kind but no box."""
+    return _parsed(rows, read_envelopes, f"kind string, box {BOX_TYPE}")
+
+
 def with_geometry(rows: DataFrame) -> DataFrame:
-    """Add ``kind``, ``parts`` and the envelope ``box`` for geometry of any kind.
+    """Like ``with_envelope``, and add the ``parts``, each a ``dimension`` and ``paths``.
 
-    All three are null for unreadable text; an empty geometry has a kind but no box. Points, which
-    are most of any register, bypass the general grammar.
+    A part of dimension 2 is one polygon, shell first. In a part of dimension 1 every path is a
+    line, and in a part of dimension 0 every position is a point.
     """
-    path = Path(*(f"array({value})" for value in _COORDINATES))
-    point = f"array(named_struct('dimension', 0, 'paths', array({path.struct()})))"
-    rows = bind(rows, _xy=wkt.point_coordinates("wkt"))
-    rows = bind(rows, kind=f"IF(_xy IS NULL, {wkt.geometry_kind('wkt')}, 'POINT')")
-    rows = bind(
-        rows,
-        parts=f"""CASE WHEN _xy IS NOT NULL THEN {point}
-            WHEN kind != '' THEN {wkt.geometry_parts("wkt", "kind")} END""",
-    )
-    rows = bind(
-        rows,
-        _closed=wkt.rings_are_closed("parts"),
-        box=f"""CASE WHEN _xy IS NOT NULL THEN {_COORDINATES.box.struct()}
-            WHEN size(parts) > 0 THEN {Path.through("flatten(parts.paths)").box.struct()} END""",
-    )
-    readable = f"_closed AND (box IS NULL OR {wkt.all_finite(*Box.of('box'))})"
-    return rows.selectExpr(
-        "* EXCEPT (_xy, _closed, kind, parts, box)",
-        *(f"IF({readable}, {name}, NULL) AS {name}" for name in ("kind", "parts", "box")),
-    )
+    parts = f"array<struct<dimension: int, paths: {PATHS_TYPE}>>"
+    return _parsed(rows, read_geometries, f"kind string, box {BOX_TYPE}, parts {parts}")
+
+
+def _parsed(rows: DataFrame, reader: Callable, schema: str) -> DataFrame:
+    # Otherwise Catalyst would parse the text again for each filter on the result.
+    read_once = F.arrow_udf(reader, schema).asNondeterministic()
+    return rows.withColumn("_read", read_once("wkt")).selectExpr("* EXCEPT (_read)", "_read.*")
 
 
 def parse_points(rows: DataFrame) -> DataFrame:
@@ -64,7 +59,7 @@ def parse_points(rows: DataFrame) -> DataFrame:
 
 def parse_envelopes(rows: DataFrame) -> DataFrame:
     """Keep the rows that have an envelope, with ``box`` in place of the text."""
-    return with_geometry(rows).where("box IS NOT NULL").drop("wkt", "kind", "parts")
+    return with_envelope(rows).where("box IS NOT NULL").drop("wkt", "kind")
 
 
 def parse_areas(rows: DataFrame) -> DataFrame:
@@ -75,7 +70,7 @@ def parse_areas(rows: DataFrame) -> DataFrame:
 def parse_shapes(rows: DataFrame) -> DataFrame:
     """Keep, once each, the rows that hold more than a point: ``kind``, ``parts`` and ``box``."""
     others = with_point(rows).where("x IS NULL").select(*rows.columns)
-    return with_geometry(spread(others.distinct())).where("box IS NOT NULL").drop("wkt")
+    return with_geometry(others.distinct()).where("box IS NOT NULL").drop("wkt")
 
 
 def as_points(geometries: DataFrame, *columns: str) -> DataFrame:

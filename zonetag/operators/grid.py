@@ -105,21 +105,19 @@ class Axis:
         quotient = f"floor(({value} - {double(self.low)}) / {double(self.step)})"
         return f"int(least(greatest({quotient}, 0L), {self.cells - 1}L))"
 
-    def first_meeting(self, low: str) -> str:
-        return f"greatest({self._last_line(low, '<')}, 0)"
+    def last_line(self, compare: str, value: str, home: str) -> str:
+        """The number of the last cell line that compares so with a coordinate, as a cell's number.
 
-    def last_meeting(self, high: str) -> str:
-        return f"least({self._last_line(high, '<=')}, {self.cells - 1})"
-
-    def _last_line(self, value: str, compare: str) -> str:
-        """The number of the last cell line that compares so with ``value``, or -1."""
+        Rounding can put the coordinate's ``home`` one cell off, so its two lines have the last word.
+        """
+        lines = f"array({', '.join(map(double, self.bounds))})"
         if self.step <= 16 * math.ulp(max(abs(self.low), abs(self.high))):
             # Lines this close may coincide, and division no longer says which one is near.
-            lines = ", ".join(map(double, self.bounds))
-            return f"size(filter(array({lines}), _line -> _line {compare} {value})) - 1"
-        home = self.home(value)
-        passed = [f"int({self.bound(k)} {compare} {value})" for k in (home, f"{home} + 1")]
-        return f"{home} - 1 + {' + '.join(passed)}"
+            line = f"size(filter({lines}, _line -> _line {compare} {value})) - 1"
+        else:
+            line = f"""CASE WHEN get({lines}, {home} + 1) {compare} {value} THEN {home} + 1
+                WHEN get({lines}, {home}) {compare} {value} THEN {home} ELSE {home} - 1 END"""
+        return f"least(greatest({line}, 0), {self.cells - 1})"
 
 
 @dataclass(frozen=True)
@@ -165,19 +163,18 @@ class Grid:
         """An SQL expression for the one cell of a point."""
         return f"{self.x.home(point.x)} * {self.n} + {self.y.home(point.y)}"
 
-    def span(self, box: Box = BOX) -> str:
-        """An SQL expression for the box of the cell indexes that a box meets; null for none."""
-        indexes = Box(
-            self.x.first_meeting(box.minx),
-            self.x.last_meeting(box.maxx),
-            self.y.first_meeting(box.miny),
-            self.y.last_meeting(box.maxy),
-        )
-        return f"IF({box.meets(self.extent.box)}, {indexes.struct()}, NULL)"
-
-    def copy_to_cells(self, rows: DataFrame, box: Box = BOX) -> DataFrame:
-        """Copy each row to every cell that its box meets, touching included, as ``cell_id``."""
-        return cells_of_span(bind(rows, span=self.span(box)), str(self.n)).drop("span")
+    def with_span(self, rows: DataFrame) -> DataFrame:
+        """Add ``span``, the box of the cell indexes that a row's ``box`` meets; null for none."""
+        axes, compares = (self.x, self.x, self.y, self.y), ("<", "<=", "<", "<=")
+        homes = Box(*(f"_home_{bound}" for bound in Box._fields))
+        homed = rows.select("*", *named(**dict(zip(homes, map(Axis.home, axes, BOX)))))
+        span = Box(*map(Axis.last_line, axes, compares, BOX, homes))
+        meets_grid = BOX.meets(self.extent.box)
+        return bind(homed, span=f"IF({meets_grid}, {span.struct()}, NULL)").drop(*homes)
+
+    def copy_to_cells(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to every cell that its ``box`` meets, touching included, as ``cell_id``."""
+        return cells_of_span(self.with_span(rows), str(self.n)).drop("span")
 
     def histogram(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Aggregate rows in every cell that they meet. Cells that none meets are left out."""

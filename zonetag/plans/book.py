@@ -11,10 +11,10 @@ from zonetag.operators.geometry import (
     parse_areas,
     parse_envelopes,
     parse_points,
-    with_geometry,
+    with_envelope,
 )
 from zonetag.operators.grid import Extent, Grid
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 from zonetag.sources.tables import Tables
 
 # The number of partitions that grids are laid for unless a job is told otherwise: 7 by 7 cells.
@@ -31,7 +31,7 @@ class Book(Tables):
 
     def once(self, name: str, *columns: str) -> DataFrame:
         """Columns of a table, which must include its key, without repeated rows."""
-        return spread(self.read(name, *columns).distinct())
+        return self.read(name, *columns).distinct()
 
     def point_rows(self, *columns: str) -> DataFrame:
         """``poi_id``, the given columns, ``x`` and ``y`` of each row that is a point, repeats kept."""
@@ -43,7 +43,7 @@ class Book(Tables):
 
     def envelopes(self, name: str, *columns: str) -> DataFrame:
         """The given columns and the ``box`` of each row that has an envelope, repeats kept."""
-        return parse_envelopes(spread(self.read(name, *columns, "wkt")))
+        return parse_envelopes(self.read(name, *columns, "wkt"))
 
     def gridded_envelopes(self, partitions: int, *columns: str) -> tuple[Grid, DataFrame]:
         """The grid over all locations, and their ``envelopes``, parsed once for both."""
@@ -52,7 +52,7 @@ class Book(Tables):
 
     def gridded_points(self, partitions: int, *columns: str) -> tuple[Grid, DataFrame]:
         """The grid over all locations, and the rows among them that are points, repeats kept."""
-        parsed = with_geometry(spread(self.read("pois", *columns, "wkt")))
+        parsed = with_envelope(self.read("pois", *columns, "wkt"))
         located = materialize(parsed.where("box IS NOT NULL").select(*columns, "kind", "box"))
         return Grid.over(Extent.of(located), partitions), as_points(located, *columns)
 
@@ -86,13 +86,13 @@ class Book(Tables):
 
 def distinct_areas(rows: DataFrame) -> DataFrame:
     """Parse the areas among rows that have a key and ``wkt``, once each."""
-    return parse_areas(spread(rows.distinct()))
+    return parse_areas(rows.distinct())
 
 
 def first_match_index(rows: DataFrame) -> AreaIndex:
     """Index rows with ``wkt`` for tagging, where the first match in column order wins."""
     order = [name for name in rows.columns if name != "wkt"]
-    return AreaIndex.build(parse_areas(spread(first_of_each_shape(rows, order))))
+    return AreaIndex.build(parse_areas(first_of_each_shape(rows, order)))
 
 
 def with_empty_label(tagged: DataFrame) -> DataFrame:

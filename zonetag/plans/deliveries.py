@@ -8,7 +8,7 @@ from zonetag.functions import delimited
 from zonetag.operators.lines import BOUNDARY_LINES, POI_LINES, LineLayout, file_report, parse_lines
 from zonetag.plans.book import PARTITIONS
 from zonetag.plans.file_job import FileJob
-from zonetag.session import materialize, spread, work_folder
+from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
 from zonetag.sources.tables import Tables
 from zonetag.sources.text import deliver_files
@@ -40,7 +40,7 @@ def check_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_lines(poi_lines: DataFrame, boundary_lines: DataFrame) -> DataFrame:
     """The ``file_report`` of both sides' numbered lines."""
     pois, boundaries = (
-        file_report(parse_lines(spread(lines), layout)).selectExpr(f"'{layout.side}' AS side", "*")
+        file_report(parse_lines(lines, layout)).selectExpr(f"'{layout.side}' AS side", "*")
         for lines, layout in zip((poi_lines, boundary_lines), _LAYOUTS)
     )
     return pois.union(boundaries)
@@ -89,7 +89,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _parsed(spark: SparkSession, data_dir: str, layout: LineLayout) -> DataFrame:
-    return parse_lines(spread(Tables(spark, data_dir).read(f"{layout.side}_lines")), layout)
+    return parse_lines(Tables(spark, data_dir).read(f"{layout.side}_lines"), layout)
 
 
 def _job_on_archive(spark: SparkSession, data_dir: str, output: str | None, partitions: int) -> FileJob:

@@ -11,7 +11,7 @@ from zonetag.operators.geometry import first_of_each_shape, parse_areas
 from zonetag.operators.grid import BOX
 from zonetag.operators.lookup import Lookup
 from zonetag.plans.book import LABEL, PARTITIONS, Book
-from zonetag.session import materialize, spread, work_folder
+from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
 
 # No position is more than 28.3 m from the centre of its pixel.
@@ -32,7 +32,7 @@ def approx_tag_points(spark: SparkSession, data_dir: str, output: str | None = N
 
 def write_tag_lookup(boundaries: DataFrame, folder: str) -> None:
     """Store the map as a raster. Boundaries too vast for one are stored as they are."""
-    areas = materialize(parse_areas(spread(first_of_each_shape(boundaries, ["boundary_id"]))))
+    areas = materialize(parse_areas(first_of_each_shape(boundaries, ["boundary_id"])))
     is_vast = f"{BOX.size} > {PIXEL * _MOST_PIXELS_ACROSS}"
     store_table(raster.rasterize(areas.where(f"NOT {is_vast}"), "boundary_id", PIXEL), f"{folder}/raster")
     store_table(areas.where(is_vast), f"{folder}/vast")
@@ -83,7 +83,7 @@ def estimate_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = book.read("boundaries").groupBy("wkt").agg(
         *named(shape_id="min(boundary_id)", copies="count(*)")
     )
-    size = sampling.estimate_join(book.point_rows(), parse_areas(spread(shapes)))
+    size = sampling.estimate_join(book.point_rows(), parse_areas(shapes))
     return spark.range(1).selectExpr(*(f"{count}L AS {name}" for name, count in size._asdict().items()))
 
 

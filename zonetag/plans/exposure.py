@@ -12,7 +12,7 @@ from zonetag.operators.overlay import with_groups
 from zonetag.operators.tiling import points_on_tiles
 from zonetag.operators.timeline import along_timeline
 from zonetag.plans.book import HIGH_SEVERITY, Book, distinct_areas, first_match_index
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 
 VALUE = "coalesce(insured_value, 0) AS value"
 
@@ -164,7 +164,7 @@ def high_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         book.high_risk_boundaries().distinct().selectExpr("*", "unhex(sha2(wkt, 256)) AS digest")
     )
     shapes = boundaries.groupBy("digest", "wkt").agg(*named(shape_id="min(boundary_id)", copies="count(*)"))
-    shapes = materialize(with_groups(parse_areas(spread(shapes)), "shape_id"))
+    shapes = materialize(with_groups(parse_areas(shapes), "shape_id"))
     index = AreaIndex.build(shapes.select("shape_id", "group_id", "polygons", "box"))
     reached = index.hits(book.point_rows(VALUE)).drop("shape_id").distinct()
     regions = (

@@ -26,7 +26,7 @@ from zonetag.operators.lines import (
 )
 from zonetag.operators.shapes import shapes_in_areas
 from zonetag.plans.grids import grid_drawings
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 from zonetag.sources.folders import check_apart, check_replaceable, store_table
 from zonetag.sources.text import read_lines, write_lines
 
@@ -102,7 +102,7 @@ class FileJob:
         check_apart(spark, outputs, [self.input, self.reference_data])
         check_replaceable(spark, self.output)
         pois, boundaries = (
-            materialize(sort_out(spread(read_lines(spark, folder)), layout, reason))
+            materialize(sort_out(read_lines(spark, folder), layout, reason))
             for folder, layout, reason in [
                 (self.input, self.poi_layout, poi_reason),
                 (self.reference_data, self.boundary_layout, boundary_reason),

@@ -6,14 +6,15 @@ extent is that of the locations alone; boundaries never widen it.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetag.functions.planar import Box
 from zonetag.operators.box_join import join_boxes
-from zonetag.operators.columns import bind, named
-from zonetag.operators.geometry import with_geometry
+from zonetag.operators.columns import named
+from zonetag.operators.geometry import with_envelope
 from zonetag.operators.grid import (
     BOX,
     SPAN,
@@ -26,7 +27,7 @@ from zonetag.operators.grid import (
 )
 from zonetag.operators.lookup import Lookup
 from zonetag.plans.book import PARTITIONS, Book
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 
 SWEPT_PARTITIONS = (3, 8, 50, 200, 1000, 10000)
 
@@ -36,13 +37,13 @@ def geometry_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     pois = book.read("pois", "'poi' AS side", "poi_id AS record_id", "wkt")
     boundaries = book.read("boundaries", "'boundary'", "boundary_id", "wkt")
-    parsed = with_geometry(spread(pois.union(boundaries)))
+    parsed = with_envelope(pois.union(boundaries))
     return parsed.selectExpr("side", "record_id", "kind AS geometry_kind", "box.*").distinct()
 
 
 def poi_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box around all locations, with the number of rows and of those that have an envelope."""
-    parsed = with_geometry(spread(Book(spark, data_dir).read("pois", "wkt")))
+    parsed = with_envelope(Book(spark, data_dir).read("pois", "wkt"))
     return parsed.selectExpr(
         *BOX.extent().columns(), "count(*) AS poi_rows", "count(box) AS envelope_rows"
     )
@@ -93,9 +94,7 @@ def boundary_cells(spark: SparkSession, data_dir: str, partitions: int = PARTITI
     """Each boundary row with every occupied cell that it meets, or with null if it is dropped."""
     book = Book(spark, data_dir)
     grid, pois = book.gridded_envelopes(partitions)
-    boundaries = materialize(
-        book.envelopes("boundaries", "boundary_id").selectExpr("boundary_id", f"{grid.span()} AS span")
-    )
+    boundaries = materialize(grid.with_span(book.envelopes("boundaries", "boundary_id")))
     spans = cells_of_span(boundaries.select("span").distinct(), str(grid.n))
     kept = grid.join_cells(spans, grid.occupied(pois), "left_semi")
     copies = Lookup.measured(kept).join(boundaries, ["span"], how="left")
@@ -152,7 +151,7 @@ def grid_size_sweep(
     book = Book(spark, data_dir)
     first, pois = book.gridded_envelopes(settings[0])
     grids = [Grid.over(first.extent, partitions) for partitions in settings]
-    cells = _rows_per_cell(_rows_per_span(grids, pois, book.envelopes("boundaries")))
+    cells = _rows_per_cell(_rows_per_span(grids, pois, materialize(book.envelopes("boundaries"))))
     asked = f"array({', '.join(map(str, settings))})[grid_no]"
     return (
         cells.where("poi_rows > 0")
@@ -178,8 +177,8 @@ def cell_join_load(spark: SparkSession, data_dir: str, partitions: int = PARTITI
     boundaries = materialize(book.envelopes("boundaries"))
     outer, outer_span = Box.of("outer_box"), Box.of("outer_span")
     pairs = join_boxes(
-        bind(pois, span=grid.span()),
-        boundaries.groupBy("box").count().selectExpr("box AS outer_box", "count", f"{grid.span()} AS outer_span"),
+        grid.with_span(pois),
+        grid.with_span(boundaries.groupBy("box").count()).toDF("outer_box", "count", "outer_span"),
         BOX,
         outer,
         SPAN.meets(outer_span),
@@ -203,7 +202,7 @@ def cell_mode_audit(spark: SparkSession, data_dir: str, partitions: int = PARTIT
     """The locations that tagging cell by cell would silently drop or write more than once."""
     book = Book(spark, data_dir)
     grid, pois = book.gridded_envelopes(partitions, "poi_id", "insured_value")
-    pois = bind(pois, span=grid.span())
+    pois = grid.with_span(pois)
     mapped = grid.occupied(book.envelopes("boundaries")).selectExpr("cell_id", "true AS is_mapped")
     spans = (
         grid.join_cells(cells_of_span(pois.select("span").distinct(), str(grid.n)), mapped, "left")
@@ -222,9 +221,12 @@ def cell_mode_audit(spark: SparkSession, data_dir: str, partitions: int = PARTIT
 def _rows_per_span(grids: Sequence[Grid], pois: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Count both inputs by the span of cells that they meet in each grid, before any is copied."""
     sides = pois.selectExpr("box", "true AS is_poi").union(boundaries.selectExpr("box", "false"))
-    spans = ", ".join(f"({no}, {grid.n}, {grid.span()})" for no, grid in enumerate(grids))
+    spans = [
+        grid.with_span(sides).selectExpr("is_poi", f"{no} AS grid_no", f"{grid.n} AS n", "span")
+        for no, grid in enumerate(grids)
+    ]
     return (
-        sides.selectExpr("is_poi", f"inline(array({spans})) AS (grid_no, n, span)")
+        functools.reduce(DataFrame.union, spans)
         .groupBy("grid_no", "n", "span")
         .agg(*named(poi_rows="count_if(is_poi)", boundary_rows="count_if(NOT is_poi)"))
     )

@@ -12,7 +12,7 @@ from zonetag.operators.geometry import parse_areas
 from zonetag.operators.reshape import merge_groups
 from zonetag.operators.validity import simple_areas
 from zonetag.plans.book import Book, distinct_areas
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 
 # Shared ground up to this size is a sliver and is not reported.
 SLIVER = 0.1
@@ -63,7 +63,7 @@ def dissolve_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("risk_label", "wkt")
         .agg(*named(shape_id="min(boundary_id)", copies="count(*)"))
     )
-    simple = simple_areas(parse_areas(spread(shapes)), "shape_id")
+    simple = simple_areas(parse_areas(shapes), "shape_id")
     grouped = materialize(overlay.with_groups(simple, "shape_id", same=["risk_label"]))
     members = grouped.groupBy("group_id", "risk_label").agg(*named(member_count="sum(copies)"))
     return members.join(merge_groups(grouped, "shape_id"), "group_id").select(

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import Box
 from zonetag.operators import balancing
 from zonetag.operators.centres import assign_to_centres, learn_centres
-from zonetag.operators.geometry import with_geometry
+from zonetag.operators.geometry import with_envelope
 from zonetag.operators.grid import Extent, Grid, numbered
 from zonetag.plans.book import PARTITIONS, Book
-from zonetag.session import materialize, spread, work_folder
+from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
 from zonetag.sources.place_store import PlaceStore
 
@@ -30,7 +30,7 @@ def copartition_by_cell(
     meets. A crowded cell is written by many tasks. Returns where each stored copy is found.
     """
     book, output = Book(spark, data_dir), output or work_folder(spark, "by-cell")
-    pois = materialize(_with_envelope(book.read("pois")))
+    pois = materialize(_located(book.read("pois")))
     grid = Grid.over(Extent.of(pois), partitions)
     kept = materialize(numbered(grid.occupied(pois)))
 
@@ -39,7 +39,7 @@ def copartition_by_cell(
         read_back = store_table(copies.hint("rebalance", "partition_no"), f"{output}/{table}", "partition_no")
         return read_back.selectExpr(f"'{side}' AS side", "partition_no", f"{side}_id AS record_id")
 
-    boundaries = _with_envelope(book.read("boundaries"))
+    boundaries = _located(book.read("boundaries"))
     return stored(pois, "pois", "poi").union(stored(boundaries, "boundaries", "boundary"))
 
 
@@ -47,7 +47,7 @@ def window_read(
     spark: SparkSession, data_dir: str, output: str | None = None, fractions: Extent = WINDOW
 ) -> DataFrame:
     """Store the locations by place, then fetch those in a map window from part of the store."""
-    pois = materialize(_with_envelope(Book(spark, data_dir).read("pois", "poi_id", "wkt").distinct()))
+    pois = materialize(_located(Book(spark, data_dir).read("pois", "poi_id", "wkt").distinct()))
     extent = Extent.of(pois)
     store = PlaceStore(spark, output or work_folder(spark, "by-place"))
     store.write(pois, Grid.over(extent, PARTITIONS), "poi_id")
@@ -82,7 +82,7 @@ def learned_partition_centres(
     """Learn centres that make compact partitions, store them, and assign each location to one."""
     output = output or work_folder(spark, "centres")
     grid, rows = Book(spark, data_dir).gridded_points(partitions, "poi_id")
-    points = materialize(spread(rows.distinct()))
+    points = materialize(rows.distinct())
     centres = [(no, float(x), float(y)) for no, (x, y) in enumerate(learn_centres(points, grid, partitions))]
     table = spark.createDataFrame(centres, "partition_no int, centre_x double, centre_y double")
     store_table(table.coalesce(1), output)
@@ -95,8 +95,8 @@ def assign_to_stored_centres(points: DataFrame, folder: str) -> DataFrame:
     return assign_to_centres(points, [(x, y) for _, x, y in stored]).drop("cost")
 
 
-def _with_envelope(rows: DataFrame) -> DataFrame:
-    return with_geometry(spread(rows)).where("box IS NOT NULL").drop("kind", "parts")
+def _located(rows: DataFrame) -> DataFrame:
+    return with_envelope(rows).where("box IS NOT NULL").drop("kind")
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ from zonetag.operators.containment import AreaIndex
 from zonetag.operators.geometry import first_of_each_shape, parse_areas
 from zonetag.operators.nearest import nearest_areas
 from zonetag.plans.book import LABEL, Book
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 
 
 def nearest_boundary_within(spark: SparkSession, data_dir: str, within: float = 2000.0) -> DataFrame:
     """Each location with its nearest boundary, or with nulls if none is within the distance."""
     book = Book(spark, data_dir)
     points = materialize(book.points())
-    areas = parse_areas(spread(first_of_each_shape(book.boundaries(), ["boundary_id"])))
+    areas = parse_areas(first_of_each_shape(book.boundaries(), ["boundary_id"]))
     nearest = nearest_areas(points, areas, "boundary_id", within=within)
     every = points.join(nearest, points.columns, "left")
     return every.selectExpr("poi_id", "boundary_id", LABEL, "distance AS distance_m")
@@ -27,7 +27,7 @@ def k_nearest_boundaries(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     """The ``k`` nearest high-risk boundaries of each location, however far away they are."""
     book = Book(spark, data_dir)
     rivals = first_of_each_shape(book.high_risk_boundaries().distinct(), ["boundary_id"], keep=k)
-    nearest = nearest_areas(book.points(), parse_areas(spread(rivals)), "boundary_id", k)
+    nearest = nearest_areas(book.points(), parse_areas(rivals), "boundary_id", k)
     return nearest.selectExpr("poi_id", "rank AS nearness_rank", "boundary_id", "distance AS distance_m")
 
 

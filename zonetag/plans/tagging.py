@@ -12,7 +12,7 @@ from zonetag.operators.geometry import first_of_each_shape, parse_areas, parse_s
 from zonetag.operators.grid import BOX
 from zonetag.operators.shapes import shapes_in_areas
 from zonetag.plans.book import LABEL, Book, first_match_index
-from zonetag.session import materialize, spread, work_folder
+from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
 from zonetag.sources.tables import ROW_ADDRESS
 
@@ -64,7 +64,7 @@ def tag_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag footprints, lines and other shapes with the lowest-id boundary that contains them whole."""
     book = Book(spark, data_dir)
     shapes = materialize(parse_shapes(book.read("pois", "poi_id", "wkt")))
-    areas = parse_areas(spread(first_of_each_shape(book.boundaries(), ["boundary_id"])))
+    areas = parse_areas(first_of_each_shape(book.boundaries(), ["boundary_id"]))
     first = (
         shapes_in_areas(shapes.drop("kind"), areas)
         .groupBy("poi_id")

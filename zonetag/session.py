@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 import weakref
@@ -18,10 +17,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Geometry costs far more per byte than Spark assumes when it sizes the tasks of a small input.
-_BYTES_WORTH_A_TASK = 48 * 1024
-_BYTES_SPARK_GIVES_A_TASK = 2 * 1024 * 1024
-
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -64,12 +59,3 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle has before Spark merges small ones."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal out rows that Spark would leave to a few cores. A large input is not touched."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if not _BYTES_WORTH_A_TASK < size < cores * _BYTES_SPARK_GIVES_A_TASK:
-        return rows
-    return rows.repartition(min(cores, math.ceil(size / _BYTES_WORTH_A_TASK)), *by)

@@ -13,7 +13,7 @@ from zonetag.operators.lines import (
     sort_out,
     tag_point_lines,
 )
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 from zonetag.sources.text import watch_lines
 from zonetag.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ class FileTagging(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watched: str, boundary_lines: DataFrame):
         super().__init__(spark, folder)
         self._watched = watched
-        boundaries = materialize(sort_out(spread(boundary_lines), BOUNDARY_LINES, "fault"))
+        boundaries = materialize(sort_out(boundary_lines, BOUNDARY_LINES, "fault"))
         self._index = AreaIndex.build(labelled_areas(boundaries))
         self._tagged = self.table("tagged", "file_name string, poi_text string, risk_label string")
         self.quarantine = self.table("quarantine", "file_name string, reason string, line_text string")
@@ -36,7 +36,7 @@ class FileTagging(StreamJob):
         return watch_lines(self.spark, self._watched)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        lines = materialize(sort_out(spread(rows), POI_LINES, POI_LINES.refusal))
+        lines = materialize(sort_out(rows, POI_LINES, POI_LINES.refusal))
         self.quarantine.write(batch, refused(lines).hint("rebalance"))
         tagged = tag_point_lines(lines.where("reason IS NULL"), self._index)
         self._tagged.write(batch, tagged.withColumnRenamed("payload", "poi_text"))

@@ -8,7 +8,7 @@ from zonetag.functions.planar import INSIDE, OUTSIDE
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.geometry import parse_areas, parse_points
-from zonetag.session import materialize, spread
+from zonetag.session import materialize
 from zonetag.streaming.job import HOUR_MICROS, StreamJob, delay_exceeds
 
 ALERT_DISTANCE = 500.0
@@ -46,7 +46,7 @@ class FireAlerts(StreamJob):
         return outlines.where("observed_at IS NOT NULL").drop("received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        outlines = AreaIndex.build(parse_areas(spread(rows.distinct())), reach=self._within)
+        outlines = AreaIndex.build(parse_areas(rows.distinct()), reach=self._within)
         sightings = outlines.near(outlines.candidates(self._points)).selectExpr(
             *self._KEY,
             "observed_at AS warned_at",
@@ -112,7 +112,7 @@ class ChangesInActiveFires(StreamJob):
         outlines = events.where("is_outline").selectExpr(
             "event_id AS perimeter_id", "subject_id AS fire_id", "micros AS observed", "is_fresh AS is_fresh_outline", "wkt"
         )
-        matches = AreaIndex.build(parse_areas(spread(outlines))).matches(
+        matches = AreaIndex.build(parse_areas(outlines)).matches(
             parse_points(events.where("NOT is_outline")),
             f"(is_fresh OR is_fresh_outline) AND micros >= observed AND micros < observed + {active}L",
         )
