@@ -6,7 +6,6 @@ The values they work on are:
 * edge: ``struct<x1, y1, x2, y2>``
 * box: ``struct<minx, maxx, miny, maxy>``, always closed
 * path: ``struct<xs, ys>``, the coordinates of its positions; a ring ends where it starts
-* run: a stretch of a path, short enough for its box to stand in for its edges in a search
 * polygon: an array of rings, shell first
 """
 
@@ -21,8 +20,6 @@ OUTSIDE, BORDER, INSIDE = 0, 1, 2
 # A few units in the last place of a double, relative to its size.
 _ROUNDING = 5e-16
 
-EDGES_PER_RUN = 32
-
 
 def double(value: float) -> str:
     """A literal that reads back as exactly ``value``."""
@@ -121,6 +118,32 @@ class Box(NamedTuple):
         )
 
 
+POINT, BOX = XY(), Box.of("box")
+
+
+class Extent(NamedTuple):
+    """A box whose bounds are known numbers. They are all ``None`` for the extent of nothing."""
+
+    minx: float
+    maxx: float
+    miny: float
+    maxy: float
+
+    @property
+    def box(self) -> Box:
+        return Box(*map(double, self))
+
+    def part(self, fractions: Extent) -> Extent:
+        """The box whose bounds lie at the given fractions of this one's width and height."""
+        width, height = self.maxx - self.minx, self.maxy - self.miny
+        return Extent(
+            self.minx + width * fractions.minx,
+            self.minx + width * fractions.maxx,
+            self.miny + height * fractions.miny,
+            self.miny + height * fractions.maxy,
+        )
+
+
 class Edge(NamedTuple):
     """The four coordinate expressions of a straight edge."""
 
@@ -149,6 +172,10 @@ class Edge(NamedTuple):
     def dy(self) -> str:
         return f"({self.y2} - {self.y1})"
 
+    @property
+    def is_dot(self) -> str:
+        return f"({self.x1} = {self.x2} AND {self.y1} = {self.y2})"
+
     @property
     def squared_length(self) -> str:
         return _squared_length(self.dx, self.dy)
@@ -162,10 +189,6 @@ class Edge(NamedTuple):
         xs, ys = f"({self.x1}, {self.x2})", f"({self.y1}, {self.y2})"
         return Box(f"least{xs}", f"greatest{xs}", f"least{ys}", f"greatest{ys}")
 
-    def struct(self) -> str:
-        fields = ", ".join(f"'{name}', {value}" for name, value in self._asdict().items())
-        return f"named_struct({fields})"
-
     def at(self, fraction: str) -> XY:
         """The position that lies the given fraction of the way from start to end."""
         return XY(f"({self.x1} + {fraction} * {self.dx})", f"({self.y1} + {fraction} * {self.dy})")
@@ -188,12 +211,17 @@ class Edge(NamedTuple):
         reach = f"({double(_ROUNDING)} * ({magnitude}) + {double(slack)})"
         return f"(abs({self.cross(p)}) <= {reach} * (abs({self.dx}) + abs({self.dy})))"
 
-    def meets(self, other: Edge) -> str:
-        """Whether two edges share a position: crossing, touching and overlapping all count."""
-        return f"({self.box.meets(other.box)} AND {self._parts(other)} AND {other._parts(self)})"
+    def straddles(self, other: Edge) -> str:
+        """Whether the edge reaches the line of another.
 
-    def _parts(self, other: Edge) -> str:
-        return f"signum({self.cross(other.start)}) * signum({self.cross(other.end)}) <= 0D"
+        Two edges share a position if their boxes meet and each straddles the other.
+        """
+        return f"signum({other.cross(self.start)}) * signum({other.cross(self.end)}) <= 0D"
+
+    def opposes(self, other: Edge) -> str:
+        """Whether two edges run in exactly opposite directions."""
+        is_parallel = f"{self.dx} * {other.dy} = {self.dy} * {other.dx}"
+        return f"({is_parallel} AND {self.dx} * {other.dx} + {self.dy} * {other.dy} < 0D)"
 
     def distance(self, p: XY) -> str:
         """The distance to ``p``; exactly 0 on the edge, and exact beside a level or upright one."""
@@ -207,7 +235,8 @@ class Edge(NamedTuple):
 
     def level_with(self, p: XY) -> str:
         """Whether the edge reaches the height of ``p``, without which it crosses no ray from it."""
-        return f"({p.y} >= {self.box.miny} AND {p.y} <= {self.box.maxy})"
+        y1, y2, y = self.y1, self.y2, p.y
+        return f"IF({y2} > {y}, {y1} <= {y}, {y1} >= {y} OR {y2} = {y})"
 
     def ray_crossing(self, p: XY, slack: float = 0.0) -> str:
         """1 if a ray from ``p`` to the right crosses the edge, else 0; NaN if ``p`` is on it."""
@@ -239,22 +268,6 @@ class Path(NamedTuple):
     def box(self) -> Box:
         return Box(*(f"array_{end}({values})" for values in self for end in ("min", "max")))
 
-    @property
-    def edges(self) -> str:
-        """The array of the path's edges."""
-        starts = [f"slice({values}, 1, size({self.xs}) - 1)" for values in self]
-        ends = [f"slice({values}, 2, size({self.xs}) - 1)" for values in self]
-        fields = ", ".join(f"{name}: double" for name in Edge._fields)
-        return f"cast(arrays_zip({', '.join(starts + ends)}) AS array<struct<{fields}>>)"
-
-    @property
-    def run_starts(self) -> str:
-        """The array of the positions, counted from 0, at which the path's runs start."""
-        return f"sequence(0, greatest(size({self.xs}) - 2, 0), {EDGES_PER_RUN})"
-
-    def run(self, start: str) -> Path:
-        return Path(*(f"slice({values}, {start} + 1, {EDGES_PER_RUN + 1})" for values in self))
-
     def position(self, number: str | int) -> XY:
         return XY(f"get({self.xs}, {number})", f"get({self.ys}, {number})")
 
@@ -273,29 +286,3 @@ def placement(crossings: str) -> str:
 
 def placement_name(code: str) -> str:
     return f"CASE {code} WHEN {INSIDE} THEN 'inside' WHEN {BORDER} THEN 'border' ELSE 'outside' END"
-
-
-def total(items: str, name: str, value: str) -> str:
-    """The sum of ``value`` over an array whose element goes by ``name``."""
-    return f"aggregate({items}, 0D, (_sum, {name}) -> _sum + {value})"
-
-
-def signed_ring_size(ring: Path) -> str:
-    """The shoelace size of a ring, positive if it runs anticlockwise.
-
-    Heights count from the ring's own first position, so far-off coordinates lose no digits.
-    """
-    e, base = Edge.of("_edge"), ring.position(0).y
-    trapezium = f"({e.x1} - {e.x2}) * (({e.y1} - {base}) + ({e.y2} - {base}))"
-    return f"({total(ring.edges, '_edge', trapezium)} / 2D)"
-
-
-def area_size(polygons: str) -> str:
-    """The sizes of all shells less the sizes of all holes."""
-    size = f"IF(_ring_no = 0, 1D, -1D) * abs({signed_ring_size(Path.of('_ring'))})"
-    sizes = f"transform({polygons}, _rings -> transform(_rings, (_ring, _ring_no) -> {size}))"
-    return total(f"flatten({sizes})", "_size", "_size")
-
-
-def total_length(paths: str) -> str:
-    return total(paths, "_path", total(Path.of("_path").edges, "_edge", Edge.of("_edge").length))

@@ -14,11 +14,14 @@ AREA_KINDS = ("POLYGON", "MULTIPOLYGON")
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:E[+-]?+\d++)?+"
 _POSITION = rf"({_NUMBER}\s++{_NUMBER})(?:\s++{_NUMBER})?+"
 _POINT = rf"(?i)\A\s*+POINT\s*+Z?+\s*+\(\s*+{_POSITION}\s*+\)\s*+\z"
+# The usual spelling, which is checked several times faster.
+_PLAIN_POINT = r"\APOINT \(-?[0-9]++\.?[0-9]*+ -?[0-9]++\.?[0-9]*+\)\z"
 
 
 def point_numbers(text: str) -> str:
     """The part of a text that holds x and y if it is written as a non-empty point, else ``''``."""
-    return f"regexp_extract({text}, r'{_POINT}', 1)"
+    return f"""IF({text} RLIKE r'{_PLAIN_POINT}', substring({text}, 8, octet_length({text}) - 8),
+        regexp_extract({text}, r'{_POINT}', 1))"""
 
 
 def coordinates(numbers: str) -> XY:

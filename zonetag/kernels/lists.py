@@ -1,4 +1,4 @@
-"""Taking Arrow's list columns apart and putting them together, without a loop over rows."""
+"""Taking Arrow's nested columns apart and putting them together, without a loop over rows."""
 
 from __future__ import annotations
 
@@ -6,10 +6,23 @@ import numpy as np
 import pyarrow as pa
 
 
+def offsets_from(lengths: np.ndarray) -> np.ndarray:
+    """Where lists of these lengths start among all their items, and where the last one ends."""
+    return np.append(0, np.cumsum(lengths))
+
+
 def offsets_of(lists: pa.Array) -> np.ndarray:
-    """Where each list starts among the flattened items, and where the last one ends."""
-    return np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    return offsets_from(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def owners_of(lists: pa.Array) -> np.ndarray:
+    """For each of the flattened items, the number of its list."""
+    return np.repeat(np.arange(len(lists)), np.diff(offsets_of(lists)))
 
 
 def as_lists(items: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
+
+
+def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

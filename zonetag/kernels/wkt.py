@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zonetag.kernels.lists import as_lists, offsets_of
+from zonetag.kernels.lists import as_lists, as_struct, offsets_from, offsets_of
+from zonetag.kernels.subdivision import subdivide
 
 
 def _listed(item: str, at_least: int = 1) -> str:
@@ -46,7 +47,7 @@ _AROUND_A_POSITION = string.ascii_uppercase + string.whitespace + "()"
 
 
 def read_geometries(texts: pa.Array) -> pa.Array:
-    """A struct of ``kind``, ``box`` and ``parts`` for each readable text, and null for any other."""
+    """A struct of ``kind``, ``box`` and ``parts`` for each readable text; null for any other."""
     texts = pc.ascii_trim_whitespace(pc.ascii_upper(texts.fill_null("")))
     is_readable = _flags(pc.match_substring_regex(texts, _GEOMETRY))
     is_filled = is_readable & ~_flags(pc.ends_with(texts, "EMPTY"))
@@ -64,7 +65,16 @@ def read_geometries(texts: pa.Array) -> pa.Array:
 def read_envelopes(texts: pa.Array) -> pa.Array:
     """Like ``read_geometries``, without the parts."""
     kind, box, _ = read_geometries(texts).flatten()
-    return _struct(kind=kind, box=box)
+    return as_struct(kind=kind, box=box)
+
+
+def read_pieces(texts: pa.Array) -> pa.Array:
+    """Like ``read_geometries``, with the ``pieces`` of all polygons in place of the parts."""
+    kind, box, parts = read_geometries(texts).flatten()
+    dimension, paths = parts.flatten().flatten()
+    is_polygon = dimension.to_numpy() == 2
+    polygons = as_lists(paths.filter(is_polygon), offsets_from(is_polygon)[offsets_of(parts)])
+    return as_struct(kind=kind, box=box, pieces=subdivide(polygons))
 
 
 def _read_positions(split_texts: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
@@ -90,17 +100,13 @@ def _read_positions(split_texts: pa.ListArray) -> tuple[pa.StructArray, np.ndarr
         for axis, values in [("x", x), ("y", y)]
         for end, pick in [("min", np.minimum), ("max", np.maximum)]
     }
-    all_parts = _struct(
+    all_parts = as_struct(
         dimension=dimension[starts_part].astype(np.int32),
-        paths=as_lists(_struct(xs=as_lists(x, paths), ys=as_lists(y, paths)), parts),
+        paths=as_lists(as_struct(xs=as_lists(x, paths), ys=as_lists(y, paths)), parts),
     )
     nested = as_lists(all_parts, np.searchsorted(paths[parts], geometries))
-    return _struct(box=_struct(**box), parts=nested), np.minimum.reduceat(is_sound, geometries[:-1])
+    return as_struct(box=as_struct(**box), parts=nested), np.minimum.reduceat(is_sound, geometries[:-1])
 
 
 def _flags(booleans: pa.Array) -> np.ndarray:
     return booleans.to_numpy(zero_copy_only=False, writable=True)
-
-
-def _struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -1,24 +1,25 @@
 """Ways to divide points into partitions of even load, for books too skewed for a uniform grid.
 
-Points are rows with ``x`` and ``y``. They are read several times, so materialize them first. No
-step sorts them or gathers a partition: each pass is an aggregate, and only cuts come back from it.
+Points are rows with ``x`` and ``y``. No step sorts them or gathers a partition: each pass over them
+is an aggregate, and only cuts come back from it.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import XY, Box, double
+from zonetag.functions.planar import POINT, Box, double
 from zonetag.operators.columns import named
-from zonetag.operators.grid import Extent, Grid
+from zonetag.operators.grid import Grid, materialize_with_extent
 from zonetag.operators.lookup import SALT, Lookup
-from zonetag.session import materialize
+from zonetag.session import materialize, materialize_and_measure
 
-_POINT = XY()
 _DEPTHS_PER_PASS = 7
+_CELL_ROW_BYTES = 32
 _BINS = 4096
 _QUANTILE_ACCURACY = 2000
 
@@ -28,29 +29,32 @@ def split_cells(points: DataFrame, grid: Grid, most_points: int, most_splits: in
 
     A cell is left whole if all its points coincide or it comes from ``most_splits`` splits. Each
     pass counts several depths at once and hands only the points of cells still overfull to the next.
+    ``points`` is read twice.
     """
     if not 0 <= most_splits <= 30:
         raise ValueError(f"most_splits must be from 0 to 30, got {most_splits}")
     i, j = grid.x.home("x"), grid.y.home("y")
-    cell = Box(grid.x.bound(i), grid.x.bound(f"{i} + 1"), grid.y.bound(j), grid.y.bound(f"{j} + 1"))
+    cell = Box(*map(grid.x.bound, (i, f"{i} + 1")), *map(grid.y.bound, (j, f"{j} + 1")))
     # A path is its quarters as digits in base four, behind a leading 1.
-    left = points.selectExpr("x", "y", f"{grid.home_cell()} AS cell_id", "1L AS path", *cell.columns())
+    left = points.select("x", "y", *named(cell_id=grid.home_cell(), path="1L", **cell._asdict()))
     leaves = []
     for first in range(0, most_splits + 1, _DEPTHS_PER_PASS):
         last = min(first + _DEPTHS_PER_PASS - 1, most_splits)
         for _ in range(max(first, 1), last + 1):
             left = _into_quarters(left)
-        cells = materialize(_count_depths(left, first, last, most_points, most_splits))
+        is_overfull = f"splits AND depth = {last}"
+        cells, (count,) = materialize_and_measure(
+            _count_depths(left, first, last, most_points, most_splits), f"count_if({is_overfull})"
+        )
         leaves.append(cells.where("NOT splits"))
-        overfull = cells.where(f"splits AND depth = {last}").select("cell_id", "path")
-        if not (count := overfull.count()):
+        if not count:
             break
-        lookup = Lookup.bounded(overfull, 32 * count)
+        overfull = cells.where(is_overfull).select("cell_id", "path")
+        lookup = Lookup.bounded(overfull, count * _CELL_ROW_BYTES)
         left = materialize(lookup.join(left, ["cell_id", "path"], how="left_semi").drop(SALT))
-    result = leaves[0]
-    for more in leaves[1:]:
-        result = result.union(more)
-    return result.selectExpr("cell_id", "substring(conv(path, 10, 4), 2) AS split_path", "poi_rows")
+    return functools.reduce(DataFrame.union, leaves).selectExpr(
+        "cell_id", "substring(conv(path, 10, 4), 2) AS split_path", "poi_rows"
+    )
 
 
 def _into_quarters(points: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def _count_depths(
     parent_splits = splits("sum(poi_rows)" + siblings, Box(*(b + siblings for b in Box().extent())))
     return (
         points.groupBy("cell_id", "path")
-        .agg(*named(poi_rows="count(*)", **_POINT.box.extent()._asdict()))
+        .agg(*named(poi_rows="count(*)", **POINT.box.extent()._asdict()))
         .selectExpr("*", f"explode(sequence({first}, {last})) AS depth")
         .groupBy("cell_id", "depth", *named(path=f"shiftright(path, 2 * ({last} - depth))"))
         .agg(*named(poi_rows="sum(poi_rows)", **Box().extent()._asdict()))
@@ -96,7 +100,7 @@ def median_partitions(points: DataFrame, halvings: int) -> DataFrame:
 
     Points at a median go to the lower half, so equal coordinates stay together.
     """
-    extent = Extent(*points.selectExpr(*_POINT.box.extent()).first())
+    points, extent = materialize_with_extent(points.select("x", "y"), POINT.box)
     regions = {0: extent} if extent.minx is not None else {}
     points = points.selectExpr("x", "y", "0 AS part")
     for halving in range(halvings):
@@ -110,7 +114,7 @@ def median_partitions(points: DataFrame, halvings: int) -> DataFrame:
             for part, cut in cuts.items()
             for half, bound in enumerate((high, low))
         }
-    parts = points.groupBy("part").agg(*named(poi_rows="count(*)", **_POINT.box.extent()._asdict()))
+    parts = points.groupBy("part").agg(*named(poi_rows="count(*)", **POINT.box.extent()._asdict()))
     return parts.selectExpr(f"lpad(bin(part), {halvings}, '0') AS split_path", "* EXCEPT (part)")
 
 
@@ -121,14 +125,13 @@ def _per_part(values: dict[int, float]) -> str:
 
 def _exact_medians(values: DataFrame, ranges: dict[int, tuple[float, float]]) -> dict[int, float]:
     """The lower median of each part, by narrowing a histogram to the bin that holds it."""
-    medians = {}
-    while ranges:
-        low, high = (_per_part({part: ends[end] for part, ends in ranges.items()}) for end in (0, 1))
-        bin_no = f"""CASE WHEN value < {low} THEN -1 WHEN value > {high} THEN {_BINS + 1}
-            WHEN value = {high} THEN {_BINS}
-            ELSE least(floor((value - {low}) / ({high} - {low}) * {_BINS}), {_BINS - 1}) END"""
+    bin_no = f"""CASE WHEN value < low THEN -1 WHEN value > high THEN {_BINS + 1}
+        WHEN value = high THEN {_BINS}
+        ELSE least(floor((value - low) / (high - low) * {_BINS}), {_BINS - 1}) END"""
+    while any(least < greatest for least, greatest in ranges.values()):
+        low, high = (_per_part(dict(zip(ranges, ends))) for ends in zip(*ranges.values()))
         holding = (
-            values.where(F.col("part").isin(*ranges))
+            values.select("*", *named(low=low, high=high))
             .groupBy("part", *named(bin_no=bin_no))
             .agg(*named(held="count(*)", least="min(value)", greatest="max(value)"))
             .selectExpr(
@@ -139,9 +142,7 @@ def _exact_medians(values: DataFrame, ranges: dict[int, tuple[float, float]]) ->
             .where("wanted > up_to - held AND wanted <= up_to")
         )
         ranges = {row.part: (row.least, row.greatest) for row in holding.collect()}
-        medians |= {part: least for part, (least, greatest) in ranges.items() if least == greatest}
-        ranges = {part: ends for part, ends in ranges.items() if part not in medians}
-    return medians
+    return {part: median for part, (median, _) in ranges.items()}
 
 
 def quantile_grid(points: DataFrame, n: int) -> DataFrame:
@@ -151,6 +152,7 @@ def quantile_grid(points: DataFrame, n: int) -> DataFrame:
     """
     if n < 2:
         raise ValueError(f"a quantile grid needs at least two cells per axis, got {n}")
+    points = materialize(points.select("x", "y"))
     shares = ", ".join(double(k / n) for k in range(1, n))
 
     def cuts_of(axis: str) -> str:

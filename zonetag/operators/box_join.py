@@ -1,84 +1,136 @@
-"""Joins on boxes that meet, as equi-joins on tiles."""
+"""Joins on boxes, as equi-joins on tiles."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import XY, Box
-from zonetag.operators.lookup import SALT, Lookup
-from zonetag.operators.tiling import (
-    TILE,
-    Tiling,
-    boxes_on_tiles,
-    on_levels,
-    points_on_tiles,
-    size_census,
-)
-
-
-def join_points_to_boxes(
-    points: DataFrame,
-    boxes: DataFrame,
-    box: Box,
-    point: XY = XY(),
-    condition: str = "true",
-) -> DataFrame:
-    """Pair each row of ``points`` with each row of ``boxes`` that holds it, rim included.
-
-    ``boxes`` is read twice; materialize it if it is costly to compute.
-    """
-    census = size_census(boxes, box)
-    tiling = Tiling.fit(census)
-    levelled = boxes.selectExpr("*", f"{tiling.level_of(box)} AS tile_level")
-    lookup = Lookup.bounded(boxes_on_tiles(levelled, box, tiling.side), tiling.tiled_bytes(census))
-    probes = points_on_tiles(on_levels(points, tiling.levels_used(census)), tiling.side, point)
-    pairs = lookup.join(probes, TILE, f"{box.covers(point.box)} AND ({condition})")
-    return pairs.drop(*TILE, SALT)
-
-
-def join_boxes(
-    left: DataFrame,
-    right: DataFrame,
-    left_box: Box,
-    right_box: Box,
-    condition: str = "true",
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """Pair the rows whose boxes meet and whose ``keys`` are equal, each pair exactly once.
-
-    Two boxes are compared on the level of the larger one, the *host*. Of the tiles they share, only
-    the one with the least corner of their overlap reports them, so no step removes duplicates.
-    Both inputs are read more than once; materialize those that are costly to compute.
-    """
-    left_census, right_census = size_census(left, left_box), size_census(right, right_box)
-    tiling = Tiling.fit(left_census + right_census)
-    left_levels, right_levels = tiling.levels_used(left_census), tiling.levels_used(right_census)
-    hosts = [(level, True) for level in left_levels if level > right_levels[0]]
-    hosts += [(level, False) for level in right_levels if level >= left_levels[0]]
-    choices = ", ".join(f"({level}, {is_left})" for level, is_left in hosts)
-
-    def tiled(rows: DataFrame, box: Box, takes_part: str) -> DataFrame:
-        levelled = rows.selectExpr(
-            "*",
-            f"{tiling.level_of(box)} AS _own",
-            f"inline(array({choices})) AS (tile_level, _left_hosts)",
+from zonetag.functions.planar import BOX, POINT, XY, Box, Extent
+from zonetag.operators.lookup import SALT, Lookup, row_bytes
+from zonetag.operators.tiling import Tiling, most_tiles, size_class
+from zonetag.session import materialize_and_measure
+
+# More bins than there are size classes, which makes the histogram exact.
+_SIZE_BINS = 2048
+_TILE_KEY_BYTES = 24
+
+
+@dataclass(frozen=True)
+class Boxes:
+    """Materialized rows that each have a box, and what a join needs to know about their sizes."""
+
+    rows: DataFrame
+    box: Box
+    count: int
+    extent: Extent
+    sizes: Mapping[int, int]
+    total_bytes: int
+    widest_row: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, box: Box = BOX) -> Boxes:
+        """Compute the rows once, measuring them on the way."""
+        width = f"{row_bytes(rows)} + {_TILE_KEY_BYTES}"
+        rows, (count, extent, histogram, total_bytes, widest_row) = materialize_and_measure(
+            rows,
+            "count(*)",
+            box.extent().struct(),
+            f"histogram_numeric(double({size_class(box)}), {_SIZE_BINS})",
+            f"sum({width})",
+            f"max({width})",
+        )
+        sizes: Counter[int] = Counter()
+        for size, held in histogram or ():
+            sizes[round(size)] += round(held)
+        return cls(rows, box, count, Extent(*extent), sizes, total_bytes or 0, widest_row or 0)
+
+    def select(self, *columns: str, box: Box) -> Boxes:
+        """The same rows with fewer or renamed columns."""
+        return replace(self, rows=self.rows.selectExpr(*columns), box=box)
+
+    @functools.cached_property
+    def tiling(self) -> Tiling:
+        return Tiling.fit(self.sizes)
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the rows are known to be few enough for ``holding`` to broadcast them."""
+        return self._tiled.is_small
+
+    def holding(self, points: DataFrame, condition: str = "true", how: str = "inner") -> DataFrame:
+        """Join distinct rows that have ``x`` and ``y`` with the boxes that hold them, rim included.
+
+        Pairs come once. A left or semi join may give a point once per level of tiles. The result
+        also has the join keys; see ``partitioning``.
+        """
+        tiling = self.tiling
+        tiles = [tiling.tile_of(POINT, str(level)) for level in range(len(tiling.sides))]
+        tile = f"explode(array({', '.join(tiles)}))" if tiling.limits else tiles[0]
+        return self._tiled.join(
+            points.selectExpr("*", f"{tile} AS tile"),
+            ["tile"],
+            f"{self.box.covers(POINT.box)} AND ({condition})",
+            how,
+            identity=[name for name, kind in points.dtypes if kind == "bigint"],
         )
-        return boxes_on_tiles(levelled.where(takes_part).drop("_own"), box, tiling.side)
-
-    probes = tiled(left, left_box, "IF(_left_hosts, _own = tile_level, _own <= tile_level)")
-    looked_up = tiled(right, right_box, "IF(_left_hosts, _own < tile_level, _own = tile_level)")
-    reports = (
-        f"floor(greatest({left_box.minx}, {right_box.minx}) / {tiling.side}) = tile_x"
-        f" AND floor(greatest({left_box.miny}, {right_box.miny}) / {tiling.side}) = tile_y"
-    )
-    return (
-        Lookup.bounded(looked_up, len(hosts) * tiling.tiled_bytes(right_census))
-        .join(
+
+    def partitioning(self, pairs: DataFrame) -> list[str]:
+        """The join keys to add when grouping the result of ``holding`` by point, to save a shuffle.
+
+        There are none if the points were not shuffled or were copied to several levels.
+        """
+        if self.is_broadcast or self.tiling.limits:
+            return []
+        return [name for name in ("tile", SALT) if name in pairs.columns]
+
+    def meeting(self, other: Boxes, condition: str = "true", keys: Sequence[str] = ()) -> DataFrame:
+        """Pair the rows whose boxes meet and whose ``keys`` are equal, each pair exactly once.
+
+        Two boxes are compared on the level of the larger one, the *host*. Of the tiles they share,
+        only the one with the least corner of their overlap reports them, so no step has to remove
+        duplicates. ``other`` should be the smaller input.
+        """
+        tiling = Tiling.fit(self.sizes, other.sizes)
+        mine, theirs = self._levels(tiling), other._levels(tiling)
+        hosts = [(level, True) for level in mine if level > theirs[0]]
+        hosts += [(level, False) for level in theirs if level >= mine[0]]
+
+        def tiled(side: Boxes, takes_part: str) -> DataFrame:
+            levelled = side.rows.selectExpr(
+                "*",
+                f"{tiling.level_of(side.box)} AS _own",
+                f"inline(array({', '.join(map(str, hosts))})) AS (_level, _left_hosts)",
+            )
+            return tiling.copy_to_tiles(levelled.where(takes_part).drop("_own"), side.box, "_level")
+
+        probes = tiled(self, "IF(_left_hosts, _own = _level, _own <= _level)")
+        looked_up = tiled(other, "IF(_left_hosts, _own < _level, _own = _level)").drop("_level")
+        overlap = self.box.overlap(other.box)
+        corner = tiling.tile_of(XY(overlap.minx, overlap.miny), "_level")
+        pairs = Lookup.bounded(looked_up, len(hosts) * other._tiled_bytes(tiling)).join(
             probes,
-            [*TILE, "_left_hosts", *keys],
-            f"{left_box.meets(right_box)} AND {reports} AND ({condition})",
+            ["tile", "_left_hosts", *keys],
+            f"{self.box.meets(other.box)} AND tile = {corner} AND ({condition})",
+        )
+        return pairs.drop("tile", SALT, "_level", "_left_hosts")
+
+    @functools.cached_property
+    def _tiled(self) -> Lookup:
+        copies = self.tiling.copy_to_tiles(self.rows, self.box, self.tiling.level_of(self.box))
+        return Lookup.bounded(copies, self._tiled_bytes(self.tiling))
+
+    def _levels(self, tiling: Tiling) -> list[int]:
+        has_points = self.count > sum(self.sizes.values())
+        return sorted({*map(tiling.level, self.sizes), *([0] if has_points else [])}) or [0]
+
+    def _tiled_bytes(self, tiling: Tiling) -> int:
+        """An upper bound on the size of the rows once copied to the tiles that suit them."""
+        copies_beyond_four = sum(
+            rows * (most_tiles(size, tiling.sides[tiling.level(size)]) - 4)
+            for size, rows in self.sizes.items()
         )
-        .drop(*TILE, SALT, "_left_hosts")
-    )
+        return 4 * self.total_bytes + copies_beyond_four * self.widest_row

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonetag.functions.planar import XY, double
-from zonetag.operators.columns import bind, named
+from zonetag.functions.planar import POINT, XY, double
+from zonetag.kernels.centres import nearest_centres
+from zonetag.operators.columns import named
 from zonetag.operators.grid import Axis, Grid
-from zonetag.session import materialize
+from zonetag.session import materialize_and_measure
 
 Centre = tuple[float, float]
 
 _SUMMARY_CELLS_PER_AXIS = 128
+_STEPS_ON_SUMMARY = 12
 _GAIN_WORTH_A_STEP = 0.005
 
 
@@ -26,14 +28,14 @@ def learn_centres(points: DataFrame, grid: Grid, k: int, seed: int = 0) -> list[
     then finish the work. Should that end up worse than the cells of ``grid``, those are refined.
     """
     fine = Grid(*(Axis(axis.low, axis.high, _SUMMARY_CELLS_PER_AXIS) for axis in (grid.x, grid.y)))
-    summary = materialize(
-        points.groupBy(*named(cell=fine.home_cell()))
-        .agg(*named(features="array(avg(x), avg(y))", weight="count(*)"))
-        .orderBy("cell")
+    cells = points.groupBy(*named(cell=fine.home_cell())).agg(
+        *named(features="array(avg(x), avg(y))", weight="count(*)")
     )
-    if summary.isEmpty():
+    in_order = cells.repartition(1).sortWithinPartitions("cell")
+    summary, (occupied,) = materialize_and_measure(in_order, "count(*)")
+    if not occupied:
         return []
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=12).fit(summary.withColumn("features", array_to_vector("features")))
+    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SUMMARY).fit(summary)
     centres, cost = _refine(points, [tuple(centre) for centre in model.clusterCenters()])
     if grid.n**2 <= k:
         cell_means, _, cell_cost = _means(points.selectExpr("*", "0D AS cost"), grid.home_cell())
@@ -42,17 +44,25 @@ def learn_centres(points: DataFrame, grid: Grid, k: int, seed: int = 0) -> list[
     return centres
 
 
+def centre_table(spark: SparkSession, centres: Sequence[Centre]) -> DataFrame:
+    """The centres as rows of ``partition_no``, ``centre_x`` and ``centre_y``."""
+    rows = ", ".join(f"({no}, {double(x)}, {double(y)})" for no, (x, y) in enumerate(centres))
+    schema = "array<struct<partition_no: int, centre_x: double, centre_y: double>>"
+    return spark.sql(f"SELECT inline(cast(array({rows}) AS {schema}))")
+
+
 def assign_to_centres(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the nearest centre: ``partition_no``, ``centre_x``, ``centre_y`` and the ``cost``."""
-    literals = [XY(double(x), double(y)) for x, y in centres] or [XY("double(NULL)", "double(NULL)")]
-    costs = f"array({', '.join(XY().squared_distance(centre) for centre in literals)})"
-    xs, ys = (f"array({', '.join(values)})" for values in zip(*literals))
-    nearest = bind(points, _costs=costs).selectExpr(
-        "* EXCEPT (_costs)",
-        "array_min(_costs) AS cost",
-        "int(array_position(_costs, array_min(_costs))) - 1 AS partition_no",
+    nearest = F.arrow_udf(lambda x, y: nearest_centres(x, y, centres), "int")
+    xs, ys = (
+        f"cast(array({', '.join(double(centre[axis]) for centre in centres)}) AS array<double>)"
+        for axis in (0, 1)
+    )
+    return (
+        points.withColumn("partition_no", nearest("x", "y"))
+        .selectExpr("*", f"{xs}[partition_no] AS centre_x", f"{ys}[partition_no] AS centre_y")
+        .selectExpr("*", f"{POINT.squared_distance(XY('centre_x', 'centre_y'))} AS cost")
     )
-    return nearest.selectExpr("*", f"{xs}[partition_no] AS centre_x", f"{ys}[partition_no] AS centre_y")
 
 
 def _refine(points: DataFrame, centres: list[Centre]) -> tuple[list[Centre], float]:

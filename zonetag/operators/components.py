@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from zonetag.kernels.graph import local_roots
 from zonetag.operators.columns import named
-from zonetag.session import materialize
+from zonetag.operators.lookup import look_up
+from zonetag.session import materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +20,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     are drawn afresh each time, so the graph shrinks by a constant factor however its nodes are
     numbered, and a chain of any length takes a logarithmic number of passes.
     """
-    passes = []
-    while not passes or not links.isEmpty():
-        seen = _contract(links, seed=len(passes))
+    passes, links_left = [], True
+    while links_left:
+        seen, (links_left,) = materialize_and_measure(
+            _contract(links, seed=len(passes)), "count_if(root != parent)"
+        )
         passes.append(seen.select("node", "parent").distinct())
         links = seen.where("root != parent").selectExpr(
             "least(root, parent) AS a", "greatest(root, parent) AS b"
@@ -30,13 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = passes.pop()
     for earlier in reversed(passes):
         later = roots.selectExpr("node AS parent", "parent AS root")
-        roots = materialize(
-            earlier.join(later, "parent", "left").selectExpr(
-                "node", "coalesce(root, parent) AS parent"
-            )
-        )
+        joined = earlier.join(later, "parent", "left")
+        roots = materialize(joined.selectExpr("node", "coalesce(root, parent) AS parent"))
     lowest = roots.groupBy("parent").agg(*named(component="min(node)"))
-    return roots.join(lowest, "parent").select("node", "component")
+    return look_up(roots, lowest, ["parent"]).select("node", "component")
 
 
 def _contract(links: DataFrame, seed: int) -> DataFrame:
@@ -47,4 +47,4 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
         functools.partial(local_roots, seed=seed), "node bigint, root bigint, is_home boolean"
     )
     parent = "min(IF(is_home, root, NULL)) OVER (PARTITION BY node)"
-    return materialize(seen.selectExpr("node", "root", f"{parent} AS parent"))
+    return seen.selectExpr("node", "root", f"{parent} AS parent")

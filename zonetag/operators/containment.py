@@ -1,109 +1,112 @@
 """The spatial join of points with the areas that hold them.
 
-A point is inside a polygon if a ray from it to the right crosses an odd number of edges. A run of
-edges can only be crossed from its *shadow*: the box between the run and the left side of its
-polygon. So points are joined with the runs whose shadow they lie in, and the crossings are summed
-per point and polygon. No polygon is ever copied whole, and a point meets only the few runs at its
-own height, however large or detailed the polygon is.
-
-The sum needs no shuffle of its own. When the runs are small enough to broadcast, the points are
-shuffled once, by their own columns. Otherwise they are shuffled by tile, where all the runs that
-one polygon has for them lie together, and once more for the answer per point.
+A point is inside a polygon if a ray from it crosses the polygon's rings an odd number of times.
+Rings are cut into *pieces* of a few dozen edges, each of which answers for one box. Points are
+joined with the pieces whose box holds them, and the crossings are summed per point and polygon. So
+no area is ever copied whole, and a point costs the same under a triangle as under a coastline.
+
+Pieces known to be few are broadcast. Otherwise both sides are shuffled by tile, crowded tiles are
+salted, and the answer for each point is put together where it lies, without another shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import INSIDE, OUTSIDE, XY, Box, double, placement
+from zonetag.functions.planar import INSIDE, OUTSIDE, POINT, Box, double, placement
+from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, other_columns
-from zonetag.operators.lookup import SALT, Lookup
-from zonetag.operators.runs import RUN_COLUMNS, area_runs, with_edges
-from zonetag.operators.tiling import (
-    TILE,
-    Tiling,
-    boxes_on_tiles,
-    on_levels,
-    points_on_tiles,
-    size_census,
-)
-from zonetag.session import materialize
-
-_POINT = XY()
-_RUN_BOX, _POLYGON_BOX = Box.of("run_box"), Box.of("polygon_box")
+from zonetag.operators.edges import with_edges
+from zonetag.operators.geometry import IS_AREA, first_of_each_shape, with_pieces
+
+PIECE_BOX, AREA_BOX = Box.of("piece_box"), Box.of("area_box")
+
+# Searches look this much farther than asked, so that rounding loses nothing at their rim.
+_WIDER = 1 + 1e-6
 
 
 @dataclass(frozen=True)
 class AreaIndex:
     """A layer of areas, parsed once and ready to be joined with any number of point sets.
 
-    Points are rows with ``x`` and ``y``. Those that are equal in all their columns count as one,
-    so give them a key where repeats must stay apart.
+    Points are distinct rows with ``x`` and ``y``; give them a key where repeats must stay apart.
     """
 
-    runs: Lookup
-    tiling: Tiling
+    pieces: Boxes
     columns: Sequence[str]
     reach: float
 
     @classmethod
-    def build(cls, areas: DataFrame, reach: float = 0.0) -> AreaIndex:
-        """Index rows from ``parse_areas``. ``reach`` is how far from an area ``near`` looks.
+    def build(cls, rows: DataFrame, reach: float = 0.0) -> AreaIndex:
+        """Index the areas in the ``wkt`` column. ``reach`` is how far from them ``near`` looks.
 
-        The areas' other columns come along with every match, and must tell the areas apart.
+        The other columns come along with every match, and must tell the rows apart.
         """
-        return cls.from_runs(area_runs(areas), reach)
-
-    @classmethod
-    def from_runs(cls, runs: DataFrame, reach: float = 0.0) -> AreaIndex:
-        """Index rows from ``area_runs``, for callers that have another use for them."""
         if reach < 0:
             raise ValueError(f"reach must not be negative, got {reach}")
-        runs = materialize(runs)
-        shadow, polygon = _shadow(reach), _POLYGON_BOX.grown(reach)
-        census = size_census(runs, shadow, polygon)
-        tiling = Tiling.fit(census)
-        levelled = runs.selectExpr("*", f"{tiling.level_of(polygon)} AS tile_level")
-        tiled = boxes_on_tiles(levelled, shadow, tiling.side)
-        lookup = Lookup.bounded(tiled, tiling.tiled_bytes(census))
-        return cls(lookup, tiling, other_columns(runs, *RUN_COLUMNS), reach)
+        columns = other_columns(rows, "wkt")
+        pieces = (
+            with_pieces(rows)
+            .where(IS_AREA)
+            .selectExpr(*columns, "box AS area_box", "posexplode(pieces) AS (piece_no, _piece)")
+            .selectExpr("* EXCEPT (_piece)", "_piece.*")
+            .withColumnRenamed("box", "piece_box")
+        )
+        return cls(Boxes.of(pieces, PIECE_BOX.grown(reach * _WIDER)), columns, reach)
+
+    @classmethod
+    def for_tagging(cls, rows: DataFrame) -> AreaIndex:
+        """Like ``build``, without the repeats of a shape that ``tag`` would never pick."""
+        return cls.build(first_of_each_shape(rows, other_columns(rows, "wkt")))
+
+    @property
+    def areas(self) -> DataFrame:
+        """The rows that were areas, with their envelope ``box`` in place of the text."""
+        return self.pieces.rows.where("piece_no = 0").selectExpr(*self.columns, "area_box AS box")
+
+    def select(self, *columns: str) -> AreaIndex:
+        """The same index with only these columns in its matches."""
+        return replace(self, columns=columns)
 
     def tag(self, points: DataFrame, condition: str = "true") -> DataFrame:
         """One row per point, with the columns of the first area that has it inside, or nulls.
 
         Areas are ordered by their columns from left to right. ``condition`` may rule out pairs.
         """
-        placed = self._place(points, condition, "left")
+        if self.pieces.is_broadcast:
+            # One shuffle of the points serves both aggregates, and is free if they just had it.
+            points = points.distinct()
+        placed, point = self._place(points, condition, "left")
         first = f"min(IF(placement = {INSIDE}, struct({', '.join(self.columns)}), NULL))"
-        tagged = placed.groupBy(*points.columns).agg(*named(_first=first))
-        return tagged.selectExpr(*points.columns, "_first.*")
+        return placed.groupBy(*point).agg(*named(_first=first)).select(*points.columns, "_first.*")
 
     def matches(self, points: DataFrame, condition: str = "true") -> DataFrame:
         """One row per point and area that has it inside."""
-        return self.hits(points, condition).distinct()
+        placed, point = self._place(points, condition)
+        inside = placed.where(f"placement = {INSIDE}").select(*point, *self.columns)
+        return inside.distinct().select(*points.columns, *self.columns)
 
     def hits(self, points: DataFrame, condition: str = "true") -> DataFrame:
-        """Like ``matches`` but a pair may repeat, which spares a shuffle before a min or max."""
-        inside = self._place(points, condition).where(f"placement = {INSIDE}")
-        return inside.selectExpr(*points.columns, *self.columns)
-
-    def placements(self, points: DataFrame) -> DataFrame:
-        """The pairs whose ``placement`` is not ``OUTSIDE``; the greatest of a pair's rows holds."""
-        touching = self._place(points).where(f"placement != {OUTSIDE}")
-        return touching.selectExpr(*points.columns, *self.columns, "placement")
+        """Like ``matches`` but a pair may repeat, which is cheaper before a min or a max."""
+        placed, _ = self._place(points, condition)
+        return placed.where(f"placement = {INSIDE}").select(*points.columns, *self.columns)
 
-    def candidates(self, points: DataFrame) -> DataFrame:
-        """Drop points that no area is near, if that takes no shuffle. A point may come out twice.
+    def contacts(self, points: DataFrame, slack: float = 0.0) -> DataFrame:
+        """One row per point and area that it is not outside of, with its ``placement``.
 
-        Worth doing before a join where the areas cover little of the land.
+        A point within ``slack`` of a slanted edge counts as on the border.
         """
-        if not self.runs.is_small:
-            return points
-        close = self.runs.join(self._on_tiles(points), TILE, self._in_shadow, "left_semi")
-        return close.drop(*TILE)
+        return self._placements(points, slack).where(f"placement != {OUTSIDE}")
+
+    def relations(self, points: DataFrame) -> DataFrame:
+        """One row per point and area whose envelope holds it, with the point's ``placement``."""
+        # An envelope acts as one more piece, which has no edges and so places every point outside.
+        envelopes = self.areas.withColumnRenamed("box", "piece_box")
+        pieces = self.pieces.rows.unionByName(envelopes, allowMissingColumns=True)
+        return replace(self, pieces=Boxes.of(pieces, PIECE_BOX))._placements(points)
 
     def near(self, points: DataFrame) -> DataFrame:
         """One row per point and area at most ``reach`` apart, with the point's ``placement``.
@@ -111,64 +114,52 @@ class AreaIndex:
         ``ring_distance`` is the distance to the nearest ring; it is null for a point that is
         deeper inside than ``reach``.
         """
-        pairs, keys = self._join(points)
-        edges, edge = with_edges(pairs)
-        close = f"{edge.box.squared_gap(_POINT.box)} <= {double(_with_slack(self.reach) ** 2)}"
-        per_polygon = (
-            edges.where(f"{edge.level_with(_POINT)} OR {close}")
-            .groupBy(*keys)
-            .agg(*named(
-                placement=placement(f"sum({edge.ray_crossing(_POINT)})"),
-                distance=f"min({edge.distance(_POINT)})",
-            ))
-        )
-        in_reach = f"distance <= {double(self.reach)}"
-        return (
-            per_polygon.where(f"placement = {INSIDE} OR {in_reach}")
-            .groupBy(*points.columns, *self.columns)
-            .agg(*named(
-                placement="max(placement)", ring_distance=f"min(IF({in_reach}, distance, NULL))"
-            ))
+        pairs, pair = self.pieces.holding(points), [*points.columns, *self.columns]
+        measured = measure(pairs, [*pair, *self.pieces.partitioning(pairs)], double(self.reach))
+        in_reach = f"ring_distance <= {double(self.reach)}"
+        return measured.where(f"placement = {INSIDE} OR {in_reach}").selectExpr(
+            *pair, "placement", f"IF({in_reach}, ring_distance, NULL) AS ring_distance"
         )
 
-    def _place(self, points: DataFrame, condition: str = "true", how: str = "inner") -> DataFrame:
-        """The ``placement`` per point and polygon; a left join leaves no point without a row."""
-        pairs, keys = self._join(points, condition, how)
-        edges, edge = with_edges(pairs)
-        relevant = edge.level_with(_POINT)
-        if how == "left":
-            relevant += " OR coalesce(edge_no, 0) = 0"
-        crossings = f"sum({edge.ray_crossing(_POINT)})"
-        return edges.where(relevant).groupBy(*keys).agg(*named(placement=placement(crossings)))
-
-    def _join(
-        self, points: DataFrame, condition: str = "true", how: str = "inner"
-    ) -> tuple[DataFrame, list[str]]:
-        """Pair points with runs, and name the columns that identify a point and a polygon."""
-        own = points.columns
-        if self.runs.is_small:
-            points, partitioning = points.distinct(), []
-        else:
-            # The number keeps equal rows from adding up their crossings. It decides neither a
-            # partition nor a result, so a retried task is free to number its rows differently.
-            points = points.selectExpr("*", "monotonically_increasing_id() AS _arrival")
-            partitioning = [*TILE, SALT]
-        wanted = f"{self._in_shadow} AND ({condition})"
-        pairs = self.runs.join(self._on_tiles(points), TILE, wanted, how, salt_by=own)
-        partitioning = [name for name in partitioning if name in pairs.columns]
-        return pairs, [*points.columns, *self.columns, "polygon_no", *partitioning]
-
-    def _on_tiles(self, points: DataFrame) -> DataFrame:
-        return points_on_tiles(on_levels(points, range(len(self.tiling.sides))), self.tiling.side)
-
-    @property
-    def _in_shadow(self) -> str:
-        return _shadow(self.reach).covers(_POINT.box)
+    def _placements(self, points: DataFrame, slack: float = 0.0) -> DataFrame:
+        placed, point = self._place(points, slack=slack)
+        per_area = placed.groupBy(*point, *self.columns).agg(*named(placement="max(placement)"))
+        return per_area.select(*points.columns, *self.columns, "placement")
 
+    def _place(
+        self, points: DataFrame, condition: str = "true", how: str = "inner", slack: float = 0.0
+    ) -> tuple[DataFrame, list[str]]:
+        """The ``placement`` per point and polygon, and the columns to group its rows by point."""
+        pairs = self.pieces.holding(points, condition, how)
+        point = [*points.columns, *self.pieces.partitioning(pairs)]
+        edges, edge = with_edges(pairs)
+        placed = (
+            edges.where(f"edge_no IS NULL OR {edge.level_with(POINT)}")
+            .groupBy(*point, *self.columns, "polygon_no")
+            .agg(*named(placement=placement(f"sum({edge.ray_crossing(POINT, slack)})")))
+        )
+        return placed, point
 
-def _with_slack(reach: float) -> float:
-    return reach * (1 + 1e-6)
 
+def measure(pairs: DataFrame, keys: Sequence[str], within: str) -> DataFrame:
+    """Turn pairs of a point and a piece into a ``placement`` and a ``ring_distance`` per key.
 
-def _shadow(reach: float) -> Box:
-    return _RUN_BOX._replace(minx=_POLYGON_BOX.minx).grown(_with_slack(reach))
+    The keys identify a point and an area. Edges farther than the SQL expression ``within`` may be
+    skipped, so a distance beyond it is only an upper bound, or null.
+    """
+    limit = f"{within} * {within} * {double(_WIDER)}"
+    edges, edge = with_edges(
+        pairs.selectExpr("*", f"{PIECE_BOX.covers(POINT.box)} AS _is_held", f"{limit} AS _limit")
+    )
+    is_close = f"{edge.box.squared_gap(POINT.box)} <= _limit"
+    per_polygon = (
+        edges.where(f"coalesce(edge_no, 0) = 0 OR {is_close} OR _is_held AND {edge.level_with(POINT)}")
+        .groupBy(*keys, "polygon_no")
+        .agg(*named(
+            placement=placement(f"sum(IF(_is_held, {edge.ray_crossing(POINT)}, 0D))"),
+            ring_distance=f"min(IF({edge.box.meets(PIECE_BOX)}, {edge.distance(POINT)}, NULL))",
+        ))
+    )
+    return per_polygon.groupBy(*keys).agg(
+        *named(placement="max(placement)", ring_distance="min(ring_distance)")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetag.functions import wkt
-from zonetag.kernels.wkt import read_envelopes, read_geometries
+from zonetag.kernels.wkt import read_envelopes, read_geometries, read_pieces
 from zonetag.operators.columns import bind, other_columns
 
 IS_POINT = "(kind = 'POINT' AND box IS NOT NULL)"
@@ -46,6 +46,12 @@ def with_geometry(rows: DataFrame) -> DataFrame:
     return _parsed(rows, read_geometries, f"kind string, box {BOX_TYPE}, parts {parts}")
 
 
+def with_pieces(rows: DataFrame) -> DataFrame:
+    """Like ``with_envelope``, and add the ``pieces`` of all rings; see ``kernels.subdivision``."""
+    piece = f"struct<polygon_no: int, box: {BOX_TYPE}, xs: array<double>, ys: array<double>>"
+    return _parsed(rows, read_pieces, f"kind string, box {BOX_TYPE}, pieces array<{piece}>")
+
+
 def _parsed(rows: DataFrame, reader: Callable, schema: str) -> DataFrame:
     # Otherwise Catalyst would parse the text again for each filter on the result.
     read_once = F.arrow_udf(reader, schema).asNondeterministic()
@@ -67,12 +73,6 @@ def parse_areas(rows: DataFrame) -> DataFrame:
     return as_areas(with_geometry(rows), *other_columns(rows, "wkt"))
 
 
-def parse_shapes(rows: DataFrame) -> DataFrame:
-    """Keep, once each, the rows that hold more than a point: ``kind``, ``parts`` and ``box``."""
-    others = with_point(rows).where("x IS NULL").select(*rows.columns)
-    return with_geometry(others.distinct()).where("box IS NOT NULL").drop("wkt")
-
-
 def as_points(geometries: DataFrame, *columns: str) -> DataFrame:
     """The points among rows from ``with_geometry``: the given columns, ``x`` and ``y``."""
     return geometries.where(IS_POINT).selectExpr(*columns, "box.minx AS x", "box.miny AS y")

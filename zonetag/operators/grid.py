@@ -9,55 +9,35 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import XY, Box, double
+from zonetag.functions.planar import BOX, POINT, XY, Box, Extent, double
 from zonetag.operators.columns import bind, named
 from zonetag.operators.lookup import SALT, Lookup
+from zonetag.session import materialize_and_measure
 
-BOX = Box.of("box")
 SPAN = Box.of("span")
 
 _CELL_ROW_BYTES = 128
 
+# How a cell is written: clockwise from its upper left corner.
+_OUTLINE = "POLYGON(({minx} {maxy},{maxx} {maxy},{maxx} {miny},{minx} {miny},{minx} {maxy}))"
 
-class Extent(NamedTuple):
-    minx: float
-    maxx: float
-    miny: float
-    maxy: float
 
-    @classmethod
-    def of(cls, rows: DataFrame, box: Box = BOX) -> Extent:
-        """The least box around the rows' boxes. Rows without one do not count."""
-        extent = cls(*rows.selectExpr(*box.extent()).first())
-        if extent.minx is None:
-            raise ValueError("no row has an envelope, so there is no extent to lay a grid over")
-        return extent
+def extent_of(rows: DataFrame) -> Extent:
+    """The least box around the ``box`` of all rows that have one."""
+    return Extent(*rows.selectExpr(*BOX.extent()).first())
 
-    @property
-    def box(self) -> Box:
-        return Box(*map(double, self))
-
-    def part(self, fractions: Extent) -> Extent:
-        """The box whose bounds lie at the given fractions of this one's width and height."""
-        width, height = self.maxx - self.minx, self.maxy - self.miny
-        return Extent(
-            self.minx + width * fractions.minx,
-            self.minx + width * fractions.maxx,
-            self.miny + height * fractions.miny,
-            self.miny + height * fractions.maxy,
-        )
 
-    @property
-    def wkt(self) -> str:
-        return _OUTLINE.format_map({k: decimal_text(v) for k, v in self._asdict().items()})
+def materialize_with_extent(rows: DataFrame, box: Box = BOX) -> tuple[DataFrame, Extent]:
+    """Compute rows once, and find their extent in the same pass."""
+    rows, bounds = materialize_and_measure(rows, *box.extent())
+    return rows, Extent(*bounds)
 
 
-# How a cell is written: clockwise from its upper left corner.
-_OUTLINE = "POLYGON(({minx} {maxy},{maxx} {maxy},{maxx} {miny},{minx} {miny},{minx} {maxy}))"
+def outline_text(extent: Extent) -> str:
+    return _OUTLINE.format_map({k: decimal_text(v) for k, v in extent._asdict().items()})
 
 
 def decimal_text(value: float) -> str:
@@ -73,6 +53,11 @@ def check_partitions(partitions: int) -> None:
         raise ValueError(f"partitions must be at least 1, got {partitions}")
 
 
+def _check_extent(extent: Extent) -> None:
+    if extent.minx is None:
+        raise ValueError("no row has an envelope, so there is no extent to lay a grid over")
+
+
 @dataclass(frozen=True)
 class Axis:
     """One axis of a grid: ``cells`` equal, closed intervals from ``low`` to ``high``."""
@@ -106,9 +91,9 @@ class Axis:
         return f"int(least(greatest({quotient}, 0L), {self.cells - 1}L))"
 
     def last_line(self, compare: str, value: str, home: str) -> str:
-        """The number of the last cell line that compares so with a coordinate, as a cell's number.
+        """The last cell whose lower line compares so with a coordinate.
 
-        Rounding can put the coordinate's ``home`` one cell off, so its two lines have the last word.
+        Rounding can put the coordinate's ``home`` one cell off, so its two lines decide.
         """
         lines = f"array({', '.join(map(double, self.bounds))})"
         if self.step <= 16 * math.ulp(max(abs(self.low), abs(self.high))):
@@ -131,6 +116,7 @@ class Grid:
     def over(cls, extent: Extent, partitions: int) -> Grid:
         """Cut an extent for a requested number of partitions: 50 gives 7 by 7, and so does 48."""
         check_partitions(partitions)
+        _check_extent(extent)
         n = math.isqrt(partitions + 1)
         return cls(Axis(extent.minx, extent.maxx, n), Axis(extent.miny, extent.maxy, n))
 
@@ -159,7 +145,7 @@ class Grid:
             f"format_string('{pattern}', {texts}) AS cell_wkt",
         )
 
-    def home_cell(self, point: XY = XY()) -> str:
+    def home_cell(self, point: XY = POINT) -> str:
         """An SQL expression for the one cell of a point."""
         return f"{self.x.home(point.x)} * {self.n} + {self.y.home(point.y)}"
 
@@ -190,11 +176,12 @@ class Grid:
         return lookup.join(rows, ["cell_id"], how=how).drop(SALT)
 
 
-def cells_of_span(rows: DataFrame, n: str, span: Box = SPAN) -> DataFrame:
-    """Copy each row to every ``cell_id`` in its span of a grid with ``n`` cells per axis."""
-    columns = rows.selectExpr("*", f"explode(sequence({span.minx}, {span.maxx})) AS _i")
-    ids = f"sequence(_i * {n} + {span.miny}, _i * {n} + {span.maxy})"
-    return columns.selectExpr("* EXCEPT (_i)", f"explode({ids}) AS cell_id")
+def cells_of_span(rows: DataFrame, n: str) -> DataFrame:
+    """Copy each row to every ``cell_id`` in its ``span`` of a grid with ``n`` cells per axis."""
+    bounded = rows.selectExpr("*", f"{SPAN.miny} AS _first", f"{SPAN.maxy} AS _last")
+    columns = bounded.selectExpr("*", f"explode(sequence({SPAN.minx}, {SPAN.maxx})) AS _i")
+    ids = f"sequence(_i * {n} + _first, _i * {n} + _last)"
+    return columns.selectExpr("* EXCEPT (_first, _last, _i)", f"explode({ids}) AS cell_id")
 
 
 def numbered(cells: DataFrame) -> DataFrame:
@@ -215,6 +202,7 @@ def as_multipolygon(outlined_cells: DataFrame) -> DataFrame:
 def square_cells(spark: SparkSession, extent: Extent, partitions: int) -> DataFrame:
     """Cover an extent with squares, as many along its longer side as the root of ``partitions``."""
     check_partitions(partitions)
+    _check_extent(extent)
     most = math.isqrt(partitions)
     lengths = (extent.maxx - extent.minx, extent.maxy - extent.miny)
     side = max(lengths) / most

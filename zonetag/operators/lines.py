@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame
 from zonetag.functions import delimited
 from zonetag.operators.columns import bind, named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import (
-    IS_AREA,
-    IS_EMPTY,
-    IS_POINT,
-    as_areas,
-    as_points,
-    with_geometry,
-)
+from zonetag.operators.geometry import IS_AREA, IS_EMPTY, IS_POINT, with_envelope
 
 
 @dataclass(frozen=True)
@@ -39,12 +32,12 @@ BOUNDARY_LINES = LineLayout("boundary", IS_AREA, geometry_field=2, label_field=0
 
 
 def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
-    """Add ``fields``, ``wkt``, the geometry columns and the ``fault`` of each ``line_text``.
+    """Add ``fields``, ``wkt``, ``kind``, ``box`` and the ``fault`` of each ``line_text``.
 
     The fault is ``bad_quotes``, ``too_few_fields`` or ``bad_geometry``, and null for a good line.
     """
     split = bind(lines, fields=delimited.field_values("line_text"))
-    parsed = with_geometry(split.selectExpr("*", f"get(fields, {layout.geometry_field}) AS wkt"))
+    parsed = with_envelope(split.selectExpr("*", f"get(fields, {layout.geometry_field}) AS wkt"))
     return parsed.selectExpr(
         "*",
         """CASE WHEN fields IS NULL THEN 'bad_quotes' WHEN wkt IS NULL THEN 'too_few_fields'
@@ -55,9 +48,9 @@ def parse_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
 def sort_out(lines: DataFrame, layout: LineLayout, reason: str) -> DataFrame:
     """Parse lines and keep of each only what a tagging job needs.
 
-    A line with a ``reason`` keeps its ``line_text``. Any other has its geometry columns and its
-    ``payload``: a location's values joined by tabs, or a boundary's label. ``line_id`` tells equal
-    lines apart, and is only stable once the result is materialized.
+    A line with a ``reason`` keeps its ``line_text``. Any other has its ``kind``, its ``box``, its
+    ``wkt`` unless it is a point, and its ``payload``: a location's values joined by tabs, or a
+    boundary's label. ``line_id`` tells equal lines apart, and is only stable once materialized.
     """
     is_poi = layout.side == POI_LINES.side
     payload = delimited.joined("fields") if is_poi else f"get(fields, {layout.label_field})"
@@ -69,7 +62,7 @@ def sort_out(lines: DataFrame, layout: LineLayout, reason: str) -> DataFrame:
         "IF(reason IS NULL, NULL, line_text) AS line_text",
         f"IF(reason IS NULL, {payload}, NULL) AS payload",
         "kind",
-        "parts",
+        f"IF(reason IS NULL AND NOT {IS_POINT}, wkt, NULL) AS wkt",
         "box",
         "monotonically_increasing_id() AS line_id",
     )
@@ -77,30 +70,26 @@ def sort_out(lines: DataFrame, layout: LineLayout, reason: str) -> DataFrame:
 
 def refused(sorted_out: DataFrame) -> DataFrame:
     """The refused rows of ``sort_out``: ``side``, where the line came from, why, and its text."""
-    return sorted_out.where("reason IS NOT NULL").drop("payload", "kind", "parts", "box", "line_id")
+    return sorted_out.where("reason IS NOT NULL").drop("payload", "kind", "wkt", "box", "line_id")
 
 
-def labelled_areas(sorted_out: DataFrame) -> DataFrame:
-    """The distinct areas among boundary rows of ``sort_out``, ordered by ``risk_label``."""
-    areas = as_areas(sorted_out, "payload AS risk_label", "line_id")
-    return areas.groupBy("risk_label", "polygons", "box").agg(*named(area_id="min(line_id)"))
+def label_index(boundaries: DataFrame) -> AreaIndex:
+    """Index the areas among materialized rows of ``sort_out``, so that the least label wins."""
+    areas = boundaries.where(IS_AREA)
+    return AreaIndex.for_tagging(areas.selectExpr("payload AS risk_label", "line_id AS area", "wkt"))
 
 
-def tag_point_lines(lines: DataFrame, index: AreaIndex) -> DataFrame:
-    """Add the least ``risk_label``, or '', to materialized rows of ``sort_out`` that hold no shape.
+def tag_point_lines(lines: DataFrame, index: AreaIndex, *columns: str) -> DataFrame:
+    """Tag materialized rows of ``sort_out`` that hold a point or nothing.
 
-    Only ids and coordinates go through the spatial join, not the text.
+    The result has the given columns, ``payload``, ``x``, ``y`` and ``risk_label``, '' for no match.
     """
-    labels = (
-        index.hits(as_points(lines, "line_id"))
-        .groupBy("line_id")
-        .agg(*named(risk_label="min(risk_label)"))
-    )
-    return lines.join(labels, "line_id", "left").fillna("", "risk_label")
+    points = lines.selectExpr("line_id", *columns, "payload", "box.minx AS x", "box.miny AS y")
+    return index.tag(points).drop("line_id", "area").fillna("", "risk_label")
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
-    """One row per ``file_name`` of parsed, numbered lines: how many are bad, and the first that is."""
+    """For each ``file_name`` of parsed, numbered lines: how many are bad, and the first that is."""
     first = "min(IF(fault IS NULL, NULL, struct(line_no, fault)))"
     return parsed.groupBy("file_name").agg(*named(
         line_count="count(*)",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonetag.session import materialize, task_count
+from zonetag.session import materialize_and_measure, task_count
 
 BROADCAST_SETTING = "spark.zonetag.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -71,7 +71,8 @@ class Lookup:
     @classmethod
     def measured(cls, rows: DataFrame) -> Lookup:
         """Compute the rows once and measure them."""
-        return cls.of_stored(materialize(rows))
+        rows, (size,) = materialize_and_measure(rows, f"sum({row_bytes(rows)})")
+        return cls.bounded(rows, size or 0)
 
     def join(
         self,
@@ -80,18 +81,20 @@ class Lookup:
         condition: str = "true",
         how: str = "inner",
         cost: str = "1",
-        salt_by: Sequence[str] = ("*",),
+        identity: Sequence[str] = (),
     ) -> DataFrame:
         """Join ``probes``, on the left, with these rows on equal ``keys`` and an SQL condition.
 
         The two sides share no column name but the keys, which the result has once. ``cost`` is the
-        work that one probe causes, relative to the cheapest, and its salt is drawn from the columns
-        in ``salt_by``. If keys were salted, the result has a ``SALT`` column; grouping by it and
-        the keys needs no further shuffle.
+        work that one probe causes, relative to the cheapest. If keys were salted, the result has a
+        ``SALT`` column; grouping by it and the keys needs no further shuffle.
+
+        Hot keys are found in a sample of the probes. Name the columns that tell probes apart as
+        their ``identity``, and Spark draws that sample at the scan, before it parses anything.
         """
         rows = self.rows
         if not self.is_small:
-            probes, rows, keys = _salted(probes, rows, keys, cost, salt_by)
+            probes, rows, keys = _salted(probes, rows, keys, cost, identity)
         theirs = {key: f"_their_{key}" for key in keys}
         rows = rows.withColumnsRenamed(theirs).hint("broadcast" if self.is_small else "merge")
         equal = " AND ".join(f"{key} = {other}" for key, other in theirs.items())
@@ -99,12 +102,24 @@ class Lookup:
         return joined.drop(*theirs.values())
 
 
+def look_up(probes: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys that many probes may share: by broadcast if ``rows`` prove small, else salted."""
+    return Lookup.measured(rows).join(probes, keys, how=how).drop(SALT)
+
+
 def _salted(
-    probes: DataFrame, rows: DataFrame, keys: Sequence[str], cost: str, salt_by: Sequence[str]
+    probes: DataFrame, rows: DataFrame, keys: Sequence[str], cost: str, identity: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Deal the probes of each hot key over several salts and copy its rows to all of them."""
+    if identity:
+        chance = f"pmod(xxhash64({', '.join(identity)}), {_SAMPLE_ONE_IN})"
+        draw = f"hash({', '.join(identity)})"
+    else:
+        # The partition number tells equal rows apart, and a retried task gets the same one.
+        chance, draw = f"rand(0) * {_SAMPLE_ONE_IN}", "hash(*, spark_partition_id())"
     key_hash = F.xxhash64(*keys)
-    hot = _hot_keys(probes.select(key_hash.alias("key"), F.expr(cost).alias("cost")))
+    sample = probes.where(f"{chance} < {cost}").select(key_hash, F.expr(cost))
+    hot = _hot_keys(sample.toDF("key", "cost"))
     if not hot:
         return probes, rows, keys
     values = ", ".join(f"({key}L, {salts})" for key, salts in hot.items())
@@ -114,8 +129,7 @@ def _salted(
         known = side.join(table, key_hash == F.col("_hot_key"), "left")
         return known.selectExpr("* EXCEPT (_hot_key, _salts)", f"{salt} AS {SALT}")
 
-    # The partition number tells equal rows apart, and a retried task gets the same one.
-    probes = probes.selectExpr("*", f"hash({', '.join(salt_by)}, spark_partition_id()) AS _draw")
+    probes = probes.selectExpr("*", f"{draw} AS _draw")
     return (
         with_salt(probes, "coalesce(pmod(_draw, _salts), 0)").drop("_draw"),
         with_salt(rows, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
@@ -123,15 +137,14 @@ def _salted(
     )
 
 
-def _hot_keys(costs: DataFrame) -> dict[int, int]:
+def _hot_keys(sample: DataFrame) -> dict[int, int]:
     """Estimate from a sample which keys would overload a task, and how many salts each needs.
 
     The answer has at most ``_SALTS_PER_TASK`` keys per task, whatever the size of the input.
     """
-    shares = _SALTS_PER_TASK * task_count(costs.sparkSession)
+    shares = _SALTS_PER_TASK * task_count(sample.sparkSession)
     heaviest = (
-        costs.where(f"rand(0) * {_SAMPLE_ONE_IN} < cost")
-        .rollup("key")
+        sample.rollup("key")
         .agg(F.expr(f"sum(greatest(double(cost), {_SAMPLE_ONE_IN})) AS load"))
         .orderBy(F.desc("load"))
         .take(shares + 1)

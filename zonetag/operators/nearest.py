@@ -3,215 +3,167 @@
 Widening a search until enough areas turn up would compare every point of an unmapped region with
 most of the map. Instead both inputs are summarised in a pyramid of square *nodes*, which is walked
 from the top. Each node of points keeps only the nodes of areas that could hold one of its nearest,
-and hands them down to its children. Below the last level, nodes of points are split into *patches*,
-finer where points are dense, and each patch keeps only the runs of edges that could matter.
+and hands them down to its children. The lowest nodes keep the pieces that could matter.
 
-Every step prunes by one rule. If ``k`` areas are known to come within ``reach`` of a box's centre,
-then no point in the box needs anything farther than ``reach`` plus its own distance to the centre.
+Every step prunes by one rule. If ``k`` areas are known to come within ``reach`` of a node's centre,
+then no point in the node needs anything farther than ``reach`` plus its own distance to the centre.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from zonetag.functions.planar import XY, Box, double
+from zonetag.functions.planar import OUTSIDE, POINT, XY, Box, Extent, double
 from zonetag.operators.columns import named
-from zonetag.operators.containment import AreaIndex
-from zonetag.operators.grid import Extent, sub_cell
+from zonetag.operators.containment import PIECE_BOX, AreaIndex, measure
+from zonetag.operators.edges import PATH
 from zonetag.operators.lookup import SALT, Lookup
-from zonetag.operators.runs import area_runs, with_edges
-from zonetag.session import materialize, task_count
+from zonetag.session import materialize, materialize_and_measure, task_count
 
 # Distances are ranked in whole millimetres, so an area this much farther may still tie and win.
 _RANK_STEPS_PER_UNIT = 1000
 _TIE = double(2 / _RANK_STEPS_PER_UNIT)
 
-_RUNS_PER_NODE = 12
-_HALVINGS_PER_LEVEL = 2
-_HALVINGS_AT_TOP = 4
-_MOST_HALVINGS = 48
-_MOST_PATCHES_PER_AXIS = 128
+# A node has 8 by 8 children, and the top level has at most 16 by 16 nodes.
+_BITS_PER_LEVEL, _BITS_AT_TOP, _MOST_BITS = 3, 4, 48
+_LEVELS_PER_CHECKPOINT = 3
+_SAMPLES_PER_PIECE = 6
 
-_NODE = ["node_x", "node_y"]
-_POINT, _ANCHOR = XY(), XY.of("anchor")
-_POINTS_BOX, _RUN_BOX = Box.of("points_box"), Box.of("run_box")
-
-
-class _Pyramid(NamedTuple):
-    """A square over both inputs, whose lowest nodes come from halving it so many times."""
-
-    extent: Extent
-    halvings: int
-
-    def node_of(self, point: XY) -> list[str]:
-        minx, maxx, miny, maxy = self.extent
-        side = double((max(maxx - minx, maxy - miny) or 1.0) / 2**self.halvings)
-        return [
-            f"least(floor(({value} - {double(origin)}) / {side}), {2**self.halvings - 1}L) AS {name}"
-            for value, origin, name in zip(point, (minx, miny), _NODE)
-        ]
-
-    @property
-    def shifts(self) -> list[int]:
-        """For each level below the top, how many bits of a lowest node's index it leaves out."""
-        below_top = max(self.halvings - _HALVINGS_AT_TOP, 0)
-        return list(reversed(range(0, below_top + _HALVINGS_PER_LEVEL, _HALVINGS_PER_LEVEL)))
+_NODE, _ITEM = XY("node_x", "node_y"), XY("item_x", "item_y")
+_NODE_BOX, _CENTRE = Box.of("node_box"), XY.of("centre")
 
 
 def nearest_areas(
-    points: DataFrame, areas: DataFrame, key: str, k: int = 1, within: float = math.inf
+    points: DataFrame, index: AreaIndex, k: int = 1, within: float = math.inf
 ) -> DataFrame:
-    """Up to ``k`` rows per point: its columns, an area's, ``distance`` and ``rank`` from 1.
+    """Up to ``k`` rows per distinct point: its columns, an area's, ``distance`` and ``rank`` from 1.
 
     The distance is 0 inside an area or on its border. Areas rank by distance in whole millimetres,
-    then by ``key``. Those farther than ``within`` do not count.
+    then by their first column, which is their key. Those farther than ``within`` do not count, and
+    a point without any area has one row of nulls.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    points = materialize(points)
-    runs = materialize(area_runs(areas))
-    index = AreaIndex.from_runs(runs)
-    pair = [*points.columns, *index.columns]
-    distances = index.hits(points).selectExpr(*pair, "0D AS distance")
-    anchored = runs.selectExpr(
-        *index.columns, "xs", "ys", "run_box", f"struct({key} AS area, xs[0] AS x, ys[0] AS y) AS anchor"
+    columns, area = points.columns, ", ".join(index.columns)
+    points, (extent,) = materialize_and_measure(points, POINT.box.extent().struct())
+    pyramid = _Pyramid([Extent(*extent), index.pieces.extent], index.pieces.tiling.sides[0])
+    points = points.selectExpr("*", *pyramid.node_of(POINT, _NODE))
+    pieces = index.pieces.rows.selectExpr(
+        "*", f"{index.columns[0]} AS area", *pyramid.node_of(PIECE_BOX.centre, _ITEM)
     )
-    if pyramid := _fit_pyramid(points, anchored):
-        to_rings = _ring_distances(points, anchored, pyramid, k, within, pair)
-        distances = distances.union(to_rings.where(f"distance <= {double(within)}"))
-    rank = f"""row_number() OVER (PARTITION BY {", ".join(points.columns)}
-        ORDER BY floor(distance * {_RANK_STEPS_PER_UNIT} + 0.5D), {key})"""
+
+    needed = f"(least(reach + {_CENTRE.distance(POINT)}, {double(within)}) + {_TIE})"
+    pairs = Lookup(_candidates(points, pieces, pyramid, k, within), is_small=False).join(
+        points, _NODE, f"sqrt({PIECE_BOX.squared_gap(POINT.box)}) <= {needed}", "left"
+    )
+    point = [*columns, *(name for name in (*_NODE, SALT) if name in pairs.columns)]
+    bounded = pairs.selectExpr("*", f"least({needed}, {_sampled_distance(POINT)}) AS bound")
+    distance = f"IF(placement = {OUTSIDE}, ring_distance, 0D)"
+    found = f"""IF({distance} <= {double(within)}, struct(
+        floor({distance} * {_RANK_STEPS_PER_UNIT} + 0.5D), {area}, {distance} AS distance), NULL)"""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(point)} ORDER BY found NULLS LAST)"
     return (
-        distances.repartition(*points.columns)
-        .groupBy(*pair)
-        .agg(*named(distance="min(distance)"))
+        measure(bounded, [*point, *index.columns], "bound")
+        .selectExpr(*point, f"{found} AS found")
         .selectExpr("*", f"{rank} AS rank")
-        .where(f"rank <= {k}")
+        .where(f"rank <= IF(found IS NULL, 1, {k})")
+        .select(*columns, *(f"found.{name}" for name in [*index.columns, "distance"]), "rank")
     )
 
 
-def _fit_pyramid(points: DataFrame, runs: DataFrame) -> _Pyramid | None:
-    """Halve the square until a run typically shares its node with only a few others."""
-    anchors = runs.select("anchor.x", "anchor.y")
-    extent = Extent(*anchors.union(points.select("x", "y")).selectExpr(*_POINT.box.extent()).first())
-    if extent.minx is None:
-        return None
-    company = (
-        anchors.selectExpr(
-            *_Pyramid(extent, _MOST_HALVINGS).node_of(_POINT),
-            f"explode(sequence(0, {_MOST_HALVINGS})) AS halvings",
-        )
-        .selectExpr("halvings", f"xxhash64({', '.join(_up(f'{_MOST_HALVINGS} - halvings'))}) AS node")
-        .groupBy("halvings")
-        .agg(*named(runs="count(*) / approx_count_distinct(node, 0.1)"))
-    )
-    runs_per_node = dict(company.collect())
-    if not runs_per_node:
-        return None
-    enough = _RUNS_PER_NODE * runs_per_node[_MOST_HALVINGS]
-    return _Pyramid(extent, min(h for h, count in runs_per_node.items() if count <= enough))
-
+class _Pyramid:
+    """Square nodes over some extents. The lowest have the given side and are numbered from 0."""
 
-def _up(shift: int | str) -> list[str]:
-    return [f"shiftright({name}, {shift})" for name in _NODE]
+    def __init__(self, extents: list[Extent], side: float):
+        known = [extent for extent in extents if extent.minx is not None] or [Extent(0, 0, 0, 0)]
+        minxs, maxxs, minys, maxys = zip(*known)
+        self.origin = (min(minxs), min(minys))
+        half_span = max(max(maxxs) / 2 - min(minxs) / 2, max(maxys) / 2 - min(minys) / 2)
+        self.side = max(side, half_span / 2 ** (_MOST_BITS - 1))
+        self.bits = int(half_span / self.side * 2 + 1).bit_length()
 
+    def node_of(self, point: XY, names: XY) -> list[str]:
+        return [
+            f"floor(({value} - {double(origin)}) / {double(self.side)}) AS {name}"
+            for value, origin, name in zip(point, self.origin, names)
+        ]
 
-def _ring_distances(
-    points: DataFrame, runs: DataFrame, pyramid: _Pyramid, k: int, within: float, pair: Sequence[str]
-) -> DataFrame:
-    """The distance to the rings of each point's nearest areas, among some that are farther."""
-    points = points.selectExpr("*", *pyramid.node_of(_POINT))
-    runs = runs.selectExpr("*", *pyramid.node_of(_ANCHOR))
-    point_nodes = Lookup.measured(
-        points.groupBy(*_NODE).agg(*named(
-            points_box=_POINT.box.extent().struct(),
-            per_axis=f"least(ceil(cbrt(count(*) / 12D)), {_MOST_PATCHES_PER_AXIS})",
-        ))
-    )
-    node_pairs = _descend(point_nodes.rows, runs, pyramid, k, within)
+    @property
+    def shifts(self) -> list[int]:
+        """For each level from the top, how many bits of a lowest node's number it leaves out."""
+        below_top = max(self.bits - _BITS_AT_TOP, 0)
+        return list(reversed(range(0, below_top + _BITS_PER_LEVEL, _BITS_PER_LEVEL)))
 
-    patch = [*_NODE, "patch"]
-    patched = point_nodes.join(points, _NODE).selectExpr(
-        *points.columns, f"{sub_cell(_POINT, _POINTS_BOX, 'per_axis')} AS patch"
-    )
-    patches = patched.groupBy(*patch).agg(*named(points_box=_POINT.box.extent().struct()))
-    candidates = _prune(_children(node_pairs, patches, runs, 0), patch, k, within, of_runs=True)
 
-    needed = f"({_POINTS_BOX.centre.distance(_POINT)} + reach + {_TIE})"
-    pairs = Lookup(candidates, is_small=False).join(
-        patched, patch, f"sqrt({_RUN_BOX.squared_gap(_POINT.box)}) <= {needed}"
+def _candidates(
+    points: DataFrame, pieces: DataFrame, pyramid: _Pyramid, k: int, within: float
+) -> DataFrame:
+    """Pair each lowest node of points with the pieces that it may need."""
+    anchor = PATH.position("size(xs) DIV 2").struct()
+    nodes = materialize(points.groupBy(*_NODE).agg(*named(node_box=POINT.box.extent().struct())))
+    anchored = pieces.selectExpr("*", f"struct(area, {anchor} AS at) AS anchor")
+    pairs = points.sparkSession.sql(
+        f"""SELECT 0L AS node_x, 0L AS node_y, 0L AS item_x, 0L AS item_y,
+            {XY("0D", "0D").struct()} AS centre, double(NULL) AS reach"""
     )
-    partitioning = [name for name in (*patch, SALT) if name in pairs.columns]
-    edges, edge = with_edges(pairs.selectExpr("*", f"{needed} AS needed"))
+    above = pyramid.bits
+    for level, shift in enumerate(pyramid.shifts, 1):
+        boxes = _level(nodes, _NODE, shift, node_box=_NODE_BOX.extent().struct())
+        items = _level(
+            anchored, _ITEM, shift, piece_box=PIECE_BOX.extent().struct(), anchor="min(anchor)"
+        )
+        children = _down(_down(pairs, items, _ITEM, above - shift), boxes, _NODE, above - shift)
+        children = children.where(_may_matter(within)).selectExpr("*", "anchor.area")
+        pairs = _pruned(children, _CENTRE.distance(XY.of("anchor.at")), k, within)
+        pairs = pairs.select(*_NODE, *_ITEM, "centre", "reach", *([] if shift else ["node_box"]))
+        pairs, above = pairs if level % _LEVELS_PER_CHECKPOINT else materialize(pairs), shift
+
+    held = pairs.join(pieces, list(_ITEM)).where(_may_matter(within))
+    # A piece is of no use beyond the nearest known position of its own area either.
     return (
-        edges.where(f"{edge.box.squared_gap(_POINT.box)} <= needed * needed")
-        .groupBy(*pair, *partitioning)
-        .agg(*named(distance=f"min({edge.distance(_POINT)})"))
-        .select(*pair, "distance")
+        _pruned(held, _sampled_distance(_CENTRE), k, within)
+        .selectExpr("* EXCEPT (reach)", "least(reach, to_area) AS reach")
+        .where(_may_matter(within))
     )
 
 
-def _descend(
-    point_nodes: DataFrame, runs: DataFrame, pyramid: _Pyramid, k: int, within: float
-) -> DataFrame:
-    """Pair each lowest node of points with the lowest nodes of runs that it may need."""
+def _level(rows: DataFrame, node: XY, shift: int, **summary: str) -> DataFrame:
+    higher = {name: f"shiftright({name}, {shift})" for name in node}
+    return rows.groupBy(*named(**higher)).agg(*named(**summary))
 
-    def level(rows: DataFrame, shift: int, **summary: str) -> DataFrame:
-        return rows.groupBy(*named(**dict(zip(_NODE, _up(shift))))).agg(*named(**summary))
 
-    of_runs = {"run_box": _RUN_BOX.extent().struct(), "anchor": "min(anchor)"}
-    run_nodes = level(runs, 0, **of_runs)
-    pairs = point_nodes.sparkSession.sql(
-        f"SELECT 0L AS node_x, 0L AS node_y, 0L AS other_x, 0L AS other_y, {double(math.inf)} AS limit"
-    )
-    above = pyramid.halvings
-    for shift in pyramid.shifts:
-        boxes = level(point_nodes, shift, points_box=_POINTS_BOX.extent().struct())
-        children = _children(pairs, boxes, level(run_nodes, shift, **of_runs), above - shift)
-        pairs, above = _prune(children, _NODE, k, within), shift
-        if shift and shift % (4 * _HALVINGS_PER_LEVEL) == 0:
-            pairs = materialize(pairs)
-    return pairs
-
-
-def _children(pairs: DataFrame, boxes: DataFrame, items: DataFrame, shift: int) -> DataFrame:
-    """Pair the boxes of points and the items that lie in paired nodes, ``shift`` bits higher up."""
-    up_x, up_y = _up(shift)
-    parents = pairs.selectExpr(
-        "node_x AS _x", "node_y AS _y", "other_x AS _item_x", "other_y AS _item_y", "limit"
-    )
-    items = items.selectExpr("*", f"{up_x} AS _item_x", f"{up_y} AS _item_y")
-    return (
-        parents.join(items.withColumnsRenamed({"node_x": "other_x", "node_y": "other_y"}), ["_item_x", "_item_y"])
-        .join(boxes.selectExpr("*", f"{up_x} AS _x", f"{up_y} AS _y"), ["_x", "_y"])
-        .where(f"sqrt({_POINTS_BOX.squared_gap(_RUN_BOX)}) <= limit")
-        .drop("_x", "_y", "_item_x", "_item_y", "limit")
-    )
+def _down(pairs: DataFrame, children: DataFrame, node: XY, bits: int) -> DataFrame:
+    """Replace one node of each pair by each of its children."""
+    parent = {"_x": f"shiftright({node.x}, {bits})", "_y": f"shiftright({node.y}, {bits})"}
+    parents = pairs.withColumnsRenamed(dict(zip(node, parent)))
+    return parents.join(children.select("*", *named(**parent)), list(parent)).drop(*parent)
 
 
-def _prune(
-    pairs: DataFrame, box_key: Sequence[str], k: int, within: float, of_runs: bool = False
-) -> DataFrame:
-    """Keep the items within ``limit`` of each box of points, and add the ``reach`` behind it.
+def _pruned(pairs: DataFrame, to_position: str, k: int, within: float) -> DataFrame:
+    """Work out each node's own ``centre`` and ``reach``, and keep the pairs that may still matter.
 
-    An item's anchor is a position of some area. A run has no other area, so it is also of no use
-    beyond the nearest anchor of its own.
+    ``to_position`` is the distance from the centre to some position of the row's ``area``. The
+    reach is null while fewer than ``k`` areas are known.
     """
-    box = ", ".join(box_key)
-    centre = _POINTS_BOX.centre
-    kth = f"min(IF(_rank = {k}, _to_area, NULL)) OVER (PARTITION BY {box})"
-    own = "_to_area" if of_runs else double(math.inf)
-    radius = f"sqrt({_POINTS_BOX.squared_span(centre.box)})"
+    node = f"PARTITION BY {', '.join(_NODE)}"
     return (
-        pairs.repartition(task_count(pairs.sparkSession), *box_key)
-        .withColumn("_to_area", F.expr(f"min({centre.distance(_ANCHOR)}) OVER (PARTITION BY {box}, anchor.area)"))
-        .selectExpr("*", f"dense_rank() OVER (PARTITION BY {box} ORDER BY _to_area, anchor.area) AS _rank")
-        .selectExpr("* EXCEPT (_to_area, _rank)", f"least({kth}, {own}) AS reach")
-        .selectExpr("*", f"least(reach + {radius}, {double(within)}) + {_TIE} AS limit")
-        .where(f"sqrt({_POINTS_BOX.squared_gap(_RUN_BOX)}) <= limit")
+        pairs.repartition(task_count(pairs.sparkSession), *_NODE)
+        .selectExpr("* EXCEPT (centre, reach)", f"{_NODE_BOX.centre.struct()} AS centre")
+        .selectExpr("*", f"min({to_position}) OVER ({node}, area) AS to_area")
+        .selectExpr("*", f"dense_rank() OVER ({node} ORDER BY to_area, area) AS _rank")
+        .selectExpr("*", f"min(IF(_rank = {k}, to_area, NULL)) OVER ({node}) AS reach")
+        .where(_may_matter(within))
     )
+
+
+def _may_matter(within: float) -> str:
+    limit = f"least(reach + sqrt({_NODE_BOX.squared_span(_CENTRE.box)}), {double(within)}) + {_TIE}"
+    return f"sqrt({_NODE_BOX.squared_gap(PIECE_BOX)}) <= {limit}"
+
+
+def _sampled_distance(point: XY) -> str:
+    """The distance to the nearest of a few positions of a piece, which bounds that to its area."""
+    numbers = (f"size(xs) * {no} DIV {_SAMPLES_PER_PIECE}" for no in range(_SAMPLES_PER_PIECE))
+    return f"sqrt(least({', '.join(point.squared_distance(PATH.position(no)) for no in numbers)}))"

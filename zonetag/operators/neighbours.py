@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import XY, Box, double
+from zonetag.functions.planar import POINT, XY, Box, double
 from zonetag.operators.columns import named
 from zonetag.operators.components import connected_components
 from zonetag.operators.grid import sub_cell
 from zonetag.operators.lookup import SALT, Lookup
 from zonetag.operators.tiling import boxes_on_tiles, points_on_tiles
-from zonetag.session import materialize, task_count
+from zonetag.session import materialize, materialize_and_measure, task_count
 
 MOST_PER_BLOCK = 4096
 
@@ -23,7 +23,6 @@ _FEWEST_PER_BLOCK = 16
 _CROWD_ROW_BYTES = 128
 _TILE = ["tile_x", "tile_y"]
 _BLOCK = [*_TILE, "part"]
-_POINT = XY()
 _BOX, _OTHER_BOX = Box.of("box"), Box.of("other_box")
 
 
@@ -53,7 +52,7 @@ def neighbour_totals(points: DataFrame, radius: float, **weights: str) -> DataFr
         _TILE,
         f"{_BOX.squared_gap(_OTHER_BOX)} <= {limit}",
         cost="size(members) * size(members)",
-        salt_by=_BLOCK,
+        identity=_BLOCK,
     )
     me, other = XY.of("me"), XY.of("other")
     all_in_range = f"{_OTHER_BOX.squared_span(me.box)} <= {limit}"
@@ -61,7 +60,7 @@ def neighbour_totals(points: DataFrame, radius: float, **weights: str) -> DataFr
         block_pairs.selectExpr("*", "explode(members) AS me")
         .where(f"{_OTHER_BOX.squared_gap(me.box)} <= {limit}")
         .selectExpr("me.x", "me.y", f"explode(IF({all_in_range}, whole, others)) AS other")
-        .where(f"{_POINT.squared_distance(other)} <= {limit}")
+        .where(f"{POINT.squared_distance(other)} <= {limit}")
         .groupBy("x", "y")
         .agg(*named(**{name: f"sum(other.{name})" for name in weights}))
     )
@@ -122,7 +121,7 @@ def _around_lone_points(located: DataFrame, radius: float, least: int) -> DataFr
     pairs = Lookup(reached, is_small=False).join(
         points_on_tiles(located.selectExpr("node AS other", "x", "y"), side),
         _TILE,
-        f"{_POINT.squared_distance(lone)} <= {double(radius * radius)}",
+        f"{POINT.squared_distance(lone)} <= {double(radius * radius)}",
     )
     counted = pairs.groupBy("node", "other").agg(*named(near="count(*)"))
     return counted.selectExpr("node", "other", f"sum(near) OVER (PARTITION BY node) >= {least} AS is_core")
@@ -158,7 +157,7 @@ def _links_between_full_tiles(points: DataFrame, radius: float) -> DataFrame:
     )
     opened = (
         Lookup(doubted, is_small=False)
-        .join(blocks, ["a"], may_link, cost="size(members)", salt_by=_BLOCK)
+        .join(blocks, ["a"], may_link, cost="size(members)", identity=_BLOCK)
         .selectExpr("*", "explode(members) AS me")
         .where(f"{_OTHER_BOX.squared_gap(me.box)} <= {limit}")
         .selectExpr("a", "b", "me", "explode(others) AS other")
@@ -178,11 +177,12 @@ def _pack(positions: DataFrame, **aggregates: str) -> DataFrame:
     columns = positions.columns
     crowded = 2 * _FEWEST_PER_BLOCK
     target = f"least(greatest(0.6D * cbrt(held), {_FEWEST_PER_BLOCK}), {MOST_PER_BLOCK // 4})"
-    cell = sub_cell(_POINT, _BOX, f"ceil(sqrt(held / {target}))")
+    cell = sub_cell(POINT, _BOX, f"ceil(sqrt(held / {target}))")
     while True:
-        sizes = positions.groupBy(*_BLOCK).agg(*named(held="count(*)", box=_POINT.box.extent().struct()))
-        crowds = materialize(sizes.where(f"held > {crowded}"))
-        count, largest = crowds.selectExpr("count(*)", "coalesce(max(held), 0)").first()
+        sizes = positions.groupBy(*_BLOCK).agg(*named(held="count(*)", box=POINT.box.extent().struct()))
+        crowds, (count, largest) = materialize_and_measure(
+            sizes.where(f"held > {crowded}"), "count(*)", "coalesce(max(held), 0)"
+        )
         if count:
             positions = (
                 Lookup.bounded(crowds, count * _CROWD_ROW_BYTES)
@@ -195,5 +195,5 @@ def _pack(positions: DataFrame, **aggregates: str) -> DataFrame:
     return (
         positions.repartition(task_count(positions.sparkSession), *_BLOCK)
         .groupBy(*_BLOCK)
-        .agg(*named(box=_POINT.box.extent().struct(), **aggregates))
+        .agg(*named(box=POINT.box.extent().struct(), **aggregates))
     )

@@ -6,92 +6,81 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import XY, Box, Edge, Path, area_size, double, signed_ring_size
-from zonetag.operators.box_join import join_boxes
-from zonetag.operators.columns import bind, named, other_columns
+from zonetag.functions.planar import XY, Box, Edge, Path, double
+from zonetag.operators.box_join import Boxes
+from zonetag.operators.columns import named, other_columns
 from zonetag.operators.components import connected_components
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.runs import area_runs, run_array, with_edges
+from zonetag.operators.edges import (
+    PATH,
+    RING_BOX,
+    RUN_BOX,
+    area_rings,
+    area_runs,
+    meeting_edges,
+    with_edges,
+)
 from zonetag.operators.tiling import tile_range
-from zonetag.session import materialize
+from zonetag.session import task_count
 
+_RING = ("polygon_no", "ring_no")
 
-def touching_pairs(areas: DataFrame, key: str, same: Sequence[str] = ()) -> DataFrame:
+
+def touching_pairs(index: AreaIndex, same: Sequence[str] = ()) -> DataFrame:
     """The pairs of areas that share a position and agree in the ``same`` columns.
 
-    ``left`` and ``right`` are structs of the areas' other columns, the lower ``key`` on the left.
-    Two areas share a position if two of their edges do, or else if a whole ring of one, and so its
-    first position, lies in the other.
+    ``left`` and ``right`` are structs of the areas' columns. The first column is their key, and the
+    lower key is on the left. Two areas share a position if two of their edges do, or else if a
+    whole ring of one, and so any of its positions, lies in the other.
     """
-    area = f"struct({', '.join([key, *other_columns(areas, key, 'polygons', 'box')])})"
-    runs = materialize(area_runs(areas))
-    first_box, second_box = Box.of("_first.run_box"), Box.of("_second.run_box")
-    run_pairs = join_boxes(
-        runs.selectExpr(*same, f"{area} AS left", "struct(xs, ys, run_box) AS _first"),
-        runs.selectExpr(*same, f"{area} AS right", "struct(xs, ys, run_box) AS _second"),
-        first_box,
-        second_box,
-        f"left.{key} < right.{key}",
-        same,
+    key, area = index.columns[0], f"struct({', '.join(index.columns)})"
+    left, right = (
+        index.pieces.select(
+            *same,
+            f"{area} AS {side}",
+            f"struct(xs, ys, piece_box AS box) AS _{side}",
+            box=Box.of(f"_{side}.box"),
+        )
+        for side in ("left", "right")
     )
-    firsts, a = with_edges(run_pairs, Path.of("_first"), "a")
-    edge_pairs, b = with_edges(firsts.where(a.box.meets(second_box)), Path.of("_second"), "b")
-    crossing = edge_pairs.where(a.meets(b)).select("left", "right")
+    close = left.meeting(right, f"left.{key} < right.{key}", same)
+    crossing, _, _ = meeting_edges(close, "_left", "_right")
 
-    starts = runs.where("run_start = 0").selectExpr(f"{area} AS _own", "xs[0] AS x", "ys[0] AS y")
+    positions = index.pieces.rows.selectExpr(f"{area} AS _own", "xs[0] AS x", "ys[0] AS y")
     condition = " AND ".join([f"_own.{key} != {key}", *(f"_own.{c} = {c}" for c in same)])
-    enclosed = AreaIndex.from_runs(runs).hits(starts, condition)
-    return crossing.union(
-        enclosed.selectExpr(f"least(_own, {area})", f"greatest(_own, {area})")
-    ).distinct()
+    enclosed = index.hits(positions.distinct(), condition)
+    ordered = enclosed.selectExpr(f"least(_own, {area})", f"greatest(_own, {area})")
+    return crossing.select("left", "right").union(ordered).distinct()
 
 
-def with_groups(areas: DataFrame, key: str, same: Sequence[str] = ()) -> DataFrame:
-    """Add ``group_id``: the lowest ``key`` that a chain of touching areas leads to.
+def touching_groups(index: AreaIndex, same: Sequence[str] = ()) -> DataFrame:
+    """The areas' columns and ``group_id``: the lowest key that a chain of touching areas leads to.
 
     Only areas that agree in the ``same`` columns, which must not be null, are linked.
     """
-    areas = materialize(areas)
-    pairs = touching_pairs(areas.select(key, *same, "polygons", "box"), key, same)
-    groups = connected_components(pairs.selectExpr(f"left.{key} AS a", f"right.{key} AS b"))
-    return areas.join(groups.withColumnRenamed("node", key), key, "left").selectExpr(
-        "* EXCEPT (component)", f"coalesce(component, {key}) AS group_id"
-    )
+    key = index.columns[0]
+    links = touching_pairs(index, same).selectExpr(f"left.{key} AS a", f"right.{key} AS b")
+    groups = connected_components(links).withColumnRenamed("node", key)
+    grouped = index.areas.join(groups, key, "left")
+    return grouped.selectExpr(*index.columns, f"coalesce(component, {key}) AS group_id")
 
 
 def shared_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
     """For simple areas whose boxes meet: the other columns of both and their ``shared_size``.
 
-    An area is the ground under its upper edges less the ground under its lower edges. Multiplying
-    that out for two areas leaves a signed sum, over edges that overlap in x, of the ground between
-    them. It is continuous in the coordinates, so shared borders and vertices need no special care.
+    A ring's ground is that under its upper edges less that under its lower edges. Multiplying this
+    out for two rings leaves a signed sum, over edges that overlap in x, of the ground between them.
+    It is continuous in the coordinates, so shared borders and vertices need no special care.
     """
     columns = other_columns(left, "polygons", "box") + other_columns(right, "polygons", "box")
-    turn = f"IF(_ring_no = 0, 1D, -1D) * signum({signed_ring_size(Path.of('_ring'))})"
-
-    def outlined(areas: DataFrame, side: str) -> DataFrame:
-        return materialize(
-            areas.selectExpr(
-                "* EXCEPT (polygons, box)",
-                f"box AS _{side}_box",
-                f"{run_array('polygons', turn=turn)} AS _{side}_runs",
-            )
-        )
 
     def overlap_in_x(first: Box, second: Box) -> str:
         return f"greatest({first.minx}, {second.minx}) < least({first.maxx}, {second.maxx})"
 
-    left_box, right_box = Box.of("_left_box"), Box.of("_right_box")
-    first_box, second_box = Box.of("_first.box"), Box.of("_second.box")
-    run_pairs = (
-        join_boxes(outlined(left, "left"), outlined(right, "right"), left_box, right_box)
-        .selectExpr("*", "explode(_left_runs) AS _first")
-        .where(overlap_in_x(first_box, right_box))
-        .selectExpr("*", "explode(_right_runs) AS _second")
-        .where(overlap_in_x(first_box, second_box))
-    )
-    firsts, a = with_edges(run_pairs, Path.of("_first"), "a")
-    pairs, b = with_edges(firsts.where(overlap_in_x(a.box, second_box)), Path.of("_second"), "b")
+    run_pairs = _upright_strips(left, "_left").meeting(_upright_strips(right, "_right"))
+    firsts, a = with_edges(run_pairs, Path.of("_left"), "a")
+    firsts = firsts.where(overlap_in_x(a.box, Box.of("_right.box")))
+    pairs, b = with_edges(firsts, Path.of("_right"), "b")
     strips = pairs.where(overlap_in_x(a.box, b.box)).selectExpr(
         "*",
         f"greatest({a.box.minx}, {b.box.minx}) AS _from",
@@ -99,13 +88,28 @@ def shared_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     gaps = strips.selectExpr(
         *columns,
-        f"(_from - _to) * _first.turn * _second.turn * signum({a.dx} * {b.dx}) AS _width",
+        *(f"{side}.{no} AS {side}_{no}" for side in ("_left", "_right") for no in _RING),
+        f"(_to - _from) * signum({a.dx} * {b.dx}) AS _width",
         f"{a.y_at('_from')} - {b.y_at('_from')} AS _near",
         f"{a.y_at('_to')} - {b.y_at('_to')} AS _far",
     )
     mean_gap = """IF(_near * _far >= 0D, abs(_near + _far),
         (_near * _near + _far * _far) / abs(_near - _far)) / 2D"""
-    return gaps.groupBy(*columns).agg(*named(shared_size=f"sum(_width * {mean_gap}) / 2D"))
+    sign = "IF((_left_ring_no = 0) = (_right_ring_no = 0), 1D, -1D)"
+    return (
+        gaps.groupBy(*other_columns(gaps, "_width", "_near", "_far"))
+        .agg(*named(_size=f"abs(sum(_width * {mean_gap})) / 2D"))
+        .groupBy(*columns)
+        .agg(*named(shared_size=f"sum({sign} * _size)"))
+    )
+
+
+def _upright_strips(areas: DataFrame, name: str) -> Boxes:
+    """Each run of edges as a struct, whose box is as wide as the run and as high as its ring."""
+    strip = RUN_BOX._replace(miny=RING_BOX.miny, maxy=RING_BOX.maxy)
+    run = f"struct({', '.join(_RING)}, xs, ys, {strip.struct()} AS box) AS {name}"
+    runs = area_runs(areas).selectExpr(*other_columns(areas, "polygons", "box"), run)
+    return Boxes.of(runs, Box.of(f"{name}.box"))
 
 
 def clip_to_tiles(areas: DataFrame, side: float) -> DataFrame:
@@ -114,49 +118,49 @@ def clip_to_tiles(areas: DataFrame, side: float) -> DataFrame:
     Where a tile holds several lobes of one ring, they stay one ring, joined along the tile's edge.
     """
     columns = other_columns(areas, "polygons", "box")
-    box = Box.of("box")
-    strips = _clip_along(areas, "x", tile_range(box.minx, box.maxx, double(side)), side)
-    heights = Path.through("flatten(polygons)").box
-    pieces = _clip_along(strips, "y", tile_range(heights.miny, heights.maxy, double(side)), side)
-    sized = bind(pieces, _sizes=f"transform(polygons, _polygon -> {area_size('array(_polygon)')})")
-    return sized.where("array_max(_sizes) > 0D").selectExpr(
-        *columns,
-        "tile_x",
-        "tile_y",
-        "filter(polygons, (_polygon, _no) -> _sizes[_no] > 0D) AS polygons",
-        "aggregate(_sizes, 0D, (_sum, _size) -> _sum + _size) AS size",
+    rings = area_rings(areas.repartition(task_count(areas.sparkSession), *columns))
+    for tile in ("tile_x", "tile_y"):
+        rings = _clip_and_turn(rings, tile, side)
+    in_order = "sort_array(collect_list(struct({}, {} AS item))).item"
+    return (
+        rings.groupBy(*columns, "tile_x", "tile_y", "polygon_no")
+        .agg(*named(
+            rings=in_order.format("ring_no", PATH.struct()),
+            size="sum(IF(ring_no = 0, size, -size))",
+        ))
+        .where("size > 0D")
+        .groupBy(*columns, "tile_x", "tile_y")
+        .agg(*named(polygons=in_order.format("polygon_no", "rings"), size="sum(size)"))
     )
 
 
-def _clip_along(areas: DataFrame, axis: str, tiles: str, side: float) -> DataFrame:
-    """Clip every ring to each strip of tiles on one axis (Sutherland and Hodgman)."""
-    e = Edge.of("_edge")
-    if axis == "y":
-        e = Edge(e.y1, e.x1, e.y2, e.x2)
-
-    def clamped(end: XY) -> str:
-        along = f"least(greatest({end.x}, _low), _high)"
-        across = f"IF({end.x} = {along}, {end.y}, {e.y_at(along)})"
-        return (XY(along, across) if axis == "x" else XY(across, along)).struct()
-
-    positions = f"""flatten(transform(
-        filter(_edges, _edge -> {e.box.maxx} > _low AND {e.box.minx} < _high),
-        _edge -> IF({e.x1} > _low AND {e.x1} < _high,
-            array({clamped(e.end)}), array({clamped(e.start)}, {clamped(e.end)}))))"""
-    closed = Path(*(f"concat({values}, slice({values}, 1, 1))" for values in XY.of("_ring")))
-    edges = f"transform(polygons, _rings -> transform(_rings, _ring -> {Path.of('_ring').edges}))"
-    strips = (
-        bind(areas, _outline=edges)
-        .selectExpr("* EXCEPT (polygons)", f"{tiles} AS tile_{axis}")
-        .selectExpr(
-            "*",
-            f"tile_{axis} * {double(side)} AS _low",
-            f"(tile_{axis} + 1) * {double(side)} AS _high",
-        )
+def _clip_and_turn(rings: DataFrame, strip: str, side: float) -> DataFrame:
+    """Clip each ring to the upright strips that it reaches, add its ``size``, and swap x and y.
+
+    This is Sutherland and Hodgman's method: the parts of the edges within a strip, joined in order.
+    """
+    edges, edge = with_edges(rings)
+    low, high = f"({strip} * {double(side)})", f"(({strip} + 1) * {double(side)})"
+    part = Edge("_x1", "_y1", "_x2", "_y2")
+
+    def clamped(end: XY, to: XY) -> list[str]:
+        x = f"least(greatest({end.x}, {low}), {high})"
+        return [f"{x} AS {to.x}", f"IF({end.x} = {x}, {end.y}, {edge.y_at(x)}) AS {to.y}"]
+
+    parts = (
+        edges.selectExpr("*", f"{tile_range(edge.box.minx, edge.box.maxx, double(side))} AS {strip}")
+        .where(f"{edge.box.maxx} > {low} AND {edge.box.minx} < {high}")
+        .selectExpr("*", *clamped(edge.start, part.start), *clamped(edge.end, part.end))
     )
-    clipped = f"transform(_outline, _rings -> transform(_rings, _edges -> {positions}))"
-    return bind(
-        strips,
-        polygons=f"""transform(filter({clipped}, _rings -> size(_rings[0]) > 2), _rings ->
-            transform(filter(_rings, _ring -> size(_ring) > 2), _ring -> {closed.struct()}))""",
-    ).drop("_outline", "_low", "_high")
+    # Within the strip a part starts where the one before it ended, so only its end is written.
+    enters = f"{edge.x1} <= {low} OR {edge.x1} >= {high}"
+    written = Path(*(
+        f"IF({enters}, array({start}, {end}), array({end}))"
+        for start, end in zip(part.start, part.end)
+    ))
+    clipped = parts.groupBy(*other_columns(rings, "xs", "ys", "size"), strip).agg(*named(
+        _parts=f"sort_array(collect_list(struct(edge_no, {written.struct()} AS path))).path",
+        size=f"abs(sum({part.dx} * (({part.y1} - ys[0]) + ({part.y2} - ys[0])))) / 2D",
+    ))
+    xs, ys = (f"array_append(flatten({values}), {values}[0][0])" for values in Path.of("_parts"))
+    return clipped.where("size > 0D").selectExpr("* EXCEPT (_parts)", f"{ys} AS xs", f"{xs} AS ys")

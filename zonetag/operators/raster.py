@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import double
 from zonetag.operators.columns import named, other_columns
+from zonetag.operators.edges import area_rings, with_edges
 from zonetag.operators.lookup import SALT, Lookup
-from zonetag.operators.runs import area_runs, with_edges
 
 _WORD = ["pixel_row", "word"]
 
@@ -27,24 +27,24 @@ def rasterize(areas: DataFrame, key: str, pixel: float) -> DataFrame:
     def pixels_before(value: str) -> str:
         return f"ceil({value} / {size} - 0.5D)"
 
-    edges, edge = with_edges(area_runs(areas))
+    rings = area_rings(areas).selectExpr("*", f"{pixels_before('array_min(xs)')} AS _leftmost")
+    edges, edge = with_edges(rings)
     first, after = pixels_before(edge.box.miny), pixels_before(edge.box.maxy)
     crossing = f"({edge.x1} + ((pixel_row + 0.5D) * {size} - {edge.y1}) * {edge.dx} / {edge.dy})"
-    leftmost = pixels_before("polygon_box.minx")
+    words = "sequence(shiftright(_leftmost, 6), shiftright(_flipped, 6))"
+    flips = "IF(word < shiftright(_flipped, 6), -1L, ~shiftleft(-1L, int(_flipped & 63)))"
     filled = (
         edges.where(f"{first} < {after}")
         .selectExpr("*", f"explode(sequence({first}, {after} - 1)) AS pixel_row")
-        .selectExpr("*", f"greatest({pixels_before(crossing)}, {leftmost}) AS _flipped")
-        .selectExpr("*", f"explode(sequence(shiftright({leftmost}, 6), shiftright(_flipped, 6))) AS word")
+        .selectExpr("*", f"greatest({pixels_before(crossing)}, _leftmost) AS _flipped")
+        .selectExpr("*", f"explode({words}) AS word")
         .groupBy(*_WORD, *columns, "polygon_no")
-        .agg(*named(
-            bits="bit_xor(IF(word < shiftright(_flipped, 6), -1L, ~shiftleft(-1L, int(_flipped & 63))))"
-        ))
+        .agg(*named(bits=f"bit_xor({flips})"))
     )
     taken = f"""bit_or(bits) OVER (PARTITION BY pixel_row, word ORDER BY {key}, polygon_no
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    won = filled.where("bits != 0").selectExpr(*_WORD, *columns, f"bits & ~coalesce({taken}, 0L) AS bits")
-    return won.where("bits != 0")
+    won = f"bits & ~coalesce({taken}, 0L) AS bits"
+    return filled.where("bits != 0").selectExpr(*_WORD, *columns, won).where("bits != 0")
 
 
 def tag_from_raster(points: DataFrame, raster: Lookup, pixel: float) -> DataFrame:

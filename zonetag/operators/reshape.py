@@ -6,22 +6,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import area_size
+from zonetag.functions.planar import BOX
 from zonetag.kernels.outline import merge_lots
 from zonetag.kernels.thinning import thin_polygons
 from zonetag.operators.columns import named
-from zonetag.operators.grid import BOX, Extent, z_order
+from zonetag.operators.geometry import POLYGONS_TYPE
+from zonetag.operators.grid import extent_of, z_order
+from zonetag.operators.lookup import look_up
 from zonetag.operators.timeline import along_timeline
-from zonetag.session import materialize, task_count
+from zonetag.operators.validity import area_measures
+from zonetag.session import materialize, materialize_and_measure, task_count
 
 MEMBERS_PER_MERGE = 128
 
-_POLYGONS = "array<array<struct<xs: array<double>, ys: array<double>>>>"
 _MEMBER = "named_struct('polygons', polygons, 'exact', string(NULL))"
 
 
 def _merged(members: str, is_last: str) -> Column:
-    udf = F.arrow_udf(merge_lots, f"struct<polygons: {_POLYGONS}, exact: string, size: double>")
+    udf = F.arrow_udf(merge_lots, f"polygons {POLYGONS_TYPE}, exact string, size double")
     return udf(F.expr(members), F.expr(is_last))
 
 
@@ -41,15 +43,16 @@ def merge_groups(areas: DataFrame, key: str, at_once: int = MEMBERS_PER_MERGE) -
         raise ValueError(f"at least two members must be merged at once, got {at_once}")
     areas = materialize(areas)
     sizes = areas.groupBy("group_id").agg(*named(members="count(*)"))
-    areas = materialize(areas.select("group_id", key, "polygons", "box").join(sizes, "group_id"))
-    result = areas.where("members = 1").selectExpr(
-        "group_id", "polygons", f"{area_size('polygons')} AS size"
+    areas, (largest,) = materialize_and_measure(
+        look_up(areas.select("group_id", key, "polygons", "box"), sizes, ["group_id"]),
+        "coalesce(max(members), 0)",
     )
-    largest = areas.selectExpr("max(members)").first()[0] or 0
+    alone = areas.where("members = 1").select("group_id", "polygons", "box")
+    result = alone.join(area_measures(alone), "group_id").select("group_id", "polygons", "size")
     waiting = areas.where(f"members BETWEEN 2 AND {at_once}").selectExpr("*", "1L AS place")
     if largest > at_once:
         large = areas.where(f"members > {at_once}")
-        curve = large.selectExpr("*", f"{z_order(BOX.centre, Extent.of(large))} AS _z")
+        curve = large.selectExpr("*", f"{z_order(BOX.centre, extent_of(large))} AS _z")
         placed = along_timeline(curve, "group_id", ["_z", key], running={"place": "1"})
         waiting = waiting.union(placed.drop("_z"))
     waiting = waiting.selectExpr("group_id", "members", "place - 1 AS place", f"{_MEMBER} AS member")
@@ -81,7 +84,7 @@ def simplified(tolerance: float) -> Column:
     Every ring keeps its first position, its closing one, and at least four in all.
     """
 
-    @F.arrow_udf(_POLYGONS)
+    @F.arrow_udf(POLYGONS_TYPE)
     def thin(polygons: pa.Array) -> pa.Array:
         return thin_polygons(polygons, tolerance)
 

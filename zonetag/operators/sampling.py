@@ -7,13 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import double
-from zonetag.operators.box_join import join_points_to_boxes
+from zonetag.functions.planar import BOX, INSIDE, POINT, double
+from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.grid import BOX
-from zonetag.operators.tiling import TILE, Tiling, boxes_on_tiles, points_on_tiles, size_census
-from zonetag.session import materialize
+from zonetag.session import materialize, materialize_and_measure
 
 # With this many pairs to expect at the base rate, the standard error is at most 2%.
 _PAIRS_NEEDED = 2500
@@ -37,19 +35,20 @@ class JoinSize(NamedTuple):
     approx_inside_pairs: int
 
 
-def estimate_join(points: DataFrame, areas: DataFrame, seed: int = 0) -> JoinSize:
+def estimate_join(points: DataFrame, index: AreaIndex, seed: int = 0) -> JoinSize:
     """Estimate the pairs of a point in an area's envelope, and of a point inside the area.
 
-    Each area has a key and stands for ``copies`` rows. A point is drawn with a chance in proportion
-    to the areas on its tile. So no draw weighs more than one over the base rate, even where a few
-    points lie under much of the map, and the error follows from the estimate itself. The rate is
-    raised until that error is small, if need be up to the exact join.
+    Each area stands for ``copies`` rows. A point is drawn with a chance in proportion to the areas
+    on its tile. So no draw weighs more than one over the base rate, even where a few points lie
+    under much of the map, and the error follows from the estimate itself. The rate is raised until
+    that error is small, if need be up to the exact join.
     """
-    points, areas = materialize(points.select("x", "y")), materialize(areas)
-    point_rows, area_rows = points.count(), areas.selectExpr("coalesce(sum(copies), 0)").first()[0]
+    points, (point_rows,) = materialize_and_measure(points.select("x", "y"), "count(*)")
+    envelopes = Boxes.of(index.areas.select("copies", "box"))
+    area_rows = envelopes.rows.selectExpr("coalesce(sum(copies), 0)").first()[0]
     if not point_rows or not area_rows:
         return JoinSize(point_rows, area_rows, 0, 0)
-    loaded, index = _with_area_load(points, areas), AreaIndex.build(areas)
+    loaded = _with_area_load(points, envelopes)
     rate = 4 * _PAIRS_NEEDED / point_rows
     while True:
         drawn = materialize(
@@ -57,37 +56,32 @@ def estimate_join(points: DataFrame, areas: DataFrame, seed: int = 0) -> JoinSiz
             .where(f"rand({seed}) < chance")
             .selectExpr("*", "monotonically_increasing_id() AS draw")
         )
-        inside = _weighted_pairs(index.matches(drawn))
+        weights = index.relations(drawn).selectExpr(
+            "sum(copies / chance)", f"sum(IF(placement = {INSIDE}, copies / chance, 0D))"
+        )
+        in_envelope, inside = (round(weight or 0) for weight in weights.first())
         if rate >= 1 or rate * inside >= _PAIRS_NEEDED:
-            break
+            return JoinSize(point_rows, area_rows, in_envelope, inside)
         rate = 2 * _PAIRS_NEEDED / max(inside, 1 / rate)
-    in_envelope = _weighted_pairs(join_points_to_boxes(drawn, areas.select("copies", "box"), BOX))
-    return JoinSize(point_rows, area_rows, max(in_envelope, inside), inside)
-
-
-def _weighted_pairs(pairs: DataFrame) -> int:
-    return round(pairs.selectExpr("sum(copies / chance)").first()[0] or 0)
 
 
-def _with_area_load(points: DataFrame, areas: DataFrame) -> DataFrame:
+def _with_area_load(points: DataFrame, envelopes: Boxes) -> DataFrame:
     """Add ``load``, an upper bound on the areas whose envelope holds the point, without a shuffle.
 
     Only a fixed number of the most crowded tiles is broadcast; the least of them bounds the rest.
     """
-    boxes = areas.select("copies", "box")
-    tiling = Tiling.fit(size_census(boxes, BOX))
-    tiled = boxes_on_tiles(boxes.selectExpr("*", f"{tiling.level_of(BOX)} AS tile_level"), BOX, tiling.side)
-    crowded = materialize(
-        tiled.groupBy(*TILE).agg(*named(held="sum(copies)")).orderBy(F.desc("held")).limit(_CROWDED_TILES_KEPT)
+    tiling = envelopes.tiling
+    tiled = tiling.copy_to_tiles(envelopes.rows, BOX, tiling.level_of(BOX))
+    loads = tiled.groupBy("tile").agg(*named(held="sum(copies)"))
+    crowded, (kept, least) = materialize_and_measure(
+        loads.orderBy(F.desc("held")).limit(_CROWDED_TILES_KEPT), "count(*)", "min(held)"
     )
-    kept, least = crowded.selectExpr("count(*)", "min(held)").first()
     elsewhere = least if kept == _CROWDED_TILES_KEPT else 0
     loaded = points.selectExpr("*", "0L AS load")
-    for level, side in enumerate(tiling.sides):
-        on_level = F.broadcast(crowded.where(f"tile_level = {level}"))
+    for level in range(len(tiling.sides)):
         loaded = (
-            points_on_tiles(loaded, double(side))
-            .join(on_level, ["tile_x", "tile_y"], "left")
+            loaded.selectExpr("*", f"{tiling.tile_of(POINT, str(level))} AS tile")
+            .join(F.broadcast(crowded), "tile", "left")
             .selectExpr("x", "y", f"load + coalesce(held, {elsewhere}) AS load")
         )
     return loaded

@@ -2,112 +2,145 @@
 
 An area contains a shape if none of the shape is outside it and some of it is inside. Testing the
 vertices is not enough: a line can cross a notch and a footprint can cover a hole. So the edges of
-both are cut where they meet, and the shape is *probed* at its vertices, at the middle of every
-stretch of its edges, and just beside every stretch of either's edges wherever that is on its own
-surface. That puts a probe in every region that the edges mark off, and the probes decide.
+both are cut into *stretches* where they meet, and the shape is *probed* at its vertices, at the
+middle of each stretch of its own, and just beside each stretch of an area that runs over its
+surface. That puts a probe in every region that the edges mark off, and the point join decides.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import INSIDE, OUTSIDE, XY, Box, Edge, Path, double, placement, total
-from zonetag.operators.box_join import join_points_to_boxes
-from zonetag.operators.columns import bind, other_columns
-from zonetag.operators.runs import run_array
+from zonetag.functions.planar import BOX, INSIDE, POINT, XY, Edge, double, placement
+from zonetag.operators.box_join import Boxes
+from zonetag.operators.columns import named
+from zonetag.operators.containment import AREA_BOX, PIECE_BOX, AreaIndex
+from zonetag.operators.edges import with_edges
+from zonetag.operators.geometry import with_geometry
 from zonetag.session import materialize
 
 # A computed probe is on an edge within the first distance, a stretch shorter than the second is a
 # mere corner, and "beside" means the third. In metres, all are under a micrometre.
 _ON_EDGE, _SHORTEST_STRETCH, _BESIDE = 1e-8, 1e-7, 5e-7
 
-_SHAPE_BOX, _AREA_BOX = Box.of("box"), Box.of("_area_box")
+# Edges are compared within level bands of a shape's box, so a detailed shape is not one large group.
+_POSITIONS_PER_BAND = 64
 
+_BAND = ["shape", "band"]
+_EDGE, _CUTTER = Edge(*Edge._fields), Edge.of("cutter")
 
-def shapes_in_areas(shapes: DataFrame, areas: DataFrame) -> DataFrame:
-    """One row per shape and area that contains it, with the other columns of both.
 
-    Shapes have ``parts`` and ``box`` from ``with_geometry``; areas come from ``parse_areas``.
+def tag_shapes(rows: DataFrame, key: str, index: AreaIndex) -> DataFrame:
+    """Tag the rows whose ``wkt`` is readable and not empty with the first area that contains it.
+
+    Keys are distinct. The text gives way to ``kind``, ``box`` and the area's columns, or nulls.
     """
-    columns = other_columns(shapes, "parts", "box") + other_columns(areas, "polygons", "box")
-    outlines = materialize(
-        areas.selectExpr(
-            "* EXCEPT (polygons, box)",
-            "box AS _area_box",
-            f"transform(polygons, _polygon -> {run_array('array(_polygon)')}) AS _outline",
-        )
+    banded = rows.selectExpr("*", f"regexp_count(wkt, ',') DIV {_POSITIONS_PER_BAND} + 1 AS bands")
+    shapes = Boxes.of(with_geometry(banded).where("box IS NOT NULL").drop("wkt"))
+    probes = _probes(shapes.select(f"{key} AS shape", "bands", "box", "parts", box=BOX), index)
+    not_outside = (
+        index.contacts(probes, _ON_EDGE)
+        .groupBy("shape", *index.columns)
+        .agg(*named(count="count(*)", placement="max(placement)"))
     )
-    corner = XY(_SHAPE_BOX.minx, _SHAPE_BOX.miny)
-    pairs = join_points_to_boxes(shapes, outlines, _AREA_BOX, corner, _AREA_BOX.covers(_SHAPE_BOX))
-    verdicts = f"transform(_probes, _probe -> {_placed(XY.of('_probe'), '_area')})"
-    return (
-        bind(_with_probes(pairs), _verdicts=verdicts)
-        .where(f"array_min(_verdicts) > {OUTSIDE} AND array_max(_verdicts) = {INSIDE}")
-        .select(*columns)
+    first = (
+        not_outside.where(f"placement = {INSIDE}")
+        .join(probes.groupBy("shape").count(), ["shape", "count"])
+        .groupBy(*named(**{key: "shape"}))
+        .agg(*named(_first=f"min(struct({', '.join(index.columns)}))"))
     )
+    tagged = shapes.rows.join(first, key, "left")
+    return tagged.selectExpr("* EXCEPT (bands, parts, _first)", "_first.*")
 
 
-def _with_probes(pairs: DataFrame) -> DataFrame:
-    """Add ``_probes`` and ``_area``, the runs of each polygon that a ray from a probe can cross."""
-    around = _SHAPE_BOX.grown(2 * _BESIDE)
-    on_rays = Box.of("_run.box").meets(around._replace(maxx=_AREA_BOX.maxx))
-    with_edges = f"_run -> named_struct('box', _run.box, 'edges', {Path.of('_run').edges})"
-    pairs = bind(
-        pairs,
-        _area=f"transform(_outline, _runs -> transform(filter(_runs, _run -> {on_rays}), {with_edges}))",
-        _own=f"""transform(filter(parts, _part -> _part.dimension > 0), _part -> named_struct(
-            'dimension', _part.dimension,
-            'runs', transform({run_array("array(_part.paths)")}, {with_edges})))""",
+def _probes(shapes: Boxes, index: AreaIndex) -> DataFrame:
+    """The distinct probes of each ``shape``, as ``x`` and ``y``."""
+    paths = shapes.rows.selectExpr("*", "posexplode(parts) AS (part_no, part)").selectExpr(
+        "shape", "bands", "box", "part_no", "part.dimension", "inline(part.paths)"
     )
-    pairs = bind(
-        pairs,
-        _surfaces="filter(_own, _part -> _part.dimension = 2).runs",
-        _strokes=f"""concat(
-            transform(flatten(_own.runs), _run -> struct(true AS own, _run.box, _run.edges)),
-            transform(filter(flatten(_area), _run -> {Box.of("_run.box").meets(_SHAPE_BOX)}),
-                _run -> struct(false AS own, _run.box, filter(
-                    _run.edges, _edge -> {Edge.of("_edge").box.meets(_SHAPE_BOX)}) AS edges)))""",
-    )
-    is_clear = "forall(_strokes, _run -> _run.own OR size(_run.edges) = 0)"
-    pairs = bind(pairs, _stretches=f"IF({is_clear}, NULL, {_stretches('_strokes')})")
-    vertices = Path.through("flatten(parts.paths)")
-    on_surface = f"{_placed(XY.of('_probe'), '_surfaces')} = {INSIDE}"
-    return bind(
-        pairs,
-        _probes=f"""IF(_stretches IS NULL, array({vertices.position(0).struct()}), concat(
-            zip_with({vertices.xs}, {vertices.ys}, (_x, _y) -> {XY("_x", "_y").struct()}),
-            filter(_stretches, _stretch -> _stretch.own).middle,
-            filter(flatten(_stretches.sides), _probe -> {on_surface})))""",
+    edges = materialize(_in_bands(_own_edges(paths).union(_area_edges(shapes, index))))
+    stretches = materialize(_stretches(edges))
+    vertices = paths.selectExpr("shape", "inline(arrays_zip(xs, ys)) AS (x, y)")
+    middles = stretches.where("is_own").select("shape", "x", "y")
+    sides = _on_surface(_beside(stretches.where("NOT is_own")), edges)
+    return materialize(vertices.union(middles).union(sides).distinct())
+
+
+def _own_edges(paths: DataFrame) -> DataFrame:
+    edges, edge = with_edges(paths.where("dimension > 0"))
+    surface = "IF(dimension = 2, part_no, NULL) AS surface"
+    coordinates = (f"{sql} AS {name}" for sql, name in zip(edge, _EDGE))
+    return edges.selectExpr("shape", "bands", "box", "true AS is_own", surface, *coordinates)
+
+
+def _area_edges(shapes: Boxes, index: AreaIndex) -> DataFrame:
+    """For each shape, the edges near it of the areas that are large enough to contain it."""
+    edges, edge = with_edges(shapes.meeting(index.pieces, AREA_BOX.covers(BOX)))
+    near = edges.where(edge.box.meets(BOX.overlap(PIECE_BOX)))
+    return near.selectExpr("shape", "bands", "box", "false", "NULL", *edge)
+
+
+def _in_bands(edges: DataFrame) -> DataFrame:
+    """Copy each edge to the bands that it reaches, with the ``bottom`` and ``top`` of each."""
+    height = "((box.maxy - box.miny) / bands)"
+
+    def band(y: str) -> str:
+        return f"least(greatest(floor(try_divide({y} - box.miny, {height})), 0), bands - 1)"
+
+    reached = _EDGE.box.grown(_BESIDE)
+    bands = f"explode(sequence({band(reached.miny)}, {band(reached.maxy)})) AS band"
+    return edges.selectExpr("*", bands).selectExpr(
+        "* EXCEPT (bands, box)",
+        f"box.miny + band * {height} AS bottom",
+        f"box.miny + (band + 1) * {height} AS top",
     )
 
 
-def _stretches(strokes: str) -> str:
-    """Cut the runs' edges where they meet, and give each stretch's ``middle`` and two ``sides``.
+def _stretches(edges: DataFrame) -> DataFrame:
+    """Give edges once per stretch, with its middle as ``x`` and ``y``.
 
     A cut too many only adds a probe, so an edge is cut wherever the line of a nearby one meets it.
+    An edge of the shape with no area's edge nearby is left out: its ends speak for all of it.
     """
-    e, other = Edge.of("_edge"), Edge.of("_other")
-    turn = f"({e.dx} * {other.dy} - {e.dy} * {other.dx})"
-    ends = ", ".join(f"try_divide({e.along(p)}, {e.squared_length})" for p in (other.start, other.end))
-    fractions = f"""flatten(transform(filter(_group.nearby, _other -> {e.box.meets(other.box)}),
-        _other -> IF({turn} = 0D, array({ends}), array(try_divide({other.cross(e.start)}, {turn})))))"""
-    cuts = f"sort_array(concat(array(0D, 1D), filter({fractions}, _t -> _t > 0D AND _t < 1D)))"
-    halfway = f"""filter(transform(_cuts, (_t, _no) -> IF(
-        (_t - get(_cuts, _no - 1)) * {e.length} > {double(_SHORTEST_STRETCH)},
-        (_t + get(_cuts, _no - 1)) / 2D, NULL)), _t -> _t IS NOT NULL)"""
-    middle = e.at("_t")
-    side = XY(f"{middle.x} - _by * {e.dy} / {e.length}", f"{middle.y} + _by * {e.dx} / {e.length}")
-    stretch = f"""named_struct('own', _group.own, 'middle', {middle.struct()},
-        'sides', transform(array({double(_BESIDE)}, {double(-_BESIDE)}), _by -> {side.struct()}))"""
-    is_nearby = Box.of("_near.box").meets(Box.of("_run.box"))
-    groups = f"""transform({strokes}, _run -> struct(
-        _run.own, _run.edges, flatten(filter({strokes}, _near -> {is_nearby}).edges) AS nearby))"""
-    return f"""flatten(flatten(flatten(transform({groups}, _group -> transform(_group.edges, _edge ->
-        transform(array({cuts}), _cuts -> transform({halfway}, _t -> {stretch})))))))"""
-
-
-def _placed(probe: XY, polygons: str) -> str:
-    """The placement of a probe among polygons that are given as arrays of runs."""
-    crossings = total("_run.edges", "_edge", Edge.of("_edge").ray_crossing(probe, _ON_EDGE))
-    level = f"filter(_runs, _run -> _run.box.miny <= {probe.y} AND _run.box.maxy >= {probe.y})"
-    return f"array_max(transform({polygons}, _runs -> {placement(total(level, '_run', crossings))}))"
+    cutters = edges.selectExpr(*_BAND, f"struct(is_own, {', '.join(_EDGE)}) AS cutter")
+    turn = f"({_EDGE.dx} * {_CUTTER.dy} - {_EDGE.dy} * {_CUTTER.dx})"
+    at_ends = [
+        f"IF({turn} = 0D, try_divide({_EDGE.along(end)}, {_EDGE.squared_length}), NULL)"
+        for end in (_CUTTER.start, _CUTTER.end)
+    ]
+    at_band = [f"try_divide({line} - y1, {_EDGE.dy})" for line in ("bottom", "top")]
+    cuts = ["0D", "1D", f"try_divide({_CUTTER.cross(_EDGE.start)}, {turn})", *at_ends, *at_band]
+    middle = _EDGE.at("(cut + last_cut) / 2D")
+    margin = double(_BESIDE)
+    return (
+        edges.join(cutters.hint("merge"), _BAND)
+        .where(f"NOT (is_own AND cutter.is_own) AND {_EDGE.box.meets(_CUTTER.box)}")
+        .selectExpr("*", f"explode(array({', '.join(cuts)})) AS cut")
+        .where("cut BETWEEN 0D AND 1D")
+        .selectExpr(
+            "* EXCEPT (cutter)",
+            f"lag(cut) OVER (PARTITION BY {', '.join(edges.columns)} ORDER BY cut) AS last_cut",
+        )
+        .where(f"(cut - last_cut) * {_EDGE.length} > {double(_SHORTEST_STRETCH)}")
+        .selectExpr("*", f"{middle.x} AS x", f"{middle.y} AS y")
+        .where(f"y BETWEEN bottom - {margin} AND top + {margin}")
+    )
+
+
+def _beside(stretches: DataFrame) -> DataFrame:
+    offset = f"side * {double(_BESIDE)} / {_EDGE.length}"
+    moved = XY(f"x - {offset} * {_EDGE.dy}", f"y + {offset} * {_EDGE.dx}")
+    both_sides = stretches.selectExpr("*", "explode(array(-1, 1)) AS side")
+    return both_sides.select(*_BAND, *named(**moved._asdict())).distinct()
+
+
+def _on_surface(probes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Keep the probes that lie inside one of their own shape's polygons."""
+    return (
+        probes.join(edges.where("surface IS NOT NULL").hint("merge"), _BAND)
+        .where(f"y > bottom AND y < top AND {_EDGE.level_with(POINT)}")
+        .groupBy(*_BAND, "x", "y", "surface")
+        .agg(*named(placement=placement(f"sum({_EDGE.ray_crossing(POINT, _ON_EDGE)})")))
+        .where(f"placement = {INSIDE}")
+        .select("shape", "x", "y")
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +11,12 @@ from zonetag.functions.planar import double
 from zonetag.operators.columns import named
 from zonetag.operators.lookup import Lookup
 from zonetag.operators.tiling import points_on_tiles
-from zonetag.session import materialize
+from zonetag.session import materialize_and_measure
 
 # A sample counts in its own tile and, half as much per step, in the eight around it.
-_AROUND = ", ".join(f"({dx}, {dy}, {(2 - abs(dx)) * (2 - abs(dy))})" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
+_AROUND = ", ".join(
+    f"({dx}, {dy}, {(2 - abs(dx)) * (2 - abs(dy))})" for dx in (-1, 0, 1) for dy in (-1, 0, 1)
+)
 _OWN_WEIGHT = 4
 _FALLBACK_WEIGHT = 0.25
 _FALLBACK_SCALE = 4
@@ -24,30 +26,28 @@ _FALLBACK_SCALE = 4
 class SmoothField:
     """A kernel average on tiles. Where samples are scarce it leans on wider tiles, then the mean."""
 
-    tiles: DataFrame
+    tiles: Lookup
     sides: Sequence[float]
     mean: float | None
 
     @classmethod
     def fit(cls, samples: DataFrame, candidate_sides: Sequence[float]) -> SmoothField:
         """Learn from rows of ``x``, ``y`` and ``value``; the side is chosen by leaving one out."""
-        samples = materialize(samples)
-        mean = samples.selectExpr("avg(value)").first()[0]
+        samples, (mean,) = materialize_and_measure(samples, "avg(value)")
         sides = ", ".join(map(double, candidate_sides))
         tiled = points_on_tiles(samples.selectExpr("*", f"explode(array({sides})) AS side"), "side")
-        tiles = materialize(
+        tiles = Lookup.measured(
             tiled.selectExpr("*", f"inline(array({_AROUND})) AS (dx, dy, weight)")
             .groupBy("side", *named(tile_x="tile_x + dx", tile_y="tile_y + dy"))
             .agg(*named(weight="sum(weight)", weighted="sum(weight * value)"))
         )
         if mean is None:
             return cls(tiles, [], None)
-        without_own = _blend(f"weighted - {_OWN_WEIGHT} * value", f"weight - {_OWN_WEIGHT}", double(mean))
+        others = (f"weighted - {_OWN_WEIGHT} * value", f"weight - {_OWN_WEIGHT}")
         errors = (
-            Lookup.of_stored(tiles)
-            .join(tiled, ["tile_x", "tile_y", "side"])
+            tiles.join(tiled, ["tile_x", "tile_y", "side"])
             .groupBy("side")
-            .agg(*named(error=f"round(avg(abs({without_own} - value)), 9)"))
+            .agg(*named(error=f"round(avg(abs({_blend(*others, double(mean))} - value)), 9)"))
         )
         _, best = min((row.error, row.side) for row in errors.collect())
         return cls(tiles, [min(_FALLBACK_SCALE * best, max(candidate_sides)), best], mean)
@@ -58,8 +58,9 @@ class SmoothField:
         estimated = points.selectExpr("*", f"{start} AS estimate")
         refined = f"coalesce({_blend('weighted', 'weight', 'estimate')}, estimate) AS estimate"
         for side in self.sides:
-            tiles = Lookup.of_stored(self.tiles.where(f"side = {double(side)}"))
-            joined = tiles.join(points_on_tiles(estimated, double(side)), ["tile_x", "tile_y"], how="left")
+            tiles = replace(self.tiles, rows=self.tiles.rows.where(f"side = {double(side)}"))
+            tiled = points_on_tiles(estimated, double(side))
+            joined = tiles.join(tiled, ["tile_x", "tile_y"], how="left")
             estimated = joined.selectExpr(*points.columns, refined)
         return estimated
 

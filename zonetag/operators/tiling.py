@@ -2,122 +2,119 @@
 
 Tile sides are powers of two, so a coordinate's tile is computed without rounding. They follow the
 sizes of the shapes and not the extent of the data: more land means more tiles, never fuller ones.
-Shapes far larger or smaller than the rest get a *level* of tiles of their own, so that no shape is
-copied more than a fixed number of times.
+Shapes far larger or smaller than the rest get a *level* of tiles of their own, which bounds the
+number of copies that tiling makes.
 """
 
 from __future__ import annotations
 
 import bisect
 import itertools
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from zonetag.functions.planar import XY, Box, double
-from zonetag.operators.lookup import row_bytes
+from zonetag.functions.planar import POINT, XY, Box, double
 
-TILE = ("tile_x", "tile_y", "tile_level")
-
-# One level serves shapes from 2**-3 to 2**5 times its median size. Each further level costs the
-# other input of a join one more copy, so smaller shapes get one only if they are a fair share.
-_CLASSES_BELOW, _CLASSES_ABOVE = 3, 5
+# Each further level costs the other input of a join one more copy. So shapes under an eighth of the
+# median size get one only if they are a fair share of all rows, and large shapes only if copying
+# them would add more rows than there are, or if one of them would be copied a million times.
+_CLASSES_BELOW, _CLASSES_ABOVE = 3, 10
 _SHARE_WORTH_A_LEVEL = 0.1
-_TILE_KEY_BYTES = 24
-
-
-class SizeClass(NamedTuple):
-    """The rows whose shape is at most ``2 ** exponent`` across; no exponent for mere points.
+_FREE_COPIES = 10_000
 
-    The last two sums weigh each row's bytes by the width plus height and by the size of its box.
-    """
+_AXIS_BITS = 26
 
-    exponent: int | None
-    rows: int
-    bytes: int
-    byte_lengths: float
-    byte_areas: float
 
+def size_class(box: Box) -> str:
+    """An SQL expression for the least power of two that a box fits in; null for a mere point."""
+    return f"IF({box.size} > 0D, int(least(greatest(ceil(log2({box.size})), -20), 1020)), NULL)"
 
-def size_census(rows: DataFrame, box: Box, shape: Box | None = None) -> list[SizeClass]:
-    """Count rows by size. There are no more classes than a double has scales.
-
-    Rows that are parts of a larger ``shape`` are classed by that, to keep them on one level.
-    """
-    width, height = f"({box.maxx} - {box.minx})", f"({box.maxy} - {box.miny})"
-    sized = rows.selectExpr(
-        f"{_exponent(shape or box)} AS exponent",
-        f"{row_bytes(rows)} + {_TILE_KEY_BYTES} AS bytes",
-        f"{width} + {height} AS length",
-        f"{width} * {height} AS area",
-    )
-    sums = ["count(*)", "sum(bytes)", "sum(bytes * length)", "sum(bytes * area)"]
-    return [SizeClass(*row) for row in sized.groupBy("exponent").agg(*map(F.expr, sums)).collect()]
 
-
-def _exponent(box: Box) -> str:
-    return f"IF({box.size} > 0D, least(greatest(ceil(log2({box.size})), -20L), 1020L), NULL)"
+def most_tiles(size: int, side: float) -> int:
+    """How many tiles a box of a size class can meet."""
+    return (math.ceil(2.0**size / side) + 1) ** 2
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """The tile side of each level, ascending, and the size exponents at which levels end."""
+    """The tile side of each level, ascending, and the size classes at which levels end."""
 
-    sides: tuple[float, ...]
+    sides: tuple[float, ...] = (1.0,)
     limits: tuple[int, ...] = ()
 
     @classmethod
-    def fit(cls, census: Sequence[SizeClass]) -> Tiling:
-        counts: Counter[int] = Counter()
-        for size in census:
-            if size.exponent is not None:
-                counts[size.exponent] += size.rows
-        sides, limits = zip(*_levels(counts, _SHARE_WORTH_A_LEVEL * counts.total()) or [(1.0, 0)])
+    def fit(cls, *inputs: Mapping[int, int]) -> Tiling:
+        """Choose tiles for the inputs of a join, given the rows that each has in each size class.
+
+        Tiles finer than the shapes of the coarser input would not keep any more pairs apart.
+        """
+        *finer, coarsest = sorted(filter(None, inputs), key=_median) or [{}]
+        if not coarsest:
+            return cls()
+        counts, median = Counter(coarsest), _median(coarsest)
+        for other in finer:
+            counts.update({size: rows for size, rows in other.items() if size > median})
+        sides, limits = zip(*_levels(counts, counts.total()))
         return cls(sides, limits[:-1])
 
-    @property
-    def side(self) -> str:
-        """An SQL expression for the side of the tiles on a row's ``tile_level``."""
-        if len(self.sides) == 1:
-            return double(self.sides[0])
-        return f"array({', '.join(map(double, self.sides))})[tile_level]"
+    def level(self, size: int) -> int:
+        return bisect.bisect_left(self.limits, size)
 
     def level_of(self, box: Box) -> str:
         """An SQL expression for the level that suits a box."""
-        return " + ".join(f"IF({_exponent(box)} > {limit}, 1, 0)" for limit in self.limits) or "0"
+        return " + ".join(f"IF({size_class(box)} > {limit}, 1, 0)" for limit in self.limits) or "0"
+
+    def tile_of(self, point: XY, level: str) -> str:
+        """An SQL expression for the key of a point's tile."""
+        side = self._side(level)
+        return _key(f"floor({point.x} / {side})", f"floor({point.y} / {side})", level)
 
-    def levels_used(self, census: Sequence[SizeClass]) -> list[int]:
-        return sorted({self._level(size) for size in census}) or [0]
+    def copy_to_tiles(self, rows: DataFrame, box: Box, level: str) -> DataFrame:
+        """Copy each row to every tile of a level that its box meets, with the key as ``tile``."""
+        tiled = boxes_on_tiles(rows.selectExpr("*", f"{level} AS _on"), box, self._side("_on"))
+        key = _key("tile_x", "tile_y", "_on")
+        return tiled.selectExpr(*rows.columns, f"{key} AS tile")
+
+    def _side(self, level: str) -> str:
+        if len(self.sides) == 1:
+            return double(self.sides[0])
+        return f"array({', '.join(map(double, self.sides))})[{level}]"
+
+
+def _key(x: str, y: str, level: str) -> str:
+    """One number for a tile. Tiles that share it are too far apart for any box to meet both."""
+    mask = 2**_AXIS_BITS - 1
+    column = f"shiftleft(bigint({level}), {_AXIS_BITS}) | ({x} & {mask})"
+    return f"(shiftleft({column}, {_AXIS_BITS}) | ({y} & {mask}))"
 
-    def tiled_bytes(self, census: Sequence[SizeClass]) -> float:
-        """An upper bound on the size of the rows once copied to the tiles that suit them."""
-        sides = [self.sides[self._level(size)] for size in census]
-        # A box meets at most (width / side + 2) * (height / side + 2) tiles.
-        return sum(
-            (size.byte_areas / side + 2 * size.byte_lengths) / side + 4 * size.bytes
-            for size, side in zip(census, sides)
-        )
 
-    def _level(self, size: SizeClass) -> int:
-        return 0 if size.exponent is None else bisect.bisect_left(self.limits, size.exponent)
+def _median(counts: Mapping[int, int]) -> int:
+    sizes = sorted(counts)
+    running = list(itertools.accumulate(counts[size] for size in sizes))
+    return sizes[bisect.bisect_left(running, running[-1] / 2)]
 
 
-def _levels(counts: dict[int, int], worth_a_level: float) -> list[tuple[float, int]]:
+def _levels(counts: Mapping[int, int], total: int) -> list[tuple[float, int]]:
     """Give the median size a level, then do the same for the sizes that level cannot serve."""
     if not counts:
         return []
-    exponents = sorted(counts)
-    running = itertools.accumulate(counts[exponent] for exponent in exponents)
-    median = next(e for e, seen in zip(exponents, running) if 2 * seen >= sum(counts.values()))
-    smallest, largest = median - _CLASSES_BELOW, min(median + _CLASSES_ABOVE, exponents[-1])
-    below = {e: n for e, n in counts.items() if e < smallest}
-    above = {e: n for e, n in counts.items() if e > largest}
-    finer = _levels(below, worth_a_level) if sum(below.values()) > worth_a_level else []
-    return [*finer, (2.0 ** (median + 1), largest), *_levels(above, worth_a_level)]
+    median = _median(counts)
+    side = 2.0 ** (median + 1)
+
+    def is_affordable(size: int) -> bool:
+        if size > median + _CLASSES_ABOVE:
+            return False
+        return counts[size] * (2.0**size / side) ** 2 <= total + _FREE_COPIES
+
+    *_, largest = itertools.takewhile(is_affordable, sorted(counts))
+    below = {size: rows for size, rows in counts.items() if size < median - _CLASSES_BELOW}
+    above = {size: rows for size, rows in counts.items() if size > largest}
+    finer = _levels(below, total) if sum(below.values()) > _SHARE_WORTH_A_LEVEL * total else []
+    return [*finer, (side, largest), *_levels(above, total)]
 
 
 def tile_range(low: str, high: str, side: str) -> str:
@@ -131,13 +128,8 @@ def boxes_on_tiles(rows: DataFrame, box: Box, side: str) -> DataFrame:
     return columns.selectExpr("*", f"{tile_range(box.miny, box.maxy, side)} AS tile_y")
 
 
-def points_on_tiles(rows: DataFrame, side: str, point: XY = XY()) -> DataFrame:
+def points_on_tiles(rows: DataFrame, side: str, point: XY = POINT) -> DataFrame:
     """Add the one tile that holds each row's point, as ``tile_x`` and ``tile_y``."""
     return rows.selectExpr(
         "*", f"floor({point.x} / {side}) AS tile_x", f"floor({point.y} / {side}) AS tile_y"
     )
-
-
-def on_levels(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """Copy each row to each of the levels, as ``tile_level``."""
-    return rows.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS tile_level")

@@ -1,26 +1,48 @@
-"""Finding the flaws of areas. Each area is judged alone, in generated code, within its own row."""
+"""Measuring areas and finding their flaws. Each area is judged alone."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import INSIDE, Box, Path, placement
-from zonetag.operators.columns import bind, named
-from zonetag.operators.runs import run_array, with_edges
-from zonetag.session import materialize
+from zonetag.functions.planar import INSIDE, POINT, Box, placement
+from zonetag.operators.columns import named, other_columns
+from zonetag.operators.edges import RING_BOX, area_rings, area_runs, meeting_edges, with_edges
+from zonetag.session import materialize, task_count
 
 # An area's flaw is the first of these that it has.
 FLAWS = ("bad_edges", "stray_hole", "nested_polygons")
 _BAD_EDGES, _STRAY_HOLE, _NESTED_POLYGONS = range(3)
 
 
+def area_measures(areas: DataFrame) -> DataFrame:
+    """Replace the geometry of distinct rows from ``parse_areas`` by counts, ``length`` and ``size``.
+
+    The size is that of all shells less that of all holes, each by the shoelace formula.
+    """
+    columns = other_columns(areas, "polygons", "box")
+    # Heights count from the ring's own first position, so far-off coordinates lose no digits.
+    edges, edge = with_edges(area_rings(areas).selectExpr("*", "ys[0] AS _base"))
+    trapezium = f"{edge.dx} * (({edge.y1} - _base) + ({edge.y2} - _base))"
+    rings = edges.groupBy(*columns, "polygon_no", "ring_no").agg(
+        *named(edges="count(*)", length=f"sum({edge.length})", size=f"abs(sum({trapezium})) / 2D")
+    )
+    return rings.groupBy(*columns).agg(*named(
+        polygon_count="int(count_if(ring_no = 0))",
+        hole_count="int(count_if(ring_no > 0))",
+        position_count="int(sum(edges + 1))",
+        length="sum(length)",
+        size="sum(IF(ring_no = 0, size, -size))",
+    ))
+
+
 def area_flaws(areas: DataFrame, key: str) -> DataFrame:
-    """The ``key`` and ``flaw`` of every area that is not simple. ``areas`` is read twice.
+    """The ``key`` and ``flaw`` of every area that is not simple. Materialize ``areas`` first.
 
     ``bad_edges``: a ring has under three edges, or two edges share anything but the common end of
     neighbours. ``stray_hole``: a hole lies beyond its shell or in another hole of its polygon.
     ``nested_polygons``: some position is inside two polygons.
     """
+    areas = areas.select(key, "polygons", "box").repartition(task_count(areas.sparkSession), key)
     found = _edge_flaws(areas, key).union(_nesting_flaws(areas, key))
     return found.groupBy(key).agg(*named(flaw=f"array{FLAWS}[min(flaw)]"))
 
@@ -28,66 +50,51 @@ def area_flaws(areas: DataFrame, key: str) -> DataFrame:
 def simple_areas(areas: DataFrame, key: str) -> DataFrame:
     """Keep the areas that have no flaw."""
     areas = materialize(areas)
-    return areas.join(area_flaws(areas, key), key, "left_anti")
+    return areas.join(materialize(area_flaws(areas, key)), key, "left_anti")
 
 
 def _edge_flaws(areas: DataFrame, key: str) -> DataFrame:
-    """Compare the edges of those runs of one area whose boxes meet."""
-    rows = bind(areas, _distinct=_without_repeats("polygons"))
-    rows = bind(
-        rows,
-        _runs=run_array(
-            "_distinct", polygon_no="_polygon_no", ring_no="_ring_no", edges="size(_ring.xs) - 1"
-        ),
+    """Compare the edges of those runs of one area whose boxes meet.
+
+    Leaving out edges of no length, a sound ring has as many contacts as edges: one at each corner.
+    """
+    runs = area_runs(areas).selectExpr(
+        key,
+        f"{RING_BOX.size} = 0D AS is_dot",
+        "struct(struct(polygon_no, ring_no, run_start) AS id, xs, ys, run_box AS box) AS run",
     )
     run_pairs = (
-        rows.selectExpr(key, "_runs", "posexplode(_runs) AS (_first_no, _first)")
-        .selectExpr("*", "posexplode(_runs) AS (_second_no, _second)")
-        .where(f"_first_no <= _second_no AND {Box.of('_first.box').meets(Box.of('_second.box'))}")
+        runs.join(runs.selectExpr(key, "run AS other").hint("merge"), key)
+        .where(f"{Box.of('run.box').meets(Box.of('other.box'))} AND run.id <= other.id")
+        .selectExpr("*", "run.id = other.id AS is_one_run")
     )
-    firsts, a = with_edges(run_pairs, Path.of("_first"), "a")
-    firsts = firsts.where(a.box.meets(Box.of("_second.box")))
-    pairs, b = with_edges(firsts, Path.of("_second"), "b")
-    apart = "(_second.start + b_no - _first.start - a_no)"
-    neighbours = f"""_first.polygon_no = _second.polygon_no AND _first.ring_no = _second.ring_no
-        AND ({apart} = 1 OR {apart} = _first.edges - 1)"""
-    folds_back = f"{a.dx} * {b.dy} = {a.dy} * {b.dx} AND {a.dx} * {b.dx} + {a.dy} * {b.dy} < 0D"
-    in_order = "a_no > 0 AND b_no > IF(_first_no = _second_no, a_no, 0)"
-    flawed = f"_first.edges < 3 OR ({in_order} AND IF({neighbours}, {folds_back}, {a.meets(b)}))"
-    return pairs.where(flawed).selectExpr(key, f"{_BAD_EDGES} AS flaw")
-
-
-def _without_repeats(polygons: str) -> str:
-    """The polygons with positions that are repeated in succession given once."""
-    ring = Path.of("_ring")
-    moved = " OR ".join(f"{values}[_no] != get({values}, _no - 1)" for values in ring)
-    kept = f"filter(sequence(0, size({ring.xs}) - 1), _no -> _no = 0 OR {moved})"
-    thinned = Path(*(f"transform(_kept, _no -> {values}[_no])" for values in ring))
-    return f"""transform({polygons}, _rings -> transform(_rings, _ring -> transform(array({kept}),
-        _kept -> IF(size(_kept) = size({ring.xs}), _ring, {thinned.struct()}))[0]))"""
+    contacts, a, b = meeting_edges(run_pairs, "run", "other")
+    surplus = f"""CASE WHEN is_dot THEN 1
+        WHEN {a.is_dot} OR {b.is_dot} OR is_one_run AND a_no > b_no THEN 0
+        WHEN is_one_run AND a_no = b_no THEN -1
+        WHEN {a.opposes(b)} THEN 3 ELSE 1 END"""
+    counted = contacts.groupBy(key).agg(*named(surplus=f"sum({surplus})"))
+    return counted.where("surplus > 0").selectExpr(key, f"{_BAD_EDGES} AS flaw")
 
 
 def _nesting_flaws(areas: DataFrame, key: str) -> DataFrame:
     """Place the first position of each ring; rings that do not touch lie where that one does."""
-    rings = f"""flatten(transform(polygons, (_rings, _polygon_no) -> transform(_rings,
-        (_ring, _ring_no) -> struct(_polygon_no AS polygon_no, _ring_no AS ring_no, _ring.xs,
-            _ring.ys, {Path.of("_ring").box.struct()} AS box))))"""
-    start = Path.of("_inner").position(0)
-    same_polygon = "_inner.polygon_no = _outer.polygon_no"
-    may_enclose = Box.of("_outer.box").covers(start.box)
-    ring_pairs = (
-        bind(areas.where("size(flatten(polygons)) > 1"), _all=rings)
-        .selectExpr(key, "_all", "posexplode(_all) AS (_inner_no, _inner)")
-        .selectExpr("*", "explode(_all) AS _outer")
-        .where(f"""IF({same_polygon},
-            _inner.ring_no NOT IN (0, _outer.ring_no) AND (_outer.ring_no = 0 OR {may_enclose}),
-            _inner.ring_no = 0 AND {may_enclose})""")
-        .selectExpr("*", f"IF({same_polygon}, _outer.ring_no, NULL) AS _own_ring_no")
+    runs = area_runs(areas.where("size(flatten(polygons)) > 1"))
+    starts = runs.where("run_start = 0").selectExpr(
+        key, "polygon_no AS own_polygon", "ring_no AS own_ring", "xs[0] AS x", "ys[0] AS y"
+    )
+    may_enclose = RING_BOX.covers(POINT.box)
+    pairs = starts.join(runs.hint("merge"), key).where(
+        f"""IF(polygon_no = own_polygon,
+            own_ring NOT IN (0, ring_no) AND (ring_no = 0 OR {may_enclose}),
+            own_ring = 0 AND {may_enclose})
+        AND (run_start = 0 OR y BETWEEN run_box.miny AND run_box.maxy)"""
     )
-    edges, edge = with_edges(ring_pairs, Path.of("_outer"))
-    placed = edges.groupBy(key, "_inner_no", "_outer.polygon_no", "_own_ring_no").agg(
-        *named(enclosed=f"{placement(f'sum({edge.ray_crossing(start)})')} = {INSIDE}")
+    # A hole is placed in each other ring of its own polygon, a shell in other polygons as a whole.
+    edges, edge = with_edges(pairs.selectExpr("*", "IF(own_ring > 0, ring_no, NULL) AS sibling"))
+    placed = edges.groupBy(key, "own_polygon", "own_ring", "polygon_no", "sibling").agg(
+        *named(enclosed=f"{placement(f'sum({edge.ray_crossing(POINT)})')} = {INSIDE}")
     )
-    return placed.where("enclosed != (_own_ring_no <=> 0)").selectExpr(
-        key, f"IF(_own_ring_no IS NULL, {_NESTED_POLYGONS}, {_STRAY_HOLE}) AS flaw"
+    return placed.where("enclosed != (sibling <=> 0)").selectExpr(
+        key, f"IF(own_ring > 0, {_STRAY_HOLE}, {_NESTED_POLYGONS}) AS flaw"
     )

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.geometry import (
     as_points,
-    first_of_each_shape,
     parse_areas,
     parse_envelopes,
     parse_points,
     with_envelope,
 )
-from zonetag.operators.grid import Extent, Grid
-from zonetag.session import materialize
+from zonetag.operators.grid import Grid, materialize_with_extent
 from zonetag.sources.tables import Tables
 
 # The number of partitions that grids are laid for unless a job is told otherwise: 7 by 7 cells.
@@ -47,14 +45,14 @@ class Book(Tables):
 
     def gridded_envelopes(self, partitions: int, *columns: str) -> tuple[Grid, DataFrame]:
         """The grid over all locations, and their ``envelopes``, parsed once for both."""
-        envelopes = materialize(self.envelopes("pois", *columns))
-        return Grid.over(Extent.of(envelopes), partitions), envelopes
+        envelopes, extent = materialize_with_extent(self.envelopes("pois", *columns))
+        return Grid.over(extent, partitions), envelopes
 
     def gridded_points(self, partitions: int, *columns: str) -> tuple[Grid, DataFrame]:
         """The grid over all locations, and the rows among them that are points, repeats kept."""
         parsed = with_envelope(self.read("pois", *columns, "wkt"))
-        located = materialize(parsed.where("box IS NOT NULL").select(*columns, "kind", "box"))
-        return Grid.over(Extent.of(located), partitions), as_points(located, *columns)
+        located, extent = materialize_with_extent(parsed.drop("wkt"))
+        return Grid.over(extent, partitions), as_points(located, *columns)
 
     def boundaries(self) -> DataFrame:
         """``boundary_id``, ``risk_label`` ('' for null) and ``wkt`` of every row of the map."""
@@ -73,26 +71,19 @@ class Book(Tables):
 
     def areas(self) -> DataFrame:
         """The ``boundaries`` that are areas, once each, parsed."""
-        return distinct_areas(self.boundaries())
+        return parse_areas(self.boundaries().distinct())
+
+    def area_index(self, reach: float = 0.0) -> AreaIndex:
+        """The index of all ``boundaries`` that are areas, for jobs that want every match."""
+        return AreaIndex.build(self.boundaries().distinct(), reach)
 
     def tag_index(self) -> AreaIndex:
         """The index that tags a point with the lowest-id boundary that has it inside."""
-        return first_match_index(self.boundaries())
+        return AreaIndex.for_tagging(self.boundaries())
 
     def tagged_points(self, *columns: str) -> DataFrame:
         """``points`` with the ``boundary_id`` and ``risk_label`` of their tag, null and '' if none."""
-        return with_empty_label(self.tag_index().tag(self.point_rows(*columns)))
-
-
-def distinct_areas(rows: DataFrame) -> DataFrame:
-    """Parse the areas among rows that have a key and ``wkt``, once each."""
-    return parse_areas(rows.distinct())
-
-
-def first_match_index(rows: DataFrame) -> AreaIndex:
-    """Index rows with ``wkt`` for tagging, where the first match in column order wins."""
-    order = [name for name in rows.columns if name != "wkt"]
-    return AreaIndex.build(parse_areas(first_of_each_shape(rows, order)))
+        return with_empty_label(self.tag_index().tag(self.points(*columns)))
 
 
 def with_empty_label(tagged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetag.operators.changes import AS_FIRST_STATE, VERSION, last_changes, periods, versions
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import parse_areas, parse_points, with_point
+from zonetag.operators.geometry import parse_points, with_point
 from zonetag.plans.book import LABEL, Book
 from zonetag.plans.tag_store import TagStore
 from zonetag.session import materialize, work_folder
@@ -28,7 +28,7 @@ def retag_after_boundary_changes(
     book, store = _loaded_store(spark, data_dir, output)
     store.merge(boundary_changes=book.read("boundary_changes"))
     old = store.locations(version=1).selectExpr("poi_id", "risk_label AS old_label")
-    new = store.locations().selectExpr("poi_id", "risk_label AS new_label", "insured_value")
+    new = store.altered_since(1).selectExpr("poi_id", "risk_label AS new_label", "insured_value")
     return old.join(new, "poi_id").where("old_label != new_label")
 
 
@@ -39,10 +39,10 @@ def tag_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     book = Book(spark, data_dir)
     states = _states(book, "boundaries", "boundary_changes", "boundary_id", "risk_label", "wkt")
-    index = AreaIndex.build(parse_areas(versions(states.distinct(), "boundary_id")))
+    index = AreaIndex.build(versions(states.distinct(), "boundary_id"))
     changes = book.read("poi_changes").where("NOT is_delete")
     tagged = index.tag(
-        parse_points(changes.select("change_id", "poi_id", "changed_at", "wkt")),
+        parse_points(changes.select("change_id", "poi_id", "changed_at", "wkt")).distinct(),
         "coalesce(changed_at >= valid_from, true) AND coalesce(changed_at < valid_to, true)",
     )
     return tagged.selectExpr("change_id", "poi_id", "changed_at", "boundary_id", LABEL)

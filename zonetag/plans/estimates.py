@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonetag.functions.planar import BOX
 from zonetag.operators import raster, sampling
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import first_of_each_shape, parse_areas
-from zonetag.operators.grid import BOX
+from zonetag.operators.geometry import as_areas, first_of_each_shape, with_geometry
 from zonetag.operators.lookup import Lookup
 from zonetag.plans.book import LABEL, PARTITIONS, Book
 from zonetag.session import materialize, work_folder
@@ -24,7 +24,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def approx_tag_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tag locations from a stored lookup; a tag can be wrong only within 30 m of a boundary line."""
+    """Tag locations from a stored lookup; a tag can be wrong only within 30 m of a border."""
     book, output = Book(spark, data_dir), output or work_folder(spark, "tag-lookup")
     write_tag_lookup(book.boundaries(), output)
     return tag_from_lookup(book.points(), output).select("poi_id", "risk_label")
@@ -32,10 +32,12 @@ def approx_tag_points(spark: SparkSession, data_dir: str, output: str | None = N
 
 def write_tag_lookup(boundaries: DataFrame, folder: str) -> None:
     """Store the map as a raster. Boundaries too vast for one are stored as they are."""
-    areas = materialize(parse_areas(first_of_each_shape(boundaries, ["boundary_id"])))
+    shapes = first_of_each_shape(boundaries, ["boundary_id"])
+    areas = materialize(as_areas(with_geometry(shapes), *shapes.columns))
     is_vast = f"{BOX.size} > {PIXEL * _MOST_PIXELS_ACROSS}"
-    store_table(raster.rasterize(areas.where(f"NOT {is_vast}"), "boundary_id", PIXEL), f"{folder}/raster")
-    store_table(areas.where(is_vast), f"{folder}/vast")
+    words = raster.rasterize(areas.where(f"NOT {is_vast}").drop("wkt"), "boundary_id", PIXEL)
+    store_table(words, f"{folder}/raster")
+    store_table(areas.where(is_vast).select(*shapes.columns), f"{folder}/vast")
 
 
 def tag_from_lookup(points: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +46,7 @@ def tag_from_lookup(points: DataFrame, folder: str) -> DataFrame:
     words, vast = read.parquet(f"{folder}/raster"), read.parquet(f"{folder}/vast")
     tagged = raster.tag_from_raster(points, Lookup.of_stored(words), PIXEL)
     if not vast.isEmpty():
-        index = AreaIndex.build(vast.withColumnsRenamed({"boundary_id": "vast_id", "risk_label": "vast_label"}))
+        index = AreaIndex.build(vast.toDF("vast_id", "vast_label", "wkt"))
         label = "IF(vast_id IS NULL OR boundary_id < vast_id, risk_label, vast_label)"
         tagged = index.tag(tagged).selectExpr(*points.columns, f"{label} AS risk_label")
     return tagged.selectExpr(*points.columns, LABEL)
@@ -83,8 +85,8 @@ def estimate_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = book.read("boundaries").groupBy("wkt").agg(
         *named(shape_id="min(boundary_id)", copies="count(*)")
     )
-    size = sampling.estimate_join(book.point_rows(), parse_areas(shapes))
-    return spark.range(1).selectExpr(*(f"{count}L AS {name}" for name, count in size._asdict().items()))
+    size = sampling.estimate_join(book.point_rows(), AreaIndex.build(shapes))
+    return spark.range(1).selectExpr(*(f"{count}L" for count in size)).toDF(*size._fields)
 
 
 def sample_per_cell(
@@ -95,6 +97,6 @@ def sample_per_cell(
     points = rows.selectExpr(f"{grid.home_cell()} AS cell_id", "poi_id").distinct()
     sizes = points.groupBy("cell_id").agg(*named(cell_pois="count(*)"))
     drawn = sampling.sample_per_group(points, "cell_id", "poi_id", picks, seed)
-    return grid.join_cells(drawn, sizes).selectExpr(
-        "cell_id", "pick_no", "poi_id", "cell_pois", f"cell_pois / least(cell_pois, {picks}) AS sample_weight"
-    )
+    weight = f"cell_pois / least(cell_pois, {picks}) AS sample_weight"
+    counted = grid.join_cells(drawn, sizes)
+    return counted.selectExpr("cell_id", "pick_no", "poi_id", "cell_pois", weight)

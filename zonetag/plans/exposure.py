@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import double
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import parse_areas
-from zonetag.operators.overlay import with_groups
+from zonetag.operators.lookup import look_up
+from zonetag.operators.overlay import touching_groups
 from zonetag.operators.tiling import points_on_tiles
 from zonetag.operators.timeline import along_timeline
-from zonetag.plans.book import HIGH_SEVERITY, Book, distinct_areas, first_match_index
+from zonetag.plans.book import HIGH_SEVERITY, Book
 from zonetag.session import materialize
 
 VALUE = "coalesce(insured_value, 0) AS value"
@@ -43,17 +43,15 @@ def exposure_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations, accounts and value inside each boundary, empty boundaries included."""
     book = Book(spark, data_dir)
-    areas = materialize(book.areas())
-    inside = AreaIndex.build(areas.drop("risk_label")).matches(
-        book.point_rows("account_id", "insured_value")
-    )
+    index = book.area_index()
+    inside = index.select("boundary_id").matches(book.points("account_id", "insured_value"))
     totals = inside.groupBy("boundary_id").agg(*named(
         poi_count="count(*)",
         account_count="count(DISTINCT account_id)",
         total_value="sum(insured_value)",
         max_value="max(insured_value)",
     ))
-    every = areas.select("boundary_id", "risk_label").join(totals, "boundary_id", "left")
+    every = index.areas.drop("box").join(totals, "boundary_id", "left")
     return every.fillna(0, ["poi_count", "account_count", "total_value"])
 
 
@@ -79,14 +77,14 @@ def top_exposed_per_district(spark: SparkSession, data_dir: str, top: int = 3) -
     book = Book(spark, data_dir)
     high_risk = book.rated_boundaries().where(f"severity >= {HIGH_SEVERITY}")
     worst_first = high_risk.selectExpr("-severity AS mildness", "boundary_id", "wkt")
-    valued = book.point_rows("insured_value").where("insured_value IS NOT NULL")
+    valued = book.points("insured_value").where("insured_value IS NOT NULL")
     at_risk = materialize(
-        first_match_index(worst_first)
+        AreaIndex.for_tagging(worst_first)
         .hits(valued)
         .groupBy(*valued.columns)
         .agg(*named(severity="-min(mildness)"))
     )
-    districts = AreaIndex.build(distinct_areas(book.read("districts", "district_id", "wkt")))
+    districts = AreaIndex.build(book.once("districts", "district_id", "wkt"))
     rank = "row_number() OVER (PARTITION BY district_id ORDER BY insured_value DESC, poi_id)"
     return (
         districts.matches(at_risk)
@@ -113,7 +111,7 @@ def exposure_tile_pyramid(
         tagged.groupBy("tile_x", "tile_y")
         .agg(*named(**measures))
         .selectExpr("*", f"explode(sequence(0, {zooms - 1})) AS zoom")
-        .groupBy("zoom", *named(tile_x="shiftright(tile_x, zoom)", tile_y="shiftright(tile_y, zoom)"))
+        .groupBy("zoom", *named(tile_x="tile_x >> zoom", tile_y="tile_y >> zoom"))
         .agg(*named(**{name: f"sum({name})" for name in measures}))
     )
 
@@ -123,8 +121,8 @@ def fire_exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     outline = ["perimeter_id", "fire_id", "observed_at"]
     observed = book.read("fire_perimeters", *outline, "wkt").where("observed_at IS NOT NULL")
-    outlines = materialize(distinct_areas(observed))
-    inside = materialize(AreaIndex.build(outlines).matches(book.point_rows(VALUE)).drop("x", "y"))
+    outlines = AreaIndex.build(observed.distinct())
+    inside = materialize(outlines.matches(book.points(VALUE)).drop("x", "y"))
     first_reached = inside.groupBy("fire_id", "poi_id", "value").agg(
         *named(perimeter_id="min(struct(observed_at, perimeter_id)).perimeter_id")
     )
@@ -136,7 +134,7 @@ def fire_exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
             inside_count="count_if(NOT is_new)", new_count="count_if(is_new)", new_value="sum(value)"
         ))
     )
-    every = outlines.select(*outline).join(counts, "perimeter_id", "left")
+    every = outlines.areas.drop("box").join(counts, "perimeter_id", "left")
     growth = along_timeline(
         every.fillna(0, ["inside_count", "new_count"]),
         "fire_id",
@@ -155,7 +153,7 @@ def fire_exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain touching high-risk boundaries into regions, and total what one fire could reach in each.
+    """Chain touching high-risk boundaries into regions, and total what a fire could reach in each.
 
     Boundaries with the same text go through the geometry as one shape, named by their lowest id.
     """
@@ -163,18 +161,20 @@ def high_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     boundaries = materialize(
         book.high_risk_boundaries().distinct().selectExpr("*", "unhex(sha2(wkt, 256)) AS digest")
     )
-    shapes = boundaries.groupBy("digest", "wkt").agg(*named(shape_id="min(boundary_id)", copies="count(*)"))
-    shapes = materialize(with_groups(parse_areas(shapes), "shape_id"))
-    index = AreaIndex.build(shapes.select("shape_id", "group_id", "polygons", "box"))
-    reached = index.hits(book.point_rows(VALUE)).drop("shape_id").distinct()
+    shapes = AreaIndex.build(
+        boundaries.groupBy("digest", "wkt").agg(*named(shape="min(boundary_id)", copies="count(*)"))
+    )
+    index = shapes.select("shape")
+    groups = materialize(touching_groups(index).join(shapes.areas.drop("box"), "shape"))
+    hits = materialize(index.hits(book.points(VALUE)).drop("x", "y"))
+    reached = look_up(hits, groups.select("shape", "group_id"), ["shape"]).drop("shape").distinct()
     regions = (
-        shapes.selectExpr("group_id", "copies", "0L AS pois", "0L AS value")
+        groups.selectExpr("group_id", "copies", "0L AS pois", "0L AS value")
         .union(reached.selectExpr("group_id", "0L", "1L", "value"))
         .groupBy("group_id")
         .agg(*named(region_size="sum(copies)", region_pois="sum(pois)", region_value="sum(value)"))
     )
-    return (
-        boundaries.join(shapes.select("digest", "group_id"), "digest")
-        .join(regions, "group_id")
-        .selectExpr("boundary_id", "group_id AS region_id", "region_size", "region_pois", "region_value")
+    by_shape = look_up(groups.select("digest", "group_id"), regions, ["group_id"])
+    return look_up(boundaries.drop("wkt"), by_shape, ["digest"]).selectExpr(
+        "boundary_id", "group_id AS region_id", "region_size", "region_pois", "region_value"
     )

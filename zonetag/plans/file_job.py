@@ -11,20 +11,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.operators.columns import named
-from zonetag.operators.containment import AreaIndex
+from zonetag.functions.planar import POINT, Extent
 from zonetag.operators.geometry import IS_POINT
-from zonetag.operators.grid import Extent, Grid, check_partitions
+from zonetag.operators.grid import Grid, check_partitions, materialize_with_extent, outline_text
 from zonetag.operators.lines import (
     BOUNDARY_LINES,
     POI_LINES,
     LineLayout,
-    labelled_areas,
+    label_index,
     refused,
     sort_out,
     tag_point_lines,
 )
-from zonetag.operators.shapes import shapes_in_areas
+from zonetag.operators.shapes import tag_shapes
 from zonetag.plans.grids import grid_drawings
 from zonetag.session import materialize
 from zonetag.sources.folders import check_apart, check_replaceable, store_table
@@ -64,21 +63,17 @@ class FileJob:
         of every kind is tagged. Without a ``quarantine``, a bad line stops the run before anything
         is written.
         """
-        pois, boundaries = self._read(spark, "fault", "fault", self.quarantine)
-        grid = Grid.over(Extent.of(pois), self.partitions)
-        log.info("Extent of the locations: %s", grid.extent.wkt)
+        pois, extent, boundaries = self._read(spark, "fault", "fault", self.quarantine)
+        grid = Grid.over(extent, self.partitions)
+        log.info("Extent of the locations: %s", outline_text(extent))
         for stage, cell_count, outline in grid_drawings(grid, pois).collect():
             log.info("Grid, %s cells (%d): %s", stage, cell_count, outline)
 
-        areas = materialize(labelled_areas(boundaries))
-        points = tag_point_lines(pois.where(IS_POINT), AreaIndex.build(areas))
-        shapes = pois.where(f"box IS NOT NULL AND NOT {IS_POINT}")
-        shape_labels = (
-            shapes_in_areas(shapes.select("line_id", "parts", "box"), areas)
-            .groupBy("line_id")
-            .agg(*named(risk_label="min(risk_label)"))
-        )
-        tagged = points.unionByName(shapes.join(shape_labels, "line_id", "left"))
+        index = label_index(boundaries)
+        points = tag_point_lines(pois.where(IS_POINT), index)
+        others = pois.where("wkt IS NOT NULL").select("line_id", "payload", "wkt")
+        shapes = tag_shapes(others, "line_id", index).select("payload", "risk_label", "box")
+        tagged = shapes.union(points.selectExpr("payload", "risk_label", POINT.box.struct()))
         copies = grid.join_cells(grid.copy_to_cells(tagged), grid.occupied(boundaries), "left_semi")
         return write_lines(copies, _OUTPUT_LINE, self.output)
 
@@ -89,28 +84,27 @@ class FileJob:
         """
         quarantine = self.quarantine or f"{self.output.rstrip('/')}_quarantine"
         reasons = (self.poi_layout.refusal, self.boundary_layout.refusal)
-        pois, boundaries = self._read(spark, *reasons, quarantine)
-        index = AreaIndex.build(labelled_areas(boundaries))
-        tagged = tag_point_lines(pois.where("reason IS NULL"), index)
+        pois, _, boundaries = self._read(spark, *reasons, quarantine)
+        tagged = tag_point_lines(pois.where("reason IS NULL"), label_index(boundaries))
         return write_lines(tagged, _OUTPUT_LINE, self.output)
 
     def _read(
         self, spark: SparkSession, poi_reason: str, boundary_reason: str, quarantine: str | None
-    ) -> tuple[DataFrame, DataFrame]:
+    ) -> tuple[DataFrame, Extent, DataFrame]:
         """Parse both folders once, and set their refused lines aside or stop at them."""
         outputs = [self.output, *filter(None, [quarantine])]
         check_apart(spark, outputs, [self.input, self.reference_data])
         check_replaceable(spark, self.output)
-        pois, boundaries = (
-            materialize(sort_out(read_lines(spark, folder), layout, reason))
-            for folder, layout, reason in [
-                (self.input, self.poi_layout, poi_reason),
-                (self.reference_data, self.boundary_layout, boundary_reason),
-            ]
+        pois, extent = materialize_with_extent(
+            sort_out(read_lines(spark, self.input), self.poi_layout, poi_reason)
+        )
+        boundaries = materialize(
+            sort_out(read_lines(spark, self.reference_data), self.boundary_layout, boundary_reason)
         )
         set_aside = refused(pois).union(refused(boundaries))
         if quarantine:
             store_table(set_aside.hint("rebalance"), quarantine)
         elif bad := set_aside.first():
-            raise BadLineError(f"{bad.reason} in {bad.side} file {bad.file_name}: {bad.line_text!r:.200}")
-        return pois, boundaries
+            where = f"{bad.side} file {bad.file_name}"
+            raise BadLineError(f"{bad.reason} in {where}: {bad.line_text!r:.200}")
+        return pois, extent, boundaries

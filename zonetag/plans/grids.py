@@ -8,24 +8,24 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import Box
-from zonetag.operators.box_join import join_boxes
+from zonetag.functions.planar import BOX, Box
+from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
 from zonetag.operators.geometry import with_envelope
 from zonetag.operators.grid import (
-    BOX,
     SPAN,
-    Extent,
     Grid,
     as_multipolygon,
     cells_of_span,
+    extent_of,
     numbered,
     square_cells,
 )
-from zonetag.operators.lookup import Lookup
+from zonetag.operators.lookup import look_up
 from zonetag.plans.book import PARTITIONS, Book
 from zonetag.session import materialize
 
@@ -51,13 +51,13 @@ def poi_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniform_grid(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS) -> DataFrame:
     """Every cell of the grid, occupied or not, with its bounds and outline."""
-    grid = Grid.over(Extent.of(Book(spark, data_dir).envelopes("pois")), partitions)
+    grid = Grid.over(extent_of(Book(spark, data_dir).envelopes("pois")), partitions)
     return grid.with_outline(grid.cells(spark))
 
 
 def square_grid(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS) -> DataFrame:
     """Square cells over the extent; the last row and column may reach past it."""
-    return square_cells(spark, Extent.of(Book(spark, data_dir).envelopes("pois")), partitions)
+    return square_cells(spark, extent_of(Book(spark, data_dir).envelopes("pois")), partitions)
 
 
 def poi_cells_closed(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS) -> DataFrame:
@@ -97,11 +97,12 @@ def boundary_cells(spark: SparkSession, data_dir: str, partitions: int = PARTITI
     boundaries = materialize(grid.with_span(book.envelopes("boundaries", "boundary_id")))
     spans = cells_of_span(boundaries.select("span").distinct(), str(grid.n))
     kept = grid.join_cells(spans, grid.occupied(pois), "left_semi")
-    copies = Lookup.measured(kept).join(boundaries, ["span"], how="left")
-    return copies.select("boundary_id", "cell_id")
+    return look_up(boundaries, kept, ["span"], "left").select("boundary_id", "cell_id")
 
 
-def grid_multipolygon(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS) -> DataFrame:
+def grid_multipolygon(
+    spark: SparkSession, data_dir: str, partitions: int = PARTITIONS
+) -> DataFrame:
     """The grid before and after empty cells are dropped, as one WKT text each, for a map viewer."""
     return grid_drawings(*Book(spark, data_dir).gridded_envelopes(partitions))
 
@@ -123,10 +124,11 @@ def grid_summary(spark: SparkSession, data_dir: str, partitions: int = PARTITION
     spans = materialize(_rows_per_span([grid], pois, book.envelopes("boundaries")))
     occupied = _rows_per_cell(spans).where("poi_rows > 0")
     reaching = grid.join_cells(cells_of_span(spans, "n"), occupied.select("cell_id"), "left_semi")
+    kept = reaching.drop("cell_id").distinct()
     facts = (
         occupied.selectExpr("'cell' AS fact", "poi_rows", "boundary_rows")
         .union(spans.selectExpr("'input'", "poi_rows", "boundary_rows"))
-        .union(reaching.drop("cell_id").distinct().selectExpr("'kept'", "poi_rows", "boundary_rows"))
+        .union(kept.selectExpr("'kept'", "poi_rows", "boundary_rows"))
     )
 
     def total(fact: str, column: str) -> str:
@@ -140,7 +142,7 @@ def grid_summary(spark: SparkSession, data_dir: str, partitions: int = PARTITION
         poi_copies=total("cell", "poi_rows"),
         boundary_rows=total("input", "boundary_rows"),
         boundary_copies=total("cell", "boundary_rows"),
-        dropped_boundary_rows=f"{total('input', 'boundary_rows')} - {total('kept', 'boundary_rows')}",
+        dropped_boundary_rows=" - ".join(total(fact, "boundary_rows") for fact in ("input", "kept")),
     ))
 
 
@@ -167,29 +169,28 @@ def grid_size_sweep(
 
 
 def cell_join_load(spark: SparkSession, data_dir: str, partitions: int = PARTITIONS) -> DataFrame:
-    """The work in each cell of a cell-by-cell join: its rows, its pairs, and those whose boxes meet.
+    """The work in each cell of a cell-by-cell join: its rows, its pairs, and those that meet.
 
     The pairs of a cell are never formed. Meeting boxes are found on fine tiles, equal boxes as one,
     and counted toward each cell that both belong to.
     """
-    book = Book(spark, data_dir)
-    grid, pois = book.gridded_envelopes(partitions)
+    book, outer, outer_span = Book(spark, data_dir), Box.of("outer_box"), Box.of("outer_span")
+    pois = Boxes.of(book.envelopes("pois"))
+    grid = Grid.over(pois.extent, partitions)
     boundaries = materialize(book.envelopes("boundaries"))
-    outer, outer_span = Box.of("outer_box"), Box.of("outer_span")
-    pairs = join_boxes(
-        grid.with_span(pois),
-        grid.with_span(boundaries.groupBy("box").count()).toDF("outer_box", "count", "outer_span"),
-        BOX,
-        outer,
-        SPAN.meets(outer_span),
+    distinct = grid.with_span(boundaries.groupBy("box").count())
+    pairs = replace(pois, rows=grid.with_span(pois.rows)).meeting(
+        Boxes.of(distinct.toDF("outer_box", "copies", "outer_span"), outer), SPAN.meets(outer_span)
     )
+    shared_spans = pairs.groupBy(*named(span=SPAN.overlap(outer_span).struct()))
     meeting = (
-        cells_of_span(pairs, str(grid.n), SPAN.overlap(outer_span))
+        cells_of_span(shared_spans.agg(*named(pairs="sum(copies)")), str(grid.n))
         .groupBy("cell_id")
-        .agg(*named(envelope_pairs="sum(count)"))
+        .agg(*named(envelope_pairs="sum(pairs)"))
     )
-    cells = _rows_per_cell(_rows_per_span([grid], pois, boundaries))
-    return grid.join_cells(cells.where("poi_rows > 0 AND boundary_rows > 0"), meeting, "left").selectExpr(
+    cells = _rows_per_cell(_rows_per_span([grid], pois.rows, boundaries))
+    joined = grid.join_cells(cells.where("poi_rows > 0 AND boundary_rows > 0"), meeting, "left")
+    return joined.selectExpr(
         "cell_id",
         "poi_rows",
         "boundary_rows",
@@ -209,7 +210,7 @@ def cell_mode_audit(spark: SparkSession, data_dir: str, partitions: int = PARTIT
         .groupBy("span")
         .agg(*named(touched_cells="int(count(*))", copies="int(count(is_mapped))"))
     )
-    return Lookup.measured(spans.where("copies != 1")).join(pois, ["span"]).selectExpr(
+    return look_up(pois, spans.where("copies != 1"), ["span"]).selectExpr(
         "poi_id",
         "touched_cells",
         "copies",

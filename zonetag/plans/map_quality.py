@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import Path, area_size, total_length
+from zonetag.functions.planar import Path
 from zonetag.functions.wkt import area_text
 from zonetag.operators import reshape
 from zonetag.operators.columns import named
 from zonetag.operators.geometry import IS_AREA, IS_EMPTY, as_areas, with_geometry
-from zonetag.operators.validity import area_flaws
+from zonetag.operators.lookup import look_up
+from zonetag.operators.validity import area_flaws, area_measures
 from zonetag.plans.book import LABEL, Book
 from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
@@ -34,16 +35,8 @@ def boundary_vertices(spark: SparkSession, data_dir: str, output: str | None = N
 
 def boundary_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and detail of each boundary, to spot slivers and shapes that are costly to test."""
-    return Book(spark, data_dir).areas().select(
-        "boundary_id",
-        *named(
-            polygon_count="size(polygons)",
-            hole_count="size(flatten(polygons)) - size(polygons)",
-            position_count=_position_count("polygons"),
-            perimeter_m=total_length("flatten(polygons)"),
-            area_m2=area_size("polygons"),
-        ),
-    )
+    measures = area_measures(Book(spark, data_dir).areas().drop("risk_label"))
+    return measures.withColumnsRenamed({"length": "perimeter_m", "size": "area_m2"})
 
 
 def boundary_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +78,7 @@ def duplicate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
         group_size="count(*)",
         labels_differ="min(risk_label) != max(risk_label)",
     ))
-    return digests.join(groups.where("group_size > 1"), "digest").drop("digest", "risk_label")
+    return look_up(digests, groups.where("group_size > 1"), ["digest"]).drop("digest", "risk_label")
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 10.0) -> DataFrame:

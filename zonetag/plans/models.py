@@ -14,12 +14,11 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import double
+from zonetag.functions.planar import BOX, double
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.grid import BOX
 from zonetag.operators.smoothing import SmoothField
-from zonetag.plans.book import Book, distinct_areas
+from zonetag.plans.book import Book
 from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
 
@@ -47,10 +46,10 @@ def predict_unmapped_severity(
     rated = book.rated_boundaries().where("severity IS NOT NULL").selectExpr(
         "boundary_id", "severity", f"boundary_id % {HELD_OUT_ONE_IN} = 0 AS is_withheld", "wkt"
     )
-    areas = materialize(distinct_areas(rated))
-    samples = areas.where("NOT is_withheld").select(*named(**BOX.centre._asdict(), value="severity"))
-    index = AreaIndex.build(areas)
-    unrated = index.tag(book.point_rows(), "NOT is_withheld").where("boundary_id IS NULL")
+    index = AreaIndex.build(rated.distinct())
+    training = index.areas.where("NOT is_withheld")
+    samples = training.select(*named(**BOX.centre._asdict(), value="severity"))
+    unrated = index.tag(book.points(), "NOT is_withheld").where("boundary_id IS NULL")
     field = SmoothField.fit(samples, _SMOOTHING_SIDES)
     estimated = materialize(field.estimate(unrated.select("poi_id", "x", "y")))
 
@@ -69,7 +68,9 @@ def predict_unmapped_severity(
     return estimated.selectExpr("poi_id", "estimate AS estimated_severity")
 
 
-def loss_probability_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def loss_probability_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train a logistic model of fire losses on tags and building facts, and score every location.
 
     The model is saved as ``model`` in the output folder, where there must not be one yet.
@@ -86,11 +87,11 @@ def loss_probability_model(spark: SparkSession, data_dir: str, output: str | Non
     model.save(f"{output}/model")
     scored = score_losses(locations, model)
 
-    tested = scored.where("data_role = 'test'").selectExpr("double(had_loss) AS label", "loss_probability")
-    area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="loss_probability").evaluate(tested)
+    tested = scored.where("data_role = 'test'").selectExpr("*", "double(had_loss) AS label")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="loss_probability")
     quality = tested.agg(*named(
         test_rows="count(*)",
-        area_under_roc=double(area_under_roc),
+        area_under_roc=double(evaluator.evaluate(tested)),
         mean_probability="avg(loss_probability)",
         loss_share="avg(label)",
     ))
@@ -120,4 +121,5 @@ def score_losses(tagged: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _report(quality: DataFrame, folder: str) -> None:
-    log.info("Quality on held-out data: %s", store_table(quality, f"{folder}/quality").first().asDict())
+    stored = store_table(quality, f"{folder}/quality")
+    log.info("Quality on held-out data: %s", stored.first().asDict())

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import area_size, double
+from zonetag.functions.planar import double
 from zonetag.functions.wkt import area_text
 from zonetag.operators import overlay
 from zonetag.operators.columns import named
-from zonetag.operators.geometry import parse_areas
+from zonetag.operators.containment import AreaIndex
+from zonetag.operators.geometry import as_areas, parse_areas, with_geometry
 from zonetag.operators.reshape import merge_groups
-from zonetag.operators.validity import simple_areas
-from zonetag.plans.book import Book, distinct_areas
+from zonetag.operators.validity import area_measures, simple_areas
+from zonetag.plans.book import Book
 from zonetag.session import materialize
 
 # Shared ground up to this size is a sliver and is not reported.
@@ -20,7 +21,7 @@ SLIVER = 0.1
 
 def boundary_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of boundaries that overlap or touch, and whether their labels agree."""
-    pairs = overlay.touching_pairs(Book(spark, data_dir).areas(), "boundary_id")
+    pairs = overlay.touching_pairs(Book(spark, data_dir).area_index())
     return pairs.selectExpr(
         "left.boundary_id AS left_id",
         "right.boundary_id AS right_id",
@@ -40,10 +41,11 @@ def clip_boundaries_to_tiles(spark: SparkSession, data_dir: str, side: float = 1
 def district_risk_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each simple district each simple risk boundary covers."""
     book = Book(spark, data_dir)
-    districts = simple_areas(distinct_areas(book.read("districts", "district_id", "wkt")), "district_id")
+    districts = materialize(parse_areas(book.once("districts", "district_id", "wkt")))
+    sizes = area_measures(districts).selectExpr("district_id", "size AS district_size")
     shared = overlay.shared_sizes(
         simple_areas(book.areas(), "boundary_id"),
-        districts.selectExpr("*", f"{area_size('polygons')} AS district_size"),
+        simple_areas(districts, "district_id").join(sizes, "district_id"),
     )
     return shared.where(f"shared_size > {double(SLIVER)}").selectExpr(
         "district_id",
@@ -63,8 +65,10 @@ def dissolve_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("risk_label", "wkt")
         .agg(*named(shape_id="min(boundary_id)", copies="count(*)"))
     )
-    simple = simple_areas(parse_areas(shapes), "shape_id")
-    grouped = materialize(overlay.with_groups(simple, "shape_id", same=["risk_label"]))
+    simple = simple_areas(as_areas(with_geometry(shapes), *shapes.columns), "shape_id")
+    index = AreaIndex.build(simple.select("shape_id", "risk_label", "wkt"))
+    groups = overlay.touching_groups(index, same=["risk_label"]).drop("risk_label")
+    grouped = materialize(simple.drop("wkt").join(groups, "shape_id"))
     members = grouped.groupBy("group_id", "risk_label").agg(*named(member_count="sum(copies)"))
     return members.join(merge_groups(grouped, "shape_id"), "group_id").select(
         *members.columns, *named(area_m2="size", merged_wkt=area_text("polygons"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import Box
+from zonetag.functions.planar import Box, Extent
 from zonetag.operators import balancing
-from zonetag.operators.centres import assign_to_centres, learn_centres
+from zonetag.operators.centres import assign_to_centres, centre_table, learn_centres
 from zonetag.operators.geometry import with_envelope
-from zonetag.operators.grid import Extent, Grid, numbered
+from zonetag.operators.grid import Grid, materialize_with_extent, numbered
 from zonetag.plans.book import PARTITIONS, Book
 from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
@@ -30,13 +30,14 @@ def copartition_by_cell(
     meets. A crowded cell is written by many tasks. Returns where each stored copy is found.
     """
     book, output = Book(spark, data_dir), output or work_folder(spark, "by-cell")
-    pois = materialize(_located(book.read("pois")))
-    grid = Grid.over(Extent.of(pois), partitions)
+    pois, extent = materialize_with_extent(_located(book.read("pois")))
+    grid = Grid.over(extent, partitions)
     kept = materialize(numbered(grid.occupied(pois)))
 
     def stored(rows: DataFrame, table: str, side: str) -> DataFrame:
         copies = grid.join_cells(grid.copy_to_cells(rows), kept).drop("box", "cell_id")
-        read_back = store_table(copies.hint("rebalance", "partition_no"), f"{output}/{table}", "partition_no")
+        balanced = copies.hint("rebalance", "partition_no")
+        read_back = store_table(balanced, f"{output}/{table}", "partition_no")
         return read_back.selectExpr(f"'{side}' AS side", "partition_no", f"{side}_id AS record_id")
 
     boundaries = _located(book.read("boundaries"))
@@ -47,12 +48,13 @@ def window_read(
     spark: SparkSession, data_dir: str, output: str | None = None, fractions: Extent = WINDOW
 ) -> DataFrame:
     """Store the locations by place, then fetch those in a map window from part of the store."""
-    pois = materialize(_located(Book(spark, data_dir).read("pois", "poi_id", "wkt").distinct()))
-    extent = Extent.of(pois)
+    book = Book(spark, data_dir)
+    pois, extent = materialize_with_extent(_located(book.once("pois", "poi_id", "wkt")))
     store = PlaceStore(spark, output or work_folder(spark, "by-place"))
     store.write(pois, Grid.over(extent, PARTITIONS), "poi_id")
     window = extent.part(fractions)
-    return store.read(window).selectExpr("poi_id", "wkt", f"{window.box.covers(Box())} AS box_within")
+    is_within = window.box.covers(Box())
+    return store.read(window).selectExpr("poi_id", "wkt", f"{is_within} AS box_within")
 
 
 def split_hot_cells(
@@ -68,12 +70,12 @@ def split_hot_cells(
 
 def median_split_partitions(spark: SparkSession, data_dir: str, halvings: int = 6) -> DataFrame:
     """Partitions of nearly equal load, from cutting at exact medians of x and y in turn."""
-    return balancing.median_partitions(_positions(spark, data_dir), halvings)
+    return balancing.median_partitions(Book(spark, data_dir).point_rows(), halvings)
 
 
 def approx_balanced_grid(spark: SparkSession, data_dir: str, per_axis: int = 7) -> DataFrame:
     """A grid whose lines follow estimated quantiles, so that its cells carry nearly equal load."""
-    return balancing.quantile_grid(_positions(spark, data_dir), per_axis)
+    return balancing.quantile_grid(Book(spark, data_dir).point_rows(), per_axis)
 
 
 def learned_partition_centres(
@@ -83,21 +85,15 @@ def learned_partition_centres(
     output = output or work_folder(spark, "centres")
     grid, rows = Book(spark, data_dir).gridded_points(partitions, "poi_id")
     points = materialize(rows.distinct())
-    centres = [(no, float(x), float(y)) for no, (x, y) in enumerate(learn_centres(points, grid, partitions))]
-    table = spark.createDataFrame(centres, "partition_no int, centre_x double, centre_y double")
-    store_table(table.coalesce(1), output)
+    store_table(centre_table(spark, learn_centres(points, grid, partitions)), output)
     return assign_to_stored_centres(points, output)
 
 
 def assign_to_stored_centres(points: DataFrame, folder: str) -> DataFrame:
-    """Assign any rows with ``x`` and ``y`` to the centres that ``learned_partition_centres`` stored."""
+    """Assign rows with ``x`` and ``y`` to the centres that ``learned_partition_centres`` stored."""
     stored = sorted(points.sparkSession.read.parquet(folder).collect())
     return assign_to_centres(points, [(x, y) for _, x, y in stored]).drop("cost")
 
 
 def _located(rows: DataFrame) -> DataFrame:
     return with_envelope(rows).where("box IS NOT NULL").drop("kind")
-
-
-def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Book(spark, data_dir).point_rows().select("x", "y"))

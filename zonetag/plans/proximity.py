@@ -7,34 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import placement_name
 from zonetag.operators import neighbours
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import first_of_each_shape, parse_areas
+from zonetag.operators.geometry import first_of_each_shape
 from zonetag.operators.nearest import nearest_areas
 from zonetag.plans.book import LABEL, Book
-from zonetag.session import materialize
 
 
 def nearest_boundary_within(spark: SparkSession, data_dir: str, within: float = 2000.0) -> DataFrame:
     """Each location with its nearest boundary, or with nulls if none is within the distance."""
     book = Book(spark, data_dir)
-    points = materialize(book.points())
-    areas = parse_areas(first_of_each_shape(book.boundaries(), ["boundary_id"]))
-    nearest = nearest_areas(points, areas, "boundary_id", within=within)
-    every = points.join(nearest, points.columns, "left")
-    return every.selectExpr("poi_id", "boundary_id", LABEL, "distance AS distance_m")
+    nearest = nearest_areas(book.points(), book.tag_index(), within=within)
+    return nearest.selectExpr("poi_id", "boundary_id", LABEL, "distance AS distance_m")
 
 
 def k_nearest_boundaries(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` nearest high-risk boundaries of each location, however far away they are."""
     book = Book(spark, data_dir)
     rivals = first_of_each_shape(book.high_risk_boundaries().distinct(), ["boundary_id"], keep=k)
-    nearest = nearest_areas(book.points(), parse_areas(rivals), "boundary_id", k)
-    return nearest.selectExpr("poi_id", "rank AS nearness_rank", "boundary_id", "distance AS distance_m")
+    nearest = nearest_areas(book.points(), AreaIndex.build(rivals), k)
+    return nearest.where("boundary_id IS NOT NULL").selectExpr(
+        "poi_id", "rank AS nearness_rank", "boundary_id", "distance AS distance_m"
+    )
 
 
 def near_border_pois(spark: SparkSession, data_dir: str, within: float = 25.0) -> DataFrame:
-    """Locations so near a boundary line, on either side, that a small error could change their tag."""
+    """Locations so near a boundary line, on either side, that a small error could retag them."""
     book = Book(spark, data_dir)
-    near = AreaIndex.build(book.areas().drop("risk_label"), reach=within).near(book.point_rows())
+    near = book.area_index(reach=within).select("boundary_id").near(book.points())
     return near.where("ring_distance IS NOT NULL").selectExpr(
         "poi_id",
         "boundary_id",

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import INSIDE, OUTSIDE, Box, placement_name
-from zonetag.operators.box_join import join_boxes, join_points_to_boxes
+from zonetag.functions.planar import BOX, INSIDE, Box, placement_name
+from zonetag.operators import shapes
+from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import first_of_each_shape, parse_areas, parse_shapes, with_point
-from zonetag.operators.grid import BOX
-from zonetag.operators.shapes import shapes_in_areas
-from zonetag.plans.book import LABEL, Book, first_match_index
+from zonetag.operators.geometry import with_point
+from zonetag.plans.book import LABEL, Book
 from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
 from zonetag.sources.tables import ROW_ADDRESS
@@ -31,7 +30,7 @@ def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_points_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full spatial join: every location with every boundary that has it inside."""
     book = Book(spark, data_dir)
-    return AreaIndex.build(book.areas()).matches(book.point_rows()).selectExpr(
+    return book.area_index().matches(book.points()).selectExpr(
         "poi_id",
         "boundary_id",
         "risk_label",
@@ -48,36 +47,30 @@ def tag_worst_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = book.rated_boundaries().selectExpr(
         "severity IS NULL AS unrated", "-bigint(severity) AS mildness", "*"
     )
-    tagged = first_match_index(ranked).tag(book.point_rows())
+    tagged = AreaIndex.for_tagging(ranked).tag(book.points())
     return tagged.selectExpr("poi_id", "boundary_id", LABEL, "severity")
 
 
 def tag_two_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag each location from both the risk map and the districts, and store the result."""
     book = Book(spark, data_dir)
-    tagged = first_match_index(book.read("districts")).tag(materialize(book.tagged_points()))
+    tagged = AreaIndex.for_tagging(book.read("districts")).tag(materialize(book.tagged_points()))
     enriched = tagged.fillna("", "district_name").drop("x", "y")
     return store_table(enriched, output or work_folder(spark, "two-layer-tags"))
 
 
 def tag_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag footprints, lines and other shapes with the lowest-id boundary that contains them whole."""
+    """Tag footprints, lines and other shapes with the lowest-id boundary that holds them whole."""
     book = Book(spark, data_dir)
-    shapes = materialize(parse_shapes(book.read("pois", "poi_id", "wkt")))
-    areas = parse_areas(first_of_each_shape(book.boundaries(), ["boundary_id"]))
-    first = (
-        shapes_in_areas(shapes.drop("kind"), areas)
-        .groupBy("poi_id")
-        .agg(*named(boundary_id="min(boundary_id)", risk_label="min_by(risk_label, boundary_id)"))
-    )
-    tagged = shapes.select("poi_id", "kind").join(first, "poi_id", "left")
+    others = with_point(book.read("pois", "poi_id", "wkt")).where("x IS NULL").drop("x", "y")
+    tagged = shapes.tag_shapes(others.distinct(), "poi_id", book.tag_index())
     return tagged.selectExpr("poi_id", "kind AS geometry_kind", "boundary_id", LABEL)
 
 
 def conflicting_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the locations whose label depends on which of several overlapping boundaries wins."""
     book = Book(spark, data_dir)
-    matches = AreaIndex.build(book.areas()).matches(book.point_rows())
+    matches = book.area_index().matches(book.points())
     return (
         matches.groupBy("poi_id", "x", "y")
         .agg(*named(match_count="count(*)", labels="sort_array(collect_set(risk_label))"))
@@ -94,23 +87,18 @@ def conflicting_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_boundary_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each point within a boundary's envelope: is it inside, on the border or outside?"""
     book = Book(spark, data_dir)
-    points, areas = materialize(book.point_rows()), materialize(book.areas().drop("risk_label"))
-    candidates = join_points_to_boxes(points, areas.drop("polygons"), BOX)
-    placed = AreaIndex.build(areas).placements(points).drop("x", "y")
-    return (
-        placed.union(candidates.selectExpr("poi_id", "boundary_id", str(OUTSIDE)))
-        .groupBy("poi_id", "boundary_id")
-        .agg(*named(
-            placement=placement_name("max(placement)"), is_contained=f"max(placement) = {INSIDE}"
-        ))
+    return book.area_index().select("boundary_id").relations(book.points()).selectExpr(
+        "poi_id",
+        "boundary_id",
+        f"{placement_name('placement')} AS placement",
+        f"placement = {INSIDE} AS is_contained",
     )
 
 
 def envelope_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join locations and boundaries of any kind whose envelopes meet: the input to any exact test."""
-    book = Book(spark, data_dir)
-    pois = materialize(book.envelopes("pois", "poi_id").distinct())
-    boundaries = book.envelopes("boundaries", "boundary_id").toDF("boundary_id", "outer_box")
-    outer = Box.of("outer_box")
-    pairs = join_boxes(pois, materialize(boundaries.distinct()), BOX, outer)
+    """Join locations and boundaries of any kind whose envelopes meet: the input to an exact test."""
+    book, outer = Book(spark, data_dir), Box.of("outer_box")
+    pois = book.envelopes("pois", "poi_id")
+    boundaries = book.envelopes("boundaries", "boundary_id").withColumnRenamed("box", "outer_box")
+    pairs = Boxes.of(pois.distinct()).meeting(Boxes.of(boundaries.distinct(), outer))
     return pairs.selectExpr("poi_id", "boundary_id", f"{outer.covers(BOX)} AS box_within")

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 import weakref
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and evaluate SQL aggregates over the rows in the same pass."""
+    observation = Observation()
+    columns = {f"value_{no}": F.expr(sql) for no, sql in enumerate(aggregates)}
+    rows = materialize(rows.observe(observation, *(c.alias(name) for name, c in columns.items())))
+    values = observation.get
+    return rows, [values[name] for name in columns]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle has before Spark merges small ones."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import Box
+from zonetag.functions.planar import BOX, Box, Extent
 from zonetag.operators.columns import named
-from zonetag.operators.grid import BOX, Extent, Grid, z_order
+from zonetag.operators.grid import Grid, z_order
 from zonetag.sources.folders import store_table
 
 

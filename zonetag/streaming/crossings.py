@@ -34,7 +34,8 @@ class BoundaryCrossings(StreamJob):
         )
         self._crossings = self.table(
             "crossings",
-            "change_id bigint, boundary_id bigint, poi_id bigint, changed_at timestamp, crossing string",
+            "change_id bigint, boundary_id bigint, poi_id bigint, changed_at timestamp,"
+            " crossing string",
             key=["change_id", "boundary_id"],
         )
 

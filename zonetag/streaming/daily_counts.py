@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.geometry import parse_points
+from zonetag.session import materialize_and_measure
 from zonetag.streaming.job import StreamJob, delay_exceeds
 
 LATE_AFTER_HOURS = 24
@@ -49,13 +50,16 @@ class DailyLabelCounts(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        if rows.isEmpty():
+        rows, (count,) = materialize_and_measure(rows, "count(*)")
+        if not count:
             return
         self.late.write(batch, rows.where("is_late"))
         day = f"date_from_unix_date(int(floor(unix_seconds(changed_at) / {_DAY_SECONDS})))"
-        points = rows.selectExpr("change_id", f"{day} AS change_day", "is_late", "insured_value", "x", "y")
-        tagged = self._tags.tag(points).fillna("", "risk_label")
-        self._counts.write(batch, tagged.groupBy("change_day", "risk_label").agg(*named(**_MEASURES)))
+        points = rows.selectExpr(
+            "change_id", f"{day} AS change_day", "is_late", "insured_value", "x", "y"
+        )
+        groups = self._tags.tag(points).fillna("", "risk_label").groupBy("change_day", "risk_label")
+        self._counts.write(batch, groups.agg(*named(**_MEASURES)))
 
     def result(self) -> DataFrame:
         totals = named(**{name: f"sum({name})" for name in _MEASURES})

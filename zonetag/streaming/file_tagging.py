@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.operators.containment import AreaIndex
 from zonetag.operators.lines import (
     BOUNDARY_LINES,
     POI_LINES,
-    labelled_areas,
+    label_index,
     refused,
     sort_out,
     tag_point_lines,
@@ -28,9 +27,11 @@ class FileTagging(StreamJob):
         super().__init__(spark, folder)
         self._watched = watched
         boundaries = materialize(sort_out(boundary_lines, BOUNDARY_LINES, "fault"))
-        self._index = AreaIndex.build(labelled_areas(boundaries))
+        self._index = label_index(boundaries)
         self._tagged = self.table("tagged", "file_name string, poi_text string, risk_label string")
-        self.quarantine = self.table("quarantine", "file_name string, reason string, line_text string")
+        self.quarantine = self.table(
+            "quarantine", "file_name string, reason string, line_text string"
+        )
 
     def source(self) -> DataFrame:
         return watch_lines(self.spark, self._watched)
@@ -38,7 +39,7 @@ class FileTagging(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         lines = materialize(sort_out(rows, POI_LINES, POI_LINES.refusal))
         self.quarantine.write(batch, refused(lines).hint("rebalance"))
-        tagged = tag_point_lines(lines.where("reason IS NULL"), self._index)
+        tagged = tag_point_lines(lines.where("reason IS NULL"), self._index, "file_name")
         self._tagged.write(batch, tagged.withColumnRenamed("payload", "poi_text"))
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import INSIDE, OUTSIDE
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import parse_areas, parse_points
+from zonetag.operators.geometry import parse_points
 from zonetag.session import materialize
 from zonetag.streaming.job import HOUR_MICROS, StreamJob, delay_exceeds
 
@@ -17,7 +17,7 @@ IGNORED_AFTER_HOURS = 168
 
 
 class FireAlerts(StreamJob):
-    """Keep one alert for each fire and each of the fixed ``points`` that an outline comes near.
+    """Keep one alert for each fire and each of the distinct ``points`` that it comes near.
 
     Every field of an alert is a minimum, so late and repeated outlines merge in without history.
     """
@@ -46,8 +46,8 @@ class FireAlerts(StreamJob):
         return outlines.where("observed_at IS NOT NULL").drop("received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        outlines = AreaIndex.build(parse_areas(rows.distinct()), reach=self._within)
-        sightings = outlines.near(outlines.candidates(self._points)).selectExpr(
+        outlines = AreaIndex.build(rows.distinct(), reach=self._within)
+        sightings = outlines.near(self._points).selectExpr(
             *self._KEY,
             "observed_at AS warned_at",
             f"IF(placement = {INSIDE}, observed_at, NULL) AS reached_at",
@@ -86,7 +86,9 @@ class ChangesInActiveFires(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        def events(rows: DataFrame, is_outline: bool, key: str, subject: str, time: str) -> DataFrame:
+        def events(
+            rows: DataFrame, is_outline: bool, key: str, subject: str, time: str
+        ) -> DataFrame:
             return rows.where(f"NOT {delay_exceeds(time, IGNORED_AFTER_HOURS)}").selectExpr(
                 f"{is_outline} AS is_outline",
                 f"{key} AS event_id",
@@ -106,13 +108,18 @@ class ChangesInActiveFires(StreamJob):
         if first is None:
             return
         active = ACTIVE_HOURS * HOUR_MICROS
-        logged = self._events.read(before=batch).where(f"micros BETWEEN {first - active}L AND {last + active}L")
+        is_close = f"micros BETWEEN {first - active}L AND {last + active}L"
+        logged = self._events.read(before=batch).where(is_close)
         fresh = materialize(rows.distinct().join(logged, ["is_outline", "event_id"], "left_anti"))
         events = fresh.selectExpr("*", "true AS is_fresh").union(logged.selectExpr("*", "false"))
         outlines = events.where("is_outline").selectExpr(
-            "event_id AS perimeter_id", "subject_id AS fire_id", "micros AS observed", "is_fresh AS is_fresh_outline", "wkt"
+            "event_id AS perimeter_id",
+            "subject_id AS fire_id",
+            "micros AS observed",
+            "is_fresh AS is_fresh_outline",
+            "wkt",
         )
-        matches = AreaIndex.build(parse_areas(outlines)).matches(
+        matches = AreaIndex.build(outlines).matches(
             parse_points(events.where("NOT is_outline")),
             f"(is_fresh OR is_fresh_outline) AND micros >= observed AND micros < observed + {active}L",
         )
