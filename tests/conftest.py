@@ -64,7 +64,20 @@ def book(request, tables):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    spark.conf.set(BROADCAST_SETTING, "-1")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+def settings(spark):
+    """A function that changes settings of the session until the test ends."""
+    changed = set()
+
+    def change(values):
+        changed.update(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def no_broadcast(settings):
+    settings({BROADCAST_SETTING: "-1"})

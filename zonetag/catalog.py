@@ -1,4 +1,4 @@
-"""Every job that runs on the folder of input tables, by name."""
+"""Every job that runs on the folder of input tables, and every stream, by name."""
 
 from __future__ import annotations
 
@@ -18,9 +18,17 @@ from zonetag.plans import (
     overlays,
     partitioning,
     proximity,
+    tag_quality,
     tagging,
 )
 from zonetag.streaming import replays
+from zonetag.streaming.crossings import BoundaryCrossings
+from zonetag.streaming.daily_counts import DailyLabelCounts
+from zonetag.streaming.file_tagging import FileTagging
+from zonetag.streaming.fires import ChangesInActiveFires, FireAlerts
+from zonetag.streaming.job import StreamJob
+from zonetag.streaming.occupancy import TileOccupancy
+from zonetag.streaming.tag_maintenance import TagMaintenance
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -55,6 +63,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         partitioning.learned_partition_centres,
         partitioning.approx_balanced_grid,
         tagging.tag_points,
+        tagging.tag_points_by_cell,
         tagging.tag_points_all_matches,
         tagging.tag_shapes,
         tagging.point_boundary_relation,
@@ -62,6 +71,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         tagging.tag_worst_risk,
         tagging.tag_two_layers,
         tagging.conflicting_tags,
+        tag_quality.stacked_positions,
+        tag_quality.map_coverage_by_district,
+        tag_quality.loss_share_by_label,
         proximity.nearest_boundary_within,
         proximity.k_nearest_boundaries,
         proximity.near_border_pois,
@@ -104,3 +116,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         replays.stream_changes_in_active_fires,
     )
 }
+
+STREAMS: dict[str, type[StreamJob]] = {
+    "tag_files": FileTagging,
+    "maintain_tags": TagMaintenance,
+    "daily_label_counts": DailyLabelCounts,
+    "boundary_crossings": BoundaryCrossings,
+    "tile_occupancy": TileOccupancy,
+    "fire_alerts": FireAlerts,
+    "changes_in_active_fires": ChangesInActiveFires,
+}

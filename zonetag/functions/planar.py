@@ -14,12 +14,11 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+from zonetag.kernels.edges import ROUNDING
+
 # Where a position lies. Over the polygons of one area, the greatest value holds.
 OUTSIDE, BORDER, INSIDE = 0, 1, 2
 
-# A few units in the last place of a double, relative to its size.
-_ROUNDING = 5e-16
-
 
 def double(value: float) -> str:
     """A literal that reads back as exactly ``value``."""
@@ -172,27 +171,15 @@ class Edge(NamedTuple):
     def dy(self) -> str:
         return f"({self.y2} - {self.y1})"
 
-    @property
-    def is_dot(self) -> str:
-        return f"({self.x1} = {self.x2} AND {self.y1} = {self.y2})"
-
-    @property
-    def squared_length(self) -> str:
-        return _squared_length(self.dx, self.dy)
-
     @property
     def length(self) -> str:
-        return f"sqrt({self.squared_length})"
+        return f"sqrt({_squared_length(self.dx, self.dy)})"
 
     @property
     def box(self) -> Box:
         xs, ys = f"({self.x1}, {self.x2})", f"({self.y1}, {self.y2})"
         return Box(f"least{xs}", f"greatest{xs}", f"least{ys}", f"greatest{ys}")
 
-    def at(self, fraction: str) -> XY:
-        """The position that lies the given fraction of the way from start to end."""
-        return XY(f"({self.x1} + {fraction} * {self.dx})", f"({self.y1} + {fraction} * {self.dy})")
-
     def y_at(self, x: str) -> str:
         """The height of the edge's line at ``x``; null for an upright edge."""
         return f"({self.y1} + try_divide(({x} - {self.x1}) * {self.dy}, {self.dx}))"
@@ -201,14 +188,10 @@ class Edge(NamedTuple):
         """Twice the signed size of the triangle of the edge and ``p``; positive to the left."""
         return f"({self.dx} * ({p.y} - {self.y1}) - {self.dy} * ({p.x} - {self.x1}))"
 
-    def along(self, p: XY) -> str:
-        """How far ``p`` lies ahead of the start, times the edge's length."""
-        return f"({self.dx} * ({p.x} - {self.x1}) + {self.dy} * ({p.y} - {self.y1}))"
-
-    def in_line_with(self, p: XY, slack: float = 0.0) -> str:
-        """Whether ``p`` is on the edge's line, to within rounding plus ``slack``."""
+    def in_line_with(self, p: XY) -> str:
+        """Whether ``p`` is on the edge's line, to within rounding."""
         magnitude = " + ".join(f"abs({coordinate})" for coordinate in self)
-        reach = f"({double(_ROUNDING)} * ({magnitude}) + {double(slack)})"
+        reach = f"{double(ROUNDING)} * ({magnitude})"
         return f"(abs({self.cross(p)}) <= {reach} * (abs({self.dx}) + abs({self.dy})))"
 
     def straddles(self, other: Edge) -> str:
@@ -218,33 +201,18 @@ class Edge(NamedTuple):
         """
         return f"signum({other.cross(self.start)}) * signum({other.cross(self.end)}) <= 0D"
 
-    def opposes(self, other: Edge) -> str:
-        """Whether two edges run in exactly opposite directions."""
-        is_parallel = f"{self.dx} * {other.dy} = {self.dy} * {other.dx}"
-        return f"({is_parallel} AND {self.dx} * {other.dx} + {self.dy} * {other.dy} < 0D)"
-
-    def distance(self, p: XY) -> str:
-        """The distance to ``p``; exactly 0 on the edge, and exact beside a level or upright one."""
-        return f"""CASE
-            WHEN {self.along(p)} <= 0D THEN {self.start.distance(p)}
-            WHEN {self.along(p)} >= {self.squared_length} THEN {self.end.distance(p)}
-            WHEN {self.x1} = {self.x2} THEN abs({p.x} - {self.x1})
-            WHEN {self.y1} = {self.y2} THEN abs({p.y} - {self.y1})
-            WHEN {self.in_line_with(p)} THEN 0D
-            ELSE abs({self.cross(p)}) / {self.length} END"""
-
     def level_with(self, p: XY) -> str:
         """Whether the edge reaches the height of ``p``, without which it crosses no ray from it."""
         y1, y2, y = self.y1, self.y2, p.y
         return f"IF({y2} > {y}, {y1} <= {y}, {y1} >= {y} OR {y2} = {y})"
 
-    def ray_crossing(self, p: XY, slack: float = 0.0) -> str:
+    def ray_crossing(self, p: XY) -> str:
         """1 if a ray from ``p`` to the right crosses the edge, else 0; NaN if ``p`` is on it."""
         spans = f"double(({self.y1} > {p.y}) != ({self.y2} > {p.y}))"
         return f"""IF({self.level_with(p)}, CASE
             WHEN {self.x1} < {p.x} AND {self.x2} < {p.x} THEN 0D
             WHEN {self.x1} > {p.x} AND {self.x2} > {p.x} THEN {spans}
-            WHEN {self.in_line_with(p, slack)} THEN double('nan')
+            WHEN {self.in_line_with(p)} THEN double('nan')
             WHEN ({self.cross(p)} > 0D) = ({self.y2} > {self.y1}) THEN {spans}
             ELSE 0D END, 0D)"""
 

@@ -20,6 +20,25 @@ def owners_of(lists: pa.Array) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), np.diff(offsets_of(lists)))
 
 
+def run_offsets(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of items with equal keys starts, and where the last one ends."""
+    is_break = np.ones(len(keys[0]) + 1, dtype=bool)
+    is_break[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(is_break)
+
+
+def run_numbers(*keys: np.ndarray) -> np.ndarray:
+    """For each item, the number of its run of equal keys."""
+    lengths = np.diff(run_offsets(*keys))
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the range, and the value, for all values of some half-open ranges."""
+    owner = np.repeat(np.arange(len(starts)), ends - starts)
+    return owner, np.arange(len(owner)) + (ends - np.cumsum(ends - starts))[owner]
+
+
 def as_lists(items: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from zonetag.kernels.flaws import inspect
 from zonetag.kernels.lists import as_lists, as_struct, offsets_from, offsets_of
 from zonetag.kernels.subdivision import subdivide
 
@@ -47,7 +48,11 @@ _AROUND_A_POSITION = string.ascii_uppercase + string.whitespace + "()"
 
 
 def read_geometries(texts: pa.Array) -> pa.Array:
-    """A struct of ``kind``, ``box`` and ``parts`` for each readable text; null for any other."""
+    """A struct of ``kind``, ``box`` and ``parts`` for each readable text; null for any other.
+
+    A part has a ``dimension`` and ``paths``. One of dimension 2 is a polygon, shell first. In one
+    of dimension 1 every path is a line, and in one of dimension 0 every position is a point.
+    """
     texts = pc.ascii_trim_whitespace(pc.ascii_upper(texts.fill_null("")))
     is_readable = _flags(pc.match_substring_regex(texts, _GEOMETRY))
     is_filled = is_readable & ~_flags(pc.ends_with(texts, "EMPTY"))
@@ -69,12 +74,28 @@ def read_envelopes(texts: pa.Array) -> pa.Array:
 
 
 def read_pieces(texts: pa.Array) -> pa.Array:
-    """Like ``read_geometries``, with the ``pieces`` of all polygons in place of the parts."""
+    """Like ``read_envelopes``, with the ``pieces`` of all rings."""
+    kind, box, parts = read_geometries(texts).flatten()
+    return as_struct(kind=kind, box=box, pieces=subdivide(_polygons(parts)))
+
+
+def read_polygons(texts: pa.Array) -> pa.Array:
+    """Like ``read_envelopes``, with all ``polygons``."""
     kind, box, parts = read_geometries(texts).flatten()
+    return as_struct(kind=kind, box=box, polygons=_polygons(parts))
+
+
+def read_and_inspect(texts: pa.Array) -> pa.Array:
+    """Like ``read_polygons``, with their ``flaw`` and ``size``."""
+    kind, box, polygons = read_polygons(texts).flatten()
+    flaw, size = inspect(polygons)
+    return as_struct(kind=kind, box=box, polygons=polygons, flaw=flaw, size=size)
+
+
+def _polygons(parts: pa.ListArray) -> pa.ListArray:
     dimension, paths = parts.flatten().flatten()
     is_polygon = dimension.to_numpy() == 2
-    polygons = as_lists(paths.filter(is_polygon), offsets_from(is_polygon)[offsets_of(parts)])
-    return as_struct(kind=kind, box=box, pieces=subdivide(polygons))
+    return as_lists(paths.filter(is_polygon), offsets_from(is_polygon)[offsets_of(parts)])
 
 
 def _read_positions(split_texts: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:

@@ -56,6 +56,11 @@ class Boxes:
     def tiling(self) -> Tiling:
         return Tiling.fit(self.sizes)
 
+    @property
+    def typical_tile_side(self) -> float:
+        commonest = max(sorted(self.sizes), key=self.sizes.get, default=0)
+        return self.tiling.sides[self.tiling.level(commonest)]
+
     @property
     def is_broadcast(self) -> bool:
         """Whether the rows are known to be few enough for ``holding`` to broadcast them."""

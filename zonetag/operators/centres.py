@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ def learn_centres(points: DataFrame, grid: Grid, k: int, seed: int = 0) -> list[
     summary, (occupied,) = materialize_and_measure(in_order, "count(*)")
     if not occupied:
         return []
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SUMMARY).fit(summary)
+    vectors = summary.withColumn("features", array_to_vector("features"))
+    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SUMMARY).fit(vectors)
     centres, cost = _refine(points, [tuple(centre) for centre in model.clusterCenters()])
     if grid.n**2 <= k:
         cell_means, _, cell_cost = _means(points.selectExpr("*", "0D AS cost"), grid.home_cell())

@@ -15,12 +15,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from zonetag.functions.planar import INSIDE, OUTSIDE, POINT, Box, double, placement
+from zonetag.functions.planar import INSIDE, POINT, Box, double, placement
+from zonetag.kernels.distances import measure_pairs
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, other_columns
-from zonetag.operators.edges import with_edges
-from zonetag.operators.geometry import IS_AREA, first_of_each_shape, with_pieces
+from zonetag.operators.copies import first_of_each_shape
+from zonetag.operators.edges import PATH, with_edges
+from zonetag.operators.geometry import IS_AREA, with_pieces
 
 PIECE_BOX, AREA_BOX = Box.of("piece_box"), Box.of("area_box")
 
@@ -94,19 +97,14 @@ class AreaIndex:
         placed, _ = self._place(points, condition)
         return placed.where(f"placement = {INSIDE}").select(*points.columns, *self.columns)
 
-    def contacts(self, points: DataFrame, slack: float = 0.0) -> DataFrame:
-        """One row per point and area that it is not outside of, with its ``placement``.
-
-        A point within ``slack`` of a slanted edge counts as on the border.
-        """
-        return self._placements(points, slack).where(f"placement != {OUTSIDE}")
-
     def relations(self, points: DataFrame) -> DataFrame:
         """One row per point and area whose envelope holds it, with the point's ``placement``."""
         # An envelope acts as one more piece, which has no edges and so places every point outside.
         envelopes = self.areas.withColumnRenamed("box", "piece_box")
         pieces = self.pieces.rows.unionByName(envelopes, allowMissingColumns=True)
-        return replace(self, pieces=Boxes.of(pieces, PIECE_BOX))._placements(points)
+        placed, point = replace(self, pieces=Boxes.of(pieces, PIECE_BOX))._place(points)
+        per_area = placed.groupBy(*point, *self.columns).agg(*named(placement="max(placement)"))
+        return per_area.select(*points.columns, *self.columns, "placement")
 
     def near(self, points: DataFrame) -> DataFrame:
         """One row per point and area at most ``reach`` apart, with the point's ``placement``.
@@ -115,19 +113,21 @@ class AreaIndex:
         deeper inside than ``reach``.
         """
         pairs, pair = self.pieces.holding(points), [*points.columns, *self.columns]
-        measured = measure(pairs, [*pair, *self.pieces.partitioning(pairs)], double(self.reach))
-        in_reach = f"ring_distance <= {double(self.reach)}"
-        return measured.where(f"placement = {INSIDE} OR {in_reach}").selectExpr(
-            *pair, "placement", f"IF({in_reach}, ring_distance, NULL) AS ring_distance"
+        keys = [*pair, *self.pieces.partitioning(pairs)]
+        measure = F.arrow_udf(measure_pairs, "distance double, crossings double")
+        in_reach = f"IF(_to.distance <= {double(self.reach)}, _to.distance, NULL)"
+        return (
+            pairs.withColumn("_to", measure(*POINT, "piece_box", *PATH))
+            .groupBy(*keys, "polygon_no")
+            .agg(*named(placement=placement("sum(_to.crossings)"), distance=f"min({in_reach})"))
+            .where(f"placement = {INSIDE} OR distance IS NOT NULL")
+            .groupBy(*keys)
+            .agg(*named(placement="max(placement)", ring_distance="min(distance)"))
+            .select(*pair, "placement", "ring_distance")
         )
 
-    def _placements(self, points: DataFrame, slack: float = 0.0) -> DataFrame:
-        placed, point = self._place(points, slack=slack)
-        per_area = placed.groupBy(*point, *self.columns).agg(*named(placement="max(placement)"))
-        return per_area.select(*points.columns, *self.columns, "placement")
-
     def _place(
-        self, points: DataFrame, condition: str = "true", how: str = "inner", slack: float = 0.0
+        self, points: DataFrame, condition: str = "true", how: str = "inner"
     ) -> tuple[DataFrame, list[str]]:
         """The ``placement`` per point and polygon, and the columns to group its rows by point."""
         pairs = self.pieces.holding(points, condition, how)
@@ -136,30 +136,6 @@ class AreaIndex:
         placed = (
             edges.where(f"edge_no IS NULL OR {edge.level_with(POINT)}")
             .groupBy(*point, *self.columns, "polygon_no")
-            .agg(*named(placement=placement(f"sum({edge.ray_crossing(POINT, slack)})")))
+            .agg(*named(placement=placement(f"sum({edge.ray_crossing(POINT)})")))
         )
         return placed, point
-
-
-def measure(pairs: DataFrame, keys: Sequence[str], within: str) -> DataFrame:
-    """Turn pairs of a point and a piece into a ``placement`` and a ``ring_distance`` per key.
-
-    The keys identify a point and an area. Edges farther than the SQL expression ``within`` may be
-    skipped, so a distance beyond it is only an upper bound, or null.
-    """
-    limit = f"{within} * {within} * {double(_WIDER)}"
-    edges, edge = with_edges(
-        pairs.selectExpr("*", f"{PIECE_BOX.covers(POINT.box)} AS _is_held", f"{limit} AS _limit")
-    )
-    is_close = f"{edge.box.squared_gap(POINT.box)} <= _limit"
-    per_polygon = (
-        edges.where(f"coalesce(edge_no, 0) = 0 OR {is_close} OR _is_held AND {edge.level_with(POINT)}")
-        .groupBy(*keys, "polygon_no")
-        .agg(*named(
-            placement=placement(f"sum(IF(_is_held, {edge.ray_crossing(POINT)}, 0D))"),
-            ring_distance=f"min(IF({edge.box.meets(PIECE_BOX)}, {edge.distance(POINT)}, NULL))",
-        ))
-    )
-    return per_polygon.groupBy(*keys).agg(
-        *named(placement="max(placement)", ring_distance="min(ring_distance)")
-    )

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetag.functions import wkt
-from zonetag.kernels.wkt import read_envelopes, read_geometries, read_pieces
-from zonetag.operators.columns import bind, other_columns
+from zonetag.kernels.wkt import read_and_inspect, read_envelopes, read_pieces, read_polygons
+from zonetag.operators.columns import bind
 
 IS_POINT = "(kind = 'POINT' AND box IS NOT NULL)"
 IS_AREA = f"(kind IN {wkt.AREA_KINDS} AND box IS NOT NULL)"
 IS_EMPTY = "(kind IS NOT NULL AND box IS NULL)"
 
 BOX_TYPE = "struct<minx: double, maxx: double, miny: double, maxy: double>"
-PATHS_TYPE = "array<struct<xs: array<double>, ys: array<double>>>"
-POLYGONS_TYPE = f"array<{PATHS_TYPE}>"
+POLYGONS_TYPE = "array<array<struct<xs: array<double>, ys: array<double>>>>"
+_ENVELOPE = f"kind string, box {BOX_TYPE}"
 
 
 def with_point(rows: DataFrame) -> DataFrame:
@@ -33,23 +33,29 @@ def with_point(rows: DataFrame) -> DataFrame:
 
 def with_envelope(rows: DataFrame) -> DataFrame:
     """Add the ``kind`` and the envelope ``box``. An empty geometry has a kind but no box."""
-    return _parsed(rows, read_envelopes, f"kind string, box {BOX_TYPE}")
+    return _parsed(rows, read_envelopes, _ENVELOPE)
 
 
-def with_geometry(rows: DataFrame) -> DataFrame:
-    """Like ``with_envelope``, and add the ``parts``, each a ``dimension`` and ``paths``.
+def with_polygons(rows: DataFrame) -> DataFrame:
+    """Like ``with_envelope``, and add the ``polygons``."""
+    return _parsed(rows, read_polygons, f"{_ENVELOPE}, polygons {POLYGONS_TYPE}")
 
-    A part of dimension 2 is one polygon, shell first. In a part of dimension 1 every path is a
-    line, and in a part of dimension 0 every position is a point.
+
+def with_flaw(rows: DataFrame) -> DataFrame:
+    """Like ``with_polygons``, and add an area's ``flaw``, or its ``size`` if it is simple.
+
+    The flaw is the first of these. ``bad_edges``: a ring has under three edges, or two edges share
+    anything but the common end of neighbours. ``stray_hole``: a hole lies beyond its shell or in
+    another hole of its polygon. ``nested_polygons``: some position is inside two polygons.
     """
-    parts = f"array<struct<dimension: int, paths: {PATHS_TYPE}>>"
-    return _parsed(rows, read_geometries, f"kind string, box {BOX_TYPE}, parts {parts}")
+    schema = f"{_ENVELOPE}, polygons {POLYGONS_TYPE}, flaw string, size double"
+    return _parsed(rows, read_and_inspect, schema)
 
 
 def with_pieces(rows: DataFrame) -> DataFrame:
     """Like ``with_envelope``, and add the ``pieces`` of all rings; see ``kernels.subdivision``."""
     piece = f"struct<polygon_no: int, box: {BOX_TYPE}, xs: array<double>, ys: array<double>>"
-    return _parsed(rows, read_pieces, f"kind string, box {BOX_TYPE}, pieces array<{piece}>")
+    return _parsed(rows, read_pieces, f"{_ENVELOPE}, pieces array<{piece}>")
 
 
 def _parsed(rows: DataFrame, reader: Callable, schema: str) -> DataFrame:
@@ -70,25 +76,14 @@ def parse_envelopes(rows: DataFrame) -> DataFrame:
 
 def parse_areas(rows: DataFrame) -> DataFrame:
     """Keep the rows that hold an area, with ``polygons`` and ``box`` in place of the text."""
-    return as_areas(with_geometry(rows), *other_columns(rows, "wkt"))
-
-
-def as_points(geometries: DataFrame, *columns: str) -> DataFrame:
-    """The points among rows from ``with_geometry``: the given columns, ``x`` and ``y``."""
-    return geometries.where(IS_POINT).selectExpr(*columns, "box.minx AS x", "box.miny AS y")
-
+    return with_polygons(rows).where(IS_AREA).drop("wkt", "kind")
 
-def as_areas(geometries: DataFrame, *columns: str) -> DataFrame:
-    """The areas among rows from ``with_geometry``: the given columns, ``polygons`` and ``box``."""
-    return geometries.where(IS_AREA).selectExpr(*columns, "parts.paths AS polygons", "box")
 
+def simple_areas(rows: DataFrame) -> DataFrame:
+    """Keep the rows that hold an area without a flaw, and add ``box``, ``polygons`` and ``size``."""
+    return with_flaw(rows).where(f"{IS_AREA} AND flaw IS NULL").drop("kind", "flaw")
 
-def first_of_each_shape(rows: DataFrame, order: Sequence[str], keep: int = 1) -> DataFrame:
-    """Of the rows that share one ``wkt`` text, keep the first ``keep`` in the given order.
 
-    Where only the best match counts, later copies of a shape can never win. They are dropped
-    before the shuffle, so even a shape that fills much of a table is parsed and joined once.
-    """
-    copies = Window.partitionBy(F.xxhash64("wkt"), "wkt").orderBy(*order)
-    numbered = rows.withColumn("_copy", F.row_number().over(copies))
-    return numbered.where(f"_copy <= {keep}").drop("_copy")
+def as_points(geometries: DataFrame, *columns: str) -> DataFrame:
+    """The points among rows from ``with_envelope``: the given columns, ``x`` and ``y``."""
+    return geometries.where(IS_POINT).selectExpr(*columns, "box.minx AS x", "box.miny AS y")

@@ -3,7 +3,8 @@
 Widening a search until enough areas turn up would compare every point of an unmapped region with
 most of the map. Instead both inputs are summarised in a pyramid of square *nodes*, which is walked
 from the top. Each node of points keeps only the nodes of areas that could hold one of its nearest,
-and hands them down to its children. The lowest nodes keep the pieces that could matter.
+and hands them down to its children. The points of a lowest node are then ranked against the pieces
+that it kept, in groups of bounded size.
 
 Every step prunes by one rule. If ``k`` areas are known to come within ``reach`` of a node's centre,
 then no point in the node needs anything farther than ``reach`` plus its own distance to the centre.
@@ -13,64 +14,76 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from zonetag.functions.planar import OUTSIDE, POINT, XY, Box, Extent, double
+from zonetag.functions.planar import POINT, XY, Box, Extent, double
+from zonetag.kernels.distances import RANK_STEPS_PER_UNIT, TIE, rank_areas
 from zonetag.operators.columns import named
-from zonetag.operators.containment import PIECE_BOX, AreaIndex, measure
+from zonetag.operators.containment import PIECE_BOX, AreaIndex
 from zonetag.operators.edges import PATH
 from zonetag.operators.lookup import SALT, Lookup
 from zonetag.session import materialize, materialize_and_measure, task_count
 
-# Distances are ranked in whole millimetres, so an area this much farther may still tie and win.
-_RANK_STEPS_PER_UNIT = 1000
-_TIE = double(2 / _RANK_STEPS_PER_UNIT)
+MOST_POINTS_PER_GROUP = MOST_PIECES_PER_GROUP = 100_000
+_FEWEST_POINTS_WORTH_A_SPLIT = 5000
 
-# A node has 8 by 8 children, and the top level has at most 16 by 16 nodes.
+# A lowest node is 8 by 8 tiles, a node has 8 by 8 children, and the top has 16 by 16 nodes at most.
+_TILES_PER_NODE = 8
 _BITS_PER_LEVEL, _BITS_AT_TOP, _MOST_BITS = 3, 4, 48
 _LEVELS_PER_CHECKPOINT = 3
-_SAMPLES_PER_PIECE = 6
+_NODE_ROW_BYTES = 48
 
 _NODE, _ITEM = XY("node_x", "node_y"), XY("item_x", "item_y")
-_NODE_BOX, _CENTRE = Box.of("node_box"), XY.of("centre")
+_NODE_BOX = Box.of("node_box")
+_GROUP = [*_NODE, "point_share", "piece_share"]
+_IS_WITHIN_LIMIT = f"sqrt({_NODE_BOX.squared_gap(PIECE_BOX)}) <= limit"
 
 
 def nearest_areas(
     points: DataFrame, index: AreaIndex, k: int = 1, within: float = math.inf
 ) -> DataFrame:
-    """Up to ``k`` rows per distinct point: its columns, an area's, ``distance`` and ``rank`` from 1.
+    """Up to ``k`` rows per distinct point: its columns, an area's, ``distance`` and ``rank``.
 
-    The distance is 0 inside an area or on its border. Areas rank by distance in whole millimetres,
-    then by their first column, which is their key. Those farther than ``within`` do not count, and
-    a point without any area has one row of nulls.
+    The distance is 0 inside an area or on its border. Areas rank from 1 by distance in whole
+    millimetres, then by their first column, a numeric key. Those farther than ``within`` do not
+    count, and a point without any area has one row of nulls.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    columns, area = points.columns, ", ".join(index.columns)
-    points, (extent,) = materialize_and_measure(points, POINT.box.extent().struct())
-    pyramid = _Pyramid([Extent(*extent), index.pieces.extent], index.pieces.tiling.sides[0])
+    columns = points.columns
+    points, (count, *bounds) = materialize_and_measure(points, "count(*)", *POINT.box.extent())
+    side = _TILES_PER_NODE * index.pieces.typical_tile_side
+    pyramid = _Pyramid([Extent(*bounds), index.pieces.extent], side)
     points = points.selectExpr("*", *pyramid.node_of(POINT, _NODE))
     pieces = index.pieces.rows.selectExpr(
-        "*", f"{index.columns[0]} AS area", *pyramid.node_of(PIECE_BOX.centre, _ITEM)
+        f"struct({', '.join(index.columns)}) AS area",
+        "polygon_no",
+        "piece_box",
+        *PATH,
+        *pyramid.node_of(PIECE_BOX.centre, _ITEM),
     )
-
-    needed = f"(least(reach + {_CENTRE.distance(POINT)}, {double(within)}) + {_TIE})"
-    pairs = Lookup(_candidates(points, pieces, pyramid, k, within), is_small=False).join(
-        points, _NODE, f"sqrt({PIECE_BOX.squared_gap(POINT.box)}) <= {needed}", "left"
+    nodes = materialize(
+        points.groupBy(*_NODE).agg(*named(node_box=POINT.box.extent().struct(), held="count(*)"))
     )
-    point = [*columns, *(name for name in (*_NODE, SALT) if name in pairs.columns)]
-    bounded = pairs.selectExpr("*", f"least({needed}, {_sampled_distance(POINT)}) AS bound")
-    distance = f"IF(placement = {OUTSIDE}, ring_distance, 0D)"
-    found = f"""IF({distance} <= {double(within)}, struct(
-        floor({distance} * {_RANK_STEPS_PER_UNIT} + 0.5D), {area}, {distance} AS distance), NULL)"""
-    rank = f"row_number() OVER (PARTITION BY {', '.join(point)} ORDER BY found NULLS LAST)"
-    return (
-        measure(bounded, [*point, *index.columns], "bound")
-        .selectExpr(*point, f"{found} AS found")
-        .selectExpr("*", f"{rank} AS rank")
-        .where(f"rank <= IF(found IS NULL, 1, {k})")
-        .select(*columns, *(f"found.{name}" for name in [*index.columns, "distance"]), "rank")
+    pairs = _descend(nodes, pieces, pyramid, f"area.{index.columns[0]}", k, within)
+    candidates = pairs.join(pieces, list(_ITEM)).where(_IS_WITHIN_LIMIT)
+
+    fair = max(count // (4 * task_count(points.sparkSession)), _FEWEST_POINTS_WORTH_A_SPLIT)
+    shares, splits_pieces = _shares(nodes, pairs, min(fair, MOST_POINTS_PER_GROUP))
+    ranked = _rank(
+        _dealt(points, shares, "point", ", ".join(columns)).select(*_GROUP, *columns),
+        _dealt(candidates, shares, "piece", "area").select(*_GROUP, *pieces.columns[:-2]),
+        k,
+        within,
     )
+    if splits_pieces:
+        rank = f"""row_number() OVER (PARTITION BY {", ".join(columns)}
+            ORDER BY floor(distance * {RANK_STEPS_PER_UNIT} + 0.5D) NULLS LAST, area)"""
+        ranked = ranked.selectExpr("* EXCEPT (rank)", f"{rank} AS rank")
+        ranked = ranked.where(f"rank <= IF(area IS NULL, 1, {k})")
+    return ranked.select(*columns, "area.*", "distance", "rank")
 
 
 class _Pyramid:
@@ -97,73 +110,86 @@ class _Pyramid:
         return list(reversed(range(0, below_top + _BITS_PER_LEVEL, _BITS_PER_LEVEL)))
 
 
-def _candidates(
-    points: DataFrame, pieces: DataFrame, pyramid: _Pyramid, k: int, within: float
+def _descend(
+    nodes: DataFrame, pieces: DataFrame, pyramid: _Pyramid, key: str, k: int, within: float
 ) -> DataFrame:
-    """Pair each lowest node of points with the pieces that it may need."""
-    anchor = PATH.position("size(xs) DIV 2").struct()
-    nodes = materialize(points.groupBy(*_NODE).agg(*named(node_box=POINT.box.extent().struct())))
-    anchored = pieces.selectExpr("*", f"struct(area, {anchor} AS at) AS anchor")
-    pairs = points.sparkSession.sql(
-        f"""SELECT 0L AS node_x, 0L AS node_y, 0L AS item_x, 0L AS item_y,
-            {XY("0D", "0D").struct()} AS centre, double(NULL) AS reach"""
-    )
+    """Pair each lowest node of points with the lowest nodes of pieces within its ``limit``."""
+    anchor = f"min(struct({key} AS area, {PATH.position('size(xs) DIV 2').struct()} AS at))"
+    summary = {"piece_box": PIECE_BOX.extent().struct(), "anchor": anchor, "pieces": "count(*)"}
+    root = [f"0L AS {name}" for name in (*_NODE, *_ITEM)]
+    pairs = nodes.sparkSession.sql(f"SELECT {', '.join(root)}, {double(within + TIE)} AS limit")
     above = pyramid.bits
-    for level, shift in enumerate(pyramid.shifts, 1):
+    for shift in pyramid.shifts:
         boxes = _level(nodes, _NODE, shift, node_box=_NODE_BOX.extent().struct())
-        items = _level(
-            anchored, _ITEM, shift, piece_box=PIECE_BOX.extent().struct(), anchor="min(anchor)"
-        )
-        children = _down(_down(pairs, items, _ITEM, above - shift), boxes, _NODE, above - shift)
-        children = children.where(_may_matter(within)).selectExpr("*", "anchor.area")
-        pairs = _pruned(children, _CENTRE.distance(XY.of("anchor.at")), k, within)
-        pairs = pairs.select(*_NODE, *_ITEM, "centre", "reach", *([] if shift else ["node_box"]))
-        pairs, above = pairs if level % _LEVELS_PER_CHECKPOINT else materialize(pairs), shift
-
-    held = pairs.join(pieces, list(_ITEM)).where(_may_matter(within))
-    # A piece is of no use beyond the nearest known position of its own area either.
-    return (
-        _pruned(held, _sampled_distance(_CENTRE), k, within)
-        .selectExpr("* EXCEPT (reach)", "least(reach, to_area) AS reach")
-        .where(_may_matter(within))
-    )
+        items = _level(pieces, _ITEM, shift, **summary)
+        parents = pairs.select(*_NODE, *_ITEM, "limit")
+        children = _down(_down(parents, items, _ITEM, above - shift), boxes, _NODE, above - shift)
+        pairs, above = _pruned(children.where(_IS_WITHIN_LIMIT), k, within), shift
+        if shift % (_LEVELS_PER_CHECKPOINT * _BITS_PER_LEVEL) == 0:
+            pairs = materialize(pairs)
+    return pairs
 
 
 def _level(rows: DataFrame, node: XY, shift: int, **summary: str) -> DataFrame:
-    higher = {name: f"shiftright({name}, {shift})" for name in node}
+    higher = {name: f"{name} >> {shift}" for name in node}
     return rows.groupBy(*named(**higher)).agg(*named(**summary))
 
 
 def _down(pairs: DataFrame, children: DataFrame, node: XY, bits: int) -> DataFrame:
     """Replace one node of each pair by each of its children."""
-    parent = {"_x": f"shiftright({node.x}, {bits})", "_y": f"shiftright({node.y}, {bits})"}
+    parent = {"_x": f"{node.x} >> {bits}", "_y": f"{node.y} >> {bits}"}
     parents = pairs.withColumnsRenamed(dict(zip(node, parent)))
     return parents.join(children.select("*", *named(**parent)), list(parent)).drop(*parent)
 
 
-def _pruned(pairs: DataFrame, to_position: str, k: int, within: float) -> DataFrame:
-    """Work out each node's own ``centre`` and ``reach``, and keep the pairs that may still matter.
-
-    ``to_position`` is the distance from the centre to some position of the row's ``area``. The
-    reach is null while fewer than ``k`` areas are known.
-    """
+def _pruned(pairs: DataFrame, k: int, within: float) -> DataFrame:
+    """Work out each node's own ``limit`` from the anchors, which are positions of areas."""
     node = f"PARTITION BY {', '.join(_NODE)}"
+    to_anchor = _NODE_BOX.centre.distance(XY.of("anchor.at"))
+    reach = f"min(IF(rank = {k}, to_area, NULL)) OVER ({node})"
+    radius = f"sqrt({_NODE_BOX.squared_span(_NODE_BOX.centre.box)})"
+    limit = f"least(({reach} + {radius}) * {double(1 + 1e-12)}, {double(within)}) + {double(TIE)}"
     return (
-        pairs.repartition(task_count(pairs.sparkSession), *_NODE)
-        .selectExpr("* EXCEPT (centre, reach)", f"{_NODE_BOX.centre.struct()} AS centre")
-        .selectExpr("*", f"min({to_position}) OVER ({node}, area) AS to_area")
-        .selectExpr("*", f"dense_rank() OVER ({node} ORDER BY to_area, area) AS _rank")
-        .selectExpr("*", f"min(IF(_rank = {k}, to_area, NULL)) OVER ({node}) AS reach")
-        .where(_may_matter(within))
+        pairs.repartition(*_NODE)
+        .selectExpr("*", f"min({to_anchor}) OVER ({node}, anchor.area) AS to_area")
+        .selectExpr("*", f"dense_rank() OVER ({node} ORDER BY to_area, anchor.area) AS rank")
+        .selectExpr("* EXCEPT (limit)", f"{limit} AS limit")
+        .where(_IS_WITHIN_LIMIT)
+        .select(*_NODE, *_ITEM, "node_box", "pieces", "limit")
     )
 
 
-def _may_matter(within: float) -> str:
-    limit = f"least(reach + sqrt({_NODE_BOX.squared_span(_CENTRE.box)}), {double(within)}) + {_TIE}"
-    return f"sqrt({_NODE_BOX.squared_gap(PIECE_BOX)}) <= {limit}"
+def _shares(nodes: DataFrame, pairs: DataFrame, most_points: int) -> tuple[Lookup, bool]:
+    """The nodes with too many points or pieces for one group, and whether any has too many pieces."""
+    loads = nodes.select(*_NODE, "held").unionByName(
+        pairs.select(*_NODE, "pieces"), allowMissingColumns=True
+    )
+    shares = loads.groupBy(*_NODE).agg(*named(
+        point_shares=f"ceil(sum(held) / {most_points})",
+        piece_shares=f"ceil(sum(pieces) / {MOST_PIECES_PER_GROUP})",
+    ))
+    crowded, (count, piece_splits) = materialize_and_measure(
+        shares.where("point_shares > 1 OR piece_shares > 1"), "count(*)", "count_if(piece_shares > 1)"
+    )
+    return Lookup.bounded(crowded, count * _NODE_ROW_BYTES), piece_splits > 0
+
+
+def _dealt(rows: DataFrame, shares: Lookup, side: str, key: str) -> DataFrame:
+    """Deal one side's rows over its shares of a crowded node, and copy them to the other side's."""
+    other = "piece" if side == "point" else "point"
+    return shares.join(rows, _NODE, how="left").drop(SALT).selectExpr(
+        "*",
+        f"pmod(hash({key}), coalesce({side}_shares, 1)) AS {side}_share",
+        f"explode(sequence(0, coalesce({other}_shares, 1) - 1)) AS {other}_share",
+    )
+
 
+def _rank(points: DataFrame, pieces: DataFrame, k: int, within: float) -> DataFrame:
+    def rank_group(points: pa.Table, pieces: pa.Table) -> pa.Table:
+        return rank_areas(points, pieces, k, within)
 
-def _sampled_distance(point: XY) -> str:
-    """The distance to the nearest of a few positions of a piece, which bounds that to its area."""
-    numbers = (f"size(xs) * {no} DIV {_SAMPLES_PER_PIECE}" for no in range(_SAMPLES_PER_PIECE))
-    return f"sqrt(least({', '.join(point.squared_distance(PATH.position(no)) for no in numbers)}))"
+    schema = StructType([*points.schema, pieces.schema["area"]])
+    tasks = task_count(points.sparkSession)
+    left, right = (rows.repartition(tasks, *_GROUP).groupBy(*_GROUP) for rows in (points, pieces))
+    ranked = schema.add("distance", "double").add("rank", "integer").toNullable()
+    return left.cogroup(right).applyInArrow(rank_group, ranked)

@@ -1,4 +1,4 @@
-"""Areas against areas: which ones touch, how much ground they share, and their cuts along tiles."""
+"""Areas against areas: which ones touch, and how much ground they share."""
 
 from __future__ import annotations
 
@@ -6,22 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import XY, Box, Edge, Path, double
+from zonetag.functions.planar import Box, Path
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, other_columns
 from zonetag.operators.components import connected_components
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.edges import (
-    PATH,
-    RING_BOX,
-    RUN_BOX,
-    area_rings,
-    area_runs,
-    meeting_edges,
-    with_edges,
-)
-from zonetag.operators.tiling import tile_range
-from zonetag.session import task_count
+from zonetag.operators.edges import RING_BOX, RUN_BOX, area_runs, meeting_edges, with_edges
 
 _RING = ("polygon_no", "ring_no")
 
@@ -59,7 +49,8 @@ def touching_groups(index: AreaIndex, same: Sequence[str] = ()) -> DataFrame:
     Only areas that agree in the ``same`` columns, which must not be null, are linked.
     """
     key = index.columns[0]
-    links = touching_pairs(index, same).selectExpr(f"left.{key} AS a", f"right.{key} AS b")
+    pairs = touching_pairs(index.select(key, *same), same)
+    links = pairs.selectExpr(f"left.{key} AS a", f"right.{key} AS b")
     groups = connected_components(links).withColumnRenamed("node", key)
     grouped = index.areas.join(groups, key, "left")
     return grouped.selectExpr(*index.columns, f"coalesce(component, {key}) AS group_id")
@@ -110,57 +101,3 @@ def _upright_strips(areas: DataFrame, name: str) -> Boxes:
     run = f"struct({', '.join(_RING)}, xs, ys, {strip.struct()} AS box) AS {name}"
     runs = area_runs(areas).selectExpr(*other_columns(areas, "polygons", "box"), run)
     return Boxes.of(runs, Box.of(f"{name}.box"))
-
-
-def clip_to_tiles(areas: DataFrame, side: float) -> DataFrame:
-    """Cut simple areas along square tiles: ``tile_x``, ``tile_y``, ``polygons`` and ``size``.
-
-    Where a tile holds several lobes of one ring, they stay one ring, joined along the tile's edge.
-    """
-    columns = other_columns(areas, "polygons", "box")
-    rings = area_rings(areas.repartition(task_count(areas.sparkSession), *columns))
-    for tile in ("tile_x", "tile_y"):
-        rings = _clip_and_turn(rings, tile, side)
-    in_order = "sort_array(collect_list(struct({}, {} AS item))).item"
-    return (
-        rings.groupBy(*columns, "tile_x", "tile_y", "polygon_no")
-        .agg(*named(
-            rings=in_order.format("ring_no", PATH.struct()),
-            size="sum(IF(ring_no = 0, size, -size))",
-        ))
-        .where("size > 0D")
-        .groupBy(*columns, "tile_x", "tile_y")
-        .agg(*named(polygons=in_order.format("polygon_no", "rings"), size="sum(size)"))
-    )
-
-
-def _clip_and_turn(rings: DataFrame, strip: str, side: float) -> DataFrame:
-    """Clip each ring to the upright strips that it reaches, add its ``size``, and swap x and y.
-
-    This is Sutherland and Hodgman's method: the parts of the edges within a strip, joined in order.
-    """
-    edges, edge = with_edges(rings)
-    low, high = f"({strip} * {double(side)})", f"(({strip} + 1) * {double(side)})"
-    part = Edge("_x1", "_y1", "_x2", "_y2")
-
-    def clamped(end: XY, to: XY) -> list[str]:
-        x = f"least(greatest({end.x}, {low}), {high})"
-        return [f"{x} AS {to.x}", f"IF({end.x} = {x}, {end.y}, {edge.y_at(x)}) AS {to.y}"]
-
-    parts = (
-        edges.selectExpr("*", f"{tile_range(edge.box.minx, edge.box.maxx, double(side))} AS {strip}")
-        .where(f"{edge.box.maxx} > {low} AND {edge.box.minx} < {high}")
-        .selectExpr("*", *clamped(edge.start, part.start), *clamped(edge.end, part.end))
-    )
-    # Within the strip a part starts where the one before it ended, so only its end is written.
-    enters = f"{edge.x1} <= {low} OR {edge.x1} >= {high}"
-    written = Path(*(
-        f"IF({enters}, array({start}, {end}), array({end}))"
-        for start, end in zip(part.start, part.end)
-    ))
-    clipped = parts.groupBy(*other_columns(rings, "xs", "ys", "size"), strip).agg(*named(
-        _parts=f"sort_array(collect_list(struct(edge_no, {written.struct()} AS path))).path",
-        size=f"abs(sum({part.dx} * (({part.y1} - ys[0]) + ({part.y2} - ys[0])))) / 2D",
-    ))
-    xs, ys = (f"array_append(flatten({values}), {values}[0][0])" for values in Path.of("_parts"))
-    return clipped.where("size > 0D").selectExpr("* EXCEPT (_parts)", f"{ys} AS xs", f"{xs} AS ys")

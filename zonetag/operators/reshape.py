@@ -1,12 +1,15 @@
-"""Operators that make new outlines: repairing, merging and simplifying areas."""
+"""Operators that make new outlines: repairing, merging, clipping and simplifying areas."""
 
 from __future__ import annotations
 
+import functools
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetag.functions.planar import BOX
+from zonetag.kernels.clipping import clip_batches
 from zonetag.kernels.outline import merge_lots
 from zonetag.kernels.thinning import thin_polygons
 from zonetag.operators.columns import named
@@ -14,7 +17,6 @@ from zonetag.operators.geometry import POLYGONS_TYPE
 from zonetag.operators.grid import extent_of, z_order
 from zonetag.operators.lookup import look_up
 from zonetag.operators.timeline import along_timeline
-from zonetag.operators.validity import area_measures
 from zonetag.session import materialize, materialize_and_measure, task_count
 
 MEMBERS_PER_MERGE = 128
@@ -30,11 +32,11 @@ def _merged(members: str, is_last: str) -> Column:
 def repair(areas: DataFrame) -> DataFrame:
     """Replace ``polygons`` by valid ones with the same ground inside, and add its ``size``."""
     repaired = areas.withColumn("_merged", _merged(f"array({_MEMBER})", "true"))
-    return repaired.selectExpr("* EXCEPT (polygons, box, _merged)", "_merged.polygons", "_merged.size")
+    return repaired.selectExpr("* EXCEPT (polygons, _merged)", "_merged.polygons", "_merged.size")
 
 
 def merge_groups(areas: DataFrame, key: str, at_once: int = MEMBERS_PER_MERGE) -> DataFrame:
-    """Merge the simple areas of each ``group_id`` into its ``polygons`` and their ``size``.
+    """Merge the ``simple_areas`` of each ``group_id`` into its ``polygons`` and their ``size``.
 
     No task gets more than ``at_once`` members of a group. A larger group is merged as a tree:
     neighbours first, so that their shared borders are gone before the results meet.
@@ -44,11 +46,10 @@ def merge_groups(areas: DataFrame, key: str, at_once: int = MEMBERS_PER_MERGE) -
     areas = materialize(areas)
     sizes = areas.groupBy("group_id").agg(*named(members="count(*)"))
     areas, (largest,) = materialize_and_measure(
-        look_up(areas.select("group_id", key, "polygons", "box"), sizes, ["group_id"]),
+        look_up(areas.select("group_id", key, "polygons", "box", "size"), sizes, ["group_id"]),
         "coalesce(max(members), 0)",
     )
-    alone = areas.where("members = 1").select("group_id", "polygons", "box")
-    result = alone.join(area_measures(alone), "group_id").select("group_id", "polygons", "size")
+    result = areas.where("members = 1").select("group_id", "polygons", "size")
     waiting = areas.where(f"members BETWEEN 2 AND {at_once}").selectExpr("*", "1L AS place")
     if largest > at_once:
         large = areas.where(f"members > {at_once}")
@@ -63,9 +64,10 @@ def merge_groups(areas: DataFrame, key: str, at_once: int = MEMBERS_PER_MERGE) -
         is_last = f"members <= {covered}"
         merged = (
             waiting.withColumn("place", F.expr(f"place DIV {at_once}"))
-            .repartition(task_count(areas.sparkSession), "group_id", "place")
             .groupBy("group_id", "members", "place")
-            .agg(_merged("collect_list(member)", is_last).alias("_merged"))
+            .agg(*named(lot="collect_list(member)"))
+            .repartition(task_count(areas.sparkSession), F.xxhash64("group_id", "place"))
+            .withColumn("_merged", _merged("lot", is_last))
         )
         if covered < largest:
             merged = materialize(merged)
@@ -78,6 +80,19 @@ def merge_groups(areas: DataFrame, key: str, at_once: int = MEMBERS_PER_MERGE) -
     return result
 
 
+def clip_to_tiles(areas: DataFrame, side: float) -> DataFrame:
+    """Cut the simple ``polygons`` of each row along square tiles.
+
+    Each piece is a row with ``tile_x``, ``tile_y``, ``polygons`` and ``size``. Where a tile holds
+    several lobes of one ring, they stay one ring, joined along the tile's edge.
+    """
+    if side <= 0:
+        raise ValueError(f"side must be positive, got {side}")
+    piece = f"tile_x bigint, tile_y bigint, polygons {POLYGONS_TYPE}, size double"
+    schema = f"{areas.drop('polygons').schema.toDDL()}, {piece}"
+    return areas.mapInArrow(functools.partial(clip_batches, side=side), schema)
+
+
 def simplified(tolerance: float) -> Column:
     """``polygons`` without the positions that lie within ``tolerance`` of the edge replacing them.
 

@@ -1,146 +1,42 @@
-"""The spatial join of lines, footprints and other shapes with the areas that contain them whole.
-
-An area contains a shape if none of the shape is outside it and some of it is inside. Testing the
-vertices is not enough: a line can cross a notch and a footprint can cover a hole. So the edges of
-both are cut into *stretches* where they meet, and the shape is *probed* at its vertices, at the
-middle of each stretch of its own, and just beside each stretch of an area that runs over its
-surface. That puts a probe in every region that the edges mark off, and the point join decides.
-"""
+"""The spatial join of lines, footprints and other shapes with the areas that contain them whole."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from zonetag.functions.planar import BOX, INSIDE, POINT, XY, Edge, double, placement
+from zonetag.functions.planar import BOX
+from zonetag.kernels.probes import are_contained, contain
 from zonetag.operators.box_join import Boxes
-from zonetag.operators.columns import named
-from zonetag.operators.containment import AREA_BOX, PIECE_BOX, AreaIndex
-from zonetag.operators.edges import with_edges
-from zonetag.operators.geometry import with_geometry
-from zonetag.session import materialize
-
-# A computed probe is on an edge within the first distance, a stretch shorter than the second is a
-# mere corner, and "beside" means the third. In metres, all are under a micrometre.
-_ON_EDGE, _SHORTEST_STRETCH, _BESIDE = 1e-8, 1e-7, 5e-7
+from zonetag.operators.columns import named, other_columns
+from zonetag.operators.containment import AREA_BOX, AreaIndex
+from zonetag.operators.geometry import with_envelope
 
-# Edges are compared within level bands of a shape's box, so a detailed shape is not one large group.
-_POSITIONS_PER_BAND = 64
 
-_BAND = ["shape", "band"]
-_EDGE, _CUTTER = Edge(*Edge._fields), Edge.of("cutter")
+def contains(area: Column | str, geometry: Column | str) -> Column:
+    """Whether the area in one WKT column contains the geometry in another of the same row."""
+    return F.arrow_udf(contain, "boolean")(area, geometry)
 
 
 def tag_shapes(rows: DataFrame, key: str, index: AreaIndex) -> DataFrame:
     """Tag the rows whose ``wkt`` is readable and not empty with the first area that contains it.
 
-    Keys are distinct. The text gives way to ``kind``, ``box`` and the area's columns, or nulls.
+    Keys are distinct. The text gives way to ``kind``, ``box`` and the area's columns, or nulls. A
+    shape is tested against only those pieces of an area that meet its envelope.
     """
-    banded = rows.selectExpr("*", f"regexp_count(wkt, ',') DIV {_POSITIONS_PER_BAND} + 1 AS bands")
-    shapes = Boxes.of(with_geometry(banded).where("box IS NOT NULL").drop("wkt"))
-    probes = _probes(shapes.select(f"{key} AS shape", "bands", "box", "parts", box=BOX), index)
-    not_outside = (
-        index.contacts(probes, _ON_EDGE)
-        .groupBy("shape", *index.columns)
-        .agg(*named(count="count(*)", placement="max(placement)"))
+    shapes = Boxes.of(with_envelope(rows).where("box IS NOT NULL"))
+    nearby = (
+        shapes.select(key, "box", box=BOX)
+        .meeting(index.pieces, AREA_BOX.covers(BOX))
+        .repartition(key)
+        .groupBy(key, *index.columns)
+        .agg(*named(_pieces="collect_list(struct(polygon_no, piece_box, xs, ys))"))
     )
-    first = (
-        not_outside.where(f"placement = {INSIDE}")
-        .join(probes.groupBy("shape").count(), ["shape", "count"])
-        .groupBy(*named(**{key: "shape"}))
-        .agg(*named(_first=f"min(struct({', '.join(index.columns)}))"))
-    )
-    tagged = shapes.rows.join(first, key, "left")
-    return tagged.selectExpr("* EXCEPT (bands, parts, _first)", "_first.*")
-
-
-def _probes(shapes: Boxes, index: AreaIndex) -> DataFrame:
-    """The distinct probes of each ``shape``, as ``x`` and ``y``."""
-    paths = shapes.rows.selectExpr("*", "posexplode(parts) AS (part_no, part)").selectExpr(
-        "shape", "bands", "box", "part_no", "part.dimension", "inline(part.paths)"
-    )
-    edges = materialize(_in_bands(_own_edges(paths).union(_area_edges(shapes, index))))
-    stretches = materialize(_stretches(edges))
-    vertices = paths.selectExpr("shape", "inline(arrays_zip(xs, ys)) AS (x, y)")
-    middles = stretches.where("is_own").select("shape", "x", "y")
-    sides = _on_surface(_beside(stretches.where("NOT is_own")), edges)
-    return materialize(vertices.union(middles).union(sides).distinct())
-
-
-def _own_edges(paths: DataFrame) -> DataFrame:
-    edges, edge = with_edges(paths.where("dimension > 0"))
-    surface = "IF(dimension = 2, part_no, NULL) AS surface"
-    coordinates = (f"{sql} AS {name}" for sql, name in zip(edge, _EDGE))
-    return edges.selectExpr("shape", "bands", "box", "true AS is_own", surface, *coordinates)
-
-
-def _area_edges(shapes: Boxes, index: AreaIndex) -> DataFrame:
-    """For each shape, the edges near it of the areas that are large enough to contain it."""
-    edges, edge = with_edges(shapes.meeting(index.pieces, AREA_BOX.covers(BOX)))
-    near = edges.where(edge.box.meets(BOX.overlap(PIECE_BOX)))
-    return near.selectExpr("shape", "bands", "box", "false", "NULL", *edge)
-
-
-def _in_bands(edges: DataFrame) -> DataFrame:
-    """Copy each edge to the bands that it reaches, with the ``bottom`` and ``top`` of each."""
-    height = "((box.maxy - box.miny) / bands)"
-
-    def band(y: str) -> str:
-        return f"least(greatest(floor(try_divide({y} - box.miny, {height})), 0), bands - 1)"
-
-    reached = _EDGE.box.grown(_BESIDE)
-    bands = f"explode(sequence({band(reached.miny)}, {band(reached.maxy)})) AS band"
-    return edges.selectExpr("*", bands).selectExpr(
-        "* EXCEPT (bands, box)",
-        f"box.miny + band * {height} AS bottom",
-        f"box.miny + (band + 1) * {height} AS top",
-    )
-
-
-def _stretches(edges: DataFrame) -> DataFrame:
-    """Give edges once per stretch, with its middle as ``x`` and ``y``.
-
-    A cut too many only adds a probe, so an edge is cut wherever the line of a nearby one meets it.
-    An edge of the shape with no area's edge nearby is left out: its ends speak for all of it.
-    """
-    cutters = edges.selectExpr(*_BAND, f"struct(is_own, {', '.join(_EDGE)}) AS cutter")
-    turn = f"({_EDGE.dx} * {_CUTTER.dy} - {_EDGE.dy} * {_CUTTER.dx})"
-    at_ends = [
-        f"IF({turn} = 0D, try_divide({_EDGE.along(end)}, {_EDGE.squared_length}), NULL)"
-        for end in (_CUTTER.start, _CUTTER.end)
-    ]
-    at_band = [f"try_divide({line} - y1, {_EDGE.dy})" for line in ("bottom", "top")]
-    cuts = ["0D", "1D", f"try_divide({_CUTTER.cross(_EDGE.start)}, {turn})", *at_ends, *at_band]
-    middle = _EDGE.at("(cut + last_cut) / 2D")
-    margin = double(_BESIDE)
-    return (
-        edges.join(cutters.hint("merge"), _BAND)
-        .where(f"NOT (is_own AND cutter.is_own) AND {_EDGE.box.meets(_CUTTER.box)}")
-        .selectExpr("*", f"explode(array({', '.join(cuts)})) AS cut")
-        .where("cut BETWEEN 0D AND 1D")
-        .selectExpr(
-            "* EXCEPT (cutter)",
-            f"lag(cut) OVER (PARTITION BY {', '.join(edges.columns)} ORDER BY cut) AS last_cut",
-        )
-        .where(f"(cut - last_cut) * {_EDGE.length} > {double(_SHORTEST_STRETCH)}")
-        .selectExpr("*", f"{middle.x} AS x", f"{middle.y} AS y")
-        .where(f"y BETWEEN bottom - {margin} AND top + {margin}")
-    )
-
-
-def _beside(stretches: DataFrame) -> DataFrame:
-    offset = f"side * {double(_BESIDE)} / {_EDGE.length}"
-    moved = XY(f"x - {offset} * {_EDGE.dy}", f"y + {offset} * {_EDGE.dx}")
-    both_sides = stretches.selectExpr("*", "explode(array(-1, 1)) AS side")
-    return both_sides.select(*_BAND, *named(**moved._asdict())).distinct()
-
-
-def _on_surface(probes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Keep the probes that lie inside one of their own shape's polygons."""
+    first = f"min(IF(_is_contained, struct({', '.join(index.columns)}), NULL))"
     return (
-        probes.join(edges.where("surface IS NOT NULL").hint("merge"), _BAND)
-        .where(f"y > bottom AND y < top AND {_EDGE.level_with(POINT)}")
-        .groupBy(*_BAND, "x", "y", "surface")
-        .agg(*named(placement=placement(f"sum({_EDGE.ray_crossing(POINT, _ON_EDGE)})")))
-        .where(f"placement = {INSIDE}")
-        .select("shape", "x", "y")
+        shapes.rows.join(nearby.hint("merge"), key, "left")
+        .withColumn("_is_contained", F.arrow_udf(are_contained, "boolean")("wkt", "_pieces"))
+        .groupBy(*other_columns(shapes.rows, "wkt"))
+        .agg(*named(_first=first))
+        .selectExpr("* EXCEPT (_first)", "_first.*")
     )

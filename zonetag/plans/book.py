@@ -13,6 +13,7 @@ from zonetag.operators.geometry import (
     with_envelope,
 )
 from zonetag.operators.grid import Grid, materialize_with_extent
+from zonetag.session import materialize
 from zonetag.sources.tables import Tables
 
 # The number of partitions that grids are laid for unless a job is told otherwise: 7 by 7 cells.
@@ -22,6 +23,7 @@ PARTITIONS = 50
 HIGH_SEVERITY = 4
 
 LABEL = "coalesce(risk_label, '') AS risk_label"
+VALUE = "coalesce(insured_value, 0) AS value"
 
 
 class Book(Tables):
@@ -85,6 +87,11 @@ class Book(Tables):
         """``points`` with the ``boundary_id`` and ``risk_label`` of their tag, null and '' if none."""
         return with_empty_label(self.tag_index().tag(self.points(*columns)))
 
+    def points_in_both_layers(self, *columns: str) -> DataFrame:
+        """``tagged_points`` with the lowest ``district_id`` and its name, null and '' if none."""
+        districts = AreaIndex.for_tagging(self.read("districts"))
+        return districts.tag(materialize(self.tagged_points(*columns))).fillna("", "district_name")
+
 
 def with_empty_label(tagged: DataFrame) -> DataFrame:
     """Write a missing ``risk_label`` as ''."""

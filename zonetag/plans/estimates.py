@@ -8,7 +8,8 @@ from zonetag.functions.planar import BOX
 from zonetag.operators import raster, sampling
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import as_areas, first_of_each_shape, with_geometry
+from zonetag.operators.copies import count_copies, first_of_each_shape
+from zonetag.operators.geometry import IS_AREA, with_polygons
 from zonetag.operators.lookup import Lookup
 from zonetag.plans.book import LABEL, PARTITIONS, Book
 from zonetag.session import materialize, work_folder
@@ -33,7 +34,7 @@ def approx_tag_points(spark: SparkSession, data_dir: str, output: str | None = N
 def write_tag_lookup(boundaries: DataFrame, folder: str) -> None:
     """Store the map as a raster. Boundaries too vast for one are stored as they are."""
     shapes = first_of_each_shape(boundaries, ["boundary_id"])
-    areas = materialize(as_areas(with_geometry(shapes), *shapes.columns))
+    areas = materialize(with_polygons(shapes).where(IS_AREA).drop("kind"))
     is_vast = f"{BOX.size} > {PIXEL * _MOST_PIXELS_ACROSS}"
     words = raster.rasterize(areas.where(f"NOT {is_vast}").drop("wkt"), "boundary_id", PIXEL)
     store_table(words, f"{folder}/raster")
@@ -82,9 +83,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the candidate and matching pairs of the spatial join before running it in full."""
     book = Book(spark, data_dir)
-    shapes = book.read("boundaries").groupBy("wkt").agg(
-        *named(shape_id="min(boundary_id)", copies="count(*)")
-    )
+    shapes = count_copies(book.read("boundaries"), "boundary_id")
     size = sampling.estimate_join(book.point_rows(), AreaIndex.build(shapes))
     return spark.range(1).selectExpr(*(f"{count}L" for count in size)).toDF(*size._fields)
 

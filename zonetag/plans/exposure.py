@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import double
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.lookup import look_up
+from zonetag.operators.copies import DIGEST, count_copies
+from zonetag.operators.lookup import Lookup, look_up
 from zonetag.operators.overlay import touching_groups
 from zonetag.operators.tiling import points_on_tiles
 from zonetag.operators.timeline import along_timeline
-from zonetag.plans.book import HIGH_SEVERITY, Book
+from zonetag.plans.book import HIGH_SEVERITY, VALUE, Book
 from zonetag.session import materialize
 
-VALUE = "coalesce(insured_value, 0) AS value"
-
 
 def exposure_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by tag and occupancy (``group_level`` 2), by tag (1) and over the whole book (0)."""
@@ -43,16 +42,17 @@ def exposure_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_by_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations, accounts and value inside each boundary, empty boundaries included."""
     book = Book(spark, data_dir)
-    index = book.area_index()
-    inside = index.select("boundary_id").matches(book.points("account_id", "insured_value"))
-    totals = inside.groupBy("boundary_id").agg(*named(
-        poi_count="count(*)",
-        account_count="count(DISTINCT account_id)",
-        total_value="sum(insured_value)",
-        max_value="max(insured_value)",
-    ))
-    every = index.areas.drop("box").join(totals, "boundary_id", "left")
-    return every.fillna(0, ["poi_count", "account_count", "total_value"])
+    shapes, members = _shapes_and_members(book.boundaries())
+    inside = shapes.select("shape_id").matches(book.points("account_id", "insured_value"))
+    measures = {
+        "poi_count": "count(*)",
+        "account_count": "count(DISTINCT account_id)",
+        "total_value": "sum(insured_value)",
+    }
+    totals = inside.groupBy("shape_id").agg(*named(**measures, max_value="max(insured_value)"))
+    by_shape = shapes.areas.drop("box").join(totals, "shape_id", "left").fillna(0, list(measures))
+    every = look_up(members, by_shape, ["digest"])
+    return every.select("boundary_id", "risk_label", *measures, "max_value")
 
 
 def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,28 +153,28 @@ def fire_exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain touching high-risk boundaries into regions, and total what a fire could reach in each.
-
-    Boundaries with the same text go through the geometry as one shape, named by their lowest id.
-    """
+    """Chain touching high-risk boundaries into regions, and total what a fire could reach in each."""
     book = Book(spark, data_dir)
-    boundaries = materialize(
-        book.high_risk_boundaries().distinct().selectExpr("*", "unhex(sha2(wkt, 256)) AS digest")
-    )
-    shapes = AreaIndex.build(
-        boundaries.groupBy("digest", "wkt").agg(*named(shape="min(boundary_id)", copies="count(*)"))
-    )
-    index = shapes.select("shape")
-    groups = materialize(touching_groups(index).join(shapes.areas.drop("box"), "shape"))
-    hits = materialize(index.hits(book.points(VALUE)).drop("x", "y"))
-    reached = look_up(hits, groups.select("shape", "group_id"), ["shape"]).drop("shape").distinct()
+    shapes, members = _shapes_and_members(book.high_risk_boundaries())
+    groups = Lookup.measured(touching_groups(shapes))
+    members = materialize(groups.join(members, ["digest"]).select("boundary_id", "group_id"))
+    hits = shapes.select("shape_id").hits(book.points(VALUE))
+    reached = groups.join(hits, ["shape_id"], identity=["poi_id"])
     regions = (
-        groups.selectExpr("group_id", "copies", "0L AS pois", "0L AS value")
-        .union(reached.selectExpr("group_id", "0L", "1L", "value"))
+        reached.select("group_id", "poi_id", "value")
+        .distinct()
+        .unionByName(members, allowMissingColumns=True)
         .groupBy("group_id")
-        .agg(*named(region_size="sum(copies)", region_pois="sum(pois)", region_value="sum(value)"))
-    )
-    by_shape = look_up(groups.select("digest", "group_id"), regions, ["group_id"])
-    return look_up(boundaries.drop("wkt"), by_shape, ["digest"]).selectExpr(
-        "boundary_id", "group_id AS region_id", "region_size", "region_pois", "region_value"
+        .agg(*named(
+            region_size="count(boundary_id)",
+            region_pois="count(poi_id)",
+            region_value="coalesce(sum(value), 0)",
+        ))
     )
+    return look_up(members, regions, ["group_id"]).withColumnRenamed("group_id", "region_id")
+
+
+def _shapes_and_members(boundaries: DataFrame) -> tuple[AreaIndex, DataFrame]:
+    """Index each distinct text once, and list the boundaries with the ``digest`` of theirs."""
+    shapes = count_copies(boundaries, "boundary_id").selectExpr("shape_id", DIGEST, "wkt")
+    return AreaIndex.build(shapes), boundaries.selectExpr("* EXCEPT (wkt)", DIGEST).distinct()

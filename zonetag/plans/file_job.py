@@ -65,9 +65,10 @@ class FileJob:
         """
         pois, extent, boundaries = self._read(spark, "fault", "fault", self.quarantine)
         grid = Grid.over(extent, self.partitions)
-        log.info("Extent of the locations: %s", outline_text(extent))
-        for stage, cell_count, outline in grid_drawings(grid, pois).collect():
-            log.info("Grid, %s cells (%d): %s", stage, cell_count, outline)
+        if log.isEnabledFor(logging.INFO):
+            log.info("Extent of the locations: %s", outline_text(extent))
+            for stage, cell_count, outline in grid_drawings(grid, pois).collect():
+                log.info("Grid, %s cells (%d): %s", stage, cell_count, outline)
 
         index = label_index(boundaries)
         points = tag_point_lines(pois.where(IS_POINT), index)

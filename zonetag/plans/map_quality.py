@@ -8,9 +8,9 @@ from zonetag.functions.planar import Path
 from zonetag.functions.wkt import area_text
 from zonetag.operators import reshape
 from zonetag.operators.columns import named
-from zonetag.operators.geometry import IS_AREA, IS_EMPTY, as_areas, with_geometry
+from zonetag.operators.geometry import IS_AREA, IS_EMPTY, with_flaw, with_polygons
 from zonetag.operators.lookup import look_up
-from zonetag.operators.validity import area_flaws, area_measures
+from zonetag.operators.measures import area_measures
 from zonetag.plans.book import LABEL, Book
 from zonetag.session import materialize, work_folder
 from zonetag.sources.folders import store_table
@@ -41,10 +41,7 @@ def boundary_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each boundary: ``unreadable``, ``empty``, ``not_area``, a flaw, or ``simple``."""
-    parsed = with_geometry(Book(spark, data_dir).once("boundaries", "boundary_id", "wkt"))
-    parsed = materialize(parsed.drop("wkt"))
-    flaws = area_flaws(as_areas(parsed, "boundary_id"), "boundary_id")
-    return parsed.join(flaws, "boundary_id", "left").selectExpr(
+    return with_flaw(Book(spark, data_dir).once("boundaries", "boundary_id", "wkt")).selectExpr(
         "boundary_id",
         f"""CASE WHEN kind IS NULL THEN 'unreadable' WHEN {IS_EMPTY} THEN 'empty'
             WHEN NOT {IS_AREA} THEN 'not_area' ELSE coalesce(flaw, 'simple') END AS verdict""",
@@ -53,8 +50,8 @@ def boundary_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite self-crossing or wrongly nested boundaries as valid shapes over the same ground."""
-    areas = materialize(Book(spark, data_dir).areas())
-    flawed = areas.join(area_flaws(areas, "boundary_id"), "boundary_id", "left_semi")
+    judged = with_flaw(Book(spark, data_dir).once("boundaries", "boundary_id", "wkt"))
+    flawed = judged.where(f"{IS_AREA} AND flaw IS NOT NULL").select("boundary_id", "polygons")
     return reshape.repair(flawed).select(
         "boundary_id", *named(area_m2="size", repaired_wkt=area_text("polygons"))
     )
@@ -66,10 +63,10 @@ def duplicate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     Shapes are compared by a digest of their numbers, so spelling does not matter and only the
     digests are shuffled.
     """
-    parsed = with_geometry(Book(spark, data_dir).once("boundaries", "boundary_id", LABEL, "wkt"))
+    parsed = with_polygons(Book(spark, data_dir).once("boundaries", "boundary_id", LABEL, "wkt"))
     numbers = r"regexp_replace(string(polygons), r'-0\.0\b', '0.0')"
     digests = materialize(
-        as_areas(parsed, "boundary_id", "risk_label", "kind").selectExpr(
+        parsed.where(IS_AREA).selectExpr(
             "boundary_id", "risk_label", f"unhex(sha2(concat(kind, {numbers}), 256)) AS digest"
         )
     )

@@ -83,9 +83,8 @@ def loss_probability_model(
         .join(book.read("poi_losses"), "poi_id", "left")
         .selectExpr("* EXCEPT (x, y, boundary_id)", f"{role} AS data_role")
     )
-    model = train_loss_model(locations.where("data_role = 'train'"))
-    model.save(f"{output}/model")
-    scored = score_losses(locations, model)
+    train_loss_model(locations.where("data_role = 'train'"), f"{output}/model")
+    scored = materialize(score_losses(locations, f"{output}/model"))
 
     tested = scored.where("data_role = 'test'").selectExpr("*", "double(had_loss) AS label")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="loss_probability")
@@ -99,8 +98,8 @@ def loss_probability_model(
     return scored.select("poi_id", "risk_label", "data_role", "loss_probability")
 
 
-def train_loss_model(labelled: DataFrame) -> PipelineModel:
-    """Fit ``had_loss``. Rows with equal facts are fitted as one, so the iterations see few rows."""
+def train_loss_model(labelled: DataFrame, folder: str) -> None:
+    """Fit ``had_loss`` and save the model. Rows with equal facts are fitted as one."""
     # Half a loss and half a non-loss without any facts keep the fit defined on one-sided input.
     prior = labelled.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)")
     cases = (
@@ -111,12 +110,12 @@ def train_loss_model(labelled: DataFrame) -> PipelineModel:
     )
     hasher = FeatureHasher(inputCols=list(_LOSS_FEATURES), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(materialize(cases))
+    Pipeline(stages=[hasher, regression]).fit(materialize(cases)).save(folder)
 
 
-def score_losses(tagged: DataFrame, model: PipelineModel) -> DataFrame:
+def score_losses(tagged: DataFrame, folder: str) -> DataFrame:
     """Add ``loss_probability`` to rows with a tag, occupancy, construction and year built."""
-    scored = model.transform(tagged.select("*", *named(**_LOSS_FEATURES)))
+    scored = PipelineModel.load(folder).transform(tagged.select("*", *named(**_LOSS_FEATURES)))
     return scored.select(*tagged.columns, vector_to_array("probability")[1].alias("loss_probability"))
 
 

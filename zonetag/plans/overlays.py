@@ -9,9 +9,9 @@ from zonetag.functions.wkt import area_text
 from zonetag.operators import overlay
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import as_areas, parse_areas, with_geometry
-from zonetag.operators.reshape import merge_groups
-from zonetag.operators.validity import area_measures, simple_areas
+from zonetag.operators.copies import count_copies
+from zonetag.operators.geometry import simple_areas
+from zonetag.operators.reshape import clip_to_tiles, merge_groups
 from zonetag.plans.book import Book
 from zonetag.session import materialize
 
@@ -31,9 +31,9 @@ def boundary_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_boundaries_to_tiles(spark: SparkSession, data_dir: str, side: float = 1000.0) -> DataFrame:
     """Cut simple boundaries along tile lines, so that no shape need be copied whole to each tile."""
-    areas = simple_areas(Book(spark, data_dir).areas().drop("risk_label"), "boundary_id")
-    pieces = overlay.clip_to_tiles(areas, side).where(f"size > {double(SLIVER)}")
-    return pieces.select(
+    areas = simple_areas(Book(spark, data_dir).once("boundaries", "boundary_id", "wkt"))
+    pieces = clip_to_tiles(areas.select("boundary_id", "polygons"), side)
+    return pieces.where(f"size > {double(SLIVER)}").select(
         "boundary_id", "tile_x", "tile_y", *named(area_m2="size", piece_wkt=area_text("polygons"))
     )
 
@@ -41,31 +41,22 @@ def clip_boundaries_to_tiles(spark: SparkSession, data_dir: str, side: float = 1
 def district_risk_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each simple district each simple risk boundary covers."""
     book = Book(spark, data_dir)
-    districts = materialize(parse_areas(book.once("districts", "district_id", "wkt")))
-    sizes = area_measures(districts).selectExpr("district_id", "size AS district_size")
-    shared = overlay.shared_sizes(
-        simple_areas(book.areas(), "boundary_id"),
-        simple_areas(districts, "district_id").join(sizes, "district_id"),
-    )
+    boundaries = simple_areas(book.boundaries().distinct()).drop("wkt", "size")
+    districts = simple_areas(book.read("districts", "district_id", "wkt")).drop("wkt")
+    shared = overlay.shared_sizes(boundaries, districts)
     return shared.where(f"shared_size > {double(SLIVER)}").selectExpr(
         "district_id",
         "boundary_id",
         "risk_label",
         "shared_size AS area_m2",
-        "shared_size / district_size AS district_share",
+        "shared_size / size AS district_share",
     )
 
 
 def dissolve_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the simple boundaries of one label that overlap or touch into single shapes."""
-    shapes = (
-        Book(spark, data_dir)
-        .boundaries()
-        .distinct()
-        .groupBy("risk_label", "wkt")
-        .agg(*named(shape_id="min(boundary_id)", copies="count(*)"))
-    )
-    simple = simple_areas(as_areas(with_geometry(shapes), *shapes.columns), "shape_id")
+    shapes = count_copies(Book(spark, data_dir).boundaries().distinct(), "boundary_id", "risk_label")
+    simple = materialize(simple_areas(shapes))
     index = AreaIndex.build(simple.select("shape_id", "risk_label", "wkt"))
     groups = overlay.touching_groups(index, same=["risk_label"]).drop("risk_label")
     grouped = materialize(simple.drop("wkt").join(groups, "shape_id"))

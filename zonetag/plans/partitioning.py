@@ -52,7 +52,7 @@ def window_read(
     pois, extent = materialize_with_extent(_located(book.once("pois", "poi_id", "wkt")))
     store = PlaceStore(spark, output or work_folder(spark, "by-place"))
     store.write(pois, Grid.over(extent, PARTITIONS), "poi_id")
-    window = extent.part(fractions)
+    window = extent.part(Extent(*fractions))
     is_within = window.box.covers(Box())
     return store.read(window).selectExpr("poi_id", "wkt", f"{is_within} AS box_within")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import placement_name
 from zonetag.operators import neighbours
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import first_of_each_shape
+from zonetag.operators.copies import first_of_each_shape
 from zonetag.operators.nearest import nearest_areas
 from zonetag.plans.book import LABEL, Book
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import BOX, INSIDE, Box, placement_name
+from zonetag.functions.planar import BOX, INSIDE, POINT, Box, placement_name
 from zonetag.operators import shapes
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
+from zonetag.operators.copies import count_copies
 from zonetag.operators.geometry import with_point
-from zonetag.plans.book import LABEL, Book
-from zonetag.session import materialize, work_folder
+from zonetag.plans.book import LABEL, PARTITIONS, Book
+from zonetag.session import work_folder
 from zonetag.sources.folders import store_table
 from zonetag.sources.tables import ROW_ADDRESS
 
@@ -27,6 +28,22 @@ def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.selectExpr("poi_id", "x IS NOT NULL AS has_point", "boundary_id", LABEL)
 
 
+def tag_points_by_cell(
+    spark: SparkSession, data_dir: str, partitions: int = PARTITIONS
+) -> DataFrame:
+    """Tag each point once per grid cell that it shares with some boundary, as the file job does.
+
+    So a point on a cell line comes twice, and one whose cells hold no boundary not at all.
+    """
+    book = Book(spark, data_dir)
+    grid, points = book.gridded_points(partitions, "poi_id")
+    index = book.tag_index()
+    tagged = index.tag(points.distinct()).selectExpr("*", f"{POINT.box.struct()} AS box")
+    mapped = grid.occupied(book.envelopes("boundaries"))
+    copies = grid.join_cells(grid.copy_to_cells(tagged), mapped, "left_semi")
+    return copies.selectExpr("poi_id", "cell_id", "boundary_id", LABEL)
+
+
 def tag_points_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full spatial join: every location with every boundary that has it inside."""
     book = Book(spark, data_dir)
@@ -53,9 +70,7 @@ def tag_worst_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_two_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag each location from both the risk map and the districts, and store the result."""
-    book = Book(spark, data_dir)
-    tagged = AreaIndex.for_tagging(book.read("districts")).tag(materialize(book.tagged_points()))
-    enriched = tagged.fillna("", "district_name").drop("x", "y")
+    enriched = Book(spark, data_dir).points_in_both_layers().drop("x", "y")
     return store_table(enriched, output or work_folder(spark, "two-layer-tags"))
 
 
@@ -70,10 +85,12 @@ def tag_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the locations whose label depends on which of several overlapping boundaries wins."""
     book = Book(spark, data_dir)
-    matches = book.area_index().matches(book.points())
+    copies = count_copies(book.boundaries().distinct(), "boundary_id", "risk_label")
     return (
-        matches.groupBy("poi_id", "x", "y")
-        .agg(*named(match_count="count(*)", labels="sort_array(collect_set(risk_label))"))
+        AreaIndex.build(copies)
+        .matches(book.points())
+        .groupBy("poi_id", "x", "y")
+        .agg(*named(match_count="sum(copies)", labels="sort_array(collect_set(risk_label))"))
         .where("size(labels) > 1")
         .selectExpr(
             "poi_id",

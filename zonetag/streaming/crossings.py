@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from zonetag.operators.changes import VERSION, last_changes
 from zonetag.operators.columns import named
-from zonetag.operators.containment import AreaIndex
 from zonetag.operators.geometry import with_point
 from zonetag.operators.lookup import Lookup
 from zonetag.operators.timeline import along_timeline
+from zonetag.plans.book import Book
 from zonetag.session import materialize
 from zonetag.streaming.job import StreamJob
 
@@ -23,9 +23,11 @@ class BoundaryCrossings(StreamJob):
     one other change, and only the crossings of those two are worked out again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, feed: str, boundaries: AreaIndex):
-        super().__init__(spark, folder)
-        self._feed, self._boundaries = feed, boundaries
+    FEEDS = ("poi_changes",)
+
+    def __init__(self, book: Book, inbox: str, folder: str):
+        super().__init__(book, inbox, folder)
+        self._boundaries = book.area_index().select("boundary_id")
         self._inside = self.table("inside", "change_id bigint, boundary_id bigint")
         self._changes = self.table(
             "changes",
@@ -40,8 +42,8 @@ class BoundaryCrossings(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        changes = self.feed("poi_changes", self._feed)
-        return with_point(changes.selectExpr(*_CHANGE, "IF(is_delete, NULL, wkt) AS wkt")).drop("wkt")
+        changes = self.feed("poi_changes").selectExpr(*_CHANGE, "IF(is_delete, NULL, wkt) AS wkt")
+        return with_point(changes).drop("wkt")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         known = self._changes.read(before=batch)

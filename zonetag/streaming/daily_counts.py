@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from zonetag.operators.columns import named
-from zonetag.operators.containment import AreaIndex
 from zonetag.operators.geometry import parse_points
+from zonetag.plans.book import Book
 from zonetag.session import materialize_and_measure
 from zonetag.streaming.job import StreamJob, delay_exceeds
 
@@ -28,11 +28,11 @@ class DailyLabelCounts(StreamJob):
     Being late is a fact about a row and not about the watermark, so batch cuts cannot change it.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, feed: str, tags: AreaIndex, disorder: str = "1 day"
-    ):
-        super().__init__(spark, folder)
-        self._feed, self._tags, self._disorder = feed, tags, disorder
+    FEEDS = ("poi_changes",)
+
+    def __init__(self, book: Book, inbox: str, folder: str, disorder: str = "1 day"):
+        super().__init__(book, inbox, folder)
+        self._tags, self._disorder = book.tag_index(), disorder
         measures = ", ".join(f"{name} bigint" for name in _MEASURES)
         self._counts = self.table("counts", f"change_day date, risk_label string, {measures}")
         self.late = self.table(
@@ -42,7 +42,7 @@ class DailyLabelCounts(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        changes = parse_points(self.feed("poi_changes", self._feed).where("NOT is_delete"))
+        changes = parse_points(self.feed("poi_changes").where("NOT is_delete"))
         return (
             changes.withWatermark("received_at", self._disorder)
             .dropDuplicates(["change_id", "received_at"])

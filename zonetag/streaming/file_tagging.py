@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from zonetag.operators.lines import (
     BOUNDARY_LINES,
@@ -12,6 +12,7 @@ from zonetag.operators.lines import (
     sort_out,
     tag_point_lines,
 )
+from zonetag.plans.book import Book
 from zonetag.session import materialize
 from zonetag.sources.text import watch_lines
 from zonetag.streaming.job import StreamJob
@@ -23,10 +24,11 @@ class FileTagging(StreamJob):
     All other lines go to ``quarantine`` with their reason. The map is fixed for the run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, watched: str, boundary_lines: DataFrame):
-        super().__init__(spark, folder)
-        self._watched = watched
-        boundaries = materialize(sort_out(boundary_lines, BOUNDARY_LINES, "fault"))
+    FEEDS = ("poi_lines",)
+
+    def __init__(self, book: Book, inbox: str, folder: str):
+        super().__init__(book, inbox, folder)
+        boundaries = materialize(sort_out(book.read("boundary_lines"), BOUNDARY_LINES, "fault"))
         self._index = label_index(boundaries)
         self._tagged = self.table("tagged", "file_name string, poi_text string, risk_label string")
         self.quarantine = self.table(
@@ -34,7 +36,7 @@ class FileTagging(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        return watch_lines(self.spark, self._watched)
+        return watch_lines(self.spark, f"{self.inbox}/poi_lines")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         lines = materialize(sort_out(rows, POI_LINES, POI_LINES.refusal))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import INSIDE, OUTSIDE
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.geometry import parse_points
+from zonetag.plans.book import Book
 from zonetag.session import materialize
 from zonetag.streaming.job import HOUR_MICROS, StreamJob, delay_exceeds
 
@@ -17,23 +18,17 @@ IGNORED_AFTER_HOURS = 168
 
 
 class FireAlerts(StreamJob):
-    """Keep one alert for each fire and each of the distinct ``points`` that it comes near.
+    """Keep one alert for each fire and each location that an outline of it comes near.
 
     Every field of an alert is a minimum, so late and repeated outlines merge in without history.
     """
 
+    FEEDS = ("fire_perimeters",)
     _KEY = ["fire_id", "poi_id"]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        feed: str,
-        points: DataFrame,
-        within: float = ALERT_DISTANCE,
-    ):
-        super().__init__(spark, folder)
-        self._feed, self._points, self._within = feed, materialize(points), within
+    def __init__(self, book: Book, inbox: str, folder: str, within: float = ALERT_DISTANCE):
+        super().__init__(book, inbox, folder)
+        self._points, self._within = materialize(book.points()), within
         self._alerts = self.table(
             "alerts",
             "fire_id bigint, poi_id bigint, warned_at timestamp, reached_at timestamp,"
@@ -42,7 +37,7 @@ class FireAlerts(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        outlines = self.feed("fire_perimeters", self._feed)
+        outlines = self.feed("fire_perimeters")
         return outlines.where("observed_at IS NOT NULL").drop("received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -73,9 +68,10 @@ class ChangesInActiveFires(StreamJob):
     the log unread. A pair is written by the batch that brings the later of its two rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, change_feed: str, outline_feed: str):
-        super().__init__(spark, folder)
-        self._change_feed, self._outline_feed = change_feed, outline_feed
+    FEEDS = ("poi_changes", "fire_perimeters")
+
+    def __init__(self, book: Book, inbox: str, folder: str):
+        super().__init__(book, inbox, folder)
         self._events = self.table(
             "events", "is_outline boolean, event_id bigint, subject_id bigint, micros bigint, wkt string"
         )
@@ -97,8 +93,8 @@ class ChangesInActiveFires(StreamJob):
                 "wkt",
             )
 
-        changes = self.feed("poi_changes", self._change_feed).where("NOT is_delete")
-        outlines = self.feed("fire_perimeters", self._outline_feed)
+        changes = self.feed("poi_changes").where("NOT is_delete")
+        outlines = self.feed("fire_perimeters")
         return events(changes, False, "change_id", "poi_id", "changed_at").union(
             events(outlines, True, "perimeter_id", "fire_id", "observed_at")
         )

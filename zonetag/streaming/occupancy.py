@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import double
 from zonetag.operators.changes import VERSION, newer_changes
 from zonetag.operators.columns import named
 from zonetag.operators.geometry import with_point
 from zonetag.operators.tiling import points_on_tiles
+from zonetag.plans.book import VALUE, Book
 from zonetag.session import materialize
 from zonetag.streaming.job import StreamJob
 
@@ -16,22 +17,24 @@ _TILE = ["tile_x", "tile_y"]
 
 
 class TileOccupancy(StreamJob):
-    """Keep each location's last change, and move its count and value between tiles as it changes."""
+    """Keep each location's last change, and move its count and value from tile to tile."""
 
-    def __init__(self, spark: SparkSession, folder: str, feed: str, side: float = 2000.0):
-        super().__init__(spark, folder)
-        self._feed, self._side = feed, side
+    FEEDS = ("poi_changes",)
+
+    def __init__(self, book: Book, inbox: str, folder: str, side: float = 2000.0):
+        super().__init__(book, inbox, folder)
+        self._side = side
         tile = "tile_x bigint, tile_y bigint"
         self._locations = self.table(
             "locations",
             f"poi_id bigint, changed_at timestamp, change_id bigint, {tile}, value bigint",
             key=["poi_id"],
         )
-        self._tiles = self.table("tiles", f"{tile}, poi_count bigint, total_value bigint", key=_TILE)
+        self._tiles = self.table("tiles", f"{tile}, poi_count bigint, total_value bigint", _TILE)
 
     def source(self) -> DataFrame:
-        changes = self.feed("poi_changes", self._feed).selectExpr(
-            "poi_id", *VERSION, "coalesce(insured_value, 0) AS value", "IF(is_delete, NULL, wkt) AS wkt"
+        changes = self.feed("poi_changes").selectExpr(
+            "poi_id", *VERSION, VALUE, "IF(is_delete, NULL, wkt) AS wkt"
         )
         return points_on_tiles(with_point(changes), double(self._side)).drop("wkt", "x", "y")
 
@@ -53,4 +56,5 @@ class TileOccupancy(StreamJob):
 
 
 def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_TILE).agg(*named(poi_count="sum(poi_count)", total_value="sum(total_value)"))
+    sums = named(poi_count="sum(poi_count)", total_value="sum(total_value)")
+    return counts.groupBy(*_TILE).agg(*sums)
