@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_rows, rows_of
@@ -38,7 +39,7 @@ def layer(spark, texts):
 
 def city(spark):
     """Points of which a third share one position, inside ``square(0, 0, 10)``."""
-    return spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 5D, id * 50D) AS x", "5D AS y")
+    return spark.range(60_000).selectExpr("id + 1 AS key", "IF(id % 3 = 0, 5D, id * 50D) AS x", "5D AS y")
 
 
 @pytest.mark.parametrize(("partitions", "n"), [(1, 1), (3, 2), (8, 3), (15, 4), (49, 7), (50, 7)])
@@ -156,7 +157,7 @@ def test_nearest_areas_across_a_void_and_in_split_groups(spark, monkeypatch):
     places += [(-3e5, 40.0), (9e4, 9e4)]
     expected = []
     for no, (x, y) in enumerate(places):
-        distances = [round(float(read(text).distance([x], [y])[0]), 3) for text in texts]
+        distances = [round(float(read(text).distance(*np.array([[x], [y]]))[0]), 3) for text in texts]
         order = sorted(range(len(texts)), key=distances.__getitem__)
         expected += [(no, rank, area) for rank, area in enumerate(order[:2], 1)]
     points = spark.createDataFrame([(no, *xy) for no, xy in enumerate(places)], ["id", "x", "y"])
