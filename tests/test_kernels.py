@@ -13,6 +13,7 @@ from tests.model import made_up
 from tests.model.geometry import ground, read, shoelace_size
 from zonetag.kernels import subdivision
 from zonetag.kernels.clipping import clip_batches
+from zonetag.kernels.discs import disc_sums
 from zonetag.kernels.distances import measure_pairs, rank_areas
 from zonetag.kernels.lists import as_struct, owners_of
 from zonetag.kernels.probes import are_contained
@@ -150,3 +151,14 @@ def test_ranking_areas(k, within, count):
     ranked = rank_areas(points, pieces, k, within).to_pylist()
     assert sorted((row["point"], row["rank"], row["area"]) for row in ranked) == expected
     assert len(rank_areas(points[:0], pieces, k, within)) == 0
+
+
+@pytest.mark.parametrize("origin", [0, 1e7])
+def test_disc_sums_count_positions_on_the_rim(origin):
+    x, y = (origin + values for values in lattice(0, 40, 1))
+    weight = np.arange(len(x)) * (2**43 + 1)
+    members = pa.table({"x": x, "y": y, "weight": weight})
+    found = disc_sums(members, members, 13.0, ["weight"])
+    in_range = (np.c_[found["x"]] - x) ** 2 + (np.c_[found["y"]] - y) ** 2 <= 13**2
+    assert len(found) == len(x) and found["weight"].to_pylist() == (in_range @ weight).tolist()
+    assert len(disc_sums(members[:0], members, 13.0, ["weight"])) == 0

@@ -13,7 +13,7 @@ from tests.outlines import assert_valid_outline
 from zonetag.functions import planar
 from zonetag.functions.planar import Extent
 from zonetag.functions.wkt import area_text
-from zonetag.operators import nearest
+from zonetag.operators import nearest, neighbours
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.components import connected_components
 from zonetag.operators.containment import AreaIndex
@@ -39,7 +39,8 @@ def layer(spark, texts):
 
 def city(spark):
     """Points of which a third share one position, inside ``square(0, 0, 10)``."""
-    return spark.range(60_000).selectExpr("id + 1 AS key", "IF(id % 3 = 0, 5D, id * 50D) AS x", "5D AS y")
+    places = [f"IF(id % 3 = 0, 5D, id * {step}D) AS {axis}" for axis, step in [("x", 50), ("y", 20)]]
+    return spark.range(60_000).selectExpr("id + 1 AS key", *places)
 
 
 @pytest.mark.parametrize(("partitions", "n"), [(1, 1), (3, 2), (8, 3), (15, 4), (49, 7), (50, 7)])
@@ -165,6 +166,14 @@ def test_nearest_areas_across_a_void_and_in_split_groups(spark, monkeypatch):
     assert_rows(found.select("id", "rank", "area_id"), expected)
 
 
+def test_neighbour_totals_over_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_PER_BLOCK", 30)
+    xy = np.random.default_rng(3).normal(0, 8, (700, 2)).round()
+    counts = (((xy[:, None] - xy) ** 2).sum(axis=2) <= 100).sum(axis=1)
+    points = spark.createDataFrame(xy.tolist(), ["x", "y"]).coalesce(2)
+    assert_rows(neighbours.neighbour_totals(points, 10.0, near="1L"), zip(*xy.T, counts))
+
+
 def test_a_timeline_cut_across_tasks_equals_a_plain_window(spark, settings):
     settings(MANY_SMALL_TASKS)
     rows = spark.range(900).selectExpr("IF(id % 3 = 0, id % 50, 7) AS key", "id", "nullif(id % 4, 0) AS v")

@@ -13,15 +13,16 @@ from collections.abc import Sequence
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^"\t]*+)'
 _LINE = rf"\A{_FIELD}(?:\t{_FIELD})*+\z"
+_UNWRAPPED = r'"?+((?<=")(?:[^"]++|"")*+|[^\t]*+)"?+\t'
 
 
 def field_values(line: str) -> str:
     """The values of a line's fields; null if the line misuses quotes."""
-    unwrapped = """replace(substring(_field, 2, length(_field) - 2), '""', '"')"""
+    unwrapped = rf"regexp_extract_all(concat({line}, '\t'), r'{_UNWRAPPED}', 1)"
     return rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, '\t', -1)
-        WHEN {line} RLIKE r'{_LINE}' THEN transform(
-            regexp_extract_all(concat({line}, '\t'), r'({_FIELD})\t', 1),
-            _field -> IF(startswith(_field, '"'), {unwrapped}, _field)) END"""
+        WHEN {line} NOT RLIKE r'{_LINE}' THEN NULL
+        WHEN NOT contains({line}, '""') THEN {unwrapped}
+        ELSE transform({unwrapped}, _value -> replace(_value, '""', '"')) END"""
 
 
 def joined(values: str) -> str:

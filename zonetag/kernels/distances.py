@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
@@ -20,26 +18,13 @@ _POINTS_AT_ONCE = 4000
 
 
 def measure_pairs(x: pa.Array, y: pa.Array, boxes: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
-    """For each point and piece: the ``distance`` to its true edges, and the ray's ``crossings``.
+    """For each point and piece: the ``distance`` between them, and the ray's ``crossings``.
 
-    The distance is exactly 0 on an edge, and exact beside a level or upright one.
+    The least distance over the pieces of a ring is that to the ring. It is exactly 0 on an edge,
+    and exact beside a level or upright one.
     """
-    x, y, boxes, edges = np.asarray(x), np.asarray(y), Bounds.of(boxes), Edges.of(xs, ys)
-    is_held, box, height = Bounds(x, x, y, y).meets(boxes), edges.bounds, y[edges.path]
-    level = edges.take(is_held[edges.path] & (box.miny <= height) & (height <= box.maxy))
-    crossings = np.bincount(level.path, level.ray_crossing(x[level.path], y[level.path]), len(x))
-
-    edges = edges.take(box.meets(boxes.take(edges.path)))
-    px, py, length = x[edges.path], y[edges.path], edges.length
-    along = edges.along(px, py)
-    dx = px - np.where(along <= 0, edges.x1, edges.x2)
-    dy = py - np.where(along <= 0, edges.y1, edges.y2)
-    is_beside = (along > 0) & (along < length**2)
-    length[~is_beside] = 1
-    to_line = abs(edges.dx / length * dy - edges.dy / length * dx)
-    distance = np.where(np.isnan(crossings), 0, np.inf)
-    np.minimum.at(distance, edges.path, np.where(is_beside, to_line, np.sqrt(dx**2 + dy**2)))
-    return as_struct(distance=distance, crossings=crossings.astype(float))
+    distance, crossings = _Pieces(boxes, xs, ys).measure(np.asarray(x), np.asarray(y), np.arange(len(x)))
+    return as_struct(distance=distance, crossings=crossings)
 
 
 def rank_areas(points: pa.Table, pieces: pa.Table, k: int, within: float) -> pa.Table:
@@ -48,7 +33,7 @@ def rank_areas(points: pa.Table, pieces: pa.Table, k: int, within: float) -> pa.
     An area's first field is its key. ``distance`` and ``rank`` are added too.
     """
     pieces = pieces.take(np.lexsort((pieces["polygon_no"], pieces["area"].flatten()[0])))
-    areas, candidates = pieces["area"].combine_chunks(), _Candidates.of(pieces)
+    areas, candidates = pieces["area"].combine_chunks(), _Candidates(pieces)
     nullable_areas = pa.StructArray.from_arrays(areas.flatten(), areas.type.names)
     ranked = []
     for start in range(0, max(len(points), 1), _POINTS_AT_ONCE):
@@ -68,31 +53,60 @@ def rank_areas(points: pa.Table, pieces: pa.Table, k: int, within: float) -> pa.
     return pa.concat_tables(ranked)
 
 
-class _Candidates(NamedTuple):
+class _Pieces:
+    """The edges of some pieces, ready to be measured from many points."""
+
+    def __init__(self, boxes: pa.Array, xs: pa.Array, ys: pa.Array):
+        self.boxes, self.edges = Bounds.of(boxes), Edges.of(xs, ys)
+        true = self.true_edges = self.edges.take(self.edges.bounds.meets(self.boxes.take(self.edges.path)))
+        self.length = np.where(true.length > 0, true.length, 1)
+        self.heading = true.dx / self.length, true.dy / self.length
+
+    def measure(self, x: np.ndarray, y: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        crossings = self._crossings(x, y, piece)
+        return np.where(np.isnan(crossings), 0, self._distance(x, y, piece)), crossings
+
+    def _crossings(self, x: np.ndarray, y: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        held = np.flatnonzero(Bounds(x, x, y, y).meets(self.boxes.take(piece)))
+        pair, edge = self._edges_of(self.edges, piece[held])
+        pair, box = held[pair], self.edges.bounds
+        is_level = (box.miny[edge] <= y[pair]) & (y[pair] <= box.maxy[edge])
+        pair, level = pair[is_level], self.edges.take(edge[is_level])
+        return np.bincount(pair, level.ray_crossing(x[pair], y[pair]), len(x)).astype(float)
+
+    def _distance(self, x: np.ndarray, y: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """The end of an edge is left to the next edge, which starts there."""
+        pair, edge = self._edges_of(self.true_edges, piece)
+        dx, dy = x[pair] - self.true_edges.x1[edge], y[pair] - self.true_edges.y1[edge]
+        east, north = (values[edge] for values in self.heading)
+        along = dx * east + dy * north
+        is_beside = (along > 0) & (along < self.length[edge])
+        squared = np.full(len(x), np.inf)
+        np.minimum.at(squared, pair, np.where(is_beside, (dy * east - dx * north) ** 2, dx**2 + dy**2))
+        return np.sqrt(squared)
+
+    def _edges_of(self, edges: Edges, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.searchsorted(edges.path, np.arange(len(self.boxes.minx) + 1))
+        return expand(starts[piece], starts[piece + 1])
+
+
+class _Candidates(_Pieces):
     """Pieces in the order of their areas and polygons, each with a few of its positions."""
 
-    paths: list[pa.Array]
-    boxes: Bounds
-    area: np.ndarray
-    polygon: np.ndarray
-    samples: list[np.ndarray]
-
-    @classmethod
-    def of(cls, pieces: pa.Table) -> _Candidates:
-        boxes, xs, ys = paths = [pieces[name].combine_chunks() for name in ("piece_box", "xs", "ys")]
+    def __init__(self, pieces: pa.Table):
+        boxes, xs, ys = (pieces[name].combine_chunks() for name in ("piece_box", "xs", "ys"))
+        super().__init__(boxes, xs, ys)
+        self.area, self.polygon = pieces["area"].flatten()[0].to_numpy(), pieces["polygon_no"].to_numpy()
         starts, shares = offsets_of(xs), np.arange(_SAMPLES_PER_PIECE) / _SAMPLES_PER_PIECE
         sampled = starts[:-1] + np.outer(shares, np.diff(starts)).astype(int)
-        samples = [values.flatten().to_numpy()[sampled] for values in (xs, ys)]
-        area = pieces["area"].flatten()[0].to_numpy()
-        return cls(paths, Bounds.of(boxes), area, pieces["polygon_no"].to_numpy(), samples)
+        self.samples = [values.flatten().to_numpy()[sampled] for values in (xs, ys)]
 
     def distances(self, x: np.ndarray, y: np.ndarray, k: int, within: float) -> list[np.ndarray]:
         """In order, points with areas that include their nearest: point, a piece, and distance."""
         if not len(x) or not len(self.area):
             return [np.arange(0), np.arange(0), np.zeros(0)]
         point, piece = self._pairs(x, y, k, within)
-        measured = measure_pairs(x[point], y[point], *(path.take(piece) for path in self.paths))
-        distance, crossings = map(np.asarray, measured.flatten())
+        distance, crossings = self.measure(x[point], y[point], piece)
         polygon = run_numbers(point, self.area[piece], self.polygon[piece])
         is_inside = (np.bincount(polygon, crossings) % 2 == 1)[polygon]
         first = run_offsets(point, self.area[piece])[:-1]
@@ -121,7 +135,7 @@ class _Candidates(NamedTuple):
         self, boxes: Bounds, cell: np.ndarray, piece: np.ndarray, k: int, within: float
     ) -> np.ndarray:
         """A piece is of no use beyond a position of its own area, or beyond those of ``k`` areas."""
-        x, y = (values[:, piece] for values in self.samples)
+        x, y = (values.take(piece, axis=1) for values in self.samples)
         dx, dy = np.maximum(x - boxes.minx, boxes.maxx - x), np.maximum(y - boxes.miny, boxes.maxy - y)
         areas = run_offsets(cell, self.area[piece])
         to_area = np.sqrt(np.minimum.reduceat((dx**2 + dy**2).min(axis=0), areas[:-1]))

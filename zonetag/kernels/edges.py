@@ -8,9 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from zonetag.kernels.lists import expand, owners_of
-
-_PAIRS_AT_ONCE = 500_000
+from zonetag.kernels.lists import expand_in_lots, owners_of
 
 # A few units in the last place of a double, relative to its size.
 ROUNDING = 5e-16
@@ -103,7 +101,7 @@ def close_pairs(edges: Edges, group: np.ndarray) -> Iterator[tuple[np.ndarray, n
     box = edges.bounds
     order = np.argsort(keys := _grouped(group, box.minx))
     ends = np.searchsorted(keys[order], _grouped(group, box.maxx)[order], side="right")
-    for first, second in _in_lots(np.arange(len(order)) + 1, ends):
+    for first, second in expand_in_lots(np.arange(len(order)) + 1, ends):
         a, b = order[first], order[second]
         meet = (box.miny[a] <= box.maxy[b]) & (box.miny[b] <= box.maxy[a])
         yield a[meet], b[meet]
@@ -127,7 +125,7 @@ def crossing_counts(
     box, found = edges.bounds, []
     starts = np.searchsorted(keys[order], _grouped(group[edges.path], box.miny), side="left")
     ends = np.searchsorted(keys[order], _grouped(group[edges.path], box.maxy), side="right")
-    for edge, rank in _in_lots(starts, ends):
+    for edge, rank in expand_in_lots(starts, ends):
         point, level = order[rank], edges.take(edge)
         crossing = level.ray_crossing(x[point], y[point], slack)
         kept = (crossing != 0) & (counts(point, level.path) if counts else True)
@@ -140,11 +138,3 @@ def crossing_counts(
 def _grouped(group: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Keys that sort by group and then by value, as complex numbers do."""
     return group + 1j * values
-
-
-def _in_lots(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Like ``expand``, a bounded number of items at a time."""
-    lot_of = np.cumsum(ends - starts) // _PAIRS_AT_ONCE
-    for lot in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(lot_of)) + 1):
-        owner, item = expand(starts[lot], ends[lot])
-        yield lot[owner], item

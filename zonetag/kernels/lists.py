@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+_ITEMS_PER_LOT = 50_000
+
 
 def offsets_from(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start among all their items, and where the last one ends."""
@@ -39,6 +43,14 @@ def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner, np.arange(len(owner)) + (ends - np.cumsum(ends - starts))[owner]
 
 
+def expand_in_lots(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like ``expand``, a bounded number of values at a time."""
+    lot_of = np.cumsum(ends - starts) // _ITEMS_PER_LOT
+    for lot in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(lot_of)) + 1):
+        owner, item = expand(starts[lot], ends[lot])
+        yield lot[owner], item
+
+
 def as_lists(items: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
 

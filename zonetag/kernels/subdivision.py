@@ -32,7 +32,9 @@ class _Pieces(NamedTuple):
     positions: np.ndarray
 
     def where(self, wanted: np.ndarray) -> _Pieces:
-        positions = self.positions[np.repeat(wanted, self.size)]
+        if wanted.all():
+            return self
+        positions = self.positions.compress(np.repeat(wanted, self.size), axis=0)
         return _Pieces(*(values[wanted] for values in self[:-1]), positions)
 
 
@@ -42,19 +44,19 @@ def subdivide(areas: pa.ListArray) -> pa.ListArray:
     A piece is a closed ring. Those of its edges whose own box meets the piece's are true edges. The
     boxes of one ring's pieces are disjoint, and a point in none of them is outside that ring.
     """
-    polygons = areas.flatten()
-    xs, ys = polygons.flatten().flatten()
+    xs, ys = areas.flatten().flatten().flatten()
     bounds, everywhere = offsets_of(xs), np.full((len(xs), 2), np.inf)
-    unclosed = np.delete(np.stack([xs.flatten(), ys.flatten()], axis=1), bounds[1:] - 1, axis=0)
+    unclosed = np.stack([np.delete(values.flatten(), bounds[1:] - 1) for values in (xs, ys)], axis=1)
     rings, growth, sizes = np.arange(len(xs)), np.ones(len(xs)), np.diff(bounds) - 1
     left = _tightened(_Pieces(rings, -everywhere, everywhere, growth, sizes, unclosed))
     done = []
-    while (left.size > EDGES_PER_PIECE).any() and len(done) < _MOST_CUTS:
-        halves = _halves(left)
-        limit = np.minimum(left.growth * _GROWTH_PER_CUT, _GROWTH_IN_ALL)
-        is_cut = (left.size > EDGES_PER_PIECE) & (halves[0].growth <= limit)
-        done.append(left.where(~is_cut))
-        left = _tightened(_joined([half.where(is_cut) for half in halves]))
+    for _ in range(_MOST_CUTS):
+        if not (is_large := left.size > EDGES_PER_PIECE).any():
+            break
+        halves = _halves(large := left.where(is_large))
+        is_cut = halves[0].growth <= np.minimum(large.growth * _GROWTH_PER_CUT, _GROWTH_IN_ALL)
+        done += [left.where(~is_large), large.where(~is_cut)]
+        left = _tightened(_joined([half.where(is_cut & (half.size > 0)) for half in halves]))
     return _as_column(_joined([*done, left]), areas)
 
 
@@ -77,14 +79,13 @@ def _halves(pieces: _Pieces) -> list[_Pieces]:
     high, low = pieces.high.copy(), pieces.low.copy()
     high[each, axis], low[each, axis] = cut, np.nextafter(cut, np.inf)
     return [
-        _Pieces(pieces.ring, pieces.low, high, growth, sizes[0], pieces.positions[kept[0]]),
-        _Pieces(pieces.ring, low, pieces.high, growth, sizes[1], pieces.positions[kept[1]]),
+        _Pieces(pieces.ring, *box, growth, size, pieces.positions.compress(flags, axis=0))
+        for box, size, flags in zip([(pieces.low, high), (low, pieces.high)], sizes, kept)
     ]
 
 
 def _tightened(pieces: _Pieces) -> _Pieces:
     """Shrink each box to the positions that are left, and drop the pieces whose box vanishes."""
-    pieces = pieces.where(pieces.size > 0)
     starts = offsets_from(pieces.size)[:-1]
     low = np.maximum(pieces.low, np.minimum.reduceat(pieces.positions, starts))
     high = np.minimum(pieces.high, np.maximum.reduceat(pieces.positions, starts))

@@ -226,12 +226,3 @@ def z_order(point: XY, extent: Extent) -> str:
     y = Axis(extent.miny, extent.maxy, cells).home(point.y)
     # Reading binary digits as base four puts a zero bit before each.
     return f"(bigint(conv(bin({x}), 4, 10)) * 2 + bigint(conv(bin({y}), 4, 10)))"
-
-
-def sub_cell(point: XY, box: Box, per_axis: str) -> str:
-    """An SQL expression for a point's cell when the box around it is cut so often per axis."""
-    x, y = (
-        f"coalesce(floor(try_divide({value} - {low}, {high} - {low}) * ({per_axis} - 1E-6D)), 0L)"
-        for value, low, high in [(point.x, box.minx, box.maxx), (point.y, box.miny, box.maxy)]
-    )
-    return f"({x} * {per_axis} + {y})"

@@ -7,7 +7,7 @@ while a spatial join is skewed by work. So the spatial operators make both choic
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +94,7 @@ class Lookup:
         """
         rows = self.rows
         if not self.is_small:
-            probes, rows, keys = _salted(probes, rows, keys, cost, identity)
+            probes, rows, keys = salted(probes, rows, keys, cost, identity)
         theirs = {key: f"_their_{key}" for key in keys}
         rows = rows.withColumnsRenamed(theirs).hint("broadcast" if self.is_small else "merge")
         equal = " AND ".join(f"{key} = {other}" for key, other in theirs.items())
@@ -107,8 +107,19 @@ def look_up(probes: DataFrame, rows: DataFrame, keys: Sequence[str], how: str =
     return Lookup.measured(rows).join(probes, keys, how=how).drop(SALT)
 
 
-def _salted(
-    probes: DataFrame, rows: DataFrame, keys: Sequence[str], cost: str, identity: Sequence[str]
+def cogroup(
+    probes: DataFrame, rows: DataFrame, keys: Sequence[str], function: Callable, schema: T.StructType
+) -> DataFrame:
+    """Call a function with the two Arrow tables of each key, on all tasks however few the bytes."""
+    tasks = task_count(probes.sparkSession)
+    # Renaming keeps the columns of the two sides apart if both come from one table.
+    sides = (probes, rows.toDF(*rows.columns))
+    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in sides)
+    return left.cogroup(right).applyInArrow(function, schema.toNullable())
+
+
+def salted(
+    probes: DataFrame, rows: DataFrame, keys: Sequence[str], cost: str = "1", identity: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Deal the probes of each hot key over several salts and copy its rows to all of them."""
     if identity:

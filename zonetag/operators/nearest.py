@@ -14,16 +14,15 @@ from __future__ import annotations
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from zonetag.functions.planar import POINT, XY, Box, Extent, double
 from zonetag.kernels.distances import RANK_STEPS_PER_UNIT, TIE, rank_areas
-from zonetag.operators.columns import named
+from zonetag.operators.columns import named, other_columns
 from zonetag.operators.containment import PIECE_BOX, AreaIndex
 from zonetag.operators.edges import PATH
-from zonetag.operators.lookup import SALT, Lookup
+from zonetag.operators.lookup import SALT, Lookup, cogroup
 from zonetag.session import materialize, materialize_and_measure, task_count
 
 MOST_POINTS_PER_GROUP = MOST_PIECES_PER_GROUP = 100_000
@@ -52,7 +51,7 @@ def nearest_areas(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    columns = points.columns
+    columns, schema = points.columns, points.schema
     points, (count, *bounds) = materialize_and_measure(points, "count(*)", *POINT.box.extent())
     side = _TILES_PER_NODE * index.pieces.typical_tile_side
     pyramid = _Pyramid([Extent(*bounds), index.pieces.extent], side)
@@ -72,11 +71,12 @@ def nearest_areas(
 
     fair = max(count // (4 * task_count(points.sparkSession)), _FEWEST_POINTS_WORTH_A_SPLIT)
     shares, splits_pieces = _shares(nodes, pairs, min(fair, MOST_POINTS_PER_GROUP))
-    ranked = _rank(
+    ranked = cogroup(
         _dealt(points, shares, "point", ", ".join(columns)).select(*_GROUP, *columns),
-        _dealt(candidates, shares, "piece", "area").select(*_GROUP, *pieces.columns[:-2]),
-        k,
-        within,
+        _dealt(candidates, shares, "piece", "area").select(*_GROUP, *other_columns(pieces, *_ITEM)),
+        _GROUP,
+        lambda some_points, some_pieces: rank_areas(some_points.select(columns), some_pieces, k, within),
+        StructType([*schema, pieces.schema["area"]]).add("distance", "double").add("rank", "integer"),
     )
     if splits_pieces:
         rank = f"""row_number() OVER (PARTITION BY {", ".join(columns)}
@@ -182,14 +182,3 @@ def _dealt(rows: DataFrame, shares: Lookup, side: str, key: str) -> DataFrame:
         f"pmod(hash({key}), coalesce({side}_shares, 1)) AS {side}_share",
         f"explode(sequence(0, coalesce({other}_shares, 1) - 1)) AS {other}_share",
     )
-
-
-def _rank(points: DataFrame, pieces: DataFrame, k: int, within: float) -> DataFrame:
-    def rank_group(points: pa.Table, pieces: pa.Table) -> pa.Table:
-        return rank_areas(points, pieces, k, within)
-
-    schema = StructType([*points.schema, pieces.schema["area"]])
-    tasks = task_count(points.sparkSession)
-    left, right = (rows.repartition(tasks, *_GROUP).groupBy(*_GROUP) for rows in (points, pieces))
-    ranked = schema.add("distance", "double").add("rank", "integer").toNullable()
-    return left.cogroup(right).applyInArrow(rank_group, ranked)

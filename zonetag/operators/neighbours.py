@@ -1,199 +1,50 @@
-"""Points against points, without a row for every pair of neighbours.
+"""Totals over the neighbours of each point, without a row for every pair of neighbours.
 
 In a dense city the number of neighbouring pairs grows with the square of the points. So equal
-positions are added up first, and the rest are packed into *blocks* of nearby positions, one row
-each. A block that is wholly in range counts as one; only blocks on the rim are opened.
+positions are added up first, and the rest are packed into blocks. A block that is wholly in range
+of a position counts as one row; only the blocks on the rim are opened.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import POINT, XY, Box, double
+from zonetag.functions.planar import BOX, POINT, double
+from zonetag.kernels.discs import disc_sums
+from zonetag.operators.blocks import with_blocks
+from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
-from zonetag.operators.components import connected_components
-from zonetag.operators.grid import sub_cell
-from zonetag.operators.lookup import SALT, Lookup
-from zonetag.operators.tiling import boxes_on_tiles, points_on_tiles
-from zonetag.session import materialize, materialize_and_measure, task_count
+from zonetag.operators.lookup import SALT, Lookup, cogroup, salted
+from zonetag.operators.tiling import points_on_tiles
+from zonetag.session import materialize
 
-MOST_PER_BLOCK = 4096
+MOST_PER_BLOCK = 50_000
 
-_FEWEST_PER_BLOCK = 16
-_CROWD_ROW_BYTES = 128
-_TILE = ["tile_x", "tile_y"]
-_BLOCK = [*_TILE, "part"]
-_BOX, _OTHER_BOX = Box.of("box"), Box.of("other_box")
+_RADII_PER_TILE = 64
 
 
 def neighbour_totals(points: DataFrame, radius: float, **weights: str) -> DataFrame:
     """Add to each point the sum of each weight over all points within ``radius``, itself included.
 
-    Weights are SQL expressions that are never null.
+    Weights are SQL expressions for whole numbers that are never null.
     """
     if radius <= 0:
         raise ValueError(f"radius must be positive, got {radius}")
-    side, limit = double(4 * radius), double(radius * radius)
-    sums = {name: f"sum({name})" for name in weights}
+    limit, sums = double(radius * radius), named(**{name: f"sum({name})" for name in weights})
     points = materialize(points)
-    positions = points.select("x", "y", *named(**weights)).groupBy("x", "y").agg(*named(**sums))
-    totals = ", ".join(f"sum({name}) AS {name}" for name in weights)
-    blocks = materialize(
-        _pack(
-            points_on_tiles(positions, side),
-            members=f"collect_list(struct(x, y, {', '.join(weights)}))",
-            whole=f"array(struct(min(x) AS x, min(y) AS y, {totals}))",
-        )
-    )
-    others = blocks.selectExpr("box AS other_box", "members AS others", "whole")
-    reached = boxes_on_tiles(others, _OTHER_BOX.grown(radius * (1 + 1e-6)), side)
-    block_pairs = Lookup(reached, is_small=False).join(
-        blocks.drop("whole"),
-        _TILE,
-        f"{_BOX.squared_gap(_OTHER_BOX)} <= {limit}",
-        cost="size(members) * size(members)",
-        identity=_BLOCK,
-    )
-    me, other = XY.of("me"), XY.of("other")
-    all_in_range = f"{_OTHER_BOX.squared_span(me.box)} <= {limit}"
-    found = (
-        block_pairs.selectExpr("*", "explode(members) AS me")
-        .where(f"{_OTHER_BOX.squared_gap(me.box)} <= {limit}")
-        .selectExpr("me.x", "me.y", f"explode(IF({all_in_range}, whole, others)) AS other")
-        .where(f"{POINT.squared_distance(other)} <= {limit}")
-        .groupBy("x", "y")
-        .agg(*named(**{name: f"sum(other.{name})" for name in weights}))
-    )
-    return Lookup(found, is_small=False).join(points, ["x", "y"]).drop(SALT)
-
-
-def density_clusters(points: DataFrame, key: str, radius: float, least: int) -> DataFrame:
-    """DBSCAN over points with distinct keys: each ``key``, its ``member_kind`` and ``cluster_id``.
-
-    A point with ``least`` points within ``radius``, itself included, is a ``core``. Chains of
-    neighbouring cores are clusters, named by their lowest key. Other neighbours of a core are at
-    the ``edge`` of the lowest such cluster, and the rest is ``noise``.
-
-    Tiles are so small that all points in one are neighbours. A tile with ``least`` points is thus
-    all cores and one *node* of the graph, however many it holds; every other point is a node of its
-    own, and only a bounded number of those can be near anything.
-    """
-    if radius <= 0:
-        raise ValueError(f"radius must be positive, got {radius}")
-    tiled = points_on_tiles(materialize(points.select(key, "x", "y")), double(0.7 * radius))
-    full = tiled.groupBy(*_TILE).agg(*named(node=f"min({key})", held="count(*)"))
-    located = materialize(
-        Lookup.measured(full.where(f"held >= {least}").drop("held"))
-        .join(tiled, _TILE, how="left")
-        .selectExpr(*tiled.columns, "node IS NOT NULL AS is_full", f"coalesce(node, {key}) AS node")
-    )
-    around = materialize(_around_lone_points(located, radius, least))
-    cores = located.where("is_full").select("node").union(around.where("is_core").select("node"))
-    cores = cores.distinct()
-    links = (
-        around.where("is_core AND node != other")
-        .join(cores.withColumnRenamed("node", "other"), "other", "left_semi")
-        .selectExpr("node AS a", "other AS b")
-        .union(_links_between_full_tiles(located.where("is_full"), radius))
-    )
-    clusters = materialize(
-        cores.join(connected_components(links), "node", "left").selectExpr(
-            "node", "'core' AS member_kind", "coalesce(component, node) AS cluster_id"
-        )
-    )
-    edges = (
-        around.where("NOT is_core")
-        .join(clusters.withColumnRenamed("node", "other"), "other")
-        .groupBy("node")
-        .agg(*named(member_kind="'edge'", cluster_id="min(cluster_id)"))
-    )
-    members = Lookup(clusters.union(edges), is_small=False)
-    return members.join(located.select(key, "node"), ["node"], how="left").selectExpr(
-        key, "coalesce(member_kind, 'noise') AS member_kind", "cluster_id"
-    )
-
-
-def _around_lone_points(located: DataFrame, radius: float, least: int) -> DataFrame:
-    """For each ``node`` outside the full tiles: every ``other`` node in range, and ``is_core``."""
-    side, lone = double(3 * radius), XY("lone_x", "lone_y")
-    lone_points = located.where("NOT is_full").selectExpr("node", "x AS lone_x", "y AS lone_y")
-    reached = boxes_on_tiles(lone_points, lone.box.grown(radius * (1 + 1e-6)), side)
-    pairs = Lookup(reached, is_small=False).join(
-        points_on_tiles(located.selectExpr("node AS other", "x", "y"), side),
-        _TILE,
-        f"{POINT.squared_distance(lone)} <= {double(radius * radius)}",
-    )
-    counted = pairs.groupBy("node", "other").agg(*named(near="count(*)"))
-    return counted.selectExpr("node", "other", f"sum(near) OVER (PARTITION BY node) >= {least} AS is_core")
+    positions = points.select("x", "y", *named(**weights)).groupBy("x", "y").agg(*sums)
+    tiled = points_on_tiles(positions, double(_RADII_PER_TILE * radius))
+    members = materialize(with_blocks(tiled, MOST_PER_BLOCK))
+    blocks = members.groupBy("block").agg(*named(box=POINT.box.extent().struct()), *sums)
 
-
-def _links_between_full_tiles(points: DataFrame, radius: float) -> DataFrame:
-    """Link the nodes of full tiles that hold a pair of neighbours.
-
-    One position of each block proves most links. Blocks are only opened for the pairs of tiles
-    that this leaves in doubt.
-    """
-    limit = double(radius * radius)
-    positions = points.select(*_TILE, "node", "x", "y").distinct()
-    blocks = materialize(_pack(positions, a="min(node)", members="collect_list(struct(x, y))"))
-    others = blocks.selectExpr("*", "explode(sequence(tile_x - 2, tile_x + 2)) AS _x").selectExpr(
-        "_x AS tile_x",
-        "explode(sequence(tile_y - 2, tile_y + 2)) AS tile_y",
-        "a AS b",
-        "box AS other_box",
-        "members[0] AS other",
-    )
-    me, other = XY.of("me"), XY.of("other")
-    may_link = f"{_BOX.squared_gap(_OTHER_BOX)} <= {limit}"
-    links = f"{me.squared_distance(other)} <= {limit}"
-    tile_pairs = materialize(
-        Lookup(others, is_small=False)
-        .join(blocks.selectExpr(*_BLOCK, "a", "box", "members[0] AS me"), _TILE, f"a < b AND {may_link}")
-        .groupBy("a", "b")
-        .agg(*named(is_proven=f"max({links})"))
+    pairs = Boxes.of(blocks, BOX.grown(radius * (1 + 1e-6))).holding(
+        members.select("x", "y"), f"{BOX.squared_gap(POINT.box)} <= {limit}"
     )
-    doubted = tile_pairs.where("NOT is_proven").join(
-        blocks.selectExpr("a AS b", "box AS other_box", "members AS others"), "b"
-    )
-    opened = (
-        Lookup(doubted, is_small=False)
-        .join(blocks, ["a"], may_link, cost="size(members)", identity=_BLOCK)
-        .selectExpr("*", "explode(members) AS me")
-        .where(f"{_OTHER_BOX.squared_gap(me.box)} <= {limit}")
-        .selectExpr("a", "b", "me", "explode(others) AS other")
-        .where(links)
-    )
-    return tile_pairs.where("is_proven").select("a", "b").union(opened.select("a", "b").distinct())
-
-
-def _pack(positions: DataFrame, **aggregates: str) -> DataFrame:
-    """Group distinct, tiled positions into blocks: the tile, a ``part``, its ``box`` and aggregates.
-
-    A crowded tile is cut into a grid over the box of its positions, and so are its parts in turn
-    until none holds more than ``MOST_PER_BLOCK``. Blocks grow slowly with the crowd, which balances
-    the pairs of blocks against the pairs of positions on their rims.
-    """
-    positions = materialize(positions.selectExpr("*", "0L AS part"))
-    columns = positions.columns
-    crowded = 2 * _FEWEST_PER_BLOCK
-    target = f"least(greatest(0.6D * cbrt(held), {_FEWEST_PER_BLOCK}), {MOST_PER_BLOCK // 4})"
-    cell = sub_cell(POINT, _BOX, f"ceil(sqrt(held / {target}))")
-    while True:
-        sizes = positions.groupBy(*_BLOCK).agg(*named(held="count(*)", box=POINT.box.extent().struct()))
-        crowds, (count, largest) = materialize_and_measure(
-            sizes.where(f"held > {crowded}"), "count(*)", "coalesce(max(held), 0)"
-        )
-        if count:
-            positions = (
-                Lookup.bounded(crowds, count * _CROWD_ROW_BYTES)
-                .join(positions, _BLOCK, how="left")
-                .selectExpr(*columns[:-1], f"xxhash64(part, {cell}) AS part")
-            )
-        if largest <= MOST_PER_BLOCK:
-            break
-        crowded = MOST_PER_BLOCK
-    return (
-        positions.repartition(task_count(positions.sparkSession), *_BLOCK)
-        .groupBy(*_BLOCK)
-        .agg(*named(box=POINT.box.extent().struct(), **aggregates))
+    is_whole = f"{BOX.squared_span(POINT.box)} <= {limit}"
+    opened = cogroup(
+        *salted(pairs.where(f"NOT {is_whole}").select("block", "x", "y"), members, ["block"]),
+        lambda centres, held: disc_sums(centres, held, radius, list(weights)),
+        positions.schema,
     )
+    found = pairs.where(is_whole).select(*positions.columns).union(opened).groupBy("x", "y").agg(*sums)
+    return Lookup(found, is_small=False).join(points, ["x", "y"]).drop(SALT)

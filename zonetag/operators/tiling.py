@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import POINT, XY, Box, double
 
-# Each further level costs the other input of a join one more copy. So shapes under an eighth of the
+# Each further level costs the other input of a join one more copy. So shapes under a 32nd of the
 # median size get one only if they are a fair share of all rows, and large shapes only if copying
 # them would add more rows than there are, or if one of them would be copied a million times.
-_CLASSES_BELOW, _CLASSES_ABOVE = 3, 10
+_CLASSES_BELOW, _CLASSES_ABOVE = 5, 10
 _SHARE_WORTH_A_LEVEL = 0.1
 _FREE_COPIES = 10_000
 

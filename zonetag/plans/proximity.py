@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetag.functions.planar import placement_name
-from zonetag.operators import neighbours
+from zonetag.operators import clusters, neighbours
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.copies import first_of_each_shape
 from zonetag.operators.nearest import nearest_areas
@@ -55,4 +55,4 @@ def density_clusters(
 ) -> DataFrame:
     """The built-up clusters through which a fire could spread from location to location."""
     points = Book(spark, data_dir).points()
-    return neighbours.density_clusters(points, "poi_id", radius, least_neighbours)
+    return clusters.density_clusters(points, "poi_id", radius, least_neighbours)
