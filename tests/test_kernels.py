@@ -87,7 +87,7 @@ def test_pieces_answer_like_the_whole_ring(roughness):
 
     x, y = lattice(-104, 105, 4)
     point, piece = np.divmod(np.arange(len(x) * len(xs)), len(xs))
-    measured = measure_pairs(x[point], y[point], *(part.take(piece) for part in (boxes, xs, ys)))
+    measured = measure_pairs(x[point], y[point], piece, *(part.take(piece) for part in (boxes, xs, ys)))
     distance, crossings = (np.reshape(values, (len(x), -1)) for values in measured.flatten())
     placement = np.nan_to_num(crossings.sum(axis=1) % 2 * 2, nan=1)
     assert placement.tolist() == read(text).placement(x, y).tolist()

@@ -17,13 +17,17 @@ _SAMPLES_PER_PIECE = 4
 _POINTS_AT_ONCE = 4000
 
 
-def measure_pairs(x: pa.Array, y: pa.Array, boxes: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+def measure_pairs(
+    x: pa.Array, y: pa.Array, piece_id: pa.Array, boxes: pa.Array, xs: pa.Array, ys: pa.Array
+) -> pa.Array:
     """For each point and piece: the ``distance`` between them, and the ray's ``crossings``.
 
     The least distance over the pieces of a ring is that to the ring. It is exactly 0 on an edge,
     and exact beside a level or upright one.
     """
-    distance, crossings = _Pieces(boxes, xs, ys).measure(np.asarray(x), np.asarray(y), np.arange(len(x)))
+    _, first, piece = np.unique(piece_id, return_index=True, return_inverse=True)
+    pieces = _Pieces(boxes.take(first), xs.take(first), ys.take(first))
+    distance, crossings = pieces.measure(np.asarray(x), np.asarray(y), piece)
     return as_struct(distance=distance, crossings=crossings)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import BOX, POINT, XY, Box, Extent
-from zonetag.operators.lookup import SALT, Lookup, row_bytes
+from zonetag.operators.lookup import SALT, Lookup, key_columns, row_bytes
 from zonetag.operators.tiling import Tiling, most_tiles, size_class
 from zonetag.session import materialize_and_measure
 
@@ -80,7 +80,7 @@ class Boxes:
             ["tile"],
             f"{self.box.covers(POINT.box)} AND ({condition})",
             how,
-            identity=[name for name, kind in points.dtypes if kind == "bigint"],
+            identity=key_columns(points),
         )
 
     def partitioning(self, pairs: DataFrame) -> list[str]:

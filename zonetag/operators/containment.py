@@ -55,7 +55,7 @@ class AreaIndex:
             with_pieces(rows)
             .where(IS_AREA)
             .selectExpr(*columns, "box AS area_box", "posexplode(pieces) AS (piece_no, _piece)")
-            .selectExpr("* EXCEPT (_piece)", "_piece.*")
+            .selectExpr("* EXCEPT (_piece)", "_piece.*", "monotonically_increasing_id() AS piece_id")
             .withColumnRenamed("box", "piece_box")
         )
         return cls(Boxes.of(pieces, PIECE_BOX.grown(reach * _WIDER)), columns, reach)
@@ -117,7 +117,7 @@ class AreaIndex:
         measure = F.arrow_udf(measure_pairs, "distance double, crossings double")
         in_reach = f"IF(_to.distance <= {double(self.reach)}, _to.distance, NULL)"
         return (
-            pairs.withColumn("_to", measure(*POINT, "piece_box", *PATH))
+            pairs.withColumn("_to", measure(*POINT, "piece_id", "piece_box", *PATH))
             .groupBy(*keys, "polygon_no")
             .agg(*named(placement=placement("sum(_to.crossings)"), distance=f"min({in_reach})"))
             .where(f"placement = {INSIDE} OR distance IS NOT NULL")

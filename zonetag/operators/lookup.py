@@ -80,21 +80,19 @@ class Lookup:
         keys: Sequence[str],
         condition: str = "true",
         how: str = "inner",
-        cost: str = "1",
         identity: Sequence[str] = (),
     ) -> DataFrame:
         """Join ``probes``, on the left, with these rows on equal ``keys`` and an SQL condition.
 
-        The two sides share no column name but the keys, which the result has once. ``cost`` is the
-        work that one probe causes, relative to the cheapest. If keys were salted, the result has a
-        ``SALT`` column; grouping by it and the keys needs no further shuffle.
+        The two sides share no column name but the keys, which the result has once. If keys were
+        salted, the result has a ``SALT`` column; grouping by it and the keys needs no further shuffle.
 
         Hot keys are found in a sample of the probes. Name the columns that tell probes apart as
         their ``identity``, and Spark draws that sample at the scan, before it parses anything.
         """
         rows = self.rows
         if not self.is_small:
-            probes, rows, keys = salted(probes, rows, keys, cost, identity)
+            probes, rows, keys = salted(probes, rows, keys, identity)
         theirs = {key: f"_their_{key}" for key in keys}
         rows = rows.withColumnsRenamed(theirs).hint("broadcast" if self.is_small else "merge")
         equal = " AND ".join(f"{key} = {other}" for key, other in theirs.items())
@@ -102,6 +100,11 @@ class Lookup:
         return joined.drop(*theirs.values())
 
 
+def key_columns(rows: DataFrame) -> list[str]:
+    """The bigint columns, among which are the keys; an ``identity`` that is cheap to read."""
+    return [name for name, kind in rows.dtypes if kind == "bigint"]
+
+
 def look_up(probes: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys that many probes may share: by broadcast if ``rows`` prove small, else salted."""
     return Lookup.measured(rows).join(probes, keys, how=how).drop(SALT)
@@ -119,7 +122,7 @@ def cogroup(
 
 
 def salted(
-    probes: DataFrame, rows: DataFrame, keys: Sequence[str], cost: str = "1", identity: Sequence[str] = ()
+    probes: DataFrame, rows: DataFrame, keys: Sequence[str], identity: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Deal the probes of each hot key over several salts and copy its rows to all of them."""
     if identity:
@@ -129,8 +132,7 @@ def salted(
         # The partition number tells equal rows apart, and a retried task gets the same one.
         chance, draw = f"rand(0) * {_SAMPLE_ONE_IN}", "hash(*, spark_partition_id())"
     key_hash = F.xxhash64(*keys)
-    sample = probes.where(f"{chance} < {cost}").select(key_hash, F.expr(cost))
-    hot = _hot_keys(sample.toDF("key", "cost"))
+    hot = _hot_keys(probes.where(f"{chance} < 1").select(key_hash.alias("key")))
     if not hot:
         return probes, rows, keys
     values = ", ".join(f"({key}L, {salts})" for key, salts in hot.items())
@@ -156,7 +158,7 @@ def _hot_keys(sample: DataFrame) -> dict[int, int]:
     shares = _SALTS_PER_TASK * task_count(sample.sparkSession)
     heaviest = (
         sample.rollup("key")
-        .agg(F.expr(f"sum(greatest(double(cost), {_SAMPLE_ONE_IN})) AS load"))
+        .agg(F.expr(f"count(*) * {_SAMPLE_ONE_IN} AS load"))
         .orderBy(F.desc("load"))
         .take(shares + 1)
     )

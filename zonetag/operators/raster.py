@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from zonetag.functions.planar import double
 from zonetag.operators.columns import named, other_columns
 from zonetag.operators.edges import area_rings, with_edges
-from zonetag.operators.lookup import SALT, Lookup
+from zonetag.operators.lookup import SALT, Lookup, key_columns
+from zonetag.session import task_count
 
 _WORD = ["pixel_row", "word"]
 
@@ -27,7 +28,8 @@ def rasterize(areas: DataFrame, key: str, pixel: float) -> DataFrame:
     def pixels_before(value: str) -> str:
         return f"ceil({value} / {size} - 0.5D)"
 
-    rings = area_rings(areas).selectExpr("*", f"{pixels_before('array_min(xs)')} AS _leftmost")
+    rings = area_rings(areas.repartition(task_count(areas.sparkSession), key))
+    rings = rings.selectExpr("*", f"{pixels_before('array_min(xs)')} AS _leftmost")
     edges, edge = with_edges(rings)
     first, after = pixels_before(edge.box.miny), pixels_before(edge.box.maxy)
     crossing = f"({edge.x1} + ((pixel_row + 0.5D) * {size} - {edge.y1}) * {edge.dx} / {edge.dy})"
@@ -38,8 +40,9 @@ def rasterize(areas: DataFrame, key: str, pixel: float) -> DataFrame:
         .selectExpr("*", f"explode(sequence({first}, {after} - 1)) AS pixel_row")
         .selectExpr("*", f"greatest({pixels_before(crossing)}, _leftmost) AS _flipped")
         .selectExpr("*", f"explode({words}) AS word")
+        .selectExpr(*_WORD, *columns, "polygon_no", f"{flips} AS bits")
         .groupBy(*_WORD, *columns, "polygon_no")
-        .agg(*named(bits=f"bit_xor({flips})"))
+        .agg(*named(bits="bit_xor(bits)"))
     )
     taken = f"""bit_or(bits) OVER (PARTITION BY pixel_row, word ORDER BY {key}, polygon_no
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
@@ -53,5 +56,6 @@ def tag_from_raster(points: DataFrame, raster: Lookup, pixel: float) -> DataFram
     probes = points.selectExpr(
         "*", f"floor(y / {double(pixel)}) AS pixel_row", f"shiftright({column}, 6) AS word"
     )
-    tagged = raster.join(probes, _WORD, f"getbit(bits, int({column} & 63)) = 1", "left")
+    is_set = f"getbit(bits, int({column} & 63)) = 1"
+    tagged = raster.join(probes, _WORD, is_set, "left", identity=key_columns(points))
     return tagged.drop(*_WORD, "bits", SALT)

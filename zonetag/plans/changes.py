@@ -56,7 +56,7 @@ def poi_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = tagged.selectExpr(
         "poi_id", "changed_at", "IF(is_delete, NULL, coalesce(risk_label, '')) AS risk_label"
     )
-    return periods(labelled, "poi_id", "risk_label")
+    return periods(materialize(labelled), "poi_id", "risk_label")
 
 
 def _states(book: Book, table: str, feed: str, *columns: str) -> DataFrame:
