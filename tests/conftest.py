@@ -11,13 +11,14 @@ from zonetag.operators.lookup import BROADCAST_SETTING
 from zonetag.session import build_session
 
 MADE_UP = "made_up"
+BUILT_TABLES = {MADE_UP: made_up.awkward_tables, "bare": made_up.bare_tables}
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default=f"{MADE_UP},sf0.001",
-        help=f"the folders in TEST_DATA_DIR to check the jobs on, or {MADE_UP}, joined by commas",
+        help=f"the tables to check the jobs on: {', '.join(BUILT_TABLES)} or folders in TEST_DATA_DIR",
     )
 
 
@@ -50,8 +51,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory):
-    if request.param == MADE_UP:
-        return Book(made_up.write_tables(tmp_path_factory.mktemp(MADE_UP), made_up.awkward_tables()))
+    if build := BUILT_TABLES.get(request.param):
+        return Book(made_up.write_tables(tmp_path_factory.mktemp(request.param), build()))
     return Book(str(Path(os.environ["TEST_DATA_DIR"]) / request.param))
 
 

@@ -145,6 +145,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     }
 
 
+def bare_tables() -> dict[str, list[dict]]:
+    """A single location and the legend. There is no map, and nothing ever changes."""
+    line = {"file_name": "only.txt", "line_no": 1, "line_text": "\t" * 11 + point(3, 4)}
+    return {
+        "pois": [{"poi_id": 1, "wkt": point(3, 4)}],
+        "poi_lines": [line],
+        "risk_classes": awkward_tables()["risk_classes"],
+    }
+
+
 class _Draw(random.Random):
     def lattice(self, step: int = 100) -> tuple[int, int]:
         return self.randrange(-1400, 2800, step), self.randrange(-1400, 2800, step)

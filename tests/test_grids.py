@@ -34,7 +34,7 @@ def test_uniform_grid(spark, book):
 def test_square_grid(spark, book):
     left, right, bottom, top = book.extent
     side = max(right - left, top - bottom) / 7
-    columns, rows = (min(max(math.ceil(d / side), 1), 7) for d in (right - left, top - bottom))
+    columns, rows = (min(max(math.ceil(d / side), 1), 7) if side else 1 for d in (right - left, top - bottom))
     xs, ys = ([origin + side * k for k in range(8)] for origin in (left, bottom))
     assert_rows(
         grids.square_grid(spark, book.folder),

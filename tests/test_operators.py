@@ -126,7 +126,7 @@ def test_only_rows_measured_as_small_are_broadcast(spark, settings):
 
 def test_a_crowded_position_is_spread_over_tasks(spark, settings, no_broadcast, capsys):
     settings(MANY_SMALL_TASKS)
-    tagged = AreaIndex.build(layer(spark, [square(0, 0, 10)])).tag(city(spark))
+    tagged = AreaIndex.build(layer(spark, [square(0, 0, 10)])).tag(city(spark), unique=True)
     plan = plan_of(tagged, capsys)
     assert plan.count("Exchange hashpartitioning") == 2, "each side is shuffled once"
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoop", "Python"))
@@ -141,6 +141,15 @@ def test_a_small_map_costs_one_shuffle(spark, capsys):
     assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("limit", ["-1", "100000000"], ids=["shuffled", "broadcast"])
+def test_repeated_points_and_areas_count_once(spark, settings, limit):
+    settings({BROADCAST_SETTING: limit})
+    areas, points = layer(spark, [square(0, 0, 10)]), city(spark).where("key = 1")
+    index, points = AreaIndex.build(areas.union(areas), reach=1), points.union(points)
+    for join in (index.tag, index.matches, index.near):
+        assert_rows(join(points).select("key", "area_id"), [(1, 0)])
+
+
 def test_areas_on_several_levels_tag_each_point_once(spark, no_broadcast):
     index = AreaIndex.build(layer(spark, [square(0, 0, 1), square(-1e9, -1e9, 2e9), square(5, 5, 1)]))
     assert index.pieces.tiling.limits

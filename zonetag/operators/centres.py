@@ -34,11 +34,13 @@ def learn_centres(points: DataFrame, grid: Grid, k: int, seed: int = 0) -> list[
     )
     in_order = cells.repartition(1).sortWithinPartitions("cell")
     summary, (occupied,) = materialize_and_measure(in_order, "count(*)")
-    if not occupied:
-        return []
-    vectors = summary.withColumn("features", array_to_vector("features"))
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SUMMARY).fit(vectors)
-    centres, cost = _refine(points, [tuple(centre) for centre in model.clusterCenters()])
+    if 1 < k < occupied:
+        vectors = summary.withColumn("features", array_to_vector("features"))
+        kmeans = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SUMMARY)
+        starts = kmeans.fit(vectors).clusterCenters()
+    else:
+        starts = [row.features for row in summary.take(k)]
+    centres, cost = _refine(points, [tuple(start) for start in starts])
     if grid.n**2 <= k:
         cell_means, _, cell_cost = _means(points.selectExpr("*", "0D AS cost"), grid.home_cell())
         if cell_cost < cost:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,19 @@ def bind(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns whose SQL expressions must be evaluated only once per row.
 
     Catalyst copies a projected expression into every filter and lambda that uses it, which would
-    parse a polygon again for each of its edges. It never does so with the output of a generator.
+    split a line again for each of its fields. It never does so with the output of a generator.
     """
     fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
     return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
+def with_kernel(rows: DataFrame, kernel: Callable, inputs: Sequence[str], schema: str) -> DataFrame:
+    """Add the fields of the struct that a function makes of the Arrow arrays of some columns."""
+    # Otherwise Catalyst would call the function again for each filter on its result.
+    call_once = F.arrow_udf(kernel, schema).asNondeterministic()
+    return rows.withColumn("_result", call_once(*inputs)).selectExpr("* EXCEPT (_result)", "_result.*")
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as named columns, for ``agg`` and ``select``."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]

@@ -15,12 +15,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonetag.functions.planar import INSIDE, POINT, Box, double, placement
 from zonetag.kernels.distances import measure_pairs
 from zonetag.operators.box_join import Boxes
-from zonetag.operators.columns import named, other_columns
+from zonetag.operators.columns import named, other_columns, with_kernel
 from zonetag.operators.copies import first_of_each_shape
 from zonetag.operators.edges import PATH, with_edges
 from zonetag.operators.geometry import IS_AREA, with_pieces
@@ -35,7 +34,8 @@ _WIDER = 1 + 1e-6
 class AreaIndex:
     """A layer of areas, parsed once and ready to be joined with any number of point sets.
 
-    Points are distinct rows with ``x`` and ``y``; give them a key where repeats must stay apart.
+    Points are rows with ``x`` and ``y``. Equal rows count as one, so give them a key where repeats
+    must stay apart. ``unique=True`` promises that no two rows are equal, which saves a shuffle.
     """
 
     pieces: Boxes
@@ -43,16 +43,16 @@ class AreaIndex:
     reach: float
 
     @classmethod
-    def build(cls, rows: DataFrame, reach: float = 0.0) -> AreaIndex:
+    def build(cls, rows: DataFrame, reach: float = 0.0, *, unique: bool = False) -> AreaIndex:
         """Index the areas in the ``wkt`` column. ``reach`` is how far from them ``near`` looks.
 
-        The other columns come along with every match, and must tell the rows apart.
+        The other columns come along with every match, and must tell the areas apart.
         """
         if reach < 0:
             raise ValueError(f"reach must not be negative, got {reach}")
         columns = other_columns(rows, "wkt")
         pieces = (
-            with_pieces(rows)
+            with_pieces(rows if unique else rows.distinct())
             .where(IS_AREA)
             .selectExpr(*columns, "box AS area_box", "posexplode(pieces) AS (piece_no, _piece)")
             .selectExpr("* EXCEPT (_piece)", "_piece.*", "monotonically_increasing_id() AS piece_id")
@@ -63,7 +63,7 @@ class AreaIndex:
     @classmethod
     def for_tagging(cls, rows: DataFrame) -> AreaIndex:
         """Like ``build``, without the repeats of a shape that ``tag`` would never pick."""
-        return cls.build(first_of_each_shape(rows, other_columns(rows, "wkt")))
+        return cls.build(first_of_each_shape(rows, other_columns(rows, "wkt")), unique=True)
 
     @property
     def areas(self) -> DataFrame:
@@ -74,21 +74,19 @@ class AreaIndex:
         """The same index with only these columns in its matches."""
         return replace(self, columns=columns)
 
-    def tag(self, points: DataFrame, condition: str = "true") -> DataFrame:
+    def tag(self, points: DataFrame, condition: str = "true", *, unique: bool = False) -> DataFrame:
         """One row per point, with the columns of the first area that has it inside, or nulls.
 
         Areas are ordered by their columns from left to right. ``condition`` may rule out pairs.
         """
-        if self.pieces.is_broadcast:
-            # One shuffle of the points serves both aggregates, and is free if they just had it.
-            points = points.distinct()
-        placed, point = self._place(points, condition, "left")
+        # Beside a broadcast, the shuffle that removes repeats is the only one: it serves both aggregates.
+        placed, point = self._place(points, condition, "left", unique and not self.pieces.is_broadcast)
         first = f"min(IF(placement = {INSIDE}, struct({', '.join(self.columns)}), NULL))"
         return placed.groupBy(*point).agg(*named(_first=first)).select(*points.columns, "_first.*")
 
-    def matches(self, points: DataFrame, condition: str = "true") -> DataFrame:
+    def matches(self, points: DataFrame, condition: str = "true", *, unique: bool = False) -> DataFrame:
         """One row per point and area that has it inside."""
-        placed, point = self._place(points, condition)
+        placed, point = self._place(points, condition, unique=unique)
         inside = placed.where(f"placement = {INSIDE}").select(*point, *self.columns)
         return inside.distinct().select(*points.columns, *self.columns)
 
@@ -106,31 +104,32 @@ class AreaIndex:
         per_area = placed.groupBy(*point, *self.columns).agg(*named(placement="max(placement)"))
         return per_area.select(*points.columns, *self.columns, "placement")
 
-    def near(self, points: DataFrame) -> DataFrame:
+    def near(self, points: DataFrame, *, unique: bool = False) -> DataFrame:
         """One row per point and area at most ``reach`` apart, with the point's ``placement``.
 
         ``ring_distance`` is the distance to the nearest ring; it is null for a point that is
         deeper inside than ``reach``.
         """
-        pairs, pair = self.pieces.holding(points), [*points.columns, *self.columns]
-        keys = [*pair, *self.pieces.partitioning(pairs)]
-        measure = F.arrow_udf(measure_pairs, "distance double, crossings double")
-        in_reach = f"IF(_to.distance <= {double(self.reach)}, _to.distance, NULL)"
+        pair = [*points.columns, *self.columns]
+        in_reach = f"distance <= {double(self.reach)}"
+        pairs = self.pieces.holding(points if unique else points.distinct())
+        inputs = [*POINT, "piece_id", "piece_box", *PATH]
         return (
-            pairs.withColumn("_to", measure(*POINT, "piece_id", "piece_box", *PATH))
-            .groupBy(*keys, "polygon_no")
-            .agg(*named(placement=placement("sum(_to.crossings)"), distance=f"min({in_reach})"))
-            .where(f"placement = {INSIDE} OR distance IS NOT NULL")
-            .groupBy(*keys)
-            .agg(*named(placement="max(placement)", ring_distance="min(distance)"))
-            .select(*pair, "placement", "ring_distance")
+            with_kernel(pairs, measure_pairs, inputs, "distance double, crossings double")
+            .where(f"crossings % 2D != 0D OR {in_reach}")
+            .repartition(*pair)
+            .groupBy(*pair, "polygon_no")
+            .agg(*named(placement=placement("sum(crossings)"), distance="min(distance)"))
+            .where(f"placement = {INSIDE} OR {in_reach}")
+            .groupBy(*pair)
+            .agg(*named(placement="max(placement)", ring_distance=f"min(IF({in_reach}, distance, NULL))"))
         )
 
     def _place(
-        self, points: DataFrame, condition: str = "true", how: str = "inner"
+        self, points: DataFrame, condition: str = "true", how: str = "inner", unique: bool = False
     ) -> tuple[DataFrame, list[str]]:
         """The ``placement`` per point and polygon, and the columns to group its rows by point."""
-        pairs = self.pieces.holding(points, condition, how)
+        pairs = self.pieces.holding(points if unique else points.distinct(), condition, how)
         point = [*points.columns, *self.pieces.partitioning(pairs)]
         edges, edge = with_edges(pairs)
         placed = (

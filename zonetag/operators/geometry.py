@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonetag.functions import wkt
 from zonetag.kernels.wkt import read_and_inspect, read_envelopes, read_pieces, read_polygons
-from zonetag.operators.columns import bind
+from zonetag.operators.columns import bind, with_kernel
 
 IS_POINT = "(kind = 'POINT' AND box IS NOT NULL)"
 IS_AREA = f"(kind IN {wkt.AREA_KINDS} AND box IS NOT NULL)"
@@ -33,12 +30,12 @@ def with_point(rows: DataFrame) -> DataFrame:
 
 def with_envelope(rows: DataFrame) -> DataFrame:
     """Add the ``kind`` and the envelope ``box``. An empty geometry has a kind but no box."""
-    return _parsed(rows, read_envelopes, _ENVELOPE)
+    return with_kernel(rows, read_envelopes, ["wkt"], _ENVELOPE)
 
 
 def with_polygons(rows: DataFrame) -> DataFrame:
     """Like ``with_envelope``, and add the ``polygons``."""
-    return _parsed(rows, read_polygons, f"{_ENVELOPE}, polygons {POLYGONS_TYPE}")
+    return with_kernel(rows, read_polygons, ["wkt"], f"{_ENVELOPE}, polygons {POLYGONS_TYPE}")
 
 
 def with_flaw(rows: DataFrame) -> DataFrame:
@@ -49,19 +46,13 @@ def with_flaw(rows: DataFrame) -> DataFrame:
     another hole of its polygon. ``nested_polygons``: some position is inside two polygons.
     """
     schema = f"{_ENVELOPE}, polygons {POLYGONS_TYPE}, flaw string, size double"
-    return _parsed(rows, read_and_inspect, schema)
+    return with_kernel(rows, read_and_inspect, ["wkt"], schema)
 
 
 def with_pieces(rows: DataFrame) -> DataFrame:
     """Like ``with_envelope``, and add the ``pieces`` of all rings; see ``kernels.subdivision``."""
     piece = f"struct<polygon_no: int, box: {BOX_TYPE}, xs: array<double>, ys: array<double>>"
-    return _parsed(rows, read_pieces, f"{_ENVELOPE}, pieces array<{piece}>")
-
-
-def _parsed(rows: DataFrame, reader: Callable, schema: str) -> DataFrame:
-    # Otherwise Catalyst would parse the text again for each filter on the result.
-    read_once = F.arrow_udf(reader, schema).asNondeterministic()
-    return rows.withColumn("_read", read_once("wkt")).selectExpr("* EXCEPT (_read)", "_read.*")
+    return with_kernel(rows, read_pieces, ["wkt"], f"{_ENVELOPE}, pieces array<{piece}>")
 
 
 def parse_points(rows: DataFrame) -> DataFrame:

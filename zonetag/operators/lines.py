@@ -85,7 +85,7 @@ def tag_point_lines(lines: DataFrame, index: AreaIndex, *columns: str) -> DataFr
     The result has the given columns, ``payload``, ``x``, ``y`` and ``risk_label``, '' for no match.
     """
     points = lines.selectExpr("line_id", *columns, "payload", "box.minx AS x", "box.miny AS y")
-    return index.tag(points).drop("line_id", "area").fillna("", "risk_label")
+    return index.tag(points, unique=True).drop("line_id", "area").fillna("", "risk_label")
 
 
 def file_report(parsed: DataFrame) -> DataFrame:

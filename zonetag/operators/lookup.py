@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,8 +136,8 @@ def salted(
     hot = _hot_keys(probes.where(f"{chance} < 1").select(key_hash.alias("key")))
     if not hot:
         return probes, rows, keys
-    values = ", ".join(f"({key}L, {salts})" for key, salts in hot.items())
-    table = F.broadcast(probes.sparkSession.sql(f"VALUES {values} AS hot(_hot_key, _salts)"))
+    salts = pa.table({"_hot_key": list(hot), "_salts": pa.array(hot.values(), pa.int32())})
+    table = F.broadcast(probes.sparkSession.createDataFrame(salts))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         known = side.join(table, key_hash == F.col("_hot_key"), "left")

@@ -38,7 +38,7 @@ def touching_pairs(index: AreaIndex, same: Sequence[str] = ()) -> DataFrame:
 
     positions = index.pieces.rows.selectExpr(f"{area} AS _own", "xs[0] AS x", "ys[0] AS y")
     condition = " AND ".join([f"_own.{key} != {key}", *(f"_own.{c} = {c}" for c in same)])
-    enclosed = index.hits(positions.distinct(), condition)
+    enclosed = index.hits(positions, condition)
     ordered = enclosed.selectExpr(f"least(_own, {area})", f"greatest(_own, {area})")
     return crossing.select("left", "right").union(ordered).distinct()
 

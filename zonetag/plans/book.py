@@ -77,7 +77,7 @@ class Book(Tables):
 
     def area_index(self, reach: float = 0.0) -> AreaIndex:
         """The index of all ``boundaries`` that are areas, for jobs that want every match."""
-        return AreaIndex.build(self.boundaries().distinct(), reach)
+        return AreaIndex.build(self.boundaries(), reach)
 
     def tag_index(self) -> AreaIndex:
         """The index that tags a point with the lowest-id boundary that has it inside."""
@@ -90,7 +90,8 @@ class Book(Tables):
     def points_in_both_layers(self, *columns: str) -> DataFrame:
         """``tagged_points`` with the lowest ``district_id`` and its name, null and '' if none."""
         districts = AreaIndex.for_tagging(self.read("districts"))
-        return districts.tag(materialize(self.tagged_points(*columns))).fillna("", "district_name")
+        tagged = materialize(self.tagged_points(*columns))
+        return districts.tag(tagged, unique=True).fillna("", "district_name")
 
 
 def with_empty_label(tagged: DataFrame) -> DataFrame:

@@ -39,10 +39,10 @@ def tag_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     book = Book(spark, data_dir)
     states = _states(book, "boundaries", "boundary_changes", "boundary_id", "risk_label", "wkt")
-    index = AreaIndex.build(versions(states.distinct(), "boundary_id"))
+    index = AreaIndex.build(versions(states.distinct(), "boundary_id"), unique=True)
     changes = book.read("poi_changes").where("NOT is_delete")
     tagged = index.tag(
-        parse_points(changes.select("change_id", "poi_id", "changed_at", "wkt")).distinct(),
+        parse_points(changes.select("change_id", "poi_id", "changed_at", "wkt")),
         "coalesce(changed_at >= valid_from, true) AND coalesce(changed_at < valid_to, true)",
     )
     return tagged.selectExpr("change_id", "poi_id", "changed_at", "boundary_id", LABEL)
@@ -52,7 +52,8 @@ def poi_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each location carried each risk label."""
     book = Book(spark, data_dir)
     states = with_point(_states(book, "pois", "poi_changes", "poi_id", "wkt")).drop("wkt")
-    tagged = book.tag_index().tag(materialize(last_changes(states, "poi_id", "changed_at")))
+    deciding = materialize(last_changes(states, "poi_id", "changed_at"))
+    tagged = book.tag_index().tag(deciding, unique=True)
     labelled = tagged.selectExpr(
         "poi_id", "changed_at", "IF(is_delete, NULL, coalesce(risk_label, '')) AS risk_label"
     )

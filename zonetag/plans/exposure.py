@@ -84,7 +84,7 @@ def top_exposed_per_district(spark: SparkSession, data_dir: str, top: int = 3) -
         .groupBy(*valued.columns)
         .agg(*named(severity="-min(mildness)"))
     )
-    districts = AreaIndex.build(book.once("districts", "district_id", "wkt"))
+    districts = AreaIndex.build(book.read("districts", "district_id", "wkt"))
     rank = "row_number() OVER (PARTITION BY district_id ORDER BY insured_value DESC, poi_id)"
     return (
         districts.matches(at_risk)
@@ -121,7 +121,7 @@ def fire_exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     outline = ["perimeter_id", "fire_id", "observed_at"]
     observed = book.read("fire_perimeters", *outline, "wkt").where("observed_at IS NOT NULL")
-    outlines = AreaIndex.build(observed.distinct())
+    outlines = AreaIndex.build(observed)
     inside = materialize(outlines.matches(book.points(VALUE)).drop("x", "y"))
     first_reached = inside.groupBy("fire_id", "poi_id", "value").agg(
         *named(perimeter_id="min(struct(observed_at, perimeter_id)).perimeter_id")
@@ -177,4 +177,5 @@ def high_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _shapes_and_members(boundaries: DataFrame) -> tuple[AreaIndex, DataFrame]:
     """Index each distinct text once, and list the boundaries with the ``digest`` of theirs."""
     shapes = count_copies(boundaries, "boundary_id").selectExpr("shape_id", DIGEST, "wkt")
-    return AreaIndex.build(shapes), boundaries.selectExpr("* EXCEPT (wkt)", DIGEST).distinct()
+    members = boundaries.selectExpr("* EXCEPT (wkt)", DIGEST).distinct()
+    return AreaIndex.build(shapes, unique=True), members

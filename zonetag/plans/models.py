@@ -46,7 +46,7 @@ def predict_unmapped_severity(
     rated = book.rated_boundaries().where("severity IS NOT NULL").selectExpr(
         "boundary_id", "severity", f"boundary_id % {HELD_OUT_ONE_IN} = 0 AS is_withheld", "wkt"
     )
-    index = AreaIndex.build(rated.distinct())
+    index = AreaIndex.build(rated)
     training = index.areas.where("NOT is_withheld")
     samples = training.select(*named(**BOX.centre._asdict(), value="severity"))
     unrated = index.tag(book.points(), "NOT is_withheld").where("boundary_id IS NULL")
@@ -55,7 +55,7 @@ def predict_unmapped_severity(
 
     constant = "NULL" if field.mean is None else double(field.mean)
     quality = (
-        index.matches(estimated, "is_withheld")
+        index.matches(estimated, "is_withheld", unique=True)
         .groupBy("boundary_id", "severity")
         .agg(*named(error="avg(abs(estimate - severity))"))
         .agg(*named(

@@ -57,7 +57,7 @@ def dissolve_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the simple boundaries of one label that overlap or touch into single shapes."""
     shapes = count_copies(Book(spark, data_dir).boundaries().distinct(), "boundary_id", "risk_label")
     simple = materialize(simple_areas(shapes))
-    index = AreaIndex.build(simple.select("shape_id", "risk_label", "wkt"))
+    index = AreaIndex.build(simple.select("shape_id", "risk_label", "wkt"), unique=True)
     groups = overlay.touching_groups(index, same=["risk_label"]).drop("risk_label")
     grouped = materialize(simple.drop("wkt").join(groups, "shape_id"))
     members = grouped.groupBy("group_id", "risk_label").agg(*named(member_count="sum(copies)"))

@@ -23,7 +23,7 @@ def k_nearest_boundaries(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     """The ``k`` nearest high-risk boundaries of each location, however far away they are."""
     book = Book(spark, data_dir)
     rivals = first_of_each_shape(book.high_risk_boundaries().distinct(), ["boundary_id"], keep=k)
-    nearest = nearest_areas(book.points(), AreaIndex.build(rivals), k)
+    nearest = nearest_areas(book.points(), AreaIndex.build(rivals, unique=True), k)
     return nearest.where("boundary_id IS NOT NULL").selectExpr(
         "poi_id", "rank AS nearness_rank", "boundary_id", "distance AS distance_m"
     )

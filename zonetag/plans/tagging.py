@@ -24,7 +24,7 @@ def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     book = Book(spark, data_dir)
     rows = with_point(book.read("pois", "poi_id", *ROW_ADDRESS, "wkt")).drop("wkt")
-    tagged = book.tag_index().tag(rows)
+    tagged = book.tag_index().tag(rows, unique=True)
     return tagged.selectExpr("poi_id", "x IS NOT NULL AS has_point", "boundary_id", LABEL)
 
 
@@ -38,7 +38,7 @@ def tag_points_by_cell(
     book = Book(spark, data_dir)
     grid, points = book.gridded_points(partitions, "poi_id")
     index = book.tag_index()
-    tagged = index.tag(points.distinct()).selectExpr("*", f"{POINT.box.struct()} AS box")
+    tagged = index.tag(points).selectExpr("*", f"{POINT.box.struct()} AS box")
     mapped = grid.occupied(book.envelopes("boundaries"))
     copies = grid.join_cells(grid.copy_to_cells(tagged), mapped, "left_semi")
     return copies.selectExpr("poi_id", "cell_id", "boundary_id", LABEL)
@@ -87,7 +87,7 @@ def conflicting_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book(spark, data_dir)
     copies = count_copies(book.boundaries().distinct(), "boundary_id", "risk_label")
     return (
-        AreaIndex.build(copies)
+        AreaIndex.build(copies, unique=True)
         .matches(book.points())
         .groupBy("poi_id", "x", "y")
         .agg(*named(match_count="sum(copies)", labels="sort_array(collect_set(risk_label))"))

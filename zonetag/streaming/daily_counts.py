@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from zonetag.operators.columns import named
 from zonetag.operators.geometry import parse_points
-from zonetag.plans.book import Book
+from zonetag.plans.book import Book, with_empty_label
 from zonetag.session import materialize_and_measure
 from zonetag.streaming.job import StreamJob, delay_exceeds
 
@@ -58,7 +58,7 @@ class DailyLabelCounts(StreamJob):
         points = rows.selectExpr(
             "change_id", f"{day} AS change_day", "is_late", "insured_value", "x", "y"
         )
-        groups = self._tags.tag(points).fillna("", "risk_label").groupBy("change_day", "risk_label")
+        groups = with_empty_label(self._tags.tag(points, unique=True)).groupBy("change_day", "risk_label")
         self._counts.write(batch, groups.agg(*named(**_MEASURES)))
 
     def result(self) -> DataFrame:

@@ -41,8 +41,8 @@ class FireAlerts(StreamJob):
         return outlines.where("observed_at IS NOT NULL").drop("received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        outlines = AreaIndex.build(rows.distinct(), reach=self._within)
-        sightings = outlines.near(self._points).selectExpr(
+        outlines = AreaIndex.build(rows, reach=self._within)
+        sightings = outlines.near(self._points, unique=True).selectExpr(
             *self._KEY,
             "observed_at AS warned_at",
             f"IF(placement = {INSIDE}, observed_at, NULL) AS reached_at",
