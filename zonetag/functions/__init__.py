@@ -1,5 +1,5 @@
 """Builders of Spark SQL expressions.
 
 They take and return SQL text, for ``selectExpr``, ``where`` and ``expr``. A geometric formula has
-hundreds of nodes; as text it reaches the JVM in one call and can be used inside lambdas.
+hundreds of nodes; as text it reaches the JVM in one call.
 """

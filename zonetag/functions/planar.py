@@ -3,7 +3,6 @@
 The values they work on are:
 
 * position: ``struct<x, y>``
-* edge: ``struct<x1, y1, x2, y2>``
 * box: ``struct<minx, maxx, miny, maxy>``, always closed
 * path: ``struct<xs, ys>``, the coordinates of its positions; a ring ends where it starts
 * polygon: an array of rings, shell first
@@ -151,10 +150,6 @@ class Edge(NamedTuple):
     x2: str
     y2: str
 
-    @classmethod
-    def of(cls, edge: str) -> Edge:
-        return cls(*(f"{edge}.{field}" for field in cls._fields))
-
     @property
     def start(self) -> XY:
         return XY(self.x1, self.y1)
@@ -239,9 +234,6 @@ class Path(NamedTuple):
     def position(self, number: str | int) -> XY:
         return XY(f"get({self.xs}, {number})", f"get({self.ys}, {number})")
 
-    def struct(self) -> str:
-        return f"named_struct('xs', {self.xs}, 'ys', {self.ys})"
-
 
 def _squared_length(dx: str, dy: str) -> str:
     return f"({dx} * {dx} + {dy} * {dy})"

@@ -1,4 +1,7 @@
-"""The few steps that are loops and cannot be written as SQL. They run on Arrow batches in tasks.
+"""The loops within one row or one bounded group, which run on Arrow batches in tasks.
+
+Spark does the joining, grouping and partitioning around them. In SQL these steps would need lambdas,
+which Spark interprets, or a test of all pairs where a sweep finds the few that matter.
 
 They import nothing from the rest of the package and travel with the tasks that call them, so the
 package need not be installed on the executors.

@@ -43,7 +43,8 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     """One row per node and task that saw it: its ``root`` there, and the ``parent`` it joins."""
     # Rebalancing keeps the links of a node together unless they are too many for one task.
     by_node = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-    seen = by_node.sortWithinPartitions("a").mapInArrow(
+    # With a full order, a task that is run again forms the same lots and finds the same roots.
+    seen = by_node.sortWithinPartitions("a", "b").mapInArrow(
         functools.partial(local_roots, seed=seed), "node bigint, root bigint, is_home boolean"
     )
     parent = "min(IF(is_home, root, NULL)) OVER (PARTITION BY node)"
