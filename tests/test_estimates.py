@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_rank, assert_rows, rows_of
 from tests.model import made_up
 from tests.model.book import Row, areas_around, coordinates, first, grouped
+from tests.model.made_up import square
 from zonetag.plans import estimates
 
 
@@ -76,3 +77,13 @@ def test_sample_per_cell(spark, book):
         shares = [(bisect.bisect(keys[p.cell_id], p.poi_id) - 0.5) / p.cell_pois for p in picks]
         assert statistics.mean(shares) == pytest.approx(0.5, abs=0.06)
     assert_rows(estimates.sample_per_cell(spark, book.folder), picks)
+
+
+def test_a_lookup_keeps_vast_boundaries_exact(spark, tmp_path):
+    texts = [square(0, 0, 500), square(-1e6, -1e6, 2e6), square(900, 0, 500)]
+    rows = list(zip([1, 2, 3], ["near", "vast", "late"], texts))
+    boundaries = spark.createDataFrame(rows, ["boundary_id", "risk_label", "wkt"]).coalesce(1)
+    estimates.write_tag_lookup(boundaries, str(tmp_path))
+    points = spark.sql("VALUES (1L, 99D, 99D), (2L, 999D, 99D), (3L, 3e6, 0D) AS points(poi_id, x, y)")
+    tagged = estimates.tag_from_lookup(points, str(tmp_path)).select("poi_id", "risk_label")
+    assert_rows(tagged, [(1, "near"), (2, "vast"), (3, "")])

@@ -135,6 +135,14 @@ def test_a_crowded_position_is_spread_over_tasks(spark, settings, no_broadcast,
     assert sum(crowd) == 20_000 and max(crowd) < 8000
 
 
+def test_few_points_leave_most_of_a_large_map_unshuffled(spark, settings, capsys):
+    settings({BROADCAST_SETTING: "100000"})
+    index = AreaIndex.build(layer(spark, [square(100 * no, 0, 10) for no in range(2000)]))
+    tagged = index.tag(city(spark).where("key <= 2"))
+    assert not index.pieces.is_broadcast and "LeftSemi, BuildRight" in plan_of(tagged, capsys)
+    assert_rows(tagged.select("key", "area_id"), [(1, 0), (2, None)])
+
+
 def test_a_small_map_costs_one_shuffle(spark, capsys):
     tagged = AreaIndex.build(layer(spark, [square(0, 0, 10)])).tag(city(spark).distinct())
     plan = plan_of(tagged, capsys)

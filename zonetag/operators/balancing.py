@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from zonetag.functions.planar import POINT, Box, double
 from zonetag.operators.columns import named
 from zonetag.operators.grid import Grid, materialize_with_extent
-from zonetag.operators.lookup import SALT, Lookup
+from zonetag.operators.lookup import Lookup
+from zonetag.operators.salting import SALT
 from zonetag.session import materialize, materialize_and_measure
 
 _DEPTHS_PER_PASS = 7

@@ -20,7 +20,7 @@ def with_blocks(positions: DataFrame, most: int) -> DataFrame:
     """
     columns = positions.columns
     positions = materialize(positions.selectExpr("*", "xxhash64(tile_x, tile_y) AS block"))
-    cuts = f"(ceil(sqrt(4 * held / {most})) - 1E-6D)"
+    cuts = f"(ceil(sqrt(2 * held / {most})) - 1E-6D)"
     part = ", ".join(
         f"coalesce(floor(try_divide({value} - {low}, {high} - {low}) * {cuts}), 0)"
         for value, low, high in [("x", BOX.minx, BOX.maxx), ("y", BOX.miny, BOX.maxy)]

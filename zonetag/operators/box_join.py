@@ -10,7 +10,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import BOX, POINT, XY, Box, Extent
-from zonetag.operators.lookup import SALT, Lookup, key_columns, row_bytes
+from zonetag.operators.lookup import Lookup, row_bytes
+from zonetag.operators.salting import SALT, key_columns
 from zonetag.operators.tiling import Tiling, most_tiles, size_class
 from zonetag.session import materialize_and_measure
 
@@ -126,7 +127,7 @@ class Boxes:
     @functools.cached_property
     def _tiled(self) -> Lookup:
         copies = self.tiling.copy_to_tiles(self.rows, self.box, self.tiling.level_of(self.box))
-        return Lookup.bounded(copies, self._tiled_bytes(self.tiling))
+        return Lookup.bounded(copies, self._tiled_bytes(self.tiling), self.count)
 
     def _levels(self, tiling: Tiling) -> list[int]:
         has_points = self.count > sum(self.sizes.values())

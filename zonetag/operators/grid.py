@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetag.functions.planar import BOX, POINT, XY, Box, Extent, double
 from zonetag.operators.columns import bind, named
-from zonetag.operators.lookup import SALT, Lookup
+from zonetag.operators.lookup import Lookup
+from zonetag.operators.salting import SALT
 from zonetag.session import materialize_and_measure
 
 SPAN = Box.of("span")

@@ -6,25 +6,20 @@ while a spatial join is skewed by work. So the spatial operators make both choic
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonetag.operators.salting import SALT, KeyLoad
 from zonetag.session import materialize_and_measure, task_count
 
 BROADCAST_SETTING = "spark.zonetag.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-SALT = "_salt"
-
-_SAMPLE_ONE_IN = 100
-_LEAST_LOAD_PER_SALT = 1000
-_SALTS_PER_TASK = 8
+_KEY_ROW_BYTES = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -58,11 +53,12 @@ class Lookup:
 
     rows: DataFrame
     is_small: bool
+    at_least_rows: int = 0
 
     @classmethod
-    def bounded(cls, rows: DataFrame, at_most_bytes: float) -> Lookup:
+    def bounded(cls, rows: DataFrame, at_most_bytes: float, at_least_rows: int = 0) -> Lookup:
         """For rows whose size the caller can bound without computing them."""
-        return cls(rows, at_most_bytes <= broadcast_limit(rows.sparkSession))
+        return cls(rows, at_most_bytes <= broadcast_limit(rows.sparkSession), at_least_rows)
 
     @classmethod
     def of_stored(cls, rows: DataFrame) -> Lookup:
@@ -87,23 +83,26 @@ class Lookup:
 
         The two sides share no column name but the keys, which the result has once. If keys were
         salted, the result has a ``SALT`` column; grouping by it and the keys needs no further shuffle.
-
-        Hot keys are found in a sample of the probes. Name the columns that tell probes apart as
-        their ``identity``, and Spark draws that sample at the scan, before it parses anything.
+        For ``identity``, see ``KeyLoad.of``.
         """
         rows = self.rows
         if not self.is_small:
-            probes, rows, keys = salted(probes, rows, keys, identity)
+            load = KeyLoad.of(probes, keys, identity)
+            probes, rows, keys = load.salted(self._needed_by(load))
         theirs = {key: f"_their_{key}" for key in keys}
         rows = rows.withColumnsRenamed(theirs).hint("broadcast" if self.is_small else "merge")
         equal = " AND ".join(f"{key} = {other}" for key, other in theirs.items())
         joined = probes.join(rows, F.expr(f"{equal} AND ({condition})"), how)
         return joined.drop(*theirs.values())
 
-
-def key_columns(rows: DataFrame) -> list[str]:
-    """The bigint columns, among which are the keys; an ``identity`` that is cheap to read."""
-    return [name for name, kind in rows.dtypes if kind == "bigint"]
+    def _needed_by(self, load: KeyLoad) -> DataFrame:
+        """For few probes, such as a batch of a stream, drop the rows of other keys before the shuffle."""
+        most_keys = broadcast_limit(self.rows.sparkSession) / _KEY_ROW_BYTES
+        if load.count < min(self.at_least_rows, most_keys):
+            wanted = Lookup.measured(load.probes.select(*load.keys).distinct())
+            if wanted.is_small:
+                return wanted.join(self.rows, load.keys, how="left_semi")
+        return self.rows
 
 
 def look_up(probes: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -120,49 +119,3 @@ def cogroup(
     sides = (probes, rows.toDF(*rows.columns))
     left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in sides)
     return left.cogroup(right).applyInArrow(function, schema.toNullable())
-
-
-def salted(
-    probes: DataFrame, rows: DataFrame, keys: Sequence[str], identity: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame, Sequence[str]]:
-    """Deal the probes of each hot key over several salts and copy its rows to all of them."""
-    if identity:
-        chance = f"pmod(xxhash64({', '.join(identity)}), {_SAMPLE_ONE_IN})"
-        draw = f"hash({', '.join(identity)})"
-    else:
-        # The partition number tells equal rows apart, and a retried task gets the same one.
-        chance, draw = f"rand(0) * {_SAMPLE_ONE_IN}", "hash(*, spark_partition_id())"
-    key_hash = F.xxhash64(*keys)
-    hot = _hot_keys(probes.where(f"{chance} < 1").select(key_hash.alias("key")))
-    if not hot:
-        return probes, rows, keys
-    salts = pa.table({"_hot_key": list(hot), "_salts": pa.array(hot.values(), pa.int32())})
-    table = F.broadcast(probes.sparkSession.createDataFrame(salts))
-
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        known = side.join(table, key_hash == F.col("_hot_key"), "left")
-        return known.selectExpr("* EXCEPT (_hot_key, _salts)", f"{salt} AS {SALT}")
-
-    probes = probes.selectExpr("*", f"{draw} AS _draw")
-    return (
-        with_salt(probes, "coalesce(pmod(_draw, _salts), 0)").drop("_draw"),
-        with_salt(rows, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
-        [*keys, SALT],
-    )
-
-
-def _hot_keys(sample: DataFrame) -> dict[int, int]:
-    """Estimate from a sample which keys would overload a task, and how many salts each needs.
-
-    The answer has at most ``_SALTS_PER_TASK`` keys per task, whatever the size of the input.
-    """
-    shares = _SALTS_PER_TASK * task_count(sample.sparkSession)
-    heaviest = (
-        sample.rollup("key")
-        .agg(F.expr(f"count(*) * {_SAMPLE_ONE_IN} AS load"))
-        .orderBy(F.desc("load"))
-        .take(shares + 1)
-    )
-    loads = dict(heaviest)
-    fair = max(loads.pop(None, 0) / shares, _LEAST_LOAD_PER_SALT)
-    return {key: math.ceil(load / fair) for key, load in loads.items() if load > fair}

@@ -22,7 +22,8 @@ from zonetag.kernels.distances import RANK_STEPS_PER_UNIT, TIE, rank_areas
 from zonetag.operators.columns import named, other_columns
 from zonetag.operators.containment import PIECE_BOX, AreaIndex
 from zonetag.operators.edges import PATH
-from zonetag.operators.lookup import SALT, Lookup, cogroup
+from zonetag.operators.lookup import Lookup, cogroup
+from zonetag.operators.salting import SALT
 from zonetag.session import materialize, materialize_and_measure, task_count
 
 MOST_POINTS_PER_GROUP = MOST_PIECES_PER_GROUP = 100_000

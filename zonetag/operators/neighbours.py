@@ -14,11 +14,12 @@ from zonetag.kernels.discs import disc_sums
 from zonetag.operators.blocks import with_blocks
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
-from zonetag.operators.lookup import SALT, Lookup, cogroup, salted
+from zonetag.operators.lookup import Lookup, cogroup
+from zonetag.operators.salting import SALT, KeyLoad
 from zonetag.operators.tiling import points_on_tiles
 from zonetag.session import materialize
 
-MOST_PER_BLOCK = 50_000
+MOST_PER_BLOCK = 200_000
 
 _RADII_PER_TILE = 64
 
@@ -41,8 +42,9 @@ def neighbour_totals(points: DataFrame, radius: float, **weights: str) -> DataFr
         members.select("x", "y"), f"{BOX.squared_gap(POINT.box)} <= {limit}"
     )
     is_whole = f"{BOX.squared_span(POINT.box)} <= {limit}"
+    on_rim = pairs.where(f"NOT {is_whole}").select("block", "x", "y")
     opened = cogroup(
-        *salted(pairs.where(f"NOT {is_whole}").select("block", "x", "y"), members, ["block"]),
+        *KeyLoad.of(on_rim, ["block"]).salted(members),
         lambda centres, held: disc_sums(centres, held, radius, list(weights)),
         positions.schema,
     )

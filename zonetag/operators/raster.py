@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from zonetag.functions.planar import double
 from zonetag.operators.columns import named, other_columns
 from zonetag.operators.edges import area_rings, with_edges
-from zonetag.operators.lookup import SALT, Lookup, key_columns
+from zonetag.operators.lookup import Lookup
+from zonetag.operators.salting import SALT, key_columns
 from zonetag.session import task_count
 
 _WORD = ["pixel_row", "word"]

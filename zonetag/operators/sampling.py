@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import BOX, INSIDE, POINT, double
+from zonetag.functions.planar import BOX, POINT, double
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.session import materialize, materialize_and_measure
+from zonetag.operators.geometry import IS_AREA, with_envelope
+from zonetag.session import materialize_and_measure
 
 # With this many pairs to expect at the base rate, the standard error is at most 2%.
 _PAIRS_NEEDED = 2500
@@ -35,36 +36,44 @@ class JoinSize(NamedTuple):
     approx_inside_pairs: int
 
 
-def estimate_join(points: DataFrame, index: AreaIndex, seed: int = 0) -> JoinSize:
+def estimate_join(points: DataFrame, shapes: DataFrame, seed: int = 0) -> JoinSize:
     """Estimate the pairs of a point in an area's envelope, and of a point inside the area.
 
-    Each area stands for ``copies`` rows. A point is drawn with a chance in proportion to the areas
+    ``shapes`` come from ``count_copies``. A point is drawn with a chance in proportion to the areas
     on its tile. So no draw weighs more than one over the base rate, even where a few points lie
     under much of the map, and the error follows from the estimate itself. The rate is raised until
     that error is small, if need be up to the exact join.
     """
     points, (point_rows,) = materialize_and_measure(points.select("x", "y"), "count(*)")
-    envelopes = Boxes.of(index.areas.select("copies", "box"))
-    area_rows = envelopes.rows.selectExpr("coalesce(sum(copies), 0)").first()[0]
+    areas = Boxes.of(with_envelope(shapes).where(IS_AREA))
+    area_rows = areas.rows.selectExpr("coalesce(sum(copies), 0)").first()[0]
     if not point_rows or not area_rows:
         return JoinSize(point_rows, area_rows, 0, 0)
-    loaded = _with_area_load(points, envelopes)
+    loaded = _with_area_load(points, areas)
     rate = 4 * _PAIRS_NEEDED / point_rows
     while True:
-        drawn = materialize(
+        drawn = (
             loaded.selectExpr("x", "y", f"least(load * {double(rate)}, 1D) AS chance")
             .where(f"rand({seed}) < chance")
             .selectExpr("*", "monotonically_increasing_id() AS draw")
         )
-        weights = index.relations(drawn).selectExpr(
-            "sum(copies / chance)", f"sum(IF(placement = {INSIDE}, copies / chance, 0D))"
-        )
-        in_envelope, inside = (round(weight or 0) for weight in weights.first())
+        in_envelope, inside = _weighted_pairs(Boxes.of(drawn, POINT.box), areas)
         if rate >= 1 or rate * inside >= _PAIRS_NEEDED:
-            return JoinSize(point_rows, area_rows, in_envelope, inside)
+            return JoinSize(point_rows, area_rows, max(in_envelope, inside), inside)
         rate = 2 * _PAIRS_NEEDED / max(inside, 1 / rate)
 
 
+def _weighted_pairs(drawn: Boxes, areas: Boxes) -> tuple[int, int]:
+    """Both estimates from one sample. Only the areas whose envelope it meets are indexed."""
+    total = "coalesce(sum(copies / chance), 0D)"
+    met, (in_envelope,) = materialize_and_measure(
+        areas.meeting(drawn).select("shape_id", "copies", "chance"), total
+    )
+    needed = areas.rows.join(met, "shape_id", "left_semi").select("shape_id", "copies", "wkt")
+    inside = AreaIndex.build(needed, unique=True).matches(drawn.rows)
+    return round(in_envelope), round(inside.selectExpr(total).first()[0])
+
+
 def _with_area_load(points: DataFrame, envelopes: Boxes) -> DataFrame:
     """Add ``load``, an upper bound on the areas whose envelope holds the point, without a shuffle.
 

@@ -84,7 +84,7 @@ def estimate_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the candidate and matching pairs of the spatial join before running it in full."""
     book = Book(spark, data_dir)
     shapes = count_copies(book.read("boundaries"), "boundary_id")
-    size = sampling.estimate_join(book.point_rows(), AreaIndex.build(shapes, unique=True))
+    size = sampling.estimate_join(book.point_rows(), shapes)
     return spark.range(1).selectExpr(*(f"{count}L" for count in size)).toDF(*size._fields)
 
 
