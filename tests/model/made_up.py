@@ -141,7 +141,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             | {"risk_label": draw.choice(LABELS), "wkt": draw.outline()}
             for no in range(40)
         ]),
-        "fire_perimeters": draw.with_repeats([draw.perimeter(no) for no in range(40)]),
+        "fire_perimeters": draw.with_repeats(
+            [draw.perimeter(no) for no in range(40)]
+            + [draw.perimeter(no) | {"wkt": square(-900, -900, 3000)} for no in range(40, 49)]
+        ),
     }
 
 

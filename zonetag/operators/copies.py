@@ -19,12 +19,14 @@ def count_copies(rows: DataFrame, key: str, *same: str) -> DataFrame:
     return shapes.select("shape_id", *same, "copies", "wkt")
 
 
-def first_of_each_shape(rows: DataFrame, order: Sequence[str], keep: int = 1) -> DataFrame:
-    """Of the rows that share one ``wkt`` text, keep the first ``keep`` in the given order.
+def first_of_each_shape(
+    rows: DataFrame, order: Sequence[str], keep: int = 1, same: Sequence[str] = ()
+) -> DataFrame:
+    """Of the rows that share one ``wkt`` text and the ``same`` columns, keep the first few in order.
 
     Where only the best match counts, later copies of a shape can never win. They are dropped
     before the shuffle, so even a shape that fills much of a table is parsed and joined once.
     """
-    copies = Window.partitionBy(F.xxhash64("wkt"), "wkt").orderBy(*order)
+    copies = Window.partitionBy(F.xxhash64("wkt"), "wkt", *same).orderBy(*order)
     numbered = rows.withColumn("_copy", F.row_number().over(copies))
     return numbered.where(f"_copy <= {keep}").drop("_copy")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetag.operators.changes import AS_FIRST_STATE, VERSION, last_changes, periods, versions
 from zonetag.operators.containment import AreaIndex
+from zonetag.operators.copies import first_of_each_shape
 from zonetag.operators.geometry import parse_points, with_point
 from zonetag.plans.book import LABEL, Book
 from zonetag.plans.tag_store import TagStore
@@ -39,7 +40,9 @@ def tag_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     book = Book(spark, data_dir)
     states = _states(book, "boundaries", "boundary_changes", "boundary_id", "risk_label", "wkt")
-    index = AreaIndex.build(versions(states.distinct(), "boundary_id"), unique=True)
+    in_force = versions(states.distinct(), "boundary_id")
+    rivals = first_of_each_shape(in_force, ["boundary_id"], same=["valid_from", "valid_to"])
+    index = AreaIndex.build(rivals, unique=True)
     changes = book.read("poi_changes").where("NOT is_delete")
     tagged = index.tag(
         parse_points(changes.select("change_id", "poi_id", "changed_at", "wkt")),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import double
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.copies import DIGEST, count_copies
+from zonetag.operators.copies import DIGEST, count_copies, first_of_each_shape
 from zonetag.operators.lookup import Lookup, look_up
 from zonetag.operators.overlay import touching_groups
 from zonetag.operators.tiling import points_on_tiles
@@ -118,30 +118,18 @@ def exposure_tile_pyramid(
 
 def fire_exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outline of a fire: the locations inside it, the new ones, and all reached so far."""
-    book = Book(spark, data_dir)
-    outline = ["perimeter_id", "fire_id", "observed_at"]
-    observed = book.read("fire_perimeters", *outline, "wkt").where("observed_at IS NOT NULL")
-    outlines = AreaIndex.build(observed)
-    inside = materialize(outlines.matches(book.points(VALUE)).drop("x", "y"))
-    first_reached = inside.groupBy("fire_id", "poi_id", "value").agg(
-        *named(perimeter_id="min(struct(observed_at, perimeter_id)).perimeter_id")
-    )
-    counts = (
-        inside.selectExpr("perimeter_id", "false AS is_new", "0L AS value")
-        .union(first_reached.selectExpr("perimeter_id", "true", "value"))
-        .groupBy("perimeter_id")
-        .agg(*named(
-            inside_count="count_if(NOT is_new)", new_count="count_if(is_new)", new_value="sum(value)"
-        ))
-    )
-    every = outlines.areas.drop("box").join(counts, "perimeter_id", "left")
-    growth = along_timeline(
-        every.fillna(0, ["inside_count", "new_count"]),
-        "fire_id",
-        ["observed_at", "perimeter_id"],
-        running={"seen": "1", "reached_count": "new_count", "reached_value": "new_value"},
+    book, order = Book(spark, data_dir), ["observed_at", "perimeter_id"]
+    observed = book.read("fire_perimeters", "fire_id", *order, "wkt").where("observed_at IS NOT NULL")
+    earliest = first_of_each_shape(observed, order, same=["fire_id"]).selectExpr("*", DIGEST)
+    counts = _outline_counts(AreaIndex.build(earliest, unique=True), book.points(VALUE))
+    outlines = observed.selectExpr("* EXCEPT (wkt)", DIGEST).distinct()
+    # An outline that repeats an earlier one holds the same locations, and none of them is new.
+    counted = look_up(outlines, counts, ["fire_id", "digest"]).selectExpr(
+        "* EXCEPT (new_count, new_value)",
+        *(f"IF(perimeter_id = first_id, {name}, 0) AS {name}" for name in ("new_count", "new_value")),
     )
-    return growth.selectExpr(
+    running = {"seen": "1", "reached_count": "new_count", "reached_value": "new_value"}
+    return along_timeline(counted, "fire_id", order, running=running).selectExpr(
         "perimeter_id",
         "fire_id",
         "int(seen) AS sequence_no",
@@ -152,6 +140,23 @@ def fire_exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _outline_counts(outlines: AreaIndex, points: DataFrame) -> DataFrame:
+    """For each outline, the points inside it, and the count and value of those it reaches first."""
+    inside = materialize(outlines.select("fire_id", "observed_at", "perimeter_id").matches(points))
+    first_reached = inside.groupBy("fire_id", "poi_id", "value").agg(
+        *named(perimeter_id="min(struct(observed_at, perimeter_id)).perimeter_id")
+    )
+    measures = {"inside_count": "count_if(NOT is_new)", "new_count": "count_if(is_new)"}
+    counts = (
+        inside.selectExpr("perimeter_id AS first_id", "false AS is_new", "0L AS value")
+        .union(first_reached.selectExpr("perimeter_id", "true", "value"))
+        .groupBy("first_id")
+        .agg(*named(**measures, new_value="sum(value)"))
+    )
+    every = outlines.areas.selectExpr("perimeter_id AS first_id", "fire_id", "digest")
+    return every.join(counts, "first_id", "left").fillna(0, list(measures))
+
+
 def high_risk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain touching high-risk boundaries into regions, and total what a fire could reach in each."""
     book = Book(spark, data_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonetag.functions.planar import BOX, double
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
+from zonetag.operators.copies import count_copies
 from zonetag.operators.smoothing import SmoothField
 from zonetag.plans.book import Book
 from zonetag.session import materialize, work_folder
@@ -46,22 +47,23 @@ def predict_unmapped_severity(
     rated = book.rated_boundaries().where("severity IS NOT NULL").selectExpr(
         "boundary_id", "severity", f"boundary_id % {HELD_OUT_ONE_IN} = 0 AS is_withheld", "wkt"
     )
-    index = AreaIndex.build(rated)
+    shapes = count_copies(rated.distinct(), "boundary_id", "severity", "is_withheld")
+    index = AreaIndex.build(shapes, unique=True)
     training = index.areas.where("NOT is_withheld")
     samples = training.select(*named(**BOX.centre._asdict(), value="severity"))
-    unrated = index.tag(book.points(), "NOT is_withheld").where("boundary_id IS NULL")
+    unrated = index.tag(book.points(), "NOT is_withheld").where("shape_id IS NULL")
     field = SmoothField.fit(samples, _SMOOTHING_SIDES)
     estimated = materialize(field.estimate(unrated.select("poi_id", "x", "y")))
 
     constant = "NULL" if field.mean is None else double(field.mean)
     quality = (
         index.matches(estimated, "is_withheld", unique=True)
-        .groupBy("boundary_id", "severity")
+        .groupBy("shape_id", "severity", "copies")
         .agg(*named(error="avg(abs(estimate - severity))"))
         .agg(*named(
-            withheld_areas="count(*)",
-            mean_error="avg(error)",
-            error_of_constant=f"avg(abs(double({constant}) - severity))",
+            withheld_areas="coalesce(sum(copies), 0)",
+            mean_error="sum(copies * error) / sum(copies)",
+            error_of_constant=f"sum(copies * abs(double({constant}) - severity)) / sum(copies)",
         ))
     )
     _report(quality, output or work_folder(spark, "severity-model"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from zonetag.functions.planar import INSIDE, OUTSIDE
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
+from zonetag.operators.copies import first_of_each_shape
 from zonetag.operators.geometry import parse_points
 from zonetag.plans.book import Book
 from zonetag.session import materialize
@@ -41,7 +42,8 @@ class FireAlerts(StreamJob):
         return outlines.where("observed_at IS NOT NULL").drop("received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        outlines = AreaIndex.build(rows, reach=self._within)
+        earliest = first_of_each_shape(rows, ["observed_at", "perimeter_id"], same=["fire_id"])
+        outlines = AreaIndex.build(earliest, reach=self._within, unique=True)
         sightings = outlines.near(self._points, unique=True).selectExpr(
             *self._KEY,
             "observed_at AS warned_at",
