@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.model import made_up
@@ -19,7 +19,9 @@ from zonetag.kernels.lists import as_struct, owners_of
 from zonetag.kernels.probes import are_contained
 from zonetag.kernels.wkt import read_and_inspect, read_envelopes, read_pieces, read_polygons
 
-drawn = settings(max_examples=60, deadline=None, derandomize=True, database=None)
+drawn = settings(
+    max_examples=60, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 def listed(items, at_least=1, at_most=2):

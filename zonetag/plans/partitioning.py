@@ -30,18 +30,17 @@ def copartition_by_cell(
     meets. A crowded cell is written by many tasks. Returns where each stored copy is found.
     """
     book, output = Book(spark, data_dir), output or work_folder(spark, "by-cell")
-    pois, extent = materialize_with_extent(_located(book.read("pois")))
-    grid = Grid.over(extent, partitions)
-    kept = materialize(numbered(grid.occupied(pois)))
+    grid, envelopes = book.gridded_envelopes(partitions)
+    kept = materialize(numbered(grid.occupied(envelopes)))
 
-    def stored(rows: DataFrame, table: str, side: str) -> DataFrame:
+    def stored(table: str, side: str) -> DataFrame:
+        rows = _located(book.read(table))
         copies = grid.join_cells(grid.copy_to_cells(rows), kept).drop("box", "cell_id")
         balanced = copies.hint("rebalance", "partition_no")
         read_back = store_table(balanced, f"{output}/{table}", "partition_no")
         return read_back.selectExpr(f"'{side}' AS side", "partition_no", f"{side}_id AS record_id")
 
-    boundaries = _located(book.read("boundaries"))
-    return stored(pois, "pois", "poi").union(stored(boundaries, "boundaries", "boundary"))
+    return stored("pois", "poi").union(stored("boundaries", "boundary"))
 
 
 def window_read(
