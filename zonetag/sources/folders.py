@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path in full, so that it means the same on every machine."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().replace(":///", ":/", 1)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _open(spark, folder)
@@ -31,8 +37,7 @@ def check_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[st
     """Refuse an output that is, holds or lies within an input or another output."""
 
     def in_full(path: str) -> str:
-        file_system, location = _open(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+        return uri_of(spark, path).rstrip("/") + "/"
 
     taken = [in_full(path) for path in inputs]
     for output in map(in_full, outputs):
