@@ -9,18 +9,14 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.model.geometry import Box, read
 from tests.model.made_up import point, square
-from tests.outlines import assert_valid_outline
 from zonetag.functions import planar
 from zonetag.functions.planar import Extent
-from zonetag.functions.wkt import area_text
 from zonetag.operators import nearest, neighbours
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.components import connected_components
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import simple_areas
 from zonetag.operators.grid import Grid, as_multipolygon, decimal_text, square_cells
 from zonetag.operators.lookup import BROADCAST_SETTING, Lookup
-from zonetag.operators.reshape import merge_groups
 from zonetag.operators.shapes import contains
 from zonetag.operators.tiling import Tiling
 from zonetag.operators.timeline import along_timeline
@@ -206,11 +202,3 @@ def test_components_of_a_long_chain_and_a_hub(spark, settings):
     hub = spark.range(1000, 1500).selectExpr("1499L AS a", "id AS b")
     expected = [(no * 7 % 307, 0) for no in range(301)] + [(node, 1000) for node in range(1000, 1500)]
     assert_rows(connected_components(chain.union(hub)), expected)
-
-
-def test_a_large_group_is_merged_as_a_tree(spark):
-    texts = [f"POLYGON (({x} 0, {x + 7} {x % 3}, {x + 1} 7, {x} 0))" for x in range(0, 28, 4)]
-    areas = simple_areas(layer(spark, texts)).selectExpr("*", "0L AS group_id")
-    merged = merge_groups(areas, "area_id", at_once=2).selectExpr(area_text("polygons"), "size")
-    ((text, size),) = rows_of(merged)
-    assert_valid_outline(text, size, [read(member) for member in texts])

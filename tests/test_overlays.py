@@ -2,12 +2,16 @@ import itertools
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.model import made_up
 from tests.model.book import boxes, grouped
 from tests.model.geometry import Box, ground, polygon, read, shoelace_size
 from tests.model.graph import touching_groups, touching_pairs
 from tests.outlines import assert_valid_outline
+from zonetag.operators.lookup import BROADCAST_SETTING
 from zonetag.plans import overlays
 
 
@@ -26,6 +30,17 @@ def test_boundary_overlap_pairs(spark, book):
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "100000000"])
+def test_copies_of_a_detailed_ring_are_compared_once(spark, tmp_path, settings, broadcast_bytes):
+    settings({BROADCAST_SETTING: broadcast_bytes})
+    ring = made_up.polygon(*((900 * math.cos(turn), 900 * math.sin(turn)) for turn in np.arange(1000) / 160))
+    rows = [{"boundary_id": no, "risk_label": f"{no % 2}", "wkt": ring} for no in range(800)]
+    pairs = overlays.boundary_overlap_pairs(spark, made_up.write_tables(tmp_path, {"boundaries": rows}))
+    assert_rows(pairs, [(a, b, a % 2 == b % 2) for a, b in itertools.combinations(range(800), 2)])
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 319_600 / 3
+
+
 def test_clip_boundaries_to_tiles(spark, book):
     shapes, expected = {area.boundary_id: area.shape for area in simple(book.areas)}, []
     for key, shape in shapes.items():

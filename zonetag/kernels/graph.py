@@ -22,7 +22,7 @@ def local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Rec
         nodes = ends.ravel()[first]
         a, b = numbers.reshape(ends.shape)
         is_home = np.bincount(a, minlength=len(nodes)) > 0
-        roots = nodes[_lowest_linked(a, b, len(nodes))]
+        roots = nodes[lowest_linked(a, b, len(nodes))]
         yield pa.record_batch({"node": nodes, "root": roots, "is_home": is_home})
 
 
@@ -34,8 +34,8 @@ def _scrambled(values: np.ndarray, seed: int) -> np.ndarray:
     return mixed
 
 
-def _lowest_linked(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """Hook roots onto lower roots and flatten the trees until no link joins two of them."""
+def lowest_linked(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """The lowest node linked to each: hook roots onto lower roots until no link joins two trees."""
     roots = np.arange(count)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]

@@ -38,7 +38,7 @@ class _Pieces(NamedTuple):
         return _Pieces(*(values[wanted] for values in self[:-1]), positions)
 
 
-def subdivide(areas: pa.ListArray) -> pa.ListArray:
+def subdivide(areas: pa.Array) -> pa.Array:
     """Turn each array of polygons into an array of pieces: ``polygon_no``, ``box``, ``xs``, ``ys``.
 
     A piece is a closed ring. Those of its edges whose own box meets the piece's are true edges. The

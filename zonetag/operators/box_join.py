@@ -93,12 +93,14 @@ class Boxes:
             return []
         return [name for name in ("tile", SALT) if name in pairs.columns]
 
-    def meeting(self, other: Boxes, condition: str = "true", keys: Sequence[str] = ()) -> DataFrame:
+    def meeting(
+        self, other: Boxes, condition: str = "true", keys: Sequence[str] = (), by_pairs: bool = False
+    ) -> DataFrame:
         """Pair the rows whose boxes meet and whose ``keys`` are equal, each pair exactly once.
 
         Two boxes are compared on the level of the larger one, the *host*. Of the tiles they share,
         only the one with the least corner of their overlap reports them, so no step has to remove
-        duplicates. ``other`` should be the smaller input.
+        duplicates. ``other`` should be the smaller input. For ``by_pairs``, see ``Lookup.join``.
         """
         tiling = Tiling.fit(self.sizes, other.sizes)
         mine, theirs = self._levels(tiling), other._levels(tiling)
@@ -121,6 +123,8 @@ class Boxes:
             probes,
             ["tile", "_left_hosts", *keys],
             f"{self.box.meets(other.box)} AND tile = {corner} AND ({condition})",
+            identity=[*key_columns(self.rows), *self.box],
+            by_pairs=by_pairs,
         )
         return pairs.drop("tile", SALT, "_level", "_left_hosts")
 

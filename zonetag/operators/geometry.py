@@ -14,6 +14,7 @@ IS_EMPTY = "(kind IS NOT NULL AND box IS NULL)"
 
 BOX_TYPE = "struct<minx: double, maxx: double, miny: double, maxy: double>"
 POLYGONS_TYPE = "array<array<struct<xs: array<double>, ys: array<double>>>>"
+PIECES_TYPE = f"array<struct<polygon_no: int, box: {BOX_TYPE}, xs: array<double>, ys: array<double>>>"
 _ENVELOPE = f"kind string, box {BOX_TYPE}"
 
 
@@ -51,8 +52,7 @@ def with_flaw(rows: DataFrame) -> DataFrame:
 
 def with_pieces(rows: DataFrame) -> DataFrame:
     """Like ``with_envelope``, and add the ``pieces`` of all rings; see ``kernels.subdivision``."""
-    piece = f"struct<polygon_no: int, box: {BOX_TYPE}, xs: array<double>, ys: array<double>>"
-    return with_kernel(rows, read_pieces, ["wkt"], f"{_ENVELOPE}, pieces array<{piece}>")
+    return with_kernel(rows, read_pieces, ["wkt"], f"{_ENVELOPE}, pieces {PIECES_TYPE}")
 
 
 def parse_points(rows: DataFrame) -> DataFrame:

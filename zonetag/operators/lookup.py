@@ -78,15 +78,22 @@ class Lookup:
         condition: str = "true",
         how: str = "inner",
         identity: Sequence[str] = (),
+        by_pairs: bool = False,
     ) -> DataFrame:
         """Join ``probes``, on the left, with these rows on equal ``keys`` and an SQL condition.
 
         The two sides share no column name but the keys, which the result has once. If keys were
         salted, the result has a ``SALT`` column; grouping by it and the keys needs no further shuffle.
-        For ``identity``, see ``KeyLoad.of``.
+        For ``identity``, see ``KeyLoad.of``. ``by_pairs`` spreads the pairs evenly over all tasks,
+        however few bytes the two sides have; it is for joins whose pairs are many or costly.
         """
-        rows = self.rows
-        if not self.is_small:
+        rows, tasks = self.rows, task_count(probes.sparkSession)
+        if by_pairs and self.is_small:
+            probes = probes.repartition(tasks, F.xxhash64(*probes.columns))
+        elif by_pairs:
+            probes, rows, keys = KeyLoad.of_pairs(probes, rows, keys).salted(rows)
+            probes, rows = probes.repartition(tasks, *keys), rows.repartition(tasks, *keys)
+        elif not self.is_small:
             load = KeyLoad.of(probes, keys, identity)
             probes, rows, keys = load.salted(self._needed_by(load))
         theirs = {key: f"_their_{key}" for key in keys}

@@ -44,7 +44,7 @@ def neighbour_totals(points: DataFrame, radius: float, **weights: str) -> DataFr
     is_whole = f"{BOX.squared_span(POINT.box)} <= {limit}"
     on_rim = pairs.where(f"NOT {is_whole}").select("block", "x", "y")
     opened = cogroup(
-        *KeyLoad.of(on_rim, ["block"]).salted(members),
+        *KeyLoad.of(on_rim, ["block"], identity=["x", "y"]).salted(members),
         lambda centres, held: disc_sums(centres, held, radius, list(weights)),
         positions.schema,
     )

@@ -11,7 +11,10 @@ from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, other_columns
 from zonetag.operators.components import connected_components
 from zonetag.operators.containment import AreaIndex
+from zonetag.operators.copies import DIGEST, count_copies
 from zonetag.operators.edges import RING_BOX, RUN_BOX, area_runs, meeting_edges, with_edges
+from zonetag.operators.lookup import Lookup
+from zonetag.session import materialize, task_count
 
 _RING = ("polygon_no", "ring_no")
 
@@ -33,16 +36,35 @@ def touching_pairs(index: AreaIndex, same: Sequence[str] = ()) -> DataFrame:
         )
         for side in ("left", "right")
     )
-    close = left.meeting(right, f"left.{key} < right.{key}", same)
+    close = left.meeting(right, f"left.{key} < right.{key}", same, by_pairs=True)
     crossing, _, _ = meeting_edges(close, "_left", "_right")
 
     positions = index.pieces.rows.selectExpr(f"{area} AS _own", "xs[0] AS x", "ys[0] AS y")
+    positions = positions.repartition(task_count(positions.sparkSession), *positions.columns)
     condition = " AND ".join([f"_own.{key} != {key}", *(f"_own.{c} = {c}" for c in same)])
     enclosed = index.hits(positions, condition)
     ordered = enclosed.selectExpr(f"least(_own, {area})", f"greatest(_own, {area})")
     return crossing.select("left", "right").union(ordered).distinct()
 
 
+def touching_rows(rows: DataFrame) -> DataFrame:
+    """``touching_pairs`` of rows with a ``wkt``. Copies of a text are compared once, and then paired up."""
+    columns = other_columns(rows, "wkt")
+    members = materialize(rows.selectExpr(DIGEST, f"struct({', '.join(columns)}) AS member").distinct())
+    index = AreaIndex.build(count_copies(rows, columns[0]).selectExpr("shape_id", DIGEST, "wkt"), unique=True)
+    shapes = materialize(
+        touching_pairs(index)
+        .selectExpr("left.digest AS digest", "right.digest AS other_digest")
+        .union(index.areas.select("digest", "digest"))
+    )
+    copies = Lookup.of_stored(members)
+    firsts = copies.join(shapes, ["digest"], by_pairs=True).selectExpr(
+        "other_digest AS digest", "member AS first", "digest = other_digest AS is_same_shape"
+    )
+    both = copies.join(firsts, ["digest"], "NOT is_same_shape OR first < member", by_pairs=True)
+    return both.selectExpr("least(first, member) AS left", "greatest(first, member) AS right")
+
+
 def touching_groups(index: AreaIndex, same: Sequence[str] = ()) -> DataFrame:
     """The areas' columns and ``group_id``: the lowest key that a chain of touching areas leads to.
 

@@ -1,4 +1,4 @@
-"""Operators that make new outlines: repairing, merging, clipping and simplifying areas."""
+"""Operators that reshape one area at a time: clipping and simplifying."""
 
 from __future__ import annotations
 
@@ -8,76 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import BOX
 from zonetag.kernels.clipping import clip_batches
-from zonetag.kernels.outline import merge_lots
 from zonetag.kernels.thinning import thin_polygons
-from zonetag.operators.columns import named
 from zonetag.operators.geometry import POLYGONS_TYPE
-from zonetag.operators.grid import extent_of, z_order
-from zonetag.operators.lookup import look_up
-from zonetag.operators.timeline import along_timeline
-from zonetag.session import materialize, materialize_and_measure, task_count
-
-MEMBERS_PER_MERGE = 128
-
-_MEMBER = "named_struct('polygons', polygons, 'exact', string(NULL))"
-
-
-def _merged(members: str, is_last: str) -> Column:
-    udf = F.arrow_udf(merge_lots, f"polygons {POLYGONS_TYPE}, exact string, size double")
-    return udf(F.expr(members), F.expr(is_last))
-
-
-def repair(areas: DataFrame) -> DataFrame:
-    """Replace ``polygons`` by valid ones with the same ground inside, and add its ``size``."""
-    repaired = areas.withColumn("_merged", _merged(f"array({_MEMBER})", "true"))
-    return repaired.selectExpr("* EXCEPT (polygons, _merged)", "_merged.polygons", "_merged.size")
-
-
-def merge_groups(areas: DataFrame, key: str, at_once: int = MEMBERS_PER_MERGE) -> DataFrame:
-    """Merge the ``simple_areas`` of each ``group_id`` into its ``polygons`` and their ``size``.
-
-    No task gets more than ``at_once`` members of a group. A larger group is merged as a tree:
-    neighbours first, so that their shared borders are gone before the results meet.
-    """
-    if at_once < 2:
-        raise ValueError(f"at least two members must be merged at once, got {at_once}")
-    areas = materialize(areas)
-    sizes = areas.groupBy("group_id").agg(*named(members="count(*)"))
-    areas, (largest,) = materialize_and_measure(
-        look_up(areas.select("group_id", key, "polygons", "box", "size"), sizes, ["group_id"]),
-        "coalesce(max(members), 0)",
-    )
-    result = areas.where("members = 1").select("group_id", "polygons", "size")
-    waiting = areas.where(f"members BETWEEN 2 AND {at_once}").selectExpr("*", "1L AS place")
-    if largest > at_once:
-        large = areas.where(f"members > {at_once}")
-        curve = large.selectExpr("*", f"{z_order(BOX.centre, extent_of(large))} AS _z")
-        placed = along_timeline(curve, "group_id", ["_z", key], running={"place": "1"})
-        waiting = waiting.union(placed.drop("_z"))
-    waiting = waiting.selectExpr("group_id", "members", "place - 1 AS place", f"{_MEMBER} AS member")
-
-    covered = 1
-    while covered < largest:
-        covered *= at_once
-        is_last = f"members <= {covered}"
-        merged = (
-            waiting.withColumn("place", F.expr(f"place DIV {at_once}"))
-            .groupBy("group_id", "members", "place")
-            .agg(*named(lot="collect_list(member)"))
-            .repartition(task_count(areas.sparkSession), F.xxhash64("group_id", "place"))
-            .withColumn("_merged", _merged("lot", is_last))
-        )
-        if covered < largest:
-            merged = materialize(merged)
-        result = result.union(
-            merged.where(is_last).select("group_id", "_merged.polygons", "_merged.size")
-        )
-        waiting = merged.where(f"NOT {is_last}").selectExpr(
-            "group_id", "members", "place", "struct(_merged.polygons, _merged.exact) AS member"
-        )
-    return result
 
 
 def clip_to_tiles(areas: DataFrame, side: float) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonetag.operators.columns import named
 from zonetag.session import task_count
 
 SALT = "_salt"
@@ -57,6 +58,25 @@ class KeyLoad:
         salts = {key: math.ceil(load / fair) for key, load in loads.items() if load > fair}
         return cls(probes, keys, identity, count, salts)
 
+    @classmethod
+    def of_pairs(cls, probes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> KeyLoad:
+        """Weigh each key by the pairs that it forms, counted in full: a few probes can form a great many."""
+        shares = _SALTS_PER_TASK * task_count(probes.sparkSession)
+        key = F.xxhash64(*keys).alias("key")
+        sides = probes.select(key, F.lit(True).alias("is_probe")).union(rows.select(key, F.lit(False)))
+        heaviest = (
+            sides.groupBy("key")
+            .agg(*named(probes="count_if(is_probe)", others="count_if(NOT is_probe)"))
+            .rollup("key")
+            .agg(*named(probes="sum(probes)", pairs="sum(double(probes) * others)"))
+            .orderBy(F.desc("pairs"), "key")
+            .take(shares + 1)
+        )
+        (_, count, pairs), *loads = heaviest or [(None, 0, 0)]
+        fair = max(pairs / shares, _LEAST_ROWS_PER_SALT)
+        salts = {load.key: min(math.ceil(load.pairs / fair), load.probes) for load in loads if load.pairs > fair}
+        return cls(probes, keys, (), count, salts)
+
     def salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, Sequence[str]]:
         """Deal the probes of each hot key over its salts and copy its ``rows`` to all of them.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonetag.functions.planar import Path
 from zonetag.functions.wkt import area_text
-from zonetag.operators import reshape
+from zonetag.operators import outlines, reshape
 from zonetag.operators.columns import named
 from zonetag.operators.geometry import IS_AREA, IS_EMPTY, with_flaw, with_polygons
 from zonetag.operators.lookup import look_up
@@ -51,8 +51,8 @@ def boundary_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite self-crossing or wrongly nested boundaries as valid shapes over the same ground."""
     judged = with_flaw(Book(spark, data_dir).once("boundaries", "boundary_id", "wkt"))
-    flawed = judged.where(f"{IS_AREA} AND flaw IS NOT NULL").select("boundary_id", "polygons")
-    return reshape.repair(flawed).select(
+    flawed = judged.where(f"{IS_AREA} AND flaw IS NOT NULL")
+    return outlines.repair(flawed, "boundary_id").select(
         "boundary_id", *named(area_m2="size", repaired_wkt=area_text("polygons"))
     )
 

@@ -11,7 +11,8 @@ from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.copies import count_copies
 from zonetag.operators.geometry import simple_areas
-from zonetag.operators.reshape import clip_to_tiles, merge_groups
+from zonetag.operators.outlines import merge_groups
+from zonetag.operators.reshape import clip_to_tiles
 from zonetag.plans.book import Book
 from zonetag.session import materialize
 
@@ -21,7 +22,7 @@ SLIVER = 0.1
 
 def boundary_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of boundaries that overlap or touch, and whether their labels agree."""
-    pairs = overlay.touching_pairs(Book(spark, data_dir).area_index())
+    pairs = overlay.touching_rows(Book(spark, data_dir).boundaries())
     return pairs.selectExpr(
         "left.boundary_id AS left_id",
         "right.boundary_id AS right_id",
@@ -61,6 +62,6 @@ def dissolve_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = overlay.touching_groups(index, same=["risk_label"]).drop("risk_label")
     grouped = materialize(simple.drop("wkt").join(groups, "shape_id"))
     members = grouped.groupBy("group_id", "risk_label").agg(*named(member_count="sum(copies)"))
-    return members.join(merge_groups(grouped, "shape_id"), "group_id").select(
+    return members.join(merge_groups(grouped), "group_id").select(
         *members.columns, *named(area_m2="size", merged_wkt=area_text("polygons"))
     )
