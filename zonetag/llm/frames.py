@@ -52,6 +52,16 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for no in itertools.count() if (name := f"_work_{no}") not in taken)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that needs much memory, which an idle worker would otherwise keep."""
+
+    def then_release(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return in_small_batches(rows).mapInArrow(then_release, schema)
+
+
 def with_text_measures(documents: DataFrame, measure: Callable[[pa.Array], pa.Array], schema: str) -> DataFrame:
     """Add the fields of the structs that ``measure`` makes of the texts, in place of any namesakes."""
     # Marked so that Catalyst does not call it once more for a filter on its result.
@@ -81,7 +91,7 @@ def stream_past(held: DataFrame, passing: DataFrame, key: str, meet: Meeting, sc
     )
     in_order = sides.repartition(task_count(held.sparkSession), key).sortWithinPartitions(key, "passes")
     meet_all = functools.partial(_meet_by_key, key=key, meet=meet, nothing=to_arrow_schema(held.schema).empty_table())
-    return in_small_batches(in_order).mapInArrow(meet_all, schema)
+    return map_batches(in_order, meet_all, schema)
 
 
 def _meet_by_key(batches: Batches, key: str, meet: Meeting, nothing: pa.Table) -> Batches:

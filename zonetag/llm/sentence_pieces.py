@@ -18,7 +18,7 @@ import functools
 import itertools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -32,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 from zonetag.kernels.lists import as_lists, offsets_from, offsets_of, run_offsets
 from zonetag.llm import varbyte
 from zonetag.llm.batches import as_binary, each_text, from_binary, lots
-from zonetag.llm.frames import Batches, in_small_batches, parts_of, stream_past, texts_by_id
+from zonetag.llm.frames import Batches, in_small_batches, map_batches, parts_of, stream_past, texts_by_id
 from zonetag.session import task_count
 
 MARKER = "▁"
@@ -64,9 +64,9 @@ def encode(
 
     # The blocks are formed twice rather than stored. The full order makes them the same each time.
     in_order = texts.sortWithinPartitions("doc_id", "text")
-    layouts = in_order.mapInArrow(table.layouts, "block bigint, doc_ids array<bigint>, counts binary, slots binary")
-    requests = in_order.mapInArrow(
-        table.requests, "bucket bigint, block bigint, slots binary, counts binary, chunks binary"
+    layouts = map_batches(in_order, table.layouts, "block bigint, doc_ids array<bigint>, counts binary, slots binary")
+    requests = map_batches(
+        in_order, table.requests, "bucket bigint, block bigint, slots binary, counts binary, chunks binary"
     )
     answers = requests.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
         lambda asked: table.answer(asked), "block bigint, slots binary, counts binary, ids binary"
@@ -104,36 +104,49 @@ def split_chunks(marked: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return as_binary(data, cuts), np.diff(np.searchsorted(cuts, offsets))
 
 
+@dataclass(frozen=True)
+class _Slice:
+    """A few documents: their ids, how many chunks each has, and all these chunks in order."""
+
+    doc_ids: pa.Array
+    counts: np.ndarray
+    chunks: pa.DictionaryArray
+    digest: bytes
+
+    @classmethod
+    def of(cls, documents: pa.Table, processor: SentencePieceProcessor) -> _Slice:
+        # A copy, because a view would keep the texts of its batch in memory.
+        doc_ids = documents["doc_id"].take(np.arange(len(documents))).combine_chunks()
+        marked = pa.array(map(processor.normalize, each_text(documents["text"])), pa.string())
+        content = b"".join([doc_ids.fill_null(0).to_numpy(), *from_binary(marked, np.uint8)])
+        chunks, counts = split_chunks(marked)
+        return cls(doc_ids, counts, chunks.dictionary_encode(), xxhash.xxh3_64_digest(content))
+
+
 @dataclass(frozen=True)
 class _Block:
-    """Documents under a ``key`` made from their content, with their distinct ``chunks``.
+    """Slices under a ``key`` made from their content, with their distinct ``chunks``.
 
-    A slice is the ids of some documents, the number of chunks in each and the slots of these chunks.
-    Frequent chunks have low slots, which take few bytes.
+    For each slice, ``slots`` says where its own distinct chunks are among those. Frequent chunks have
+    low slots, which take few bytes.
     """
 
     key: int
     chunks: pa.BinaryArray
-    slices: list[tuple[pa.ChunkedArray, np.ndarray, np.ndarray]]
+    slices: Sequence[_Slice]
+    slots: list[np.ndarray]
 
     @classmethod
-    def of(cls, documents: pa.Table, processor: SentencePieceProcessor) -> _Block:
-        digest, doc_ids, counts, chunks = xxhash.xxh3_64(), [], [], []
-        for some in lots(documents.to_batches(), "text", _SLICE_BYTES):
-            marked = pa.array(map(processor.normalize, each_text(some["text"])), pa.string())
-            for part in (some["doc_id"].fill_null(0).to_numpy(), *from_binary(marked, np.uint8)):
-                digest.update(part)
-            own_chunks, own_counts = split_chunks(marked)
-            doc_ids.append(some["doc_id"])
-            counts.append(own_counts)
-            chunks.append(own_chunks)
-        numbered = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(each) for each in chunks[:-1]], dtype=int))
-        uses = sum(np.bincount(some, minlength=len(numbered.dictionary)) for some in numbers)
+    def of(cls, slices: Sequence[_Slice]) -> _Block:
+        numbered = pa.chunked_array([each.chunks.dictionary for each in slices]).dictionary_encode().combine_chunks()
+        ends = np.cumsum([len(each.chunks.dictionary) for each in slices])
+        numbers, uses = np.split(numbered.indices.to_numpy(), ends[:-1]), np.zeros(len(numbered.dictionary), int)
+        for own, each in zip(numbers, slices):
+            uses[own] += np.bincount(each.chunks.indices.to_numpy())
         by_use = np.argsort(-uses, kind="stable")
         slot_of = np.argsort(by_use).astype(np.uint32)
-        slots = [slot_of.take(some) for some in numbers]
-        return cls(digest.intdigest() - 2**63, numbered.dictionary.take(by_use), list(zip(doc_ids, counts, slots)))
+        key = xxhash.xxh3_64_intdigest(b"".join(each.digest for each in slices)) - 2**63
+        return cls(key, numbered.dictionary.take(by_use), slices, [slot_of.take(own) for own in numbers])
 
 
 @dataclass
@@ -154,17 +167,19 @@ class _ChunkTable:
         return SentencePieceProcessor(model_proto=self.model + _NORMALIZER_OFF)
 
     def _blocks(self, documents: Batches) -> Iterator[_Block]:
-        return (_Block.of(lot, self.normalizer) for lot in lots(documents, "text", self.block_bytes))
+        slice_bytes = min(_SLICE_BYTES, self.block_bytes)
+        slices = (_Slice.of(lot, self.normalizer) for lot in lots(documents, "text", slice_bytes))
+        return map(_Block.of, itertools.batched(slices, self.block_bytes // slice_bytes))
 
     def layouts(self, documents: Batches) -> Batches:
         for block in self._blocks(documents):
-            for doc_ids, counts, slots in block.slices:
+            for each, slots in zip(block.slices, block.slots):
                 yield pa.record_batch(
                     {
                         "block": [block.key],
-                        "doc_ids": as_lists(doc_ids.combine_chunks(), np.array([0, len(doc_ids)])),
-                        "counts": [varbyte.encode(counts)],
-                        "slots": [varbyte.encode(slots)],
+                        "doc_ids": as_lists(each.doc_ids, np.array([0, len(each.doc_ids)])),
+                        "counts": [varbyte.encode(each.counts)],
+                        "slots": [varbyte.encode(slots.take(each.chunks.indices.to_numpy()))],
                     }
                 )
 
