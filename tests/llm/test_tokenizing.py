@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm import samples
 from zonetag.llm import jobs, tokenizing
 
-FRAGMENTS = [*"aBΣİ1'.\u0301\x01 \n\t\x0b\u00a0\x1c\x85", "'ll", "<|endoftext|>", " the"]
+FRAGMENTS = [*"aBΣİ1'.,!\u0301\x01 \n\t\x0b\u00a0\x1c\x85", "'ll", "<|endoftext|>", " the"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 

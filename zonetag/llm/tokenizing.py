@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from zonetag.kernels.lists import as_lists, offsets_from, offsets_of
-from zonetag.llm.batches import each_text, lots
+from zonetag.llm.batches import as_binary, each_text, from_binary, lots
 
 _LOT_BYTES = 4 << 20
 _MOST_TABLE_BYTES = 48 << 20
@@ -54,14 +55,16 @@ class TokenizerFile:
 class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
-    If the tokenizer cuts at white space and drops it, a text's ids are those of its words. Each
-    distinct word is then encoded once and kept in a table of bounded size, which is several times faster.
+    If the tokenizer drops white space, and cuts there and before a word's stop or comma, a text's ids are
+    those of its words. Each distinct word is then encoded once and kept in a table of bounded size,
+    which is several times faster.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.by_word = _drops_white_space(tokenizer)
+        self.by_word = _cuts_into_words(tokenizer)
         self.separator = self._ids_of(_SEPARATOR)
+        self.ends_word = _word_ends(tokenizer)
         self.words = pa.array([], pa.string())
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -70,22 +73,34 @@ class Encoder:
         if not self.by_word:
             ids = self._one_by_one(each_text(texts))
             return ids.flatten().to_numpy(), offsets_of(ids)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = pc.ascii_split_whitespace(_with_stops_apart(texts))
         numbered = words.flatten().dictionary_encode()
         ids = self._look_up(numbered.dictionary).take(numbered.indices)
         return ids.flatten().to_numpy(), offsets_of(ids)[offsets_of(words)]
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         rows = pc.index_in(distinct, value_set=self.words).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self.words) + np.arange(len(new))
-        calls = itertools.batched(each_text(new), _WORDS_PER_CALL)
-        word_ids = pa.concat_arrays([self.word_ids, *map(self._together, calls)])
+        is_plain = np.asarray(pc.utf8_is_alpha(distinct))
+        plain, mixed = np.flatnonzero((rows < 0) & is_plain), np.flatnonzero((rows < 0) & ~is_plain)
+        new = distinct.take(np.append(plain, mixed))
+        rows[np.append(plain, mixed)] = len(self.words) + np.arange(len(new))
+        encoded = (
+            encode(words)
+            for encode, which in ((self._by_word_ends, plain), (self._by_separators, mixed))
+            for words in itertools.batched(distinct.take(which).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        )
+        word_ids = pa.concat_arrays([self.word_ids, *encoded])
         if self.words.nbytes + new.nbytes + word_ids.nbytes <= _MOST_TABLE_BYTES:
             self.words, self.word_ids = pa.concat_arrays([self.words, new]), word_ids
         return word_ids.take(rows)
 
-    def _together(self, words: Sequence[str]) -> pa.ListArray:
+    def _by_word_ends(self, words: Sequence[str]) -> pa.ListArray:
+        """Encode words of letters in one call, if each then has exactly one id that ends a word."""
+        ids = self._ids_of(" ".join(words))
+        ends = np.flatnonzero(self.ends_word.take(ids))
+        return as_lists(ids, np.append(0, ends + 1)) if len(ends) == len(words) else self._by_separators(words)
+
+    def _by_separators(self, words: Sequence[str]) -> pa.ListArray:
         """Encode words in one call, each followed by a separator, unless one of them has its id."""
         if len(self.separator) == 1:
             ids = self._ids_of(f" {_SEPARATOR} ".join([*words, ""]))
@@ -102,11 +117,28 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks it as the end of a word."""
+    vocabulary = tokenizer.get_vocab()
+    is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return is_end
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space before each stop or comma that follows one of a to z, which leaves fewer distinct words."""
+    data, offsets = from_binary(texts, np.uint8)
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    stops = stops[(ord("a") <= data[stops - 1]) & (data[stops - 1] <= ord("z"))]
+    return as_binary(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)).view(pa.string())
+
+
+def _cuts_into_words(tokenizer: Tokenizer) -> bool:
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if tokenizer.pre_tokenizer is None or any(content.split() != [content] for content in added):
+    if tokenizer.pre_tokenizer is None or any(re.search(r"[\s.,]", content) for content in added):
         return False
-    probe = " a b  c\td\ne\vf\fg\rh \n"
+    probe = " a b  c\td\ne\vf\fg\rh. i,j , k \n"
     if tokenizer.normalizer is not None:
         probe = tokenizer.normalizer.normalize_str(probe)
-    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)] == list("abcdefgh")
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)] == list("abcdefgh.i,j,k")
