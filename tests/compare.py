@@ -14,6 +14,20 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the Parquet readers decode to compute a result."""
+    settings = result.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", "false")
+    try:
+        result = result.select("*")
+        result.collect()
+    finally:
+        settings.set("spark.sql.adaptive.enabled", "true")
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(no) for no in range(leaves.size()) if "parquet" in leaves.apply(no).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_rows(result: DataFrame | Iterable, expected: Iterable[Sequence], near: float = 0) -> None:
     """Repeats count. With ``near``, floats may differ by that much, and by rounding."""
     found = Counter(rows_of(result) if isinstance(result, DataFrame) else result)

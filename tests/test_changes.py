@@ -3,6 +3,7 @@ import itertools
 from tests.compare import assert_rows
 from tests.model.book import after_changes, areas_around, first, grouped, in_order
 from zonetag.plans import changes
+from zonetag.plans.tag_store import TagStore
 
 
 def test_merge_poi_changes(spark, book):
@@ -15,17 +16,18 @@ def test_merge_poi_changes(spark, book):
     )
 
 
-def test_retag_after_boundary_changes(spark, book):
+def test_retag_after_boundary_changes(spark, book, tmp_path):
     new_map = after_changes(book.boundaries, book.boundary_changes, "boundary_id")
     around = areas_around(book.points, new_map)
-    assert_rows(
-        changes.retag_after_boundary_changes(spark, book.folder),
-        [
-            (poi.poi_id, book.tag(poi), first(around[poi]).label, poi.insured_value)
-            for poi in book.points
-            if book.tag(poi) != first(around[poi]).label
-        ],
-    )
+    expected = [
+        (poi.poi_id, book.tag(poi), first(around[poi]).label, poi.insured_value)
+        for poi in book.points
+        if book.tag(poi) != first(around[poi]).label
+    ]
+    for _ in range(2):
+        assert_rows(changes.retag_after_boundary_changes(spark, book.folder, str(tmp_path)), expected)
+    store = TagStore(spark, str(tmp_path))
+    assert store.version == 3 and store.altered_since(2).isEmpty()
 
 
 def test_tag_changes_as_of(spark, book):

@@ -10,13 +10,24 @@ from tests.compare import assert_rows, rows_of
 from tests.model import made_up
 from tests.model.book import Book as Model
 from tests.model.book import after_changes
+from zonetag.catalog import STREAMS
 from zonetag.plans.book import Book
 from zonetag.plans.tag_store import TagStore
 from zonetag.session import shared_root, work_folder
 from zonetag.sources.batch_table import BatchTable
-from zonetag.streaming.occupancy import TileOccupancy
 from zonetag.streaming.replays import deliver, replay
 
+# The table that each stream writes last in a batch.
+LAST_TABLES = {
+    "tag_files": "tagged",
+    "maintain_tags": "locations",
+    "daily_label_counts": "counts",
+    "boundary_crossings": "crossings",
+    "tile_occupancy": "tiles",
+    "fire_alerts": "alerts",
+    "changes_in_active_fires": "matches",
+}
+
 
 @pytest.fixture(scope="module")
 def awkward(spark, tmp_path_factory):
@@ -77,15 +88,28 @@ def test_merges_may_be_stopped_repeated_and_reordered(spark, awkward, tmp_path,
     )
 
 
-def test_a_stream_stopped_between_two_tables_counts_nothing_twice(awkward, tmp_path, monkeypatch):
+def test_the_starting_state_is_never_written_again(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "key int, batch int", ["key"], order=["key"], base=1)
+    for batch in range(7):
+        table.write(batch, spark.sql(f"SELECT {min(batch, 1)} AS key, {batch} AS batch"))
+    table.skip(7)
+    assert_rows(table.read(), [(0, 0), (1, 6)])
+    assert [Path(path).parent.name for path in sorted(table.read().inputFiles())] == ["batches-0-0", "batches-1-7"]
+
+
+@pytest.mark.parametrize(("name", "last_table"), LAST_TABLES.items())
+def test_a_stream_stopped_within_a_batch_loses_and_repeats_nothing(awkward, tmp_path, monkeypatch, name, last_table):
     def new_job():
-        return TileOccupancy(awkward, str(tmp_path / "inbox"), str(tmp_path / "state"))
+        return STREAMS[name](awkward, str(tmp_path / "inbox"), str(tmp_path / "state"))
 
-    for delivery in deliver(awkward, TileOccupancy.FEEDS, new_job().inbox, 3):
+    assert LAST_TABLES.keys() == STREAMS.keys()
+    job = new_job()
+    for delivery in deliver(awkward, job.FEEDS, job.inbox, 3):
         if delivery == 1:
-            fail_once(monkeypatch, "tiles")
+            fail_once(monkeypatch, last_table)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                new_job().catch_up()
+                job.catch_up()
+            job = new_job()
         else:
-            new_job().catch_up()
-    assert_rows(new_job().result(), rows_of(replay(TileOccupancy, awkward, 1).result()))
+            job.catch_up()
+    assert_rows(job.result(), rows_of(replay(STREAMS[name], awkward, 1).result()))

@@ -11,6 +11,7 @@ from zonetag.operators.lookup import Lookup
 from zonetag.operators.timeline import along_timeline
 from zonetag.plans.book import Book
 from zonetag.session import materialize
+from zonetag.sources.key_ranges import among
 from zonetag.streaming.job import StreamJob
 
 _CHANGE = ["change_id", "poi_id", "changed_at"]
@@ -20,7 +21,8 @@ class BoundaryCrossings(StreamJob):
     """Compare the boundaries around each change of a location with those around the one before.
 
     Every change is stored with the id of its predecessor. A late change alters that link for just
-    one other change, and only the crossings of those two are worked out again.
+    one other change, and only the crossings of those two are worked out again. History is sorted by
+    location, so a batch reads that of its own.
     """
 
     FEEDS = ("poi_changes",)
@@ -28,11 +30,15 @@ class BoundaryCrossings(StreamJob):
     def __init__(self, book: Book, inbox: str, folder: str):
         super().__init__(book, inbox, folder)
         self._boundaries = book.area_index().select("boundary_id")
-        self._inside = self.table("inside", "change_id bigint, boundary_id bigint")
+        by_location = ["poi_id", "change_id"]
+        self._inside = self.table(
+            "inside", "poi_id bigint, change_id bigint, boundary_id bigint", order=by_location
+        )
         self._changes = self.table(
             "changes",
             "change_id bigint, poi_id bigint, changed_at timestamp, previous_id bigint",
             key=["change_id"],
+            order=by_location,
         )
         self._crossings = self.table(
             "crossings",
@@ -46,13 +52,15 @@ class BoundaryCrossings(StreamJob):
         return with_point(changes).drop("wkt")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        known = self._changes.read(before=batch)
-        repeats = known.join(rows, "change_id", "left_semi")
-        fresh = materialize(rows.distinct().join(repeats, "change_id", "left_anti"))
-        self._inside.write(batch, self._boundaries.matches(fresh.select("change_id", "x", "y")))
+        rows = materialize(rows.distinct())
+        is_touched = among(rows, "poi_id")
+        known = self._changes.read(batch, is_touched)
+        fresh = materialize(rows.join(known.join(rows, "change_id", "left_semi"), "change_id", "left_anti"))
+        self._inside.write(batch, self._boundaries.matches(fresh.drop("changed_at")))
         relinked = materialize(_relink(fresh.select(*_CHANGE), known))
         self._changes.write(batch, relinked)
-        self._crossings.write(batch, _crossings(relinked, self._inside.read(before=batch + 1)))
+        inside = self._inside.read(batch + 1, is_touched).drop("poi_id")
+        self._crossings.write(batch, _crossings(relinked, inside))
 
     def result(self) -> DataFrame:
         return self._crossings.read().where("crossing IS NOT NULL")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from zonetag.operators.columns import named
 from zonetag.operators.geometry import parse_points
 from zonetag.plans.book import Book, with_empty_label
-from zonetag.session import materialize_and_measure
+from zonetag.session import materialize, materialize_and_measure
+from zonetag.sources.key_ranges import among
 from zonetag.streaming.job import StreamJob, delay_exceeds
 
 LATE_AFTER_HOURS = 24
@@ -23,16 +24,17 @@ _MEASURES = {
 class DailyLabelCounts(StreamJob):
     """Count the changes that hold a point, each once; late ones are also written to ``late``.
 
-    The feed must land in ``received_at`` order, give or take ``disorder``. A redelivery repeats the
-    time of first arrival, so the watermark on that time bounds the ids that must be remembered.
-    Being late is a fact about a row and not about the watermark, so batch cuts cannot change it.
+    Files may land in any order and however late: a change is dropped only if its id is stored already.
+    A redelivery repeats the time of first arrival, so a batch looks among the ids of its own times.
+    Being late is a fact about a row, so batch cuts cannot change it.
     """
 
     FEEDS = ("poi_changes",)
 
-    def __init__(self, book: Book, inbox: str, folder: str, disorder: str = "1 day"):
+    def __init__(self, book: Book, inbox: str, folder: str):
         super().__init__(book, inbox, folder)
-        self._tags, self._disorder = book.tag_index(), disorder
+        self._tags = book.tag_index()
+        self._seen = self.table("seen", "received_day bigint, change_id bigint", order=["received_day", "change_id"])
         measures = ", ".join(f"{name} bigint" for name in _MEASURES)
         self._counts = self.table("counts", f"change_day date, risk_label string, {measures}")
         self.late = self.table(
@@ -43,18 +45,21 @@ class DailyLabelCounts(StreamJob):
 
     def source(self) -> DataFrame:
         changes = parse_points(self.feed("poi_changes").where("NOT is_delete"))
-        return (
-            changes.withWatermark("received_at", self._disorder)
-            .dropDuplicates(["change_id", "received_at"])
-            .selectExpr("*", f"{delay_exceeds('changed_at', LATE_AFTER_HOURS)} AS is_late")
+        return changes.selectExpr(
+            "*",
+            f"{delay_exceeds('changed_at', LATE_AFTER_HOURS)} AS is_late",
+            f"{_day('received_at')} AS received_day",
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows, (count,) = materialize_and_measure(rows, "count(*)")
+        rows = materialize(rows.distinct())
+        seen = self._seen.read(batch, f"{among(rows, 'received_day')} AND {among(rows, 'change_id')}")
+        rows, (count,) = materialize_and_measure(rows.join(seen, "change_id", "left_anti"), "count(*)")
         if not count:
             return
+        self._seen.write(batch, rows)
         self.late.write(batch, rows.where("is_late"))
-        day = f"date_from_unix_date(int(floor(unix_seconds(changed_at) / {_DAY_SECONDS})))"
+        day = f"date_from_unix_date(int({_day('changed_at')}))"
         points = rows.selectExpr(
             "change_id", f"{day} AS change_day", "is_late", "insured_value", "x", "y"
         )
@@ -64,3 +69,7 @@ class DailyLabelCounts(StreamJob):
     def result(self) -> DataFrame:
         totals = named(**{name: f"sum({name})" for name in _MEASURES})
         return self._counts.read().groupBy("change_day", "risk_label").agg(*totals)
+
+
+def _day(time: str) -> str:
+    return f"floor(unix_seconds({time}) / {_DAY_SECONDS})"

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 
-from zonetag.functions.planar import INSIDE, OUTSIDE
+from zonetag.functions.planar import BOX, INSIDE, OUTSIDE, POINT
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.copies import first_of_each_shape
 from zonetag.operators.geometry import parse_points
 from zonetag.plans.book import Book
 from zonetag.session import materialize
+from zonetag.sources.batch_table import BatchTable
+from zonetag.sources.folders import entries
+from zonetag.sources.key_ranges import among, place_of, placed_within
 from zonetag.streaming.job import HOUR_MICROS, StreamJob, delay_exceeds
 
 ALERT_DISTANCE = 500.0
 ACTIVE_HOURS = 72
 IGNORED_AFTER_HOURS = 168
 
+_TILE_SIDE = 1024.0
+_ACTIVE = ACTIVE_HOURS * HOUR_MICROS
+# How long after an event a row that matches it can still be received.
+_PERIOD = (ACTIVE_HOURS + IGNORED_AFTER_HOURS) * HOUR_MICROS
+_EVENT = "is_outline boolean, event_id bigint, subject_id bigint, micros bigint, received bigint, wkt string"
+
 
 class FireAlerts(StreamJob):
     """Keep one alert for each fire and each location that an outline of it comes near.
 
     Every field of an alert is a minimum, so late and repeated outlines merge in without history.
+    The locations are stored by place when the job first starts, and a batch reads those near its outlines.
     """
 
     FEEDS = ("fire_perimeters",)
@@ -29,12 +41,18 @@ class FireAlerts(StreamJob):
 
     def __init__(self, book: Book, inbox: str, folder: str, within: float = ALERT_DISTANCE):
         super().__init__(book, inbox, folder)
-        self._points, self._within = materialize(book.points()), within
+        self._within = within
+        self._points = self.table(
+            "points", "place bigint, poi_id bigint, x double, y double", order=["place", "poi_id"]
+        )
+        if not self._points.next_batch:
+            self._points.write(0, book.points().selectExpr("*", f"{place_of(POINT, _TILE_SIDE)} AS place"))
         self._alerts = self.table(
             "alerts",
             "fire_id bigint, poi_id bigint, warned_at timestamp, reached_at timestamp,"
             " least_distance_m double",
-            self._KEY,
+            key=self._KEY,
+            order=self._KEY,
         )
 
     def source(self) -> DataFrame:
@@ -44,14 +62,15 @@ class FireAlerts(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         earliest = first_of_each_shape(rows, ["observed_at", "perimeter_id"], same=["fire_id"])
         outlines = AreaIndex.build(earliest, reach=self._within, unique=True)
-        sightings = outlines.near(self._points, unique=True).selectExpr(
+        is_near = placed_within(outlines.areas, _TILE_SIDE, BOX.grown(self._within + 1))
+        sightings = outlines.near(self._points.read(where=is_near).drop("place"), unique=True).selectExpr(
             *self._KEY,
             "observed_at AS warned_at",
             f"IF(placement = {INSIDE}, observed_at, NULL) AS reached_at",
             f"IF(placement = {OUTSIDE}, ring_distance, 0D) AS least_distance_m",
         )
         raised = materialize(self._earliest(sightings))
-        standing = self._alerts.read(before=batch).join(raised, self._KEY, "left_semi")
+        standing = self._alerts.read(batch, among(raised, "fire_id")).join(raised, self._KEY, "left_semi")
         self._alerts.write(batch, self._earliest(raised.union(standing)))
 
     def result(self) -> DataFrame:
@@ -65,18 +84,15 @@ class FireAlerts(StreamJob):
 class ChangesInActiveFires(StreamJob):
     """Match location changes with the outlines observed around them in the hours before.
 
-    Either side may arrive first. Both are kept in one log of events, and a batch is joined with
-    itself and with the logged events close enough in time; Parquet's statistics leave the rest of
-    the log unread. A pair is written by the batch that brings the later of its two rows.
+    Either side may arrive first. Both are logged, in one table for each ten days of event time, and a
+    batch is joined with itself and with the logged events close enough in time. A pair is written by
+    the batch that brings the later of its two rows. ``expired`` says which tables may be removed.
     """
 
     FEEDS = ("poi_changes", "fire_perimeters")
 
     def __init__(self, book: Book, inbox: str, folder: str):
         super().__init__(book, inbox, folder)
-        self._events = self.table(
-            "events", "is_outline boolean, event_id bigint, subject_id bigint, micros bigint, wkt string"
-        )
         self._matches = self.table(
             "matches",
             "change_id bigint, perimeter_id bigint, poi_id bigint, fire_id bigint,"
@@ -92,6 +108,7 @@ class ChangesInActiveFires(StreamJob):
                 f"{key} AS event_id",
                 f"{subject} AS subject_id",
                 f"unix_micros({time}) AS micros",
+                "unix_micros(received_at) AS received",
                 "wkt",
             )
 
@@ -102,13 +119,15 @@ class ChangesInActiveFires(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        first, last = rows.selectExpr("min(micros)", "max(micros)").first()
-        if first is None:
+        rows = materialize(rows.distinct())
+        period_of = f"(micros - pmod(micros, {_PERIOD}L)) DIV {_PERIOD}L"
+        spans = rows.groupBy(*named(period=period_of)).agg(*named(first="min(micros)", last="max(micros)")).collect()
+        if not spans:
             return
-        active = ACTIVE_HOURS * HOUR_MICROS
-        is_close = f"micros BETWEEN {first - active}L AND {last + active}L"
-        logged = self._events.read(before=batch).where(is_close)
-        fresh = materialize(rows.distinct().join(logged, ["is_outline", "event_id"], "left_anti"))
+        is_close = " OR ".join(f"micros BETWEEN {first - _ACTIVE}L AND {last + _ACTIVE}L" for _, first, last in spans)
+        periods = {period + step for period, _, _ in spans for step in (-1, 0, 1)}
+        logged = functools.reduce(DataFrame.union, [self._log(period).read(batch, is_close) for period in periods])
+        fresh = materialize(rows.join(logged, ["is_outline", "event_id"], "left_anti"))
         events = fresh.selectExpr("*", "true AS is_fresh").union(logged.selectExpr("*", "false"))
         outlines = events.where("is_outline").selectExpr(
             "event_id AS perimeter_id",
@@ -119,9 +138,10 @@ class ChangesInActiveFires(StreamJob):
         )
         matches = AreaIndex.build(outlines).matches(
             parse_points(events.where("NOT is_outline")),
-            f"(is_fresh OR is_fresh_outline) AND micros >= observed AND micros < observed + {active}L",
+            f"(is_fresh OR is_fresh_outline) AND micros >= observed AND micros < observed + {_ACTIVE}L",
         )
-        self._events.write(batch, fresh)
+        for period, _, _ in spans:
+            self._log(period).write(batch, fresh.where(f"{period_of} = {period}"))
         self._matches.write(
             batch,
             matches.selectExpr(
@@ -136,3 +156,22 @@ class ChangesInActiveFires(StreamJob):
 
     def result(self) -> DataFrame:
         return self._matches.read()
+
+    def expired(self) -> list[str]:
+        """The folders of the log that no row can match which is received after those of both feeds so far.
+
+        Nothing is dropped here: as long as they are kept, a file that lands out of order still matches.
+        """
+        logs = {int(name): self._log(int(name)) for name in entries(self.spark, f"{self.folder}/events")}
+        # The last batch may yet be offered again.
+        settled = [log.read(self._matches.next_batch - 1) for log in logs.values()]
+        if not settled:
+            return []
+        feeds = functools.reduce(DataFrame.union, settled).groupBy("is_outline").max("received").collect()
+        if len(feeds) < len(self.FEEDS):
+            return []
+        horizon = min(received for _, received in feeds) - _PERIOD
+        return [log.folder for period, log in sorted(logs.items()) if (period + 1) * _PERIOD <= horizon]
+
+    def _log(self, period: int) -> BatchTable:
+        return self.table(f"events/{period}", _EVENT)

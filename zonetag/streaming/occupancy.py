@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from zonetag.functions.planar import double
-from zonetag.operators.changes import VERSION, newer_changes
+from zonetag.operators.changes import VERSION, last_changes, newer_changes
 from zonetag.operators.columns import named
 from zonetag.operators.geometry import with_point
 from zonetag.operators.tiling import points_on_tiles
 from zonetag.plans.book import VALUE, Book
 from zonetag.session import materialize
+from zonetag.sources.key_ranges import among
 from zonetag.streaming.job import StreamJob
 
 _TILE = ["tile_x", "tile_y"]
@@ -29,8 +30,9 @@ class TileOccupancy(StreamJob):
             "locations",
             f"poi_id bigint, changed_at timestamp, change_id bigint, {tile}, value bigint",
             key=["poi_id"],
+            order=["poi_id"],
         )
-        self._tiles = self.table("tiles", f"{tile}, poi_count bigint, total_value bigint", _TILE)
+        self._tiles = self.table("tiles", f"{tile}, poi_count bigint, total_value bigint", _TILE, _TILE)
 
     def source(self) -> DataFrame:
         changes = self.feed("poi_changes").selectExpr(
@@ -39,15 +41,16 @@ class TileOccupancy(StreamJob):
         return points_on_tiles(with_point(changes), double(self._side)).drop("wkt", "x", "y")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        stored = self._locations.read(before=batch)
+        rows = materialize(last_changes(rows, "poi_id"))
+        stored = materialize(self._locations.read(batch, among(rows, "poi_id")).join(rows, "poi_id", "left_semi"))
         arriving = materialize(newer_changes(rows, stored, "poi_id"))
         leaving = stored.join(arriving, "poi_id", "left_semi")
-        moves = _totals(
+        moves = materialize(_totals(
             arriving.selectExpr(*_TILE, "1L AS poi_count", "value AS total_value")
             .union(leaving.selectExpr(*_TILE, "-1L", "-value"))
             .dropna()
-        )
-        touched = self._tiles.read(before=batch).join(moves, _TILE, "left_semi")
+        ))
+        touched = self._tiles.read(batch, among(moves, "tile_x")).join(moves, _TILE, "left_semi")
         self._locations.write(batch, arriving)
         self._tiles.write(batch, _totals(touched.union(moves)))
 
