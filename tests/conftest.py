@@ -56,6 +56,12 @@ def tables(request, tmp_path_factory):
     return Book(str(Path(os.environ["TEST_DATA_DIR"]) / request.param))
 
 
+@pytest.fixture(scope="session")
+def large_book():
+    """Tables with enough rows to judge a model or a sample."""
+    return Book(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"))
+
+
 @pytest.fixture
 def book(request, tables):
     """Input tables with their model. The made-up ones take the paths meant for large input."""

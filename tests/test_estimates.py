@@ -73,13 +73,31 @@ def test_sample_per_cell(spark, book):
     )
     keys = {cell: [poi.poi_id for poi in pois] for cell, pois in cells.items()}
     assert len({pick.poi_id for pick in picks if pick.poi_id in keys[pick.cell_id]}) == len(picks)
-    if len(picks) >= 500:
-        shares = [(bisect.bisect(keys[p.cell_id], p.poi_id) - 0.5) / p.cell_pois for p in picks]
-        assert statistics.mean(shares) == pytest.approx(0.5, abs=0.06)
     assert_rows(estimates.sample_per_cell(spark, book.folder), picks)
 
 
-def test_a_lookup_keeps_vast_boundaries_exact(spark, tmp_path):
+def test_the_sample_favours_neither_low_nor_high_ids(spark, large_book):
+    cells = grouped(large_book.points, large_book.home_cell)
+    keys = {cell: [poi.poi_id for poi in pois] for cell, pois in cells.items()}
+    picks = estimates.sample_per_cell(spark, large_book.folder).collect()
+    assert len(picks) >= 500
+    shares = [(bisect.bisect(keys[p.cell_id], p.poi_id) - 0.5) / p.cell_pois for p in picks]
+    assert statistics.mean(shares) == pytest.approx(0.5, abs=0.06)
+
+
+@pytest.mark.parametrize("width", [160_000, 170_000])
+@pytest.mark.parametrize("start", [15, 20])
+def test_the_size_of_a_boundary_does_not_change_a_tag(spark, tmp_path, start, width):
+    rows = [
+        (no, label, made_up.polygon((left, -500), (right, -500), (right, 500), (left, 500)))
+        for no, label, left, right in [(1, "High", start, width), (2, "Low", -500, 18)]
+    ]
+    estimates.write_tag_lookup(spark.createDataFrame(rows, ["boundary_id", "risk_label", "wkt"]), str(tmp_path))
+    tagged = estimates.tag_from_lookup(spark.sql("SELECT 1L AS poi_id, 5D AS x, 20D AS y"), str(tmp_path))
+    assert_rows(tagged, [(1, 5, 20, "High")])
+
+
+def test_vast_boundaries_keep_their_rank_in_a_lookup(spark, tmp_path):
     texts = [square(0, 0, 500), square(-1e6, -1e6, 2e6), square(900, 0, 500)]
     rows = list(zip([1, 2, 3], ["near", "vast", "late"], texts))
     boundaries = spark.createDataFrame(rows, ["boundary_id", "risk_label", "wkt"]).coalesce(1)

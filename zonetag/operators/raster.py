@@ -51,6 +51,18 @@ def rasterize(areas: DataFrame, key: str, pixel: float) -> DataFrame:
     return filled.where("bits != 0").selectExpr(*_WORD, *columns, won).where("bits != 0")
 
 
+def pixel_centre(pixel: float) -> list[str]:
+    """SQL for the ``x`` and ``y`` at which ``rasterize`` judges a point's pixel.
+
+    A centre that lies on a ring counts as ground just to its right, or failing that, just above it.
+    """
+    nudges = {"x": 1e-5, "y": 1e-8}
+    return [
+        f"(floor({axis} / {double(pixel)}) + 0.5D) * {double(pixel)} + {double(nudge)} AS {axis}"
+        for axis, nudge in nudges.items()
+    ]
+
+
 def tag_from_raster(points: DataFrame, raster: Lookup, pixel: float) -> DataFrame:
     """Add to each point the columns of the area that won its pixel, or nulls."""
     column = f"floor(x / {double(pixel)})"

@@ -49,7 +49,9 @@ def tag_from_lookup(points: DataFrame, folder: str) -> DataFrame:
     if not vast.isEmpty():
         index = AreaIndex.build(vast.toDF("vast_id", "vast_label", "wkt"))
         label = "IF(vast_id IS NULL OR boundary_id < vast_id, risk_label, vast_label)"
-        tagged = index.tag(tagged).selectExpr(*points.columns, f"{label} AS risk_label")
+        # All boundaries are judged at one position, or the tag could be that of none.
+        centred = index.tag(tagged.selectExpr("* EXCEPT (x, y)", "struct(x, y) AS _own", *raster.pixel_centre(PIXEL)))
+        tagged = centred.selectExpr("* EXCEPT (x, y, risk_label)", "_own.*", f"{label} AS risk_label")
     return tagged.selectExpr(*points.columns, LABEL)
 
 
