@@ -2,7 +2,8 @@ import bisect
 
 import numpy as np
 
-from tests.compare import assert_rank, assert_rows, rows_of
+from tests.compare import assert_rank, assert_rows, rows_of, rows_scanned
+from tests.model import made_up
 from tests.model.book import coordinates, grouped
 from tests.model.geometry import Box
 from zonetag.plans import partitioning
@@ -31,6 +32,11 @@ def test_window_read(spark, book):
     )
 
 
+def test_a_window_leaves_most_of_the_store_unread(spark, large_book):
+    window = partitioning.window_read(spark, large_book.folder)
+    assert 0 < window.count() <= rows_scanned(window) < len(large_book.pois) / 3
+
+
 def quartered(positions, cell, path=""):
     if len(positions) <= 20 or len(set(positions)) == 1 or len(path) == 20:
         yield path, len(positions)
@@ -107,3 +113,11 @@ def test_learned_partition_centres(spark, book):
     numbers = {row[0]: row[3] for row in result}
     assert scatter(grouped(book.points, lambda poi: numbers[poi.poi_id])) >= 0.99 * costs.sum()
     assert costs.sum() <= 1.1 * scatter(grouped(book.points, book.home_cell))
+
+
+def test_one_far_point_does_not_crowd_the_rest_into_one_partition(spark, tmp_path):
+    places = [*np.random.default_rng(0).uniform(0, 30_000, (15_000, 2)).round(2), (2e7, 2e7)]
+    pois = [{"poi_id": no, "wkt": made_up.point(*place)} for no, place in enumerate(places)]
+    assigned = partitioning.learned_partition_centres(spark, made_up.write_tables(tmp_path, {"pois": pois}))
+    alone, *sizes = sorted(size for _, size in assigned.groupBy("partition_no").count().collect())
+    assert (alone, len(sizes)) == (1, 49) and 150 < min(sizes) and max(sizes) < 600

@@ -4,47 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from zonetag.functions.planar import POINT, XY, double
 from zonetag.kernels.centres import nearest_centres
 from zonetag.operators.columns import named
-from zonetag.operators.grid import Axis, Grid
-from zonetag.session import materialize_and_measure
+from zonetag.operators.grid import Grid
 
 Centre = tuple[float, float]
 
-_SUMMARY_CELLS_PER_AXIS = 128
-_STEPS_ON_SUMMARY = 12
+_SAMPLED_PER_CENTRE = 200
+_STEPS_ON_SAMPLE = 12
 _GAIN_WORTH_A_STEP = 0.005
 
 
 def learn_centres(points: DataFrame, grid: Grid, k: int, seed: int = 0) -> list[Centre]:
     """At most ``k`` centres with a low sum of squared distances. Materialize ``points`` first.
 
-    The many steps of k-means run on a weighted summary of fixed size. A few steps over all points
-    then finish the work. Should that end up worse than the cells of ``grid``, those are refined.
+    The many steps of k-means run on a weighted sample of the positions, which no outlier can crowd
+    together. A few steps over all points then finish the work. Should that end up worse than the cells
+    of ``grid``, those are refined. There are fewer than ``k`` centres only if there are fewer positions.
     """
-    fine = Grid(*(Axis(axis.low, axis.high, _SUMMARY_CELLS_PER_AXIS) for axis in (grid.x, grid.y)))
-    cells = points.groupBy(*named(cell=fine.home_cell())).agg(
-        *named(features="array(avg(x), avg(y))", weight="count(*)")
-    )
-    in_order = cells.repartition(1).sortWithinPartitions("cell")
-    summary, (occupied,) = materialize_and_measure(in_order, "count(*)")
-    if 1 < k < occupied:
-        vectors = summary.withColumn("features", array_to_vector("features"))
-        kmeans = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SUMMARY)
-        starts = kmeans.fit(vectors).clusterCenters()
-    else:
-        starts = [row.features for row in summary.take(k)]
-    centres, cost = _refine(points, [tuple(start) for start in starts])
+    sample = _weighted_sample(points, _SAMPLED_PER_CENTRE * k, seed)
+    starts = [position for position, _ in sample[:k]]
+    if 1 < k < len(sample):
+        rows = pa.table({"features": [position for position, _ in sample], "weight": [weight for _, weight in sample]})
+        vectors = points.sparkSession.createDataFrame(rows).coalesce(1).withColumn("features", array_to_vector("features"))
+        starts = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SAMPLE).fit(vectors).clusterCenters()
+    centres, cost = _refine(points, [tuple(start) for start in starts], k)
     if grid.n**2 <= k:
-        cell_means, _, cell_cost = _means(points.selectExpr("*", "0D AS cost"), grid.home_cell())
-        if cell_cost < cost:
-            centres, _ = _refine(points, cell_means)
+        cells = _groups(points.selectExpr("*", "0D AS cost"), grid.home_cell())
+        if sum(cell.scatter for cell in cells) < cost:
+            centres, _ = _refine(points, [(cell.x, cell.y) for cell in cells], k)
     return centres
 
 
@@ -69,23 +64,38 @@ def assign_to_centres(points: DataFrame, centres: Sequence[Centre]) -> DataFrame
     )
 
 
-def _refine(points: DataFrame, centres: list[Centre]) -> tuple[list[Centre], float]:
-    """Move centres to the means of their points until a further step would gain next to nothing."""
+def _weighted_sample(points: DataFrame, size: int, seed: int) -> list[tuple[Centre, float]]:
+    """At most ``size`` positions, each with the number of points that it stands for, by priority sampling."""
+    chance = f"(pmod(xxhash64(x, y, {seed}), {2**52}L) + 1) / {2**52}L"
+    positions = points.groupBy("x", "y").agg(*named(points="count(*)", priority=f"count(*) / ({chance})"))
+    drawn = positions.orderBy(F.desc("priority"), "x", "y").take(size + 1)
+    least = drawn.pop().priority if len(drawn) > size else 0.0
+    return [((row.x, row.y), float(max(row.points, least))) for row in drawn]
+
+
+def _refine(points: DataFrame, centres: list[Centre], k: int) -> tuple[list[Centre], float]:
+    """Move centres to the means of their points until a further step would gain next to nothing.
+
+    Centres that are missing or have no point start again at the farthest points of the costliest groups.
+    """
     cost_before = float("inf")
     while True:
-        means, cost, cost_at_means = _means(assign_to_centres(points, centres), "partition_no")
-        if cost_at_means >= (1 - _GAIN_WORTH_A_STEP) * cost or not cost < cost_before:
+        groups = _groups(assign_to_centres(points, centres), "partition_no")
+        cost, cost_at_means = sum(group.cost for group in groups), sum(group.scatter for group in groups)
+        divisible = sorted((group for group in groups if group.scatter > 0), key=lambda group: -group.cost)
+        restarts = [(group.far_x, group.far_y) for group in divisible[: k - len(groups)]]
+        if (cost_at_means >= (1 - _GAIN_WORTH_A_STEP) * cost and not restarts) or not cost < cost_before:
             return centres, cost
-        centres, cost_before = means, cost
+        centres, cost_before = [(group.x, group.y) for group in groups] + restarts, cost
 
 
-def _means(points: DataFrame, group: str) -> tuple[list[Centre], float, float]:
-    """The mean of each group, the total ``cost``, and what it would be around those means."""
-    groups = points.groupBy(*named(member_of=group)).agg(*named(
+def _groups(points: DataFrame, group: str) -> list[Row]:
+    """Each group's mean, its ``cost``, its ``scatter`` around that mean and its costliest point."""
+    return sorted(points.groupBy(*named(member_of=group)).agg(*named(
         x="least(greatest(avg(x), min(x)), max(x))",
         y="least(greatest(avg(y), min(y)), max(y))",
         cost="sum(cost)",
         scatter="(var_pop(x) + var_pop(y)) * count(*)",
-    ))
-    rows = sorted(groups.collect())
-    return [(r.x, r.y) for r in rows], sum(r.cost for r in rows), sum(r.scatter for r in rows)
+        far_x="max_by(x, cost)",
+        far_y="max_by(y, cost)",
+    )).collect())
