@@ -21,7 +21,7 @@ from zonetag.operators.copies import count_copies
 from zonetag.operators.smoothing import SmoothField
 from zonetag.plans.book import Book
 from zonetag.session import materialize, work_folder
-from zonetag.sources.folders import store_table
+from zonetag.sources.folders import entries, store_table
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def loss_probability_model(
 ) -> DataFrame:
     """Train a logistic model of fire losses on tags and building facts, and score every location.
 
-    The model is saved as ``model`` in the output folder, where there must not be one yet.
+    The model is saved as ``model`` in the output folder, in place of an earlier one.
     """
     book, output = Book(spark, data_dir), output or work_folder(spark, "loss-model")
     role = f"""CASE WHEN had_loss IS NULL THEN 'unlabelled'
@@ -102,6 +102,8 @@ def loss_probability_model(
 
 def train_loss_model(labelled: DataFrame, folder: str) -> None:
     """Fit ``had_loss`` and save the model. Rows with equal facts are fitted as one."""
+    if foreign := set(entries(labelled.sparkSession, folder)) - {"metadata", "stages"}:
+        raise ValueError(f"{folder} holds {min(foreign)}, which is no earlier model; not replacing it")
     # Half a loss and half a non-loss without any facts keep the fit defined on one-sided input.
     prior = labelled.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)")
     cases = (
@@ -112,7 +114,7 @@ def train_loss_model(labelled: DataFrame, folder: str) -> None:
     )
     hasher = FeatureHasher(inputCols=list(_LOSS_FEATURES), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
-    Pipeline(stages=[hasher, regression]).fit(materialize(cases)).save(folder)
+    Pipeline(stages=[hasher, regression]).fit(materialize(cases)).write().overwrite().save(folder)
 
 
 def score_losses(tagged: DataFrame, folder: str) -> DataFrame:
