@@ -11,7 +11,9 @@ from tests.model import made_up
 from tests.model.made_up import point, square
 from zonetag import cli
 from zonetag.catalog import JOBS
+from zonetag.plans.deliveries import tag_files_by_cell
 from zonetag.plans.file_job import BadLineError, FileJob
+from zonetag.plans.tagging import tag_points_by_cell
 from zonetag.sources.text import read_numbered_lines
 
 # Over the extent from (0 0) to (10 10), three partitions give 2 by 2 cells; the map misses one.
@@ -90,16 +92,45 @@ def test_keeping_all_accounts_for_every_line(spark, job_with_bad_line):
         ("fine", ""), ("nowhere", ""), ("on a line", "Low"), ("origin", ""), ("overlap", "High"),
         ("unmapped", ""),
     ]
-    quarantine = spark.read.parquet(f"{job.output}_quarantine").select("file_name", "reason")
-    assert_rows(quarantine, [("book", "wrong_kind"), ("late", "bad_geometry")])
+    quarantine = spark.read.parquet(f"{job.output}_quarantine").select("file_name", "line_no", "reason")
+    assert_rows(quarantine, [("book", 5, "wrong_kind"), ("late", 2, "bad_geometry")])
 
 
 def test_a_strict_run_names_the_fault_and_writes_nothing(spark, job_with_bad_line):
-    with pytest.raises(BadLineError, match="bad_geometry in poi file late"):
+    with pytest.raises(BadLineError, match="bad_geometry in poi file late, line 2:"):
         job_with_bad_line.tag_by_cell(spark)
     assert not Path(job_with_bad_line.output).exists()
 
 
+def test_a_refused_run_leaves_no_earlier_result_looking_complete(spark, job):
+    job.tag_by_cell(spark)
+    earlier = labels(job.output)
+    folder_with(Path(job.reference_data), sheet=[*MAP, "a made-up stray line"])
+    with pytest.raises(BadLineError, match="too_few_fields in boundary file sheet, line 3:"):
+        job.tag_by_cell(spark)
+    assert not Path(job.output, "_SUCCESS").exists()
+
+    folder_with(Path(job.reference_data), sheet=MAP)
+    job.tag_by_cell(spark)
+    assert [path.name for path in Path(job.output).glob("_*")] == ["_SUCCESS"] and labels(job.output) == earlier
+
+
+def test_the_table_job_gives_the_rows_of_the_file_job(spark, job, tmp_path):
+    places = [*enumerate(PLACES.values()), (3, PLACES["overlap"])]
+    folder_with(Path(job.input), book=[location(str(no), wkt) for no, wkt in places])
+    job.tag_by_cell(spark)
+    fields = [line.replace('"', "").split("\t") for line in sorted(MAP)]
+    tables = made_up.write_tables(tmp_path, {
+        "pois": [{"poi_id": no, "wkt": wkt} for no, wkt in places],
+        "boundaries": [{"boundary_id": no, "risk_label": row[0], "wkt": row[2]} for no, row in enumerate(fields)],
+    })
+    tagged = tag_points_by_cell(spark, tables, job.partitions)
+    assert_rows(tagged.selectExpr("string(poi_id)", "risk_label"), labels(job.output))
+    assert_rows(
+        tagged, [(0, 0, None, ""), (2, 0, 1, "Low"), (2, 2, 1, "Low"), *[(3, 0, 0, "High")] * 2, (4, 0, 1, "Low")]
+    )
+
+
 def test_input_without_an_envelope_is_refused(spark, job):
     folder_with(Path(job.input), book=[location("nowhere", "POINT EMPTY")])
     with pytest.raises(ValueError, match="no row has an envelope"):
@@ -108,10 +139,13 @@ def test_input_without_an_envelope_is_refused(spark, job):
 
 def test_neither_input_nor_foreign_files_are_replaced(spark, job, tmp_path):
     other = folder_with(tmp_path / "other", notes=["keep me"])
-    for output, complaint in [(job.input, "overlaps"), (str(tmp_path), "overlaps"), (other, "notes")]:
+    table = str(tmp_path / "claims")
+    spark.sql("SELECT 1 AS claim, 2024 AS year").write.partitionBy("year").parquet(table)
+    for output, complaint in [(job.input, "overlaps"), (str(tmp_path), "overlaps"), (other, "notes"), (table, "year")]:
         with pytest.raises(ValueError, match=complaint):
             replace(job, output=output).tag_by_cell(spark)
     assert Path(other, "notes").exists() and Path(job.input, "book").exists()
+    assert Path(table, "_SUCCESS").exists() and spark.read.parquet(table).count() == 1
 
 
 def test_check_command_lists_refused_files(spark, job_with_bad_line, capsys):
@@ -119,6 +153,19 @@ def test_check_command_lists_refused_files(spark, job_with_bad_line, capsys):
     assert capsys.readouterr().out == "poi file late, line 2: bad_geometry (1 of 2 lines are bad)\n"
 
 
+def test_check_command_takes_the_field_options(spark, job, capsys):
+    folder_with(Path(job.input), book=[point(1, 1)])
+    assert cli.main(["check", *arguments(job), "--location-geometry", "0"]) == 0
+    assert capsys.readouterr().out == ""
+
+
+def test_restored_files_keep_their_line_numbers_beside_the_output(spark, tmp_path):
+    texts = {no: location("fine", point(no, no)) for no in range(50, 0, -1)} | {7: "a made-up stray line"}
+    lines = [{"file_name": "book", "line_no": no, "line_text": text} for no, text in texts.items()]
+    tag_files_by_cell(spark, made_up.write_tables(tmp_path, {"poi_lines": lines}), str(tmp_path / "tagged"))
+    assert_rows(spark.read.parquet(f"{tmp_path}/tagged_quarantine").select("line_no"), [(7,)])
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "200"})
     folder = folder_with(tmp_path, **{"a b%.txt": range(1, 301), "c": range(1, 4)})

@@ -9,9 +9,7 @@ from zonetag.catalog import JOBS
 from zonetag.plans import plain_sql
 from zonetag.sources.tables import SCHEMAS
 
-WITHOUT_A_MODEL = [
-    "tag_points_by_cell", "stacked_positions", "map_coverage_by_district", "loss_share_by_label",
-]
+WITHOUT_A_MODEL = ["stacked_positions", "map_coverage_by_district", "loss_share_by_label"]
 WITH_A_MODEL = [name for name in JOBS if hasattr(plain_sql, name.upper()) and name not in WITHOUT_A_MODEL]
 
 

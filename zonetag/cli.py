@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from zonetag.catalog import JOBS, STREAMS
-from zonetag.operators.lines import BOUNDARY_LINES, POI_LINES
+from zonetag.operators.lines import BOUNDARY_LINES, POI_LINES, LineLayout
 from zonetag.plans.book import Book
 from zonetag.plans.deliveries import check_lines
 from zonetag.plans.file_job import FileJob
@@ -41,8 +41,7 @@ def tag(options: argparse.Namespace) -> None:
         options.output,
         options.partitions,
         options.quarantine,
-        replace(POI_LINES, geometry_field=options.location_geometry),
-        replace(BOUNDARY_LINES, geometry_field=options.boundary_geometry, label_field=options.label),
+        *_layouts(options),
     )
     tag_files = job.tag_keeping_all if options.keep_all else job.tag_by_cell
     tag_files(build_session("zonetag tag"))
@@ -53,7 +52,7 @@ def check(options: argparse.Namespace) -> int:
     spark = build_session("zonetag check")
     sides = (read_numbered_lines(spark, path) for path in (options.input, options.referenceData))
     status = 0
-    for file in check_lines(*sides).where("NOT accepted").toLocalIterator():
+    for file in check_lines(*sides, _layouts(options)).where("NOT accepted").toLocalIterator():
         place = f"{file.side} file {file.file_name}, line {file.first_bad_line}"
         print(f"{place}: {file.first_fault} ({file.bad_lines} of {file.line_count} lines are bad)")
         status = 1
@@ -100,17 +99,17 @@ def _parser() -> argparse.ArgumentParser:
     for add in (options_of[tag], options_of[check]):
         add("--input", "-input", required=True, help="folder of location files")
         add("--referenceData", "-referenceData", required=True, help="folder of boundary files")
+        for name, default in [
+            ("--location-geometry", POI_LINES.geometry_field),
+            ("--boundary-geometry", BOUNDARY_LINES.geometry_field),
+            ("--label", BOUNDARY_LINES.label_field),
+        ]:
+            add(name, type=int, default=default, metavar="FIELD", help="from 0; by default %(default)s")
     add = options_of[tag]
     add("--output", "-output", required=True, help="folder for the lines; replaces earlier ones")
     add("--partitions", "-partitions", required=True, type=int, help="about how many grid cells")
     add("--keep-all", action="store_true", help="write every point once, whatever the grid")
     add("--quarantine", help="set bad lines aside in this folder instead of stopping")
-    for name, default in [
-        ("--location-geometry", POI_LINES.geometry_field),
-        ("--boundary-geometry", BOUNDARY_LINES.geometry_field),
-        ("--label", BOUNDARY_LINES.label_field),
-    ]:
-        add(name, type=int, default=default, metavar="FIELD", help="from 0; by default %(default)s")
 
     for add in (options_of[run], options_of[watch]):
         add("--tables", required=True, help="folder of the input tables")
@@ -127,6 +126,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _layouts(options: argparse.Namespace) -> tuple[LineLayout, LineLayout]:
+    return (
+        replace(POI_LINES, geometry_field=options.location_geometry),
+        replace(BOUNDARY_LINES, geometry_field=options.boundary_geometry, label_field=options.label),
+    )
+
+
 def _setting(text: str) -> tuple[str, object]:
     """Split ``NAME=VALUE``. The value is a Python literal if it can be read as one, else text."""
     name, value = text.split("=", 1)

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from zonetag.functions import delimited
-from zonetag.operators.columns import bind, named
+from zonetag.operators.columns import bind, named, other_columns
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.geometry import IS_AREA, IS_EMPTY, IS_POINT, with_envelope
+from zonetag.operators.geometry import IS_AREA, IS_EMPTY, IS_POINT, as_points, with_envelope
+from zonetag.operators.grid import Grid
+from zonetag.operators.shapes import tag_shapes
 
 
 @dataclass(frozen=True)
@@ -82,10 +84,30 @@ def label_index(boundaries: DataFrame) -> AreaIndex:
 def tag_point_lines(lines: DataFrame, index: AreaIndex, *columns: str) -> DataFrame:
     """Tag materialized rows of ``sort_out`` that hold a point or nothing.
 
-    The result has the given columns, ``payload``, ``x``, ``y`` and ``risk_label``, '' for no match.
+    The result has the given columns, ``payload`` and ``risk_label``, '' for no match.
     """
-    points = lines.selectExpr("line_id", *columns, "payload", "box.minx AS x", "box.miny AS y")
-    return index.tag(points, unique=True).drop("line_id", "area").fillna("", "risk_label")
+    tagged = _with_tags(lines, _point_tags(lines, index))
+    return tagged.select(*columns, "payload", "risk_label").fillna("", "risk_label")
+
+
+def tag_by_cell(rows: DataFrame, index: AreaIndex, grid: Grid, boundaries: DataFrame) -> DataFrame:
+    """Tag geometry of every kind, once per ``cell_id`` that it shares with the ``box`` of some boundary.
+
+    The rows are materialized, and have the ``line_id``, ``kind``, ``box`` and ``wkt`` of ``sort_out``.
+    """
+    shapes = tag_shapes(rows.where(f"NOT {IS_POINT}").select("line_id", "wkt"), "line_id", index)
+    tagged = _with_tags(rows.drop("kind", "wkt"), _point_tags(rows, index).unionByName(shapes.drop("kind", "box")))
+    return grid.join_cells(grid.copy_to_cells(tagged), grid.occupied(boundaries), "left_semi")
+
+
+def _point_tags(rows: DataFrame, index: AreaIndex) -> DataFrame:
+    return index.tag(as_points(rows, "line_id"), unique=True).drop("x", "y")
+
+
+def _with_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """Only numbers went through the spatial join; the rest of each row is attached here, once."""
+    matched = tags.dropna(how="all", subset=other_columns(tags, "line_id"))
+    return rows.join(matched.hint("merge"), "line_id", "left")
 
 
 def file_report(parsed: DataFrame) -> DataFrame:

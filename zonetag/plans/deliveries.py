@@ -19,7 +19,7 @@ _LAYOUTS = (POI_LINES, BOUNDARY_LINES)
 def tag_files_by_cell(
     spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = PARTITIONS
 ) -> DataFrame:
-    """Restore the archived files and tag them cell by cell, setting bad lines aside."""
+    """Restore the archived files and tag them cell by cell, with bad lines in ``OUTPUT_quarantine``."""
     return _split_off_label(_job_on_archive(spark, data_dir, output, partitions).tag_by_cell(spark))
 
 
@@ -37,11 +37,13 @@ def check_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_lines(tables.read("poi_lines"), tables.read("boundary_lines"))
 
 
-def check_lines(poi_lines: DataFrame, boundary_lines: DataFrame) -> DataFrame:
+def check_lines(
+    poi_lines: DataFrame, boundary_lines: DataFrame, layouts: tuple[LineLayout, LineLayout] = _LAYOUTS
+) -> DataFrame:
     """The ``file_report`` of both sides' numbered lines."""
     pois, boundaries = (
         file_report(parse_lines(lines, layout)).selectExpr(f"'{layout.side}' AS side", "*")
-        for lines, layout in zip((poi_lines, boundary_lines), _LAYOUTS)
+        for lines, layout in zip((poi_lines, boundary_lines), layouts)
     )
     return pois.union(boundaries)
 
@@ -94,12 +96,13 @@ def _parsed(spark: SparkSession, data_dir: str, layout: LineLayout) -> DataFrame
 
 def _job_on_archive(spark: SparkSession, data_dir: str, output: str | None, partitions: int) -> FileJob:
     folder = work_folder(spark, "file-job")
+    output = (output or f"{folder}/tagged").rstrip("/")
     job = FileJob(
         input=f"{folder}/poi_files",
         reference_data=f"{folder}/boundary_files",
-        output=output or f"{folder}/tagged",
+        output=output,
         partitions=partitions,
-        quarantine=f"{folder}/quarantine",
+        quarantine=f"{output}_quarantine",
     )
     tables = Tables(spark, data_dir)
     deliver_files(tables.read("poi_lines"), job.input)

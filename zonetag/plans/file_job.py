@@ -11,8 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import POINT, Extent
-from zonetag.operators.geometry import IS_POINT
+from zonetag.functions.planar import Extent
 from zonetag.operators.grid import Grid, check_partitions, materialize_with_extent, outline_text
 from zonetag.operators.lines import (
     BOUNDARY_LINES,
@@ -21,13 +20,13 @@ from zonetag.operators.lines import (
     label_index,
     refused,
     sort_out,
+    tag_by_cell,
     tag_point_lines,
 )
-from zonetag.operators.shapes import tag_shapes
 from zonetag.plans.grids import grid_drawings
 from zonetag.session import materialize
-from zonetag.sources.folders import check_apart, check_replaceable, store_table
-from zonetag.sources.text import read_lines, write_lines
+from zonetag.sources.folders import check_apart, check_replaceable, mark_outdated, store_table
+from zonetag.sources.text import read_lines, with_line_numbers, write_lines
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +60,7 @@ class FileJob:
 
         So a point on a cell line comes twice and one far from all boundaries not at all. Geometry
         of every kind is tagged. Without a ``quarantine``, a bad line stops the run before anything
-        is written.
+        is written, and an earlier result is then no longer marked as complete.
         """
         pois, extent, boundaries = self._read(spark, "fault", "fault", self.quarantine)
         grid = Grid.over(extent, self.partitions)
@@ -70,12 +69,7 @@ class FileJob:
             for stage, cell_count, outline in grid_drawings(grid, pois).collect():
                 log.info("Grid, %s cells (%d): %s", stage, cell_count, outline)
 
-        index = label_index(boundaries)
-        points = tag_point_lines(pois.where(IS_POINT), index)
-        others = pois.where("wkt IS NOT NULL").select("line_id", "payload", "wkt")
-        shapes = tag_shapes(others, "line_id", index).select("payload", "risk_label", "box")
-        tagged = shapes.union(points.selectExpr("payload", "risk_label", POINT.box.struct()))
-        copies = grid.join_cells(grid.copy_to_cells(tagged), grid.occupied(boundaries), "left_semi")
+        copies = tag_by_cell(pois.where("reason IS NULL"), label_index(boundaries), grid, boundaries)
         return write_lines(copies, _OUTPUT_LINE, self.output)
 
     def tag_keeping_all(self, spark: SparkSession) -> DataFrame:
@@ -95,17 +89,20 @@ class FileJob:
         """Parse both folders once, and set their refused lines aside or stop at them."""
         outputs = [self.output, *filter(None, [quarantine])]
         check_apart(spark, outputs, [self.input, self.reference_data])
-        check_replaceable(spark, self.output)
+        for folder in outputs:
+            check_replaceable(spark, folder)
+        for folder in outputs:
+            mark_outdated(spark, folder)
         pois, extent = materialize_with_extent(
             sort_out(read_lines(spark, self.input), self.poi_layout, poi_reason)
         )
         boundaries = materialize(
             sort_out(read_lines(spark, self.reference_data), self.boundary_layout, boundary_reason)
         )
-        set_aside = refused(pois).union(refused(boundaries))
+        set_aside = refused(with_line_numbers(pois)).union(refused(with_line_numbers(boundaries)))
         if quarantine:
             store_table(set_aside.hint("rebalance"), quarantine)
-        elif bad := set_aside.first():
-            where = f"{bad.side} file {bad.file_name}"
+        elif bad := set_aside.orderBy("side", "file_name", "line_no").first():
+            where = f"{bad.side} file {bad.file_name}, line {bad.line_no}"
             raise BadLineError(f"{bad.reason} in {where}: {bad.line_text!r:.200}")
         return pois, extent, boundaries

@@ -144,10 +144,6 @@ TAG_POINTS = f"""{_VIEWS}
 TAG_POINTS_ALL_MATCHES = f"""{_VIEWS}
     SELECT *, count(*) OVER (PARTITION BY poi_id) AS match_count FROM boundaries_matches"""
 
-TAG_POINTS_BY_CELL = f"""{_VIEWS}
-    SELECT DISTINCT poi_id, cell_id, boundary_id, risk_label
-    FROM boundaries_tags JOIN poi_cells USING (poi_id) SEMI JOIN map_cells USING (cell_id)"""
-
 EXPOSURE_BY_LABEL = f"""{_VIEWS}
     SELECT (2 - grouping(risk_label) - grouping(occupancy))::int AS group_level, risk_label, occupancy,
         count(*) AS poi_count, coalesce(sum(value), 0)::bigint AS total_value

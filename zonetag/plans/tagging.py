@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonetag.functions.planar import BOX, INSIDE, POINT, Box, placement_name
+from zonetag.functions.planar import BOX, INSIDE, Box, placement_name
 from zonetag.operators import shapes
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.copies import count_copies
-from zonetag.operators.geometry import with_point
+from zonetag.operators.geometry import IS_POINT, with_envelope, with_point
+from zonetag.operators.grid import Grid, materialize_with_extent
+from zonetag.operators.lines import tag_by_cell
 from zonetag.plans.book import LABEL, PARTITIONS, Book
 from zonetag.session import work_folder
 from zonetag.sources.folders import store_table
@@ -31,16 +33,16 @@ def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_points_by_cell(
     spark: SparkSession, data_dir: str, partitions: int = PARTITIONS
 ) -> DataFrame:
-    """Tag each point once per grid cell that it shares with some boundary, as the file job does.
+    """Tag each location row once per grid cell that it shares with some boundary, as the file job does.
 
-    So a point on a cell line comes twice, and one whose cells hold no boundary not at all.
+    Repeats stay, and geometry of every kind is tagged. A point on a cell line comes twice, and one
+    whose cells hold no boundary not at all.
     """
     book = Book(spark, data_dir)
-    grid, points = book.gridded_points(partitions, "poi_id")
-    index = book.tag_index()
-    tagged = index.tag(points).selectExpr("*", f"{POINT.box.struct()} AS box")
-    mapped = grid.occupied(book.envelopes("boundaries"))
-    copies = grid.join_cells(grid.copy_to_cells(tagged), mapped, "left_semi")
+    rows, extent = materialize_with_extent(with_envelope(book.read("pois", "poi_id", "wkt")).selectExpr(
+        "poi_id", "kind", "box", f"IF({IS_POINT}, NULL, wkt) AS wkt", "monotonically_increasing_id() AS line_id"
+    ))
+    copies = tag_by_cell(rows, book.tag_index(), Grid.over(extent, partitions), book.envelopes("boundaries"))
     return copies.selectExpr("poi_id", "cell_id", "boundary_id", LABEL)
 
 

@@ -1,13 +1,14 @@
-"""Looking at folders on any file system that Spark can read. Nothing here changes one."""
+"""Folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|\..*\.crc|_SUCCESS|_temporary|\.spark-staging.*|\w+=.*")
+_OUTDATED = "_OUTDATED"
+_PART_OF_A_RESULT = re.compile(rf"part-.*|\..*\.crc|_SUCCESS|{_OUTDATED}|_temporary|\.spark-staging.*")
 
 
 def _open(spark: SparkSession, path: str):
@@ -47,17 +48,28 @@ def check_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[st
         taken.append(output)
 
 
-def check_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that holds anything but the whole or partial result of an earlier write."""
-    foreign = [name for name in entries(spark, folder) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+def mark_outdated(spark: SparkSession, folder: str) -> None:
+    """Make an earlier result stop looking complete. Its files stay until a new result replaces them."""
+    file_system, marker = _open(spark, f"{folder}/_SUCCESS")
+    if file_system.exists(marker) and not file_system.rename(marker, _open(spark, f"{folder}/{_OUTDATED}")[1]):
+        raise OSError(f"cannot mark {folder} as outdated")
+
+
+def check_replaceable(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse a folder that holds anything but the whole or partial result of an earlier such write."""
+    own_partitions = tuple(f"{column}=" for column in partition_by[:1])
+    foreign = [
+        name for name in entries(spark, folder)
+        if not (_PART_OF_A_RESULT.fullmatch(name) or name.startswith(own_partitions))
+    ]
     if foreign:
         raise ValueError(f"{folder} holds {foreign[0]}, which is no earlier result; not replacing it")
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer to ``folder`` that takes the place of an earlier result and marks its success."""
-    check_replaceable(rows.sparkSession, folder)
-    return rows.write.mode("overwrite").options(
+    check_replaceable(rows.sparkSession, folder, partition_by)
+    return rows.write.mode("overwrite").partitionBy(list(partition_by)).options(
         path=folder, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
         partitionOverwriteMode="static",
     )
@@ -65,5 +77,5 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 
 def store_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read back."""
-    replacing(rows, folder).partitionBy(list(partition_by)).format("parquet").save()
+    replacing(rows, folder, partition_by).format("parquet").save()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
