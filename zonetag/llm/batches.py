@@ -59,3 +59,14 @@ def from_binary(values: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> tu
     ends = np.frombuffer(ends, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
     numbers = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(dtype)
     return numbers, (ends - ends[0]) // numbers.itemsize
+
+
+def end_each_with(mark: int, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Append a mark to each stretch between two offsets: the new numbers and offsets."""
+    return np.insert(numbers, offsets[1:], mark), offsets + np.arange(len(offsets))
+
+
+def split_after(mark: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``end_each_with``, if the mark occurs nowhere else."""
+    ends = np.flatnonzero(numbers == mark)
+    return np.delete(numbers, ends), np.append(0, ends - np.arange(len(ends)))

@@ -31,7 +31,7 @@ from sentencepiece import SentencePieceProcessor
 
 from zonetag.kernels.lists import as_lists, offsets_from, offsets_of, run_offsets
 from zonetag.llm import varbyte
-from zonetag.llm.batches import as_binary, each_text, from_binary, lots
+from zonetag.llm.batches import as_binary, each_text, end_each_with, from_binary, lots, split_after
 from zonetag.llm.frames import Batches, in_small_batches, map_batches, parts_of, stream_past, texts_by_id
 from zonetag.session import task_count
 
@@ -40,9 +40,12 @@ MARKER = "▁"
 # Appended to a model file, this protocol-buffer field turns its normalizer off: no character map,
 # no added prefix and no removal of white space.
 _NORMALIZER_OFF = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
+# This byte occurs in no UTF-8 text, so it can end each chunk of a request.
+_END_OF_CHUNK = 0xFF
 _SLICE_BYTES = 1 << 20
 _CHUNKS_PER_CALL = 4096
 _BUCKETS_PER_TASK = 2
+_LAYOUT = "block bigint, asked binary, doc_ids array<bigint>, counts array<binary>, slots array<binary>"
 
 
 def encode(
@@ -64,12 +67,10 @@ def encode(
 
     # The blocks are formed twice rather than stored. The full order makes them the same each time.
     in_order = texts.sortWithinPartitions("doc_id", "text")
-    layouts = map_batches(in_order, table.layouts, "block bigint, doc_ids array<bigint>, counts binary, slots binary")
-    requests = map_batches(
-        in_order, table.requests, "bucket bigint, block bigint, slots binary, counts binary, chunks binary"
-    )
+    layouts = map_batches(in_order, table.layouts, _LAYOUT)
+    requests = map_batches(in_order, table.requests, "block bigint, bucket bigint, chunks binary")
     answers = requests.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
-        lambda asked: table.answer(asked), "block bigint, slots binary, counts binary, ids binary"
+        lambda asked: table.answer(asked), "block bigint, bucket bigint, ids binary"
     )
     return stream_past(answers, layouts, "block", table.fill_in, "doc_id bigint, ids array<int>")
 
@@ -127,31 +128,36 @@ class _Slice:
 class _Block:
     """Slices under a ``key`` made from their content, with their distinct ``chunks``.
 
-    For each slice, ``slots`` says where its own distinct chunks are among those. Frequent chunks have
-    low slots, which take few bytes.
+    The chunks are in the order of their ``buckets``, and ``asked`` has the slot of each. Frequent chunks
+    have low slots, which take few bytes. ``slots`` has those of each slice's own distinct chunks.
     """
 
     key: int
     chunks: pa.BinaryArray
+    buckets: np.ndarray
+    asked: np.ndarray
     slices: Sequence[_Slice]
     slots: list[np.ndarray]
 
     @classmethod
-    def of(cls, slices: Sequence[_Slice]) -> _Block:
+    def of(cls, slices: Sequence[_Slice], bucket_count: int) -> _Block:
         numbered = pa.chunked_array([each.chunks.dictionary for each in slices]).dictionary_encode().combine_chunks()
         ends = np.cumsum([len(each.chunks.dictionary) for each in slices])
         numbers, uses = np.split(numbered.indices.to_numpy(), ends[:-1]), np.zeros(len(numbered.dictionary), int)
         for own, each in zip(numbers, slices):
             uses[own] += np.bincount(each.chunks.indices.to_numpy())
-        by_use = np.argsort(-uses, kind="stable")
-        slot_of = np.argsort(by_use).astype(np.uint32)
+        slot_of = np.argsort(np.argsort(-uses, kind="stable")).astype(np.uint32)
+        hashes = (xxhash.xxh32_intdigest(chunk) for chunk in each_text(numbered.dictionary))
+        buckets = np.fromiter(hashes, np.int64) % bucket_count
+        order = np.argsort(buckets, kind="stable")
         key = xxhash.xxh3_64_intdigest(b"".join(each.digest for each in slices)) - 2**63
-        return cls(key, numbered.dictionary.take(by_use), slices, [slot_of.take(own) for own in numbers])
+        slots = [slot_of.take(own) for own in numbers]
+        return cls(key, numbered.dictionary.take(order), buckets[order], slot_of[order], slices, slots)
 
 
 @dataclass
 class _ChunkTable:
-    """What tasks do in the four steps. Lists of numbers travel in ``varbyte`` coding."""
+    """What tasks do in the four steps. The numbers of a layout travel in ``varbyte`` coding."""
 
     model: bytes
     end_id: int | None
@@ -166,79 +172,68 @@ class _ChunkTable:
     def segmenter(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.model + _NORMALIZER_OFF)
 
+    @functools.cached_property
+    def id_type(self) -> np.iinfo:
+        """The narrowest type for ids whose greatest value is free to end those of a chunk."""
+        return np.iinfo(np.min_scalar_type(self.segmenter.get_piece_size()))
+
     def _blocks(self, documents: Batches) -> Iterator[_Block]:
         slice_bytes = min(_SLICE_BYTES, self.block_bytes)
         slices = (_Slice.of(lot, self.normalizer) for lot in lots(documents, "text", slice_bytes))
-        return map(_Block.of, itertools.batched(slices, self.block_bytes // slice_bytes))
+        return (_Block.of(some, self.buckets) for some in itertools.batched(slices, self.block_bytes // slice_bytes))
 
     def layouts(self, documents: Batches) -> Batches:
+        """One row per block: the slots in the order in which they were asked for, and its texts as slots."""
         for block in self._blocks(documents):
-            for each, slots in zip(block.slices, block.slots):
-                yield pa.record_batch(
-                    {
-                        "block": [block.key],
-                        "doc_ids": as_lists(each.doc_ids, np.array([0, len(each.doc_ids)])),
-                        "counts": [varbyte.encode(each.counts)],
-                        "slots": [varbyte.encode(slots.take(each.chunks.indices.to_numpy()))],
-                    }
-                )
+            doc_ids = pa.concat_arrays([each.doc_ids for each in block.slices])
+            texts = (slots.take(each.chunks.indices.to_numpy()) for each, slots in zip(block.slices, block.slots))
+            yield pa.record_batch(
+                {
+                    "block": [block.key],
+                    "asked": [varbyte.encode(block.asked)],
+                    "doc_ids": as_lists(doc_ids, np.array([0, len(doc_ids)])),
+                    "counts": [[varbyte.encode(each.counts) for each in block.slices]],
+                    "slots": [list(map(varbyte.encode, texts))],
+                }
+            )
 
     def requests(self, documents: Batches) -> Batches:
-        """One row per block and bucket. A block without chunks sends an empty one, to get an answer."""
+        """One row per block and bucket."""
         for block in self._blocks(documents):
-            hashes = map(xxhash.xxh32_intdigest, block.chunks.to_numpy(zero_copy_only=False))
-            buckets = np.fromiter(hashes, np.int64) % self.buckets
-            by_bucket = np.argsort(buckets, kind="stable")
-            rows = []
-            for slots in np.split(by_bucket, run_offsets(buckets[by_bucket])[1:-1]):
-                data, offsets = from_binary(block.chunks.take(slots), np.uint8)
-                rows.append(
-                    {
-                        "bucket": buckets[slots[0]] if len(slots) else 0,
-                        "block": block.key,
-                        "slots": varbyte.encode(np.diff(slots, prepend=0)),
-                        "counts": varbyte.encode(np.diff(offsets)),
-                        "chunks": data.tobytes(),
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows)
+            data, offsets = end_each_with(_END_OF_CHUNK, *from_binary(block.chunks, np.uint8))
+            rows = run_offsets(block.buckets)
+            buckets, chunks = block.buckets[rows[:-1]], as_binary(data, offsets[rows])
+            yield pa.record_batch({"block": np.full(len(buckets), block.key), "bucket": buckets, "chunks": chunks})
 
     def answer(self, requests: pa.Table) -> pa.Table:
         """Segment the distinct chunks of one bucket, and give each request the ids of its own."""
-        lengths = _decode_each(requests["counts"])
-        data, _ = from_binary(requests["chunks"], np.uint8)
-        numbered = as_binary(data, offsets_from(np.concatenate(lengths))).dictionary_encode()
-        calls = itertools.batched(each_text(numbered.dictionary.cast(pa.string())), _CHUNKS_PER_CALL)
+        data, request_offsets = from_binary(requests["chunks"], np.uint8)
+        rows = np.searchsorted(np.flatnonzero(data == _END_OF_CHUNK), request_offsets)
+        numbered = as_binary(*split_after(_END_OF_CHUNK, data)).view(pa.string()).dictionary_encode()
+        calls = itertools.batched(each_text(numbered.dictionary), _CHUNKS_PER_CALL)
         segmented = (self.segmenter.encode(list(chunks), num_threads=1) for chunks in calls)
-        table = pa.chunked_array(segmented, pa.list_(pa.int32())).combine_chunks()
-        counts, ids = [], []
-        for first, end in itertools.pairwise(offsets_from([len(each) for each in lengths])):
-            found = table.take(numbered.indices[first:end])
-            counts.append(varbyte.encode(found.value_lengths().to_numpy()))
-            ids.append(varbyte.encode(found.flatten().to_numpy()))
-        return pa.table({"block": requests["block"], "slots": requests["slots"], "counts": counts, "ids": ids})
+        found = pa.chunked_array(segmented, pa.list_(pa.int32())).combine_chunks().take(numbered.indices)
+        ids = found.flatten().to_numpy().astype(self.id_type.dtype)
+        ids, offsets = end_each_with(self.id_type.max, ids, offsets_of(found))
+        return requests.drop_columns("chunks").append_column("ids", as_binary(ids, offsets[rows]))
 
     def fill_in(self, answers: pa.Table, layouts: Batches) -> Batches:
         """Replace the slots in the texts of one block by the ids that the buckets sent."""
-        if not len(answers):
-            raise RuntimeError("the documents changed between two readings")
-        slots = np.concatenate([np.cumsum(steps) for steps in _decode_each(answers["slots"])])
-        offsets = offsets_from(np.concatenate(_decode_each(answers["counts"])))
-        # Blocks of the very same rows share a key, and each of them was answered.
-        _, firsts = np.unique(slots, return_index=True)
-        by_slot = as_lists(np.concatenate(_decode_each(answers["ids"])), offsets).take(firsts)
-        for batch in layouts:
-            for doc_ids, counts, slots in zip(batch["doc_ids"], batch["counts"], batch["slots"]):
-                found = by_slot.take(varbyte.decode(slots.as_py()))
-                ids = found.flatten().to_numpy()
-                offsets = offsets_of(found)[offsets_from(varbyte.decode(counts.as_py()).view(np.int32))]
+        # This sorts the buckets, and takes each once: blocks of the very same rows share a key.
+        _, firsts = np.unique(answers["bucket"].to_numpy(), return_index=True)
+        ids, _ = from_binary(answers["ids"].take(firsts), self.id_type.dtype)
+        table = as_lists(*split_after(self.id_type.max, ids))
+        for layout in itertools.chain.from_iterable(batch.to_struct_array() for batch in layouts):
+            row_of_slot, doc_ids = np.argsort(varbyte.decode(layout["asked"].as_py())), layout["doc_ids"].values
+            if len(row_of_slot) != len(table):
+                raise RuntimeError("the documents changed between two readings")
+            for counts, slots in zip(layout["counts"].as_py(), layout["slots"].as_py()):
+                found, counts = table.take(row_of_slot.take(varbyte.decode(slots))), varbyte.decode(counts)
+                ids, offsets = found.flatten().to_numpy(), offsets_of(found)[offsets_from(counts.astype(np.int64))]
                 if self.end_id is not None:
-                    ids, offsets = np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-                yield pa.record_batch({"doc_id": doc_ids.values, "ids": as_lists(ids, offsets)})
-
-
-def _decode_each(coded: pa.ChunkedArray) -> list[np.ndarray]:
-    return [varbyte.decode(value).view(np.int32) for value in coded.to_pylist()]
+                    ids, offsets = end_each_with(self.end_id, ids, offsets)
+                own, doc_ids = doc_ids[: len(counts)], doc_ids[len(counts) :]
+                yield pa.record_batch({"doc_id": own, "ids": as_lists(ids.astype(np.int32), offsets)})
 
 
 @dataclass

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from zonetag.kernels.lists import as_lists, offsets_from, offsets_of
-from zonetag.llm.batches import as_binary, each_text, from_binary, lots
+from zonetag.llm.batches import as_binary, each_text, end_each_with, from_binary, lots, split_after
 
 _LOT_BYTES = 4 << 20
 _MOST_TABLE_BYTES = 48 << 20
@@ -48,8 +48,7 @@ class TokenizerFile:
         encoder = None
         for lot in lots(batches, "text", _LOT_BYTES):
             encoder = encoder or Encoder(self.load())
-            ids, offsets = encoder.encode(lot["text"].combine_chunks())
-            yield lot, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            yield lot, *end_each_with(end_id, *encoder.encode(lot["text"].combine_chunks()))
 
 
 class Encoder:
@@ -103,10 +102,9 @@ class Encoder:
     def _by_separators(self, words: Sequence[str]) -> pa.ListArray:
         """Encode words in one call, each followed by a separator, unless one of them has its id."""
         if len(self.separator) == 1:
-            ids = self._ids_of(f" {_SEPARATOR} ".join([*words, ""]))
-            ends = np.flatnonzero(ids == self.separator[0])
-            if len(ends) == len(words):
-                return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+            ids, offsets = split_after(self.separator[0], self._ids_of(f" {_SEPARATOR} ".join([*words, ""])))
+            if len(offsets) == len(words) + 1:
+                return as_lists(ids, offsets)
         return self._one_by_one(words)
 
     def _one_by_one(self, texts: Iterable[str]) -> pa.ListArray:
