@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonetag.llm.frames import texts_by_id
+from zonetag.operators.lookup import look_up
 from zonetag.session import materialize
 
 _LEAST_TEXTS_IN_BUDGET = 16
@@ -22,7 +23,7 @@ def draw_examples(documents: DataFrame, labels: DataFrame, max_rows: int, max_by
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label").where("label IN (0, 1)")
     texts = texts_by_id(documents)
-    known = known.distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
+    known = materialize(look_up(texts.select("doc_id"), known.distinct(), ["doc_id"]).distinct())
     totals = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
 
     # Thinning by a hash first keeps what the tasks send close to the size of the sample.
