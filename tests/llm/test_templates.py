@@ -79,6 +79,16 @@ def test_a_class_whose_order_changes_is_no_template(spark):
         ('<article>Body</article><div id="comments"><article>a much longer reply</article></div>', "Body"),
         ("<div><p>some words here<table><tr><td>a cell that has more words<td>b</table></div>",
          "some words here\na cell that has more words\nb"),
+        ("<main><h1>T</h1><section><p>by far the longest part</section><section><p>end</main>",
+         "T\nby far the longest part\nend"),
+        ('<div><h2>T</h2><p>lead</p><div class="b"><p>the body of the article, at some length</div></div><div>ad</div>',
+         "T\nlead\nthe body of the article, at some length"),
+        ('<ul><li><a href="/">Home</a><li><a href="/a">About</a></ul><h1>T</h1><p><a href=1>all</a> <a href=2>links</a>',
+         "T\nall links"),
+        ('<div id="header">Site</div><div class="x9ad4f"><header><h1>T</h1></header><p class="no-ads">Body</div>',
+         "T\nBody"),
+        ("<table><tr><td><a href=1>One</a> | <a href=2>Two</a><td><h2>T</h2>line one<br>line two<td>ad</table>",
+         "T\nline one\nline two"),
         ('<nav>menu</nav><div class="cookie-notice">notice</div><form>form</form>', ""),
     ],
 )

@@ -15,16 +15,18 @@ import xxhash
 # Elements that divide a page into regions, and those that divide a region's text.
 CONTAINERS = frozenset("article center div main section table tbody td tr".split())
 _FLOW = frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup"
+    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup"
     " li ol p pre summary tfoot th thead ul".split()
 )
 # Elements, and words in a class, id or role, by which a page declares that something is not its article.
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo"
     " related share sidebar social sponsor sponsored subscribe".split()
 )
+# The elements that are a menu if they hold little but links.
+_MENUS = frozenset("center div ol section td ul".split())
 # The open elements that a start tag closes by itself.
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"),
            "tr": ("td", "th", "tr")}
@@ -39,19 +41,26 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_LETTERS = re.compile(r"[a-z]+")
+_NUMBERING = re.compile(r"[-_]\d+")
+_NAME_BREAK = re.compile(r"\d?(?:[-_]+|$)")
 
 
 @dataclass(eq=False)
 class Element:
-    """``role`` is a hash of the path to it, and ``prose`` counts the characters below it outside links."""
+    """``role`` is a hash of the path to it, and ``label`` its first class or its id.
+
+    ``prose`` counts the characters below it outside links and furniture.
+    """
 
     tag: str
+    label: str
     role: int
     parent: Element | None
     is_furniture: bool = False
     holds_title: bool = False
     prose: int = 0
+    links: int = 0
+    link_chars: int = 0
     children: list[Element] = field(default_factory=list)
 
 
@@ -77,7 +86,7 @@ class Page:
 
 class _Reader:
     def __init__(self):
-        self.top = Element("body", 0, None)
+        self.top = Element("body", "", 0, None)
         self.page = Page([self.top], [])
         self.open_tags, self.siblings = Counter(), Counter()
         self.texts, self.link_chars, self.in_link = [], 0, False
@@ -98,6 +107,7 @@ class _Reader:
                     pass
         elif tag == "a":
             self.in_link = not is_end and "href" in attributes.lower()
+            self.top.links += self.in_link
         elif tag in ("br", "hr"):
             self.end_block()
 
@@ -106,19 +116,18 @@ class _Reader:
             if text := " ".join("".join(self.texts).split()):
                 self.page.blocks.append((self.top, text))
                 self.top.prose += max(0, len(text) - self.link_chars)
+                self.top.link_chars += self.link_chars
             self.texts, self.link_chars = [], 0
 
     def _open(self, tag: str, attributes: str) -> None:
         while self.top.tag == "p" or self.top.tag in _CLOSES.get(tag, ()):
             self._close()
         label, is_furniture = _read_attributes(attributes) if attributes else ("", False)
-        if tag in _FURNITURE and not (tag == "header" and (self.open_tags["article"] or self.open_tags["main"])):
-            is_furniture = True
+        step = label
         if tag in CONTAINERS and not label:
-            self.siblings[self.top, tag] += 1
-            label = self.siblings[self.top, tag]
-        role = xxhash.xxh64_intdigest(f"{tag} {label}".encode(), self.top.role) >> 1
-        element = Element(tag, role, self.top, is_furniture, holds_title=tag == "h1")
+            step = self.siblings[self.top, tag] = self.siblings[self.top, tag] + 1
+        role = xxhash.xxh64_intdigest(f"{tag} {step}".encode(), self.top.role) >> 1
+        element = Element(tag, label, role, self.top, is_furniture or tag in _FURNITURE, holds_title=tag == "h1")
         self.top.children.append(element)
         self.page.elements.append(element)
         self.open_tags[tag] += 1
@@ -132,30 +141,49 @@ class _Reader:
 
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's first class or its id, without digits, and whether it is hidden or named as furniture."""
+    """An element's label, without any numbering, and whether it is hidden or named as furniture."""
     values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = [_LETTERS.findall(name) for name in names]
-    # "sidebar-left" and "site-footer" name what they are; a long name, such as a slug, says nothing.
-    is_named = any(len(own) <= 3 and not _FURNITURE_WORDS.isdisjoint(own) for own in words)
+    names = _NUMBERING.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
+    # "sidebar-left" and "site-footer" name what they are. "has-sidebar" and a long slug do not.
+    is_named = any(
+        len(words) <= 3 and not _FURNITURE_WORDS.isdisjoint(words) and {"has", "no", "with"}.isdisjoint(words)
+        for words in (list(filter(None, _NAME_BREAK.split(name))) for name in names)
+    )
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return "-".join(words[0]) if words else "", is_named or is_hidden
+    return names[0] if names else "", is_named or is_hidden
 
 
 def _settle(elements: list[Element]) -> None:
-    """Hand furniture down the tree, and add up the prose and titles of all else."""
-    whole, titled, declared = Counter(), set(), set()
-    for element in reversed(elements):
-        whole[element] += element.prose
-        whole[element.parent] += whole[element]
+    """Decide what is furniture, and add up the prose and titles of all else."""
+    prose, titled, declared, with_paragraphs = Counter(), set(), set(), set()
+    for element in reversed(elements[1:]):
+        outer = element.parent
+        prose[element] += element.prose
+        prose[outer] += prose[element]
+        outer.links += element.links
+        outer.link_chars += element.link_chars
         if element.holds_title or element in titled:
-            titled.add(element.parent)
+            titled.add(outer)
+        if element.tag in ("p", "h1") or element in with_paragraphs:
+            with_paragraphs.add(outer)
         if element in declared or element.tag == "main" or (element.tag == "article" and element in titled):
-            declared.update((element, element.parent))
+            declared.update((element, outer))
+
+    beside_paragraphs = {element.parent for element in elements if element.tag == "p"} - {elements[0]}
+    in_article = set()
     for element in elements[1:]:
-        # A form or a "has-sidebar" class may be wrapped around the article itself.
-        is_wrapper = element in declared or (element in titled and 2 * whole[element] > whole[elements[0]])
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+        outer = element.parent
+        if element.tag in ("article", "main") or outer in in_article:
+            in_article.add(element)
+        if element.tag == "header" or element.label in ("header", "site-header"):
+            # The page's header is furniture; one that opens the article is not.
+            element.is_furniture |= element not in in_article and outer not in beside_paragraphs
+        if element.links > 1 and element.link_chars > 2 * prose[element] and element not in with_paragraphs:
+            element.is_furniture |= element.tag == "div" or (element.tag in _MENUS and element not in in_article)
+        # A form or a misleading name may be wrapped around the article itself.
+        is_wrapper = element in declared or (element in titled and 2 * prose[element] > prose[elements[0]])
+        element.is_furniture = outer.is_furniture or (element.is_furniture and not is_wrapper)
+
     for element in reversed(elements[1:]):
         if element.is_furniture:
             element.prose, element.holds_title = 0, False

@@ -11,6 +11,7 @@ of the host's prose holds the article.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
@@ -33,6 +34,9 @@ _ROLE = pa.struct(
 _ROLES = "array<struct<role bigint, parent bigint, uses int, prose bigint, wording bigint>>"
 _TEMPLATE = "host string, slots array<bigint>, prose array<double>, boilerplate array<bigint>"
 
+_REGIONS = CONTAINERS | {"form"}
+_TITLES = ("h1", "h2")
+
 # The share of a class's pages that must have its tokens in the same order.
 _IN_ORDER = 0.9
 # How much the prose of repeated records, such as comments and teasers, counts, and that beside a title.
@@ -179,50 +183,67 @@ class Template:
     boilerplate: frozenset[int] = frozenset()
 
     def article(self, page: Page) -> str:
-        """The blocks of the page's main slot, after the title if that stands before the slot."""
+        """The blocks of the page's main slot, after the heading and lead that stand just before it."""
         fixed_roles = {role for role, wording in _wordings(page).items() if wording in self.boilerplate}
-        main = self._main_slot(page, fixed_roles)
+        weights = self._weights(page, fixed_roles)
+        main, opening = page.elements[0], []
+        while inner := _inner_region(main, weights, fixed_roles):
+            before = [child for child in main.children[: main.children.index(inner)] if child.role not in fixed_roles]
+            from_heading = itertools.dropwhile(lambda child: child.tag not in _TITLES, before)
+            main, opening = inner, [child for child in from_heading if child.tag not in CONTAINERS] or opening
+
         chosen = {main}
-        for element in page.elements:
-            if element.parent in chosen and not element.is_furniture:
-                chosen.add(element)
         if not main.holds_title:
             before = page.elements[: page.elements.index(main)]
             titles = [each for each in before if each.tag == "h1" and each.prose and each.role not in fixed_roles]
-            chosen.update(titles[-1:])
+            has_heading = any(child.tag in _TITLES for child in main.children[:1])
+            chosen.update(opening or ([] if has_heading else titles[-1:]))
+        for element in page.elements:
+            if element.parent in chosen:
+                chosen.add(element)
         return "\n".join(
             text for element, text in page.blocks
-            if element in chosen and (element.tag == "h1" or element.role not in fixed_roles)
+            if element in chosen and not element.is_furniture and (element.tag == "h1" or element.role not in fixed_roles)
         )
 
-    def _main_slot(self, page: Page, fixed_roles: set[int]) -> Element:
-        """From the whole page, step into a region as long as it outweighs all that stands beside it."""
-        weights = {}
+    def _weights(self, page: Page, fixed_roles: set[int]) -> dict[Element, float]:
+        """The prose that each element has on the host's average page, or else on this one."""
+        uses, weights = Counter(element.role for element in page.elements), {}
         for element in reversed(page.elements):
             if (weight := self.prose.get(element.role)) is None:
-                own = 0 if element.role in fixed_roles else element.prose - sum(c.prose for c in element.children)
-                weight = own + sum(weights[child] for child in element.children)
+                weight = _bare_prose(element, fixed_roles) + sum(weights[child] for child in element.children)
+                if element.children and uses[element.role] > 1 == uses[element.parent.role] and not element.holds_title:
+                    weight *= _RECORD_FACTOR
             weights[element] = 0 if element.is_furniture else weight
-
-        def pull(element: Element) -> float:
-            return weights[element] * (_TITLE_FACTOR if element.holds_title or element.tag == "main" else 1)
-
-        outer = page.elements[0]
-        while outer.tag != "article":
-            regions = [child for child in outer.children if child.tag in CONTAINERS or child.tag == "form"]
-            if any(child.tag == "h1" for child in outer.children) and outer.parent:
-                # Beside a title, elements of bare text are paragraphs whatever their tag.
-                regions = [region for region in regions if region.children]
-            if not regions:
-                break
-            inner, in_regions = max(regions, key=pull), sum(weights[region] for region in regions)
-            bare = 0 if outer.role in fixed_roles else outer.prose - sum(child.prose for child in outer.children)
-            own = bare + sum(weights[child] for child in outer.children if child.tag != "h1") - in_regions
-            is_frame = inner.holds_title or inner.tag in ("article", "main") or own < _OWN_SHARE * (own + in_regions)
-            if not is_frame or pull(inner) <= own + in_regions - weights[inner]:
-                break
-            outer = inner
-        return outer
+        return weights
+
+
+def _bare_prose(element: Element, fixed_roles: set[int]) -> int:
+    return 0 if element.role in fixed_roles else element.prose - sum(child.prose for child in element.children)
+
+
+def _inner_region(outer: Element, weights: dict[Element, float], fixed_roles: set[int]) -> Element | None:
+    """The region that outweighs all beside it, if ``outer`` is only a frame around the article."""
+
+    def pull(region: Element) -> float:
+        return weights[region] * (_TITLE_FACTOR if region.holds_title or region.tag in ("article", "main") else 1)
+
+    regions = [child for child in outer.children if child.tag in _REGIONS and not child.is_furniture]
+    is_titled = outer.parent is not None and any(child.tag == "h1" for child in outer.children)
+    # Beside a title, elements of bare text are paragraphs whatever their tag.
+    regions = [region for region in regions if region.children or not is_titled]
+    if outer.tag == "article" or not regions:
+        return None
+    inner = max(regions, key=pull)
+    total = _bare_prose(outer, fixed_roles) + sum(weights[child] for child in outer.children if child.tag not in _TITLES)
+    if pull(inner) <= total - weights[inner]:
+        return None
+    if inner.holds_title or inner.tag in ("article", "main"):
+        return inner
+    alike = sum((region.tag, region.label) == (inner.tag, inner.label) for region in regions)
+    is_section = alike > 1 and (is_titled or inner.tag == "section")
+    has_own_text = total - sum(weights[region] for region in regions) >= _OWN_SHARE * total
+    return None if is_section or has_own_text or (is_titled and inner.tag == "table") else inner
 
 
 def _extract(pages: Batches) -> Batches:
