@@ -129,7 +129,7 @@ class MultiIndex:
             _route, codebooks=self.codebooks, sizes=self.sizes, probes=probes, k=k, shard_rows=shard_rows
         )
         asking = _usable(queries).where(F.size("vector") == self.codebooks.dimensions)
-        visits = asking.repartition(task_count(spark), "vec_id").mapInArrow(
+        visits = asking.repartition(task_count(spark), F.xxhash64("vec_id")).mapInArrow(
             route, "vec_id bigint, vector array<double>, shard bigint, cells array<bigint>"
         )
         matches = stream_past(shards, visits, "shard", functools.partial(_rerank, k=k), _MATCHES)
