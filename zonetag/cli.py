@@ -113,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for add in (options_of[run], options_of[watch]):
         add("--tables", required=True, help="folder of the input tables")
-        add("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE")
+        add("--set", action="append", default=[], type=parse_setting, metavar="NAME=VALUE")
     add = options_of[run]
     add("job", choices=JOBS, metavar="JOB", help="see the jobs command")
     add("--result", required=True, help="folder for the result; replaces an earlier one")
@@ -133,7 +133,7 @@ def _layouts(options: argparse.Namespace) -> tuple[LineLayout, LineLayout]:
     )
 
 
-def _setting(text: str) -> tuple[str, object]:
+def parse_setting(text: str) -> tuple[str, object]:
     """Split ``NAME=VALUE``. The value is a Python literal if it can be read as one, else text."""
     name, value = text.split("=", 1)
     try:

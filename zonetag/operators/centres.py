@@ -33,7 +33,8 @@ def learn_centres(points: DataFrame, grid: Grid, k: int, seed: int = 0) -> list[
     starts = [position for position, _ in sample[:k]]
     if 1 < k < len(sample):
         rows = pa.table({"features": [position for position, _ in sample], "weight": [weight for _, weight in sample]})
-        vectors = points.sparkSession.createDataFrame(rows).coalesce(1).withColumn("features", array_to_vector("features"))
+        vectors = points.sparkSession.createDataFrame(rows).coalesce(1)
+        vectors = vectors.withColumn("features", array_to_vector("features"))
         starts = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_STEPS_ON_SAMPLE).fit(vectors).clusterCenters()
     centres, cost = _refine(points, [tuple(start) for start in starts], k)
     if grid.n**2 <= k:

@@ -64,10 +64,8 @@ def _outline_edges(areas: DataFrame) -> DataFrame:
     stretches = (
         _contacts(areas)
         .repartition("run_id")
-        .selectExpr(
-            "*",
-            *(f"int(flips_{side}) * (sum(int(flips_{side})) {in_polygon} % 2 * 2 - 1) AS entered_{side}" for side in sides),
-        )
+        .selectExpr("*", *(f"sum(int(flips_{side})) {in_polygon} % 2 = 1 AS inside_{side}" for side in sides))
+        .selectExpr("*", *(f"IF(flips_{side}, IF(inside_{side}, 1, -1), 0) AS entered_{side}" for side in sides))
         .selectExpr(
             "group_id", "heading", "x", "y",
             *(f"coalesce(lead({axis}) {on_edge}, end_{axis}) AS next_{axis}" for axis in "xy"),
