@@ -23,4 +23,5 @@ def test_the_sample_is_bounded_balanced_weighted_and_repeatable(labelled, bounds
 def test_copies_count_once_and_odd_labels_not_at_all(spark):
     documents = samples.documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (None, "c")])
     labels = samples.labels(spark, [(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (4, 7), (None, 1), (99, 0)])
-    assert sorted(draw_examples(documents, labels, 100, 10_000).select("text", "label").collect()) == [("", 0), ("a", 1)]
+    examples = draw_examples(documents, labels, 100, 10_000)
+    assert sorted(examples.select("text", "label").collect()) == [("", 0), ("a", 1)]

@@ -31,7 +31,8 @@ def test_odd_rows(odd_documents, no_documents, untaught):
 
 def test_learning_from_odd_rows(spark, odd_documents):
     labels = samples.labels(spark, [(doc_id, no % 2) for no, (doc_id, _) in enumerate(samples.ODD_ROWS)])
-    assert all(0 <= row.probability <= 1 for row in NgramQuality.fit(odd_documents, labels).judge(odd_documents).collect())
+    judged = NgramQuality.fit(odd_documents, labels).judge(odd_documents)
+    assert all(0 <= row.probability <= 1 for row in judged.collect())
 
 
 def test_base_rules_at_their_limits(spark, untaught):
@@ -48,9 +49,11 @@ def test_probabilities_are_calibrated_under_noisy_labels(spark):
     rows = [(no, samples.prose(no, 40).replace(" ", " | " if no % 2 else " ")) for no in range(5000)]
     labels = [(no, int(chance.random() < (0.3 if no % 2 else 0.9))) for no in range(4000)]
     documents = samples.documents(spark, rows)
-    judged = NgramQuality.fit(documents, samples.labels(spark, labels)).judge(documents.where("doc_id >= 4000")).collect()
+    model = NgramQuality.fit(documents, samples.labels(spark, labels))
+    judged = model.judge(documents.where("doc_id >= 4000")).collect()
     for is_piped, share in ((0, 0.9), (1, 0.3)):
-        assert np.mean([row.probability for row in judged if row.doc_id % 2 == is_piped]) == pytest.approx(share, abs=0.1)
+        probabilities = [row.probability for row in judged if row.doc_id % 2 == is_piped]
+        assert np.mean(probabilities) == pytest.approx(share, abs=0.1)
 
 
 def test_job_on_held_out_labels(spark, large_corpus):

@@ -7,7 +7,8 @@ from zonetag.llm.rule_ensemble import STATISTICS, Condition, RuleEnsemble, with_
 
 def test_statistics(spark):
     documents = samples.documents(spark, [(0, "Éa Éa 12#!\n\nb, c.\nb, c."), (1, ""), (2, None)])
-    worked, empty, null = (row.found.asDict() for row in with_statistics(documents, "found").orderBy("doc_id").collect())
+    measured = with_statistics(documents, "found").orderBy("doc_id")
+    worked, empty, null = (row.found.asDict() for row in measured.collect())
     assert empty == null == dict.fromkeys(STATISTICS, 0)
     assert worked == pytest.approx(
         {
@@ -66,5 +67,6 @@ def test_job_on_held_out_labels(spark, large_corpus):
     rows = jobs.score_quality(spark, large_corpus).collect()
     assert sorted((row.doc_id,) for row in rows) == sorted(samples.table_rows(large_corpus, "documents", "doc_id"))
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
-    poor, good = plain.held_out_rates(large_corpus, "quality", {row.doc_id: row.predicted for row in rows if row.held_out})
+    unseen = {row.doc_id: row.predicted for row in rows if row.held_out}
+    poor, good = plain.held_out_rates(large_corpus, "quality", unseen)
     assert poor > 0.98 and good > 0.995

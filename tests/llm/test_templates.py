@@ -53,7 +53,8 @@ def test_copies_and_shared_paragraphs_are_no_template(spark):
     def page(*paragraphs):
         return f"<div><p>{'<p>'.join(paragraphs)}</div>", "\n".join(paragraphs)
 
-    made = [("copies", *page(line(0, 50)))] * 9 + [("shared", *page("Said on every page.", line(no, 50))) for no in range(9)]
+    made = [("copies", *page(line(0, 50)))] * 9
+    made += [("shared", *page("Said on every page.", line(no, 50))) for no in range(9)]
     pages = as_table(spark, [(no, f"http://{host}.example/", markup) for no, (host, markup, _) in enumerate(made)])
     assert [row.text for row in sorted(extract_articles(pages).collect())] == [text for *_, text in made]
 
@@ -111,7 +112,7 @@ def test_hostile_markup_takes_linear_time(fragment):
 
 def test_odd_rows(spark):
     long = line(0, 200_000)
-    rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "", "b"), (2, "::", None), (3, "http://h/", ""), (4, "h", long)]
+    rows = [*[(1, None, "<p>a")] * 2, (None, "", "b"), (2, "::", None), (3, "http://h/", ""), (4, "h", long)]
     found = extract_articles(as_table(spark, rows)).collect()
     expected = [(no, url, (markup or "").removeprefix("<p>")) for no, url, markup in rows]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)

@@ -46,7 +46,8 @@ def test_job_on_held_out_labels(spark, large_corpus):
     assert sorted((row.doc_id,) for row in rows) == sorted(samples.table_rows(large_corpus, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
-    clean, toxic = plain.held_out_rates(large_corpus, "toxic", {row.doc_id: row.predicted for row in rows if row.held_out})
+    unseen = {row.doc_id: row.predicted for row in rows if row.held_out}
+    clean, toxic = plain.held_out_rates(large_corpus, "toxic", unseen)
     assert clean > 0.99 and toxic > 0.8
 
 

@@ -126,3 +126,12 @@ def packed_pieces(documents: DataFrame, tokenizers: str | None = None) -> DataFr
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        nearest_embeddings, store_token_ids, count_tokens, score_toxicity, pack_documents,
+        group_near_duplicates, round_trip_pieces, score_quality, apply_quality_rules, extract_main_text,
+    )
+}

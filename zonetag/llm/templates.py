@@ -201,10 +201,8 @@ class Template:
         for element in page.elements:
             if element.parent in chosen:
                 chosen.add(element)
-        return "\n".join(
-            text for element, text in page.blocks
-            if element in chosen and not element.is_furniture and (element.tag == "h1" or element.role not in fixed_roles)
-        )
+        data = {each for each in chosen if not each.is_furniture and (each.tag == "h1" or each.role not in fixed_roles)}
+        return "\n".join(text for element, text in page.blocks if element in data)
 
     def _weights(self, page: Page, fixed_roles: set[int]) -> dict[Element, float]:
         """The prose that each element has on the host's average page, or else on this one."""
@@ -235,7 +233,8 @@ def _inner_region(outer: Element, weights: dict[Element, float], fixed_roles: se
     if outer.tag == "article" or not regions:
         return None
     inner = max(regions, key=pull)
-    total = _bare_prose(outer, fixed_roles) + sum(weights[child] for child in outer.children if child.tag not in _TITLES)
+    total = _bare_prose(outer, fixed_roles)
+    total += sum(weights[child] for child in outer.children if child.tag not in _TITLES)
     if pull(inner) <= total - weights[inner]:
         return None
     if inner.holds_title or inner.tag in ("article", "main"):
@@ -251,7 +250,7 @@ def _extract(pages: Batches) -> Batches:
         templates, texts = {}, []
         for row, (host, markup) in enumerate(zip(batch["host"].to_pylist(), each_text(batch["html"]))):
             if host not in templates:
-                slots, prose, boilerplate = (batch[name][row].as_py() or () for name in ("slots", "prose", "boilerplate"))
-                templates[host] = Template(dict(zip(slots, prose)), frozenset(boilerplate))
+                slots, prose, fixed = (batch[name][row].as_py() or () for name in ("slots", "prose", "boilerplate"))
+                templates[host] = Template(dict(zip(slots, prose)), frozenset(fixed))
             texts.append(templates[host].article(Page.parse(markup)))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
