@@ -104,7 +104,8 @@ def test_a_stream_stopped_within_a_batch_loses_and_repeats_nothing(awkward, tmp_
 
     assert LAST_TABLES.keys() == STREAMS.keys()
     job = new_job()
-    for delivery in deliver(awkward, job.FEEDS, job.inbox, 3):
+    # The made-up text files are too few to fill three deliveries.
+    for delivery in deliver(awkward, job.FEEDS, job.inbox, 2 if name == "tag_files" else 3):
         if delivery == 1:
             fail_once(monkeypatch, last_table)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -112,4 +113,5 @@ def test_a_stream_stopped_within_a_batch_loses_and_repeats_nothing(awkward, tmp_
             job = new_job()
         else:
             job.catch_up()
+    job.catch_up()
     assert_rows(job.result(), rows_of(replay(STREAMS[name], awkward, 1).result()))
