@@ -90,3 +90,8 @@ def test_envelope_candidate_pairs(spark, book):
             for no in np.flatnonzero(envelopes.meets(boundary.box))
         ],
     )
+
+
+def test_points_are_not_sorted_to_pick_their_tag_from_a_small_map(spark, tables):
+    plan = tagging.tag_points(spark, tables.folder)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortAggregate" not in plan

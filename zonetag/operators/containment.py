@@ -79,8 +79,10 @@ class AreaIndex:
 
         Areas are ordered by their columns from left to right. ``condition`` may rule out pairs.
         """
-        # Beside a broadcast, the shuffle that removes repeats is the only one: it serves both aggregates.
-        placed, point = self._place(points, condition, "left", unique and not self.pieces.is_broadcast)
+        if self.pieces.is_broadcast:
+            return self._tag_by_rank(points, condition)
+        # Here a rank would cost one more shuffle of the points to look up, which is dearer than a sort.
+        placed, point = self._place(points, condition, "left", unique)
         first = f"min(IF(placement = {INSIDE}, struct({', '.join(self.columns)}), NULL))"
         return placed.groupBy(*point).agg(*named(_first=first)).select(*points.columns, "_first.*")
 
@@ -125,6 +127,21 @@ class AreaIndex:
             .agg(*named(placement="max(placement)", ring_distance=f"min(IF({in_reach}, distance, NULL))"))
         )
 
+    def _tag_by_rank(self, points: DataFrame, condition: str) -> DataFrame:
+        """Number the few areas in order, so that the first is the least number in a hash aggregate."""
+        pieces = self.pieces.select("*", "piece_id - piece_no AS _area", box=self.pieces.box)
+        in_order = pieces.rows.where("piece_no = 0").coalesce(1).sortWithinPartitions(*self.columns, "_area")
+        ranks = in_order.selectExpr("_area", "monotonically_increasing_id() AS _rank", *self.columns)
+        # The shuffle that removes repeats is the only one: it serves both aggregates.
+        placed, point = replace(self, pieces=pieces, columns=["_area"])._place(points, condition, "left")
+        return (
+            placed.join(ranks.select("_area", "_rank").hint("broadcast"), "_area", "left")
+            .groupBy(*point)
+            .agg(*named(_rank=f"min(IF(placement = {INSIDE}, _rank, NULL))"))
+            .join(ranks.drop("_area").hint("broadcast"), "_rank", "left")
+            .select(*points.columns, *self.columns)
+        )
+
     def _place(
         self, points: DataFrame, condition: str = "true", how: str = "inner", unique: bool = False
     ) -> tuple[DataFrame, list[str]]:
