@@ -22,6 +22,15 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     assert accuracy(rank=4) > 0.95
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    # "zub" is the stem of made-up insults; no two texts share an ending.
+    rows = [(no, samples.prose(no, 40) + f" zub{no}a zub{no}o" * (no % 8 == 0)) for no in range(400)]
+    documents = samples.documents(spark, rows)
+    model = ToxicityModel.fit(documents, samples.labels(spark, [(no, int(no % 8 == 0)) for no in range(200)]))
+    scored = model.score(documents.where("doc_id >= 200")).collect()
+    assert all((row.score >= 0.7) == (row.doc_id % 8 == 0) for row in scored)
+
+
 def test_odd_rows(spark, odd_documents):
     # "snarg" is a made-up insult.
     lessons = samples.documents(spark, [(no, samples.prose(no, 30) + " Snarg!" * (no % 2)) for no in range(200)])
@@ -48,7 +57,7 @@ def test_job_on_held_out_labels(spark, large_corpus):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     unseen = {row.doc_id: row.predicted for row in rows if row.held_out}
     clean, toxic = plain.held_out_rates(large_corpus, "toxic", unseen)
-    assert clean > 0.99 and toxic > 0.8
+    assert clean > 0.99 and toxic > 0.85
 
 
 @pytest.mark.parametrize("column", ["toxic", "quality"])

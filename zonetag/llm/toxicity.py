@@ -7,29 +7,33 @@ that an insult and the name of a group are toxic together although neither is al
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.kernels.lists import as_lists, as_struct, offsets_from, owners_of
-from zonetag.llm.batches import each_text
+from zonetag.kernels.lists import as_lists, as_struct, offsets_of
 from zonetag.llm.examples import draw_examples, prior_margin, sigmoid
 from zonetag.llm.frames import with_text_measures
+from zonetag.llm.terms import hash_terms
 from zonetag.operators.columns import named
-from zonetag.session import materialize_and_measure
+from zonetag.session import materialize, materialize_and_measure
 
-_WORD = re.compile(r"\w+")
-_STEM_LETTERS = 5
 _PASSES = 200
 _FIRST_FACTOR_SPREAD = 0.05
 _FACTOR_STEP = 0.1
 _WEIGHT_LASSO = 0.2
 _FACTOR_RIDGE = 5.0
+# The log likelihood ratio of a term, and the z-score of a pair, below which chance explains their lean.
+_LEAST_SURPRISE = 4.0
+_LEAST_PAIR_SCORE = 5.0
+_PAIRED_TERMS = 1024
+_MOST_PARTNERS = 128
+_SMALL_ERROR = 0.02
+_ROWS_AT_ONCE = 2048
+_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -53,70 +57,91 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from at most ``max_rows`` and ``max_bytes`` of the texts that ``labels`` marks 0 or 1.
 
-        Spark counts the sample's terms and keeps the ``max_terms`` that tell most about the label; only
-        these are collected. With no examples every score is 0.5, and with one label it leans to that.
+        Spark counts the sample's terms, and only two bounded sets of them are collected. The machine is
+        fitted on the ``max_terms`` that tell most about the label. If pairs of the terms that toxic texts use
+        most then explain its errors, it is fitted again with these terms, which tell nothing alone.
+        With no examples every score is 0.5, and with one label it leans to that.
         """
         examples = draw_examples(documents, labels, max_rows, max_bytes)
         hashed = with_text_measures(examples, lambda texts: as_struct(terms=hash_terms(texts)), "terms array<int>")
         hashed, (toxic_share,) = materialize_and_measure(
             hashed.select("draw", "label", "terms"), "(sum(label * size(terms)) + 1) / (sum(size(terms)) + 2)"
         )
-        terms, trust = _telling_terms(hashed, toxic_share or 0.5, max_terms)
+        terms, trust, common = _candidate_terms(hashed, toxic_share or 0.5, max_terms)
+        known = np.union1d(terms, common)
 
         def known_only(lists: pa.Array) -> pa.Array:
-            rows, columns = _entries(lists, terms)
-            return as_lists(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(lists) + 1)))
+            rows, columns = _entries(lists, known)
+            return as_lists(known[columns], np.searchsorted(rows, np.arange(len(lists) + 1)))
 
         sample = hashed.withColumn("terms", F.arrow_udf(known_only, "array<int>")("terms")).toArrow().sort_by("draw")
-        lists = sample["terms"].combine_chunks()
-        return _train(terms, trust, rank, owners_of(lists), lists.flatten().to_numpy(), sample["label"].to_numpy())
+        lists, classes = sample["terms"].combine_chunks(), sample["label"].to_numpy()
+        model = _train(terms, trust, rank, lists, classes)
+        errors = _probabilities(lists, **vars(model)) - classes
+        partners = np.setdiff1d(_in_telling_pairs(lists, common, errors), terms)
+        if not len(partners):
+            return model
+        places = np.searchsorted(terms, partners)
+        return _train(np.insert(terms, places, partners), np.insert(trust, places, 1), rank, lists, classes)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the ``score`` of each whole ``text``, from 0 to 1, in place of any namesake.
 
         A null or empty text scores like one without a known term. All rows and other columns stay.
         """
-        model = (self.bias, self.weights, self.factors)
-        terms = self.terms
-
-        def measure(texts: pa.Array) -> pa.Array:
-            margins, _ = _margins(*model, *_entries(hash_terms(texts), terms), len(texts))
-            return as_struct(score=sigmoid(margins))
-
-        return with_text_measures(documents, measure, "score double")
-
-
-def hash_terms(texts: pa.Array) -> pa.ListArray:
-    """The 32-bit hashes of each text's distinct lower-case words and of their first letters, sorted."""
-    lists = [np.zeros(0, np.int32)]
-    for text in each_text(texts):
-        words = set(_WORD.findall(text.lower()))
-        stems = {word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS}
-        hashes = map(xxhash.xxh32_intdigest, map(str.encode, words | stems))
-        lists.append(np.sort(np.fromiter(hashes, np.uint32).view(np.int32)))
-    return as_lists(np.concatenate(lists), offsets_from([len(hashes) for hashes in lists])[1:])
+        model = vars(self)
+        return with_text_measures(
+            documents, lambda texts: as_struct(score=_probabilities(hash_terms(texts), **model)), "score double"
+        )
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the highest likelihood-ratio statistic, and how far each shifts the log odds."""
-    uses = examples.selectExpr("label", "explode(terms) AS term").groupBy("term")
+def _candidate_terms(examples: DataFrame, toxic_share: float, most: int) -> tuple[np.ndarray, ...]:
+    """The terms with the highest likelihood ratio, how far each shifts the log odds, and the commonest terms."""
+    uses = examples.selectExpr("label", "explode(array_distinct(terms)) AS term").groupBy("term")
     counts = uses.agg(*named(toxic="sum(label)", clean="sum(1 - label)", texts="count(*)")).where("texts > 1")
     p, q = f"{toxic_share!r}D", f"{1 - toxic_share!r}D"
-    rated = counts.selectExpr(
+    rated = materialize(counts).selectExpr(
         "term",
+        "toxic",
         f"coalesce(toxic * ln(toxic / texts / {p}), 0) + coalesce(clean * ln(clean / texts / {q}), 0) AS surprise",
         f"abs(ln((toxic / {p} + 2) / (clean / {q} + 2))) AS shift",
     )
-    chosen = rated.orderBy(F.desc("surprise"), "term").limit(most).toArrow().sort_by("term")
-    return chosen["term"].to_numpy(), chosen["shift"].to_numpy()
+    telling, common = (
+        rated.where(F.col(by) >= least).orderBy(F.desc(by), "term").limit(count).toArrow().sort_by("term")
+        for by, least, count in (("surprise", _LEAST_SURPRISE, most), ("toxic", 1, _PAIRED_TERMS))
+    )
+    return telling["term"].to_numpy(), telling["shift"].to_numpy(), common["term"].to_numpy()
+
+
+def _in_telling_pairs(lists: pa.ListArray, terms: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """Those of the terms which form a pair whose texts all err in one direction."""
+    wrong = np.flatnonzero(np.abs(errors) > _SMALL_ERROR)
+    sums, squares = np.zeros((2, len(terms), len(terms)), np.float32)
+    for some in np.array_split(wrong, len(wrong) // _ROWS_AT_ONCE + 1):
+        has_term = np.zeros((len(some), len(terms)), np.float32)
+        has_term[_entries(lists.take(some), terms)] = 1
+        weighed = has_term.T * errors[some].astype(np.float32)
+        sums += weighed @ has_term
+        squares += np.square(weighed) @ has_term
+    scores = (np.abs(sums) / np.sqrt(squares + 1)).max(axis=1, initial=0)
+    best = np.argsort(-scores, kind="stable")[:_MOST_PARTNERS]
+    return terms[best[scores[best] >= _LEAST_PAIR_SCORE]]
 
 
 def _entries(lists: pa.ListArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the number among ``terms`` of each hash in the lists that is one of them."""
-    hashes = lists.flatten().to_numpy()
-    columns = np.searchsorted(terms, hashes)
-    is_known = np.append(terms, 2**32)[columns] == hashes
-    return owners_of(lists)[is_known], columns[is_known]
+    hashes, sieve = lists.flatten().to_numpy(), np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[terms & len(sieve) - 1] = True
+    places = np.flatnonzero(sieve[hashes & len(sieve) - 1])
+    columns = np.searchsorted(terms, hashes[places])
+    is_known = np.append(terms, 2**32)[columns] == hashes[places]
+    return np.searchsorted(offsets_of(lists), places[is_known], side="right") - 1, columns[is_known]
+
+
+def _probabilities(
+    lists: pa.ListArray, terms: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
+) -> np.ndarray:
+    return sigmoid(_margins(bias, weights, factors, *_entries(lists, terms), len(lists))[0])
 
 
 def _margins(
@@ -128,16 +153,19 @@ def _margins(
     return bias + np.bincount(rows, alone[columns], count) + np.square(sums).sum(axis=0) / 2, sums
 
 
-def _train(
-    terms: np.ndarray, trust: np.ndarray, rank: int, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray
-) -> ToxicityModel:
-    """Proximal AdaGrad on the logistic loss. The less a term tells alone, the harder its weight is held to 0."""
-    bias, weights = prior_margin(labels, np.ones(len(labels))), np.zeros(len(terms))
+def _train(terms: np.ndarray, trust: np.ndarray, rank: int, lists: pa.ListArray, labels: np.ndarray) -> ToxicityModel:
+    """Proximal AdaGrad on the logistic loss. The less a term tells alone, the harder its weight is held to 0.
+
+    The rarer label counts more, by the root of the odds against it.
+    """
+    importance = np.exp(-labels * prior_margin(labels, np.ones(len(labels))) / 2)
+    rows, columns = _entries(lists, terms)
+    bias, weights = prior_margin(labels, importance), np.zeros(len(terms))
     factors = np.random.default_rng(0).normal(0, _FIRST_FACTOR_SPREAD, (rank, len(terms)))
     bias_squares, weight_squares, factor_squares = 1.0, np.ones_like(weights), np.ones_like(factors)
     for _ in range(_PASSES):
         margins, sums = _margins(bias, weights, factors, rows, columns, len(labels))
-        errors = sigmoid(margins) - labels
+        errors = importance * (sigmoid(margins) - labels)
         weight_slopes = np.bincount(columns, errors[rows], len(terms))
         factor_slopes = -weight_slopes * factors
         for slopes, own_sums in zip(factor_slopes, sums):
