@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zonetag.kernels.lists import offsets_from
+from zonetag.kernels.lists import offsets_from, run_offsets
 
 _BYTES_PER_ROW = 16
 _TEXT_BYTES_AT_ONCE = 1 << 20
@@ -39,6 +41,18 @@ def lots(batches: Iterable[pa.RecordBatch], column: str, lot_bytes: int) -> Iter
         yield pa.Table.from_batches(held)
 
 
+def by_key(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Like ``itertools.groupby`` on integer columns: each run's values, and its rows as a stream of batches."""
+
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[column].to_numpy() for column in columns]
+            for first, end in itertools.pairwise(run_offsets(*keys)):
+                yield tuple(int(key[first]) for key in keys), batch.slice(first, end - first)
+
+    return ((key, map(itemgetter(1), slices)) for key, slices in itertools.groupby(runs(), itemgetter(0)))
+
+
 def each_text(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
     """The texts as Python strings, of which only a few exist at a time; null is the empty text."""
     for lot in lots(pa.table({"text": texts}).to_batches(), "text", _TEXT_BYTES_AT_ONCE):

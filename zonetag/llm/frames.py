@@ -6,14 +6,14 @@ import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from zonetag.kernels.lists import run_offsets
+from zonetag.llm.batches import by_key
 from zonetag.session import task_count
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -52,7 +52,7 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for no in itertools.count() if (name := f"_work_{no}") not in taken)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that needs much memory, which an idle worker would otherwise keep."""
 
     def then_release(batches: Batches) -> Batches:
@@ -95,15 +95,8 @@ def stream_past(held: DataFrame, passing: DataFrame, key: str, meet: Meeting, sc
 
 
 def _meet_by_key(batches: Batches, key: str, meet: Meeting, nothing: pa.Table) -> Batches:
-    def runs() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        for batch in batches:
-            keys, passes = batch[key].to_numpy(), batch["passes"].to_numpy()
-            for first, end in itertools.pairwise(run_offsets(keys, passes)):
-                yield (keys[first], passes[first]), batch.slice(first, end - first)
-
     held_key, held = None, None
-    for (value, passes), slices in itertools.groupby(runs(), itemgetter(0)):
-        rows = map(itemgetter(1), slices)
+    for (value, passes), rows in by_key(batches, key, "passes"):
         if passes:
             yield from meet(held if value == held_key else nothing, rows)
         else:
