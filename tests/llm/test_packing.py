@@ -69,6 +69,7 @@ def test_odd_rows(odd_documents):
     ) == Counter((doc_id, len(ids), place, token) for doc_id, ids in expected for place, token in enumerate(ids))
     assert max(totals_without_gaps((row.sequence_id, row.offset, row.length) for row in pieces).values()) == 100
     assert packed(odd_documents.repartition(5), **options).collect() == pieces
+    assert Counter(packed(odd_documents, most_tasks=2, **options).collect()) == Counter(pieces)
 
 
 def test_one_row_repeated_beyond_a_lot(spark):
@@ -77,6 +78,13 @@ def test_one_row_repeated_beyond_a_lot(spark):
     assert sum(fills.values()) == 500 * pieces[0].doc_tokens
 
 
+def test_a_row_that_is_most_of_the_table_is_spread_over_groups(spark):
+    rows = [(1, samples.prose(1, 10))] * 4000 + [(no, samples.prose(no, 10)) for no in range(2, 1000)]
+    pieces = packed(samples.documents(spark, rows, partitions=40), group_bytes=50_000).where("start = 0").collect()
+    assert len(pieces) == len(rows)
+    assert max(Counter(row.sequence_id >> 32 for row in pieces).values()) < len(rows) / 4
+
+
 def test_no_rows(no_documents):
     assert assemble_sequences(packed(no_documents), pad_id=0).collect() == []
 

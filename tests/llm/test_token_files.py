@@ -38,6 +38,14 @@ def test_shards_hold_frequency_ranks_and_need_no_spark(spark, tmp_path):
     assert sum(shard.stat().st_size for shard in shards) < 1.5 * len(ids)
 
 
+def test_a_row_that_is_most_of_the_table_is_spread_over_shards(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows = [(500, samples.prose(1, 10))] * 4000 + [(no, samples.prose(no, 10)) for no in range(1000)]
+    stored = write(samples.documents(spark, rows, partitions=40), tmp_path).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == sorted(doc_id for doc_id, _ in rows)
+    assert max(row.n_documents for row in spark.read.parquet(str(tmp_path / "manifest")).collect()) < len(rows) / 4
+
+
 def test_no_rows(no_documents, tmp_path):
     assert write(no_documents, tmp_path).collect() == []
 

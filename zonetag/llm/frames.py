@@ -18,6 +18,8 @@ from zonetag.session import task_count
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+# A shuffle into more tasks than this costs more in bookkeeping than it gains in balance.
+MOST_TASKS = 100_000
 
 Batches = Iterator[pa.RecordBatch]
 Meeting = Callable[[pa.Table, Batches], Batches]

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.llm.batches import as_binary, byte_lengths, lots
-from zonetag.llm.frames import Batches, parts_of, texts_by_id
+from zonetag.llm.batches import as_binary, by_key, byte_lengths, lots
+from zonetag.llm.frames import MOST_TASKS, Batches, parts_of, texts_by_id
 from zonetag.llm.tokenizing import TokenizerFile
+from zonetag.operators.salting import KeyLoad
 
 _ID_BYTES = 4
 _PIECES_PER_BATCH = 512
@@ -92,6 +93,7 @@ def pack(
     end_id: int,
     packer: Packer = Packer(),
     group_bytes: int = 32 << 20,
+    most_tasks: int = MOST_TASKS,
 ) -> DataFrame:
     """Encode each ``text``, close it with ``end_id`` and place every id in exactly one piece.
 
@@ -99,21 +101,24 @@ def pack(
     ``cost`` and ``ids`` (little-endian uint32), and its ``sequence_id`` and ``offset`` there.
 
     One shuffle deals the documents by a hash into groups of about ``group_bytes``, which mixes
-    sources and copies, and each task packs one group. The result does not depend on the input's
-    order or partitions. Sequence ids are unique but not consecutive: their upper half is the group.
+    sources and copies, and up to ``most_tasks`` tasks pack them. The result does not depend on the input's
+    order or partitions, unless one ``doc_id`` has so many rows that they must be spread by where they lie.
+    Sequence ids are unique but not consecutive: their upper half is the group.
 
     A null or empty text is just the end id. Rows with a null or repeated ``doc_id`` are documents like
     any other. Other columns are ignored, and no rows give no pieces.
     """
     texts = texts_by_id(documents)
     groups = parts_of(texts, group_bytes)
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    is_hot = F.xxhash64("doc_id").isin(list(KeyLoad.of(texts, ["doc_id"]).salts))
+    draw = F.xxhash64("doc_id", "text", F.when(is_hot, F.spark_partition_id()))
+    dealt = texts.withColumn("group", F.pmod(draw, F.lit(groups)).cast("int"))
     # The full order makes a task that is run again place the same pieces.
-    in_order = dealt.repartitionById(groups, "group").sortWithinPartitions("doc_id", "text")
-    pack_group = functools.partial(
-        _pack_group, file=TokenizerFile.read(tokenizer), end_id=end_id, packer=packer, lot_bytes=2 * group_bytes
+    in_order = dealt.repartitionById(min(groups, most_tasks), "group").sortWithinPartitions("group", "doc_id", "text")
+    pack_groups = functools.partial(
+        _pack_groups, file=TokenizerFile.read(tokenizer), end_id=end_id, packer=packer, lot_bytes=2 * group_bytes
     )
-    return in_order.mapInArrow(pack_group, _PIECES)
+    return in_order.mapInArrow(pack_groups, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -134,8 +139,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
-def _pack_group(batches: Batches, file: TokenizerFile, end_id: int, packer: Packer, lot_bytes: int) -> Batches:
-    """Pack a task's documents, a bounded lot of ids at a time; as a rule they are all one lot."""
+def _pack_groups(batches: Batches, file: TokenizerFile, end_id: int, packer: Packer, lot_bytes: int) -> Batches:
     encoded = (
         pa.record_batch(
             {name: lot[name].combine_chunks() for name in ("group", "doc_id")}
@@ -143,12 +147,18 @@ def _pack_group(batches: Batches, file: TokenizerFile, end_id: int, packer: Pack
         )
         for lot, ids, offsets in file.encode(batches, end_id)
     )
+    for (group,), documents in by_key(encoded, "group"):
+        yield from _pack_group(documents, group, packer, lot_bytes)
+
+
+def _pack_group(encoded: Batches, group: int, packer: Packer, lot_bytes: int) -> Batches:
+    """Pack a group's documents, a bounded lot of ids at a time; as a rule they are all one lot."""
     earlier_sequences = 0
     for lot in lots(encoded, "ids", lot_bytes):
         doc_ids, doc_tokens = lot["doc_id"].combine_chunks(), byte_lengths(lot["ids"]) // _ID_BYTES
         ids = [np.frombuffer(value.as_buffer(), "<u4") for value in lot["ids"]]
         placed = packer.place(doc_tokens.tolist())
-        first_id = (lot["group"][0].as_py() << 32) + earlier_sequences
+        first_id = (group << 32) + earlier_sequences
         for some in itertools.batched(placed.tolist(), _PIECES_PER_BATCH):
             sequence, offset, document, start, length = np.array(some).T
             yield pa.record_batch(

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from zonetag.kernels.lists import offsets_from, run_offsets
 from zonetag.llm import varbyte
 from zonetag.llm.batches import as_binary, from_binary, lots
-from zonetag.llm.frames import Batches, parts_of, texts_by_id
+from zonetag.llm.frames import MOST_TASKS, Batches, parts_of, texts_by_id
 from zonetag.llm.tokenizing import TokenizerFile
 from zonetag.session import task_count, work_folder
 from zonetag.sources.folders import entries, exists, uri_of
@@ -142,8 +142,10 @@ def _tokenize_in_order(
             yield pa.record_batch(columns | {"ids": as_binary(ids.astype(id_type), offsets)})
             before += len(ids)
 
-    order = (F.col("doc_id"), F.xxhash64("text"))
-    runs = texts.repartitionByRange(parts_of(texts, run_bytes), *order).sortWithinPartitions(*order)
+    order, tasks = (F.col("doc_id"), F.xxhash64("text")), min(parts_of(texts, run_bytes), MOST_TASKS)
+    # Copies of one row may come in any order, so where they lie can split them over runs.
+    runs = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "origin")
+    runs = runs.sortWithinPartitions(*order).drop("origin")
     staged = runs.withColumn("run", F.spark_partition_id()).mapInArrow(
         tokenize, "run int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
     )
