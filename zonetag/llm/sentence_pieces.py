@@ -9,7 +9,9 @@ words, one after the other. So each distinct chunk of the corpus is segmented on
 3. A bucket segments its distinct chunks and sends the ids back to the blocks that asked.
 4. The block puts the ids in place by slot and position.
 
-A frequent word thus travels once per block, not once per use, and cannot make a bucket hot.
+A frequent word thus travels once per block, not once per use, and cannot make a bucket hot. The texts
+are indexed in one pass. Its shuffle carries both the requests and the blocks' lists of slots, which
+wait where they land for the answers.
 """
 
 from __future__ import annotations
@@ -25,14 +27,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from zonetag.kernels.lists import as_lists, offsets_from, offsets_of, run_offsets
 from zonetag.llm import varbyte
-from zonetag.llm.batches import as_binary, each_text, end_each_with, from_binary, lots, split_after
-from zonetag.llm.frames import Batches, in_small_batches, map_batches, parts_of, stream_past, texts_by_id
+from zonetag.llm.batches import as_binary, by_key, each_text, end_each_with, from_binary, lots, split_after
+from zonetag.llm.frames import Batches, in_small_batches, map_batches, parts_of, texts_by_id
 from zonetag.session import task_count
 
 MARKER = "▁"
@@ -45,7 +48,16 @@ _END_OF_CHUNK = 0xFF
 _SLICE_BYTES = 1 << 20
 _CHUNKS_PER_CALL = 4096
 _BUCKETS_PER_TASK = 2
-_LAYOUT = "block bigint, asked binary, doc_ids array<bigint>, counts array<binary>, slots array<binary>"
+
+# A row is sent to a bucket, whose number is its ``place``, or to a ``block`` at its place. It holds either a
+# block's request, or its slots in the order in which they were asked for, or a slice of its texts.
+_SENT = pa.schema(
+    {"place": pa.int32(), "block": pa.int64()}
+    | {"from_place": pa.int32(), "from_block": pa.int64(), "chunks": pa.binary()}
+    | {"asked": pa.binary()}
+    | {"doc_ids": pa.list_(pa.int64()), "counts": pa.binary(), "slots": pa.binary()}
+)
+_ANSWER = "place int, block bigint, bucket int, ids binary"
 
 
 def encode(
@@ -65,14 +77,13 @@ def encode(
     _check_pieces(processor)
     table = _ChunkTable(content, processor.eos_id() if add_end else None, block_bytes, buckets)
 
-    # The blocks are formed twice rather than stored. The full order makes them the same each time.
-    in_order = texts.sortWithinPartitions("doc_id", "text")
-    layouts = map_batches(in_order, table.layouts, _LAYOUT)
-    requests = map_batches(in_order, table.requests, "block bigint, bucket bigint, chunks binary")
-    answers = requests.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
-        lambda asked: table.answer(asked), "block bigint, bucket bigint, ids binary"
+    # The full order makes a task that is run again form the same blocks.
+    in_order = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
+    sent = _delivered(map_batches(in_order, table.index, from_arrow_schema(_SENT)), tasks)
+    answers = _delivered(sent.applyInArrow(lambda rows: table.answer(rows), _ANSWER), tasks)
+    return sent.cogroup(answers).applyInArrow(
+        lambda rows, answered: table.fill_in(rows, answered), "doc_id bigint, ids array<int>"
     )
-    return stream_past(answers, layouts, "block", table.fill_in, "doc_id bigint, ids array<int>")
 
 
 def decode(rows: DataFrame, model: str | os.PathLike, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -85,6 +96,15 @@ def decode(rows: DataFrame, model: str | os.PathLike, ids: str = "ids", into: st
     return in_small_batches(rows).withColumn(into, function(ids))
 
 
+def _delivered(rows: DataFrame, tasks: int) -> GroupedData:
+    return rows.repartitionById(tasks, "place").groupBy("place", "block")
+
+
+def _sent(count: int, **columns: Sequence) -> pa.RecordBatch:
+    """Rows that are null in the columns which are not given."""
+    return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in _SENT], _SENT)
+
+
 def _check_pieces(processor: SentencePieceProcessor) -> None:
     for piece in map(processor.id_to_piece, range(processor.get_piece_size())):
         if re.search(f"[^{MARKER}]{MARKER}", piece):
@@ -126,7 +146,7 @@ class _Slice:
 
 @dataclass(frozen=True)
 class _Block:
-    """Slices under a ``key`` made from their content, with their distinct ``chunks``.
+    """Slices under a ``key`` made from their content and a seed, with their distinct ``chunks``.
 
     The chunks are in the order of their ``buckets``, and ``asked`` has the slot of each. Frequent chunks
     have low slots, which take few bytes. ``slots`` has those of each slice's own distinct chunks.
@@ -140,7 +160,7 @@ class _Block:
     slots: list[np.ndarray]
 
     @classmethod
-    def of(cls, slices: Sequence[_Slice], bucket_count: int) -> _Block:
+    def of(cls, slices: Sequence[_Slice], bucket_count: int, seed: int) -> _Block:
         numbered = pa.chunked_array([each.chunks.dictionary for each in slices]).dictionary_encode().combine_chunks()
         ends = np.cumsum([len(each.chunks.dictionary) for each in slices])
         numbers, uses = np.split(numbered.indices.to_numpy(), ends[:-1]), np.zeros(len(numbered.dictionary), int)
@@ -150,14 +170,29 @@ class _Block:
         hashes = (xxhash.xxh32_intdigest(chunk) for chunk in each_text(numbered.dictionary))
         buckets = np.fromiter(hashes, np.int64) % bucket_count
         order = np.argsort(buckets, kind="stable")
-        key = xxhash.xxh3_64_intdigest(b"".join(each.digest for each in slices)) - 2**63
+        key = xxhash.xxh3_64_intdigest(b"".join(each.digest for each in slices), seed) - 2**63
         slots = [slot_of.take(own) for own in numbers]
         return cls(key, numbered.dictionary.take(order), buckets[order], slot_of[order], slices, slots)
 
+    def rows(self, place: int) -> Batches:
+        """One request for each bucket, and what the block keeps at its ``place``."""
+        data, offsets = end_each_with(_END_OF_CHUNK, *from_binary(self.chunks, np.uint8))
+        runs = run_offsets(self.buckets)
+        count, buckets, chunks = len(runs) - 1, self.buckets[runs[:-1]], as_binary(data, offsets[runs])
+        yield _sent(count, place=buckets, from_place=[place] * count, from_block=[self.key] * count, chunks=chunks)
+        kept = functools.partial(_sent, 1, place=[place], block=[self.key])
+        yield kept(asked=[varbyte.encode(self.asked)])
+        for each, slots in zip(self.slices, self.slots):
+            yield kept(
+                doc_ids=as_lists(each.doc_ids, np.array([0, len(each.doc_ids)])),
+                counts=[varbyte.encode(each.counts)],
+                slots=[varbyte.encode(slots.take(each.chunks.indices.to_numpy()))],
+            )
+
 
 @dataclass
 class _ChunkTable:
-    """What tasks do in the four steps. The numbers of a layout travel in ``varbyte`` coding."""
+    """What tasks do in the four steps. Lists of numbers travel in ``varbyte`` coding."""
 
     model: bytes
     end_id: int | None
@@ -177,36 +212,18 @@ class _ChunkTable:
         """The narrowest type for ids whose greatest value is free to end those of a chunk."""
         return np.iinfo(np.min_scalar_type(self.segmenter.get_piece_size()))
 
-    def _blocks(self, documents: Batches) -> Iterator[_Block]:
+    def index(self, documents: Batches) -> Batches:
+        """Form the blocks of one partition. Their places follow each other, which loads the tasks evenly."""
         slice_bytes = min(_SLICE_BYTES, self.block_bytes)
-        slices = (_Slice.of(lot, self.normalizer) for lot in lots(documents, "text", slice_bytes))
-        return (_Block.of(some, self.buckets) for some in itertools.batched(slices, self.block_bytes // slice_bytes))
-
-    def layouts(self, documents: Batches) -> Batches:
-        """One row per block: the slots in the order in which they were asked for, and its texts as slots."""
-        for block in self._blocks(documents):
-            doc_ids = pa.concat_arrays([each.doc_ids for each in block.slices])
-            texts = (slots.take(each.chunks.indices.to_numpy()) for each, slots in zip(block.slices, block.slots))
-            yield pa.record_batch(
-                {
-                    "block": [block.key],
-                    "asked": [varbyte.encode(block.asked)],
-                    "doc_ids": as_lists(doc_ids, np.array([0, len(doc_ids)])),
-                    "counts": [[varbyte.encode(each.counts) for each in block.slices]],
-                    "slots": [list(map(varbyte.encode, texts))],
-                }
-            )
-
-    def requests(self, documents: Batches) -> Batches:
-        """One row per block and bucket."""
-        for block in self._blocks(documents):
-            data, offsets = end_each_with(_END_OF_CHUNK, *from_binary(block.chunks, np.uint8))
-            rows = run_offsets(block.buckets)
-            buckets, chunks = block.buckets[rows[:-1]], as_binary(data, offsets[rows])
-            yield pa.record_batch({"block": np.full(len(buckets), block.key), "bucket": buckets, "chunks": chunks})
+        for (partition,), rows in by_key(documents, "partition"):
+            slices = (_Slice.of(lot, self.normalizer) for lot in lots(rows, "text", slice_bytes))
+            for place, some in enumerate(itertools.batched(slices, self.block_bytes // slice_bytes), partition):
+                yield from _Block.of(some, self.buckets, seed=partition).rows(place)
 
     def answer(self, requests: pa.Table) -> pa.Table:
         """Segment the distinct chunks of one bucket, and give each request the ids of its own."""
+        if requests["block"][0].is_valid:
+            return pa.table({})
         data, request_offsets = from_binary(requests["chunks"], np.uint8)
         rows = np.searchsorted(np.flatnonzero(data == _END_OF_CHUNK), request_offsets)
         numbered = as_binary(*split_after(_END_OF_CHUNK, data)).view(pa.string()).dictionary_encode()
@@ -215,25 +232,26 @@ class _ChunkTable:
         found = pa.chunked_array(segmented, pa.list_(pa.int32())).combine_chunks().take(numbered.indices)
         ids = found.flatten().to_numpy().astype(self.id_type.dtype)
         ids, offsets = end_each_with(self.id_type.max, ids, offsets_of(found))
-        return requests.drop_columns("chunks").append_column("ids", as_binary(ids, offsets[rows]))
+        address = {"place": requests["from_place"], "block": requests["from_block"]}
+        return pa.table(address | {"bucket": requests["place"], "ids": as_binary(ids, offsets[rows])})
 
-    def fill_in(self, answers: pa.Table, layouts: Batches) -> Batches:
+    def fill_in(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Replace the slots in the texts of one block by the ids that the buckets sent."""
-        # This sorts the buckets, and takes each once: blocks of the very same rows share a key.
-        _, firsts = np.unique(answers["bucket"].to_numpy(), return_index=True)
-        ids, _ = from_binary(answers["ids"].take(firsts), self.id_type.dtype)
-        table = as_lists(*split_after(self.id_type.max, ids))
-        for layout in itertools.chain.from_iterable(batch.to_struct_array() for batch in layouts):
-            row_of_slot, doc_ids = np.argsort(varbyte.decode(layout["asked"].as_py())), layout["doc_ids"].values
-            if len(row_of_slot) != len(table):
-                raise RuntimeError("the documents changed between two readings")
-            for counts, slots in zip(layout["counts"].as_py(), layout["slots"].as_py()):
-                found, counts = table.take(row_of_slot.take(varbyte.decode(slots))), varbyte.decode(counts)
-                ids, offsets = found.flatten().to_numpy(), offsets_of(found)[offsets_from(counts.astype(np.int64))]
-                if self.end_id is not None:
-                    ids, offsets = end_each_with(self.end_id, ids, offsets)
-                own, doc_ids = doc_ids[: len(counts)], doc_ids[len(counts) :]
-                yield pa.record_batch({"doc_id": own, "ids": as_lists(ids.astype(np.int32), offsets)})
+        if not len(asked := block["asked"].drop_null()):
+            return pa.table({})
+        ids, _ = from_binary(answers.sort_by("bucket")["ids"], self.id_type.dtype)
+        table, row_of_slot = as_lists(*split_after(self.id_type.max, ids)), np.argsort(varbyte.decode(asked[0].as_py()))
+        if len(row_of_slot) != len(table):
+            raise RuntimeError("the documents changed when a task was run again")
+        filled = []
+        for doc_ids, counts, slots in zip(*block.select(["doc_ids", "counts", "slots"]).drop_null().columns):
+            found = table.take(row_of_slot.take(varbyte.decode(slots.as_py())))
+            chunk_offsets = offsets_from(varbyte.decode(counts.as_py()).astype(np.int64))
+            ids, offsets = found.flatten().to_numpy(), offsets_of(found)[chunk_offsets]
+            if self.end_id is not None:
+                ids, offsets = end_each_with(self.end_id, ids, offsets)
+            filled.append(pa.record_batch({"doc_id": doc_ids.values, "ids": as_lists(ids.astype(np.int32), offsets)}))
+        return pa.Table.from_batches(filled)
 
 
 @dataclass
