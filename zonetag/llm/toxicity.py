@@ -68,21 +68,19 @@ class ToxicityModel:
             hashed.select("draw", "label", "terms"), "(sum(label * size(terms)) + 1) / (sum(size(terms)) + 2)"
         )
         terms, trust, common = _candidate_terms(hashed, toxic_share or 0.5, max_terms)
-        known = np.union1d(terms, common)
-
-        def known_only(lists: pa.Array) -> pa.Array:
-            rows, columns = _entries(lists, known)
-            return as_lists(known[columns], np.searchsorted(rows, np.arange(len(lists) + 1)))
-
-        sample = hashed.withColumn("terms", F.arrow_udf(known_only, "array<int>")("terms")).toArrow().sort_by("draw")
-        lists, classes = sample["terms"].combine_chunks(), sample["label"].to_numpy()
+        draws, classes, lists = _collect(hashed, terms)
         model = _train(terms, trust, rank, lists, classes)
+
         errors = _probabilities(lists, **vars(model)) - classes
-        partners = np.setdiff1d(_in_telling_pairs(lists, common, errors), terms)
+        is_wrong = np.abs(errors) > _SMALL_ERROR
+        wrong = documents.sparkSession.createDataFrame(pa.table({"draw": draws[is_wrong]}))
+        *_, with_common = _collect(hashed.join(F.broadcast(wrong), "draw", "left_semi"), common)
+        partners = np.setdiff1d(_in_telling_pairs(with_common, common, errors[is_wrong]), terms)
         if not len(partners):
             return model
         places = np.searchsorted(terms, partners)
-        return _train(np.insert(terms, places, partners), np.insert(trust, places, 1), rank, lists, classes)
+        terms, trust = np.insert(terms, places, partners), np.insert(trust, places, 1)
+        return _train(terms, trust, rank, _collect(hashed, terms)[-1], classes)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the ``score`` of each whole ``text``, from 0 to 1, in place of any namesake.
@@ -113,11 +111,21 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, most: int) -> tupl
     return telling["term"].to_numpy(), telling["shift"].to_numpy(), common["term"].to_numpy()
 
 
+def _collect(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """The examples' draws, in order, their labels, and their uses of these terms alone."""
+
+    def known_only(lists: pa.Array) -> pa.Array:
+        rows, columns = _entries(lists, terms)
+        return as_lists(terms[columns], np.searchsorted(rows, np.arange(len(lists) + 1)))
+
+    sample = examples.withColumn("terms", F.arrow_udf(known_only, "array<int>")("terms")).toArrow().sort_by("draw")
+    return sample["draw"].to_numpy(), sample["label"].to_numpy(), sample["terms"].combine_chunks()
+
+
 def _in_telling_pairs(lists: pa.ListArray, terms: np.ndarray, errors: np.ndarray) -> np.ndarray:
     """Those of the terms which form a pair whose texts all err in one direction."""
-    wrong = np.flatnonzero(np.abs(errors) > _SMALL_ERROR)
     sums, squares = np.zeros((2, len(terms), len(terms)), np.float32)
-    for some in np.array_split(wrong, len(wrong) // _ROWS_AT_ONCE + 1):
+    for some in np.array_split(np.arange(len(errors)), len(errors) // _ROWS_AT_ONCE + 1):
         has_term = np.zeros((len(some), len(terms)), np.float32)
         has_term[_entries(lists.take(some), terms)] = 1
         weighed = has_term.T * errors[some].astype(np.float32)
