@@ -10,6 +10,7 @@ from tests.model.geometry import read
 from tests.model.made_up import square
 from tests.outlines import assert_valid_outline
 from zonetag.functions.wkt import area_text
+from zonetag.operators import outlines
 from zonetag.operators.geometry import parse_areas, simple_areas
 from zonetag.operators.outlines import merge_groups, repair
 
@@ -53,6 +54,14 @@ def test_a_long_walk_that_crosses_itself_in_many_pieces(spark, no_broadcast):
     assert_valid_outline(text, size, [read(made_up.polygon(*walk))])
 
 
+def test_the_outline_does_not_depend_on_the_tiles_that_link_its_edges(spark, monkeypatch):
+    draw = random.Random(2)
+    texts = [made_up.polygon(*((draw.randrange(9), draw.randrange(9)) for _ in range(12))) for _ in range(40)]
+    in_one_tile = repaired(spark, texts)
+    monkeypatch.setattr(outlines, "_RUNS_PER_TILE", 0.1)
+    assert repaired(spark, texts) == in_one_tile
+
+
 def test_coordinates_far_beyond_the_earth(spark):
     ((_, size),) = repaired(spark, [made_up.polygon((0, 0), (2e20, 2e20), (2e20, 0), (0, 2e20))])
     assert size == pytest.approx(2e40)

@@ -1,4 +1,4 @@
-"""Stringing the edges of finished outlines into rings and polygons."""
+"""Stringing the edges of finished outlines into paths, and the paths into rings and polygons."""
 
 from __future__ import annotations
 
@@ -7,53 +7,108 @@ import pyarrow as pa
 
 from zonetag.kernels.edges import Edges, crossing_counts
 from zonetag.kernels.graph import lowest_linked
-from zonetag.kernels.lists import as_lists, as_struct, offsets_from, owners_of, run_numbers, run_offsets
+from zonetag.kernels.lists import (
+    as_lists,
+    as_struct,
+    expand,
+    offsets_from,
+    offsets_of,
+    owners_of,
+    run_numbers,
+    run_offsets,
+)
 
 # A ring under this size, in square metres, is what rounding leaves of a sliver.
 _NO_SIZE = 1e-9
 
 
-def assemble(outlines: pa.Array, steps: pa.Array) -> pa.Array:
-    """The ``polygons`` and ``size`` for each array of edges (x1, y1, x2, y2, heading).
+def link_edges(tiles: pa.Array) -> pa.Array:
+    """For each array of edges (x1, y1, x2, y2, heading): its paths (xs, ys, heading, last_heading).
 
-    The edges share only ends and have the ground on their left. A unit of length is so many ``steps``
-    of their coordinates, and a full turn is 4 in their headings.
+    An array holds all the edges that leave a position, or none. A path ends where it has a choice of ways.
+    It is also cut at its lowest position, so that a ring starts at its own however the edges were divided.
     """
-    *ends, heading = map(np.asarray, outlines.flatten().flatten())
-    edges = Edges(*ends, owners_of(outlines))
+    *ends, heading = map(np.asarray, tiles.flatten().flatten())
+    edges = Edges(*ends, owners_of(tiles))
     order = np.lexsort((heading % 4, edges.y1, edges.x1, edges.path))
-    edges, heading = edges.take(order), heading[order]
+    edges, heading, own = edges.take(order), heading[order], np.arange(len(order))
 
-    # Keeping to the ground follows the rim of one patch. Where a rim touches itself, it parts into rings.
-    rim = lowest_linked(np.arange(len(heading)), _successors(edges, heading, -1), len(heading))
-    following = _successors(edges._replace(path=rim), heading, 1)
-    first = lowest_linked(np.arange(len(heading)), following, len(heading))
-    order = np.lexsort((-_steps_until(first, following), first))
-    bounds = run_offsets(first[order])
-    owner, edges = edges.path[order[bounds[:-1]]], edges.take(order)._replace(path=run_numbers(first[order]))
-
-    edges = Edges(*(values / np.asarray(steps)[owner[edges.path]] for values in edges[:4]), edges.path)
+    following = _only_successors(edges)
+    lowest = lowest_linked(own, following, len(own))
+    final, steps = _ends_of_chains((following == own) | (following == lowest), following)
+    order = np.lexsort((-steps, final))
+    edges, heading, bounds = edges.take(order), heading[order], run_offsets(final[order])
+    first, last = bounds[:-1], bounds[1:] - 1
+    paths = as_struct(**_positions(edges, bounds), heading=heading[first], last_heading=heading[last])
+    return as_lists(paths, np.searchsorted(edges.path[first], np.arange(len(tiles) + 1)))
+
+
+def assemble(outlines: pa.Array, steps: pa.Array) -> pa.Array:
+    """The ``polygons`` and ``size`` for each array of paths from ``link_edges``.
+
+    The paths share only ends and have the ground on their left. A unit of length is so many ``steps``
+    of their coordinates, and a full turn is 4 in their headings.
+    """
+    xs, ys, *headings = outlines.flatten().flatten()
+    x, y, first, last = np.asarray(xs.flatten()), np.asarray(ys.flatten()), offsets_of(xs)[:-1], offsets_of(xs)[1:] - 1
+    paths = Edges(x[first], y[first], x[last], y[last], owners_of(outlines))
+    order, ring = _ring_order(paths, np.array(headings))
+    owner = paths.path[order[run_offsets(ring)[:-1]]]
+    path, at = expand(first[order], last[order])
+    ring = ring[path]
+    bounds, unit = run_offsets(ring), np.asarray(steps)[owner[ring]]
+
+    edges = Edges(x[at] / unit, y[at] / unit, x[at + 1] / unit, y[at + 1] / unit, ring)
     base = edges.y1[bounds[:-1]][edges.path]
     sizes = -np.bincount(edges.path, edges.dx * (edges.y1 - base + (edges.y2 - base))) / 2
-    shell = _shells(edges, bounds, owner, sizes)
+    shell = _shells(edges, owner, sizes)
     kept = np.flatnonzero(shell >= 0)
     kept = kept[np.lexsort((sizes[kept] < 0, shell[kept]))]
-    xs, ys = (
-        as_lists(np.insert(values, bounds[1:], values[bounds[:-1]]), bounds + np.arange(len(bounds)))
-        for values in (edges.x1, edges.y1)
-    )
-    polygons = as_lists(as_struct(xs=xs, ys=ys).take(kept), run_offsets(shell[kept]))
+    polygons = as_lists(as_struct(**_positions(edges, bounds)).take(kept), run_offsets(shell[kept]))
     per_outline = np.bincount(owner[sizes > _NO_SIZE], minlength=len(outlines))
     size = np.bincount(owner[kept], sizes[kept], len(outlines)).astype(float)
     return as_struct(polygons=as_lists(polygons, offsets_from(per_outline)), size=size)
 
 
-def _successors(edges: Edges, heading: np.ndarray, turn: int) -> np.ndarray:
+def _positions(edges: Edges, bounds: np.ndarray) -> dict[str, pa.ListArray]:
+    """The ``xs`` and ``ys`` of the paths that the edges between two bounds form."""
+    return {
+        name: as_lists(np.insert(starts, bounds[1:], ends[bounds[1:] - 1]), bounds + np.arange(len(bounds)))
+        for name, starts, ends in (("xs", edges.x1, edges.x2), ("ys", edges.y1, edges.y2))
+    }
+
+
+def _only_successors(edges: Edges) -> np.ndarray:
+    """The next edge where just one arrives and one leaves; elsewhere the edge itself."""
+    count = len(edges.path)
+    keys = np.append(edges.y1, edges.y2), np.append(edges.x1, edges.x2), np.tile(edges.path, 2)
+    order, following = np.lexsort(keys), np.arange(count)
+    bounds = run_offsets(*(key[order] for key in keys))
+    leaving, arriving = (order[bounds[:-1][np.diff(bounds) == 2] + skip] for skip in (0, 1))
+    is_link = (leaving < count) & (arriving >= count)
+    following[arriving[is_link] - count] = leaving[is_link]
+    return following
+
+
+def _ring_order(paths: Edges, headings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For paths given by their ends and the headings there: their order along the rings, and the ring of each."""
+    by_start = np.lexsort((headings[0] % 4, paths.y1, paths.x1, paths.path))
+    paths, headings, own = paths.take(by_start), headings[:, by_start], np.arange(len(by_start))
+    # Keeping to the ground follows the rim of one patch. Where a rim touches itself, it parts into rings.
+    rim = lowest_linked(own, _successors(paths, headings, -1), len(own))
+    following = _successors(paths._replace(path=rim), headings, 1)
+    first = lowest_linked(own, following, len(own))
+    _, steps = _ends_of_chains(following == first, following)
+    order = np.lexsort((-steps, first))
+    return by_start[order], run_numbers(first[order])
+
+
+def _successors(edges: Edges, headings: np.ndarray, turn: int) -> np.ndarray:
     """The next edge of the same path: looking back along each, the first one on turning left (1) or right.
 
     Around a position, arriving and leaving edges alternate.
     """
-    back, ahead = (turn * (heading + 2)) % 4, (turn * heading) % 4
+    back, ahead = (turn * (headings[1] + 2)) % 4, (turn * headings[0]) % 4
     arriving = np.lexsort((back, edges.y2, edges.x2, edges.path))
     leaving = np.lexsort((ahead, edges.y1, edges.x1, edges.path))
     bounds = run_offsets(edges.path[leaving], edges.x1[leaving], edges.y1[leaving])
@@ -64,22 +119,29 @@ def _successors(edges: Edges, heading: np.ndarray, turn: int) -> np.ndarray:
     return following
 
 
-def _steps_until(first: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """How many edges come after each before its ring is back at its ``first``, by pointer jumping."""
-    is_last = following == first
-    ahead, steps = np.where(is_last, np.arange(len(first)), following), (~is_last).astype(int)
+def _ends_of_chains(is_last: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last item of each one's chain, and how many links lead there, by pointer jumping."""
+    ahead, steps = np.where(is_last, np.arange(len(is_last)), following), (~is_last).astype(int)
     while not is_last[ahead].all():
         ahead, steps = ahead[ahead], steps + steps[ahead]
-    return steps
+    return ahead, steps
 
 
-def _shells(edges: Edges, bounds: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _shells(edges: Edges, owner: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For a shell its own number, for a hole that of the smallest shell around it, and else -1."""
     is_shell, holes = sizes > _NO_SIZE, np.flatnonzero(sizes < -_NO_SIZE)
     shell = np.where(is_shell, np.arange(len(sizes)), -1)
-    longest = edges.take(np.lexsort((-edges.length, edges.path))[bounds[holes]])
+    shells = np.flatnonzero(is_shell)
+    first, end = (np.searchsorted(owner[shells], owner[holes], side) for side in ("left", "right"))
+    shell[holes[end - first == 1]] = shells[first[end - first == 1]]
+
+    # Only where an outline has several shells must a ray decide.
+    holes = holes[end - first > 1]
+    rims = edges.take(np.isin(edges.path, holes))
+    longest = rims.take(np.lexsort((-rims.length, rims.path))[run_offsets(rims.path)[:-1]])
     middles = owner[holes], longest.x1 + longest.dx / 2, longest.y1 + longest.dy / 2
-    hole, around, crossings = crossing_counts(middles, edges.take(is_shell[edges.path]), owner, shell)
+    rivals = edges.take((is_shell & np.isin(owner, owner[holes]))[edges.path])
+    hole, around, crossings = crossing_counts(middles, rivals, owner, shell)
     hole, around = hole[crossings % 2 != 0], around[crossings % 2 != 0]
     smallest_last = np.argsort(-sizes[around])
     shell[holes[hole[smallest_last]]] = around[smallest_last]

@@ -3,7 +3,8 @@
 A stretch of an edge belongs to the outline if there is ground on just one side of it. Runs of edges
 are joined, tile by tile, with the pieces of rings that they meet, which tells where the ground beside
 each edge enters or leaves a polygon. A running sum along the edge then counts the polygons on either
-side. Seams have ground on both sides and vanish, so only the outline itself is brought together.
+side. Seams have ground on both sides and vanish. What is left is linked into paths, again tile by
+tile, so that a group's last step only has to put its paths in order.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import BOX, Box
+from zonetag.functions.planar import BOX, Box, double
 from zonetag.kernels.contacts import CONTACT, contacts
-from zonetag.kernels.rings import assemble
+from zonetag.kernels.rings import assemble, link_edges
 from zonetag.kernels.subdivision import subdivide
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, with_kernel
@@ -26,6 +27,10 @@ from zonetag.session import materialize, task_count
 _LARGEST = f"max(greatest(1D, {', '.join(f'abs({bound})' for bound in BOX)}))"
 _STEPS_PER_UNIT = f"pow(10, least(7, 15 - ceil(log10({_LARGEST}))))"
 
+# The side of a tile in which edges are linked, in tiles of the runs.
+_RUNS_PER_TILE = 32
+_PATHS_TYPE = "array<struct<xs: array<double>, ys: array<double>, heading: double, last_heading: double>>"
+
 
 def repair(areas: DataFrame, key: str) -> DataFrame:
     """For each distinct bigint ``key``: valid ``polygons`` with the same ground inside, and its ``size``."""
@@ -45,25 +50,24 @@ def merge_groups(areas: DataFrame) -> DataFrame:
 def _outlines(areas: DataFrame, groups: DataFrame) -> DataFrame:
     """One row for each of the ``groups``, which say how many lattice ``steps`` make a unit."""
     tasks = task_count(areas.sparkSession)
-    edges = _outline_edges(look_up(areas, groups, ["group_id"]))
-    gathered = edges.repartition(tasks, "group_id").groupBy("group_id").agg(
-        *named(edges="collect_list(struct(x1, y1, x2, y2, heading))")
-    )
+    runs, pieces = _runs_and_pieces(look_up(areas, groups, ["group_id"]))
+    met = runs.meeting(pieces, keys=["group_id"], by_pairs=True).mapInArrow(contacts, CONTACT)
+    paths = _paths(_outline_edges(met), _RUNS_PER_TILE * runs.typical_tile_side)
+    gathered = paths.repartition(tasks, "group_id").groupBy("group_id").agg(*named(paths="collect_list(path)"))
     outlines = groups.repartition(tasks, "group_id").join(gathered.hint("merge"), "group_id", "left")
-    assembled = with_kernel(outlines, assemble, ["edges", "steps"], f"polygons {POLYGONS_TYPE}, size double")
-    return assembled.drop("edges", "steps")
+    assembled = with_kernel(outlines, assemble, ["paths", "steps"], f"polygons {POLYGONS_TYPE}, size double")
+    return assembled.drop("paths", "steps")
 
 
-def _outline_edges(areas: DataFrame) -> DataFrame:
-    """The edges of each group's outline, in lattice steps and with the ground on their left."""
+def _outline_edges(met: DataFrame) -> DataFrame:
+    """From ``contacts``, the edges of each group's outline, in lattice steps and with the ground on their left."""
     along = "ORDER BY x, IF(heading < 0, -y, y)"
     so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     in_polygon = f"OVER (PARTITION BY run_id, edge_no, polygon_id {along} {so_far})"
     on_edge = f"OVER (PARTITION BY run_id, edge_no {along})"
     sides = ("left", "right")
     stretches = (
-        _contacts(areas)
-        .repartition("run_id")
+        met.repartition("run_id")
         .selectExpr("*", *(f"sum(int(flips_{side})) {in_polygon} % 2 = 1 AS inside_{side}" for side in sides))
         .selectExpr("*", *(f"IF(flips_{side}, IF(inside_{side}, 1, -1), 0) AS entered_{side}" for side in sides))
         .selectExpr(
@@ -73,16 +77,24 @@ def _outline_edges(areas: DataFrame) -> DataFrame:
         )
         .where("ground_left != ground_right AND (x != next_x OR y != next_y)")
     )
-    # Members whose edges coincide on the outline give the same stretch.
     return stretches.selectExpr(
         "group_id",
         *(f"IF(ground_left, {axis}, next_{axis}) AS {axis}1" for axis in "xy"),
         *(f"IF(ground_left, next_{axis}, {axis}) AS {axis}2" for axis in "xy"),
         "IF(ground_left, heading, heading + 2) AS heading",
-    ).distinct()
+    )
 
 
-def _contacts(areas: DataFrame) -> DataFrame:
+def _paths(edges: DataFrame, tile_side: float) -> DataFrame:
+    tile = ["group_id", "tile_x", "tile_y"]
+    tiled = edges.selectExpr("*", *(f"floor({axis}1 / {double(tile_side)}) AS tile_{axis}" for axis in "xy"))
+    # Members whose edges coincide on the outline give the same stretch.
+    once = tiled.repartition(task_count(edges.sparkSession), *tile).distinct()
+    gathered = once.groupBy(*tile).agg(*named(edges="collect_list(struct(x1, y1, x2, y2, heading))"))
+    return gathered.select("group_id", F.explode(F.arrow_udf(link_edges, _PATHS_TYPE)("edges")).alias("path"))
+
+
+def _runs_and_pieces(areas: DataFrame) -> tuple[Boxes, Boxes]:
     ring = ", ".join(f"'{axis}', transform(_ring.{axis}, _value -> rint(_value * steps))" for axis in ("xs", "ys"))
     spread = areas.repartition(task_count(areas.sparkSession), F.xxhash64("polygons"))
     on_lattice = materialize(spread.selectExpr(
@@ -99,7 +111,4 @@ def _contacts(areas: DataFrame) -> DataFrame:
         "xxhash64(area_id, _piece.polygon_no) AS polygon_id",
         "struct(_piece.xs, _piece.ys, _piece.box) AS piece",
     )
-    pairs = Boxes.of(runs, Box.of("run.box")).meeting(
-        Boxes.of(pieces, Box.of("piece.box")), keys=["group_id"], by_pairs=True
-    )
-    return pairs.mapInArrow(contacts, CONTACT)
+    return Boxes.of(runs, Box.of("run.box")), Boxes.of(pieces, Box.of("piece.box"))
