@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_rows, rows_of
+from tests.losses import assert_survives_lost_shuffle_files
 from tests.model import made_up
 from tests.model.book import Book as Model
 from tests.model.book import after_changes
-from zonetag.catalog import STREAMS
+from zonetag.catalog import JOBS, STREAMS
 from zonetag.plans.book import Book
 from zonetag.plans.tag_store import TagStore
 from zonetag.session import shared_root, work_folder
@@ -58,6 +59,11 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("name", ["tag_points", "nearest_boundary_within", "repair_boundaries"])
+def test_a_job_survives_lost_shuffle_files(spark, book, name):
+    assert_survives_lost_shuffle_files(spark, lambda: JOBS[name](spark, book.folder))
+
+
 def test_batches_replace_keys_fold_and_ignore_unfinished_writes(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "key int, batch int", ["key"])
     for batch in range(10):
