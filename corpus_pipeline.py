@@ -3,6 +3,11 @@
 A stage takes the session, the documents that the stage before it kept and the folder of tables. The
 two filters learn from the labelled rows of that folder's whole corpus, so that the second one also
 sees examples of what the first has removed.
+
+Every stage takes any rows, and no rows give none. The first three return the rows they keep unchanged,
+whatever other columns these have. A null text is an empty one: it fails the quality rules, is scored
+like any text by the classifier, is a duplicate of all others without words, and packs as one end id.
+Long texts are judged whole. Repeated rows pass the filters together, and the third stage keeps one.
 """
 
 from __future__ import annotations
