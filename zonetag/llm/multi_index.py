@@ -5,13 +5,15 @@ query walks the cells in the order of the summed distances of its halves, and th
 cells that it reaches are ranked by their exact cosine.
 
 The cells, in order, are cut into shards of equal size, so a crowded cell spans several. A query
-travels once to each shard that it needs and streams past its entries.
+travels once to each shard that it needs. There the queries that read a cell meet its entries in one
+matrix product.
 """
 
 from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonetag.kernels.lists import as_lists, expand, offsets_from, run_offsets
+from zonetag.kernels.lists import as_lists, expand, offsets_from, owners_of, run_offsets
 from zonetag.llm.frames import Batches, in_small_batches, stream_past
 from zonetag.session import materialize, task_count
 
@@ -33,6 +35,9 @@ _MOST_CENTROIDS = 1024
 _TRAINING_ROWS_PER_CENTROID = 200
 _KMEANS_PASSES = 15
 _ROWS_AT_ONCE = 2048
+_SCORES_AT_ONCE = 1 << 22
+# Far more than two ways of summing one cosine can differ by.
+_ROUNDING = 1e-11
 _LEAST_SHARD_ROWS = 256
 _SHARD_BYTES = 16 << 20
 _MATCHES = "query_id bigint, vec_id bigint, cell bigint, score double"
@@ -141,9 +146,9 @@ class MultiIndex:
         It is measured for at most ``trials`` entries as queries, by brute force over all entries.
         """
         sample = _draw(self.entries, int(self.sizes.sum()), trials, seed=1)
-        asked = dict(zip(sample["vec_id"].to_pylist(), _matrix(sample["vector"])))
-        exact = self.entries.mapInArrow(functools.partial(_compare_all, queries=asked, k=k), _MATCHES)
-        needed = []
+        ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample["vector"])
+        exact = self.entries.mapInArrow(functools.partial(_compare_all, query_ids=ids, queries=vectors, k=k), _MATCHES)
+        asked, needed = dict(zip(ids.tolist(), vectors)), []
         for query_id, cells in _best(exact, k).groupBy("query_id").agg(F.collect_list("cell")).collect():
             sums = np.add.outer(*self.codebooks.distances(asked[query_id])).ravel()
             needed += [np.count_nonzero((sums <= sums[cell]) & (self.sizes > 0)) for cell in cells]
@@ -196,23 +201,22 @@ def _route(
 
 def _rerank(entries: pa.Table, visits: Batches, k: int) -> Batches:
     shard = _Entries(entries.sort_by("cell"))
-    for batch in visits:
-        found = []
-        for query_id, vector, cells in zip(batch["vec_id"].to_numpy(), _matrix(batch["vector"]), batch["cells"]):
-            cells = cells.values.to_numpy()
-            _, rows = expand(np.searchsorted(shard.cells, cells), np.searchsorted(shard.cells, cells, side="right"))
-            found.append(shard.best(query_id, vector, rows, k))
-        yield _as_matches(found)
+    at_once = math.ceil(_SCORES_AT_ONCE / max(1, len(entries)))
+    for some in (batch.slice(first, at_once) for batch in visits for first in range(0, len(batch), at_once)):
+        queries, wanted = _matrix(some["vector"]), some["cells"].flatten().to_numpy()
+        by_cell = np.argsort(wanted, kind="stable")
+        readers, wanted, units = owners_of(some["cells"])[by_cell], wanted[by_cell], _units(queries)
+        cosines = np.full((len(some), len(entries)), -np.inf)
+        for first, end in itertools.pairwise(run_offsets(wanted)):
+            rows = slice(*np.searchsorted(shard.cells, [wanted[first], wanted[first] + 1]))
+            if rows.start < rows.stop:
+                cosines[readers[first:end], rows] = units[readers[first:end]] @ shard.units[rows].T
+        yield shard.best(some["vec_id"].to_numpy(), queries, cosines, k)
 
 
-def _compare_all(entries: Batches, queries: dict[int, np.ndarray], k: int) -> Batches:
-    for batch in entries:
-        some, rows = _Entries(batch), np.arange(len(batch))
-        yield _as_matches([some.best(query_id, vector, rows, k) for query_id, vector in queries.items()])
-
-
-def _as_matches(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "cell", "score"])
+def _compare_all(entries: Batches, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Batches:
+    for some in map(_Entries, entries):
+        yield some.best(query_ids, queries, _units(queries) @ some.units.T, k)
 
 
 class _Entries:
@@ -220,16 +224,19 @@ class _Entries:
         self.ids, self.cells = rows["vec_id"].to_numpy(), rows["cell"].to_numpy()
         self.vectors = _matrix(rows["vector"])
         self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.units = self.vectors / self.norms[:, None]
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, cosines: np.ndarray, k: int) -> pa.RecordBatch:
+        """Each query's ``k`` best matches, given its row of ``cosines``, which is -inf for entries not read."""
+        cosines[query_ids[:, None] == self.ids] = -np.inf
+        least = np.partition(cosines, -k)[:, -k, None] if len(self.ids) > k else -1
+        contends = cosines >= np.maximum(least, -1) - _ROUNDING
+        found = [self._ranked(*own, k) for own in zip(query_ids, queries, map(np.flatnonzero, contends))]
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "cell", "score"])
 
-    def best(self, query_id: int, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The columns of the ``k`` best matches among some rows."""
-        rows = rows[self.ids[rows] != query_id]
+    def _ranked(self, query_id: int, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         # Unlike a matrix product, this sums each row in the same order, so equal vectors tie exactly.
-        products = np.einsum("ij,j->i", self.vectors[rows], query)
-        scores = products / (self.norms[rows] * np.linalg.norm(query))
-        if len(rows) > k:
-            contends = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contends], scores[contends]
+        scores = np.einsum("ij,j->i", self.vectors[rows], query) / (self.norms[rows] * np.linalg.norm(query))
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return np.full(len(best), query_id), self.ids[rows[best]], self.cells[rows[best]], scores[best]
 
@@ -243,8 +250,12 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _unit_halves(vectors: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 2, axis=1)
+    return np.array_split(_units(vectors), 2, axis=1)
 
 
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
