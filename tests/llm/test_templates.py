@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm import samples
+from tests.llm.sites import NAMINGS, Site
 from zonetag.llm import jobs
 from zonetag.llm.markup import Page
 from zonetag.llm.templates import Template, deduce_templates, extract_articles
@@ -49,6 +50,15 @@ def test_the_template_finds_what_one_page_cannot(spark, no_broadcast):
     assert [row.text for row in sorted(extract_articles(pages, templates).collect())] == [text for _, text in made]
 
 
+@pytest.mark.parametrize(("naming", "least_exact"), list(zip(NAMINGS, (1, 1, 0.95, 0.9))))
+def test_sites_of_many_layouts(spark, naming, least_exact):
+    made = [(site, *Site(site, naming).page(no)) for site in range(24) for no in range(25)]
+    pages = as_table(spark, [(no, f"http://{site}.example/", markup) for no, (site, markup, _) in enumerate(made)])
+    pairs = [(row.text, made[row.page_id][-1]) for row in extract_articles(pages).collect()]
+    assert all(set(article.split("\n")) <= set(found.split("\n")) for found, article in pairs)
+    assert sum(found == article for found, article in pairs) >= least_exact * len(made)
+
+
 def test_copies_and_shared_paragraphs_are_no_template(spark):
     def page(*paragraphs):
         return f"<div><p>{'<p>'.join(paragraphs)}</div>", "\n".join(paragraphs)
@@ -90,6 +100,9 @@ def test_a_class_whose_order_changes_is_no_template(spark):
          "T\nBody"),
         ("<table><tr><td><a href=1>One</a> | <a href=2>Two</a><td><h2>T</h2>line one<br>line two<td>ad</table>",
          "T\nline one\nline two"),
+        ("<article><p>Body<div><h3>2 replies</h3><ol><li><b>A</b><p>yes<li><b>B</b><p>no</ol></div>", "Body"),
+        ("<article><p>Lead<div><div><h2>A</h2><p>one</div><div><h2>B</h2><p>two</div></div>", "Lead\nA\none\nB\ntwo"),
+        ("<article><div><div><b>Q</b><p>why</div><div><b>A</b><p>because</div></div>", "Q\nwhy\nA\nbecause"),
         ('<nav>menu</nav><div class="cookie-notice">notice</div><form>form</form>', ""),
     ],
 )

@@ -6,7 +6,8 @@ that role. Tokens that a template emits together occur equally often on every pa
 the same occurrence vector form an equivalence class. A class is valid if it is frequent, keeps its
 tokens in one order and nests within one other class. The valid classes are the template. Their
 wording is boilerplate, and what is left between their tags are the slots, of which the one with most
-of the host's prose holds the article.
+of the host's prose holds the article. Templates nested in that slot, such as adverts and lists of
+replies, are left out.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ _TEMPLATE = "host string, slots array<bigint>, prose array<double>, boilerplate
 
 _REGIONS = CONTAINERS | {"form"}
 _TITLES = ("h1", "h2")
+_HEADINGS = (*_TITLES, "h3", "h4", "h5", "h6")
 
 # The share of a class's pages that must have its tokens in the same order.
 _IN_ORDER = 0.9
@@ -44,6 +46,7 @@ _RECORD_FACTOR = 0.2
 _TITLE_FACTOR = 4
 # A region is the article itself, not a frame around it, if its own paragraphs have this share of its prose.
 _OWN_SHARE = 0.2
+_LONGEST_BYLINE = 60
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -198,9 +201,14 @@ class Template:
             titles = [each for each in before if each.tag == "h1" and each.prose and each.role not in fixed_roles]
             has_heading = any(child.tag in _TITLES for child in main.children[:1])
             chosen.update(opening or ([] if has_heading else titles[-1:]))
+        insets = set()
         for element in page.elements:
             if element.parent in chosen:
                 chosen.add(element)
+                if element.parent in insets or _is_inset(element, fixed_roles):
+                    insets.add(element)
+        if any(each.tag == "p" and each.prose for each in chosen - insets):
+            chosen -= insets
         data = {each for each in chosen if not each.is_furniture and (each.tag == "h1" or each.role not in fixed_roles)}
         return "\n".join(text for element, text in page.blocks if element in data)
 
@@ -220,6 +228,28 @@ def _bare_prose(element: Element, fixed_roles: set[int]) -> int:
     return 0 if element.role in fixed_roles else element.prose - sum(child.prose for child in element.children)
 
 
+def _is_inset(region: Element, fixed_roles: set[int]) -> bool:
+    """Whether a region has no running text, but only links under a fixed caption, or a list of records."""
+    if region.tag not in ("div", "section") or region.holds_title or _bare_prose(region, fixed_roles):
+        return False
+    has_caption = any(each.role in fixed_roles or each.tag == "form" for each in (region, *region.children))
+    items = [each for each in region.children if each.prose and each.role not in fixed_roles]
+    items = [each for each in items if each.tag not in _HEADINGS]
+    if len(items) == 1 and not _is_record(items[0]) and not _bare_prose(items[0], set()):
+        items = [each for each in items[0].children if each.prose]
+    return (has_caption or len(items) > 1) and all(map(_is_record, items))
+
+
+def _is_record(element: Element) -> bool:
+    """Whether it is a short byline, which is neither a heading nor a plain paragraph, and then text."""
+    if element.tag not in ("div", "li", "article") or not any(each.tag in ("p", "div") for each in element.children):
+        return False
+    first = element.children[0]
+    is_field = not first.children and (first.tag == "div" or (first.tag == "p" and first.label))
+    byline = _bare_prose(element, set()) or (first.prose if is_field else 0)
+    return 0 < byline <= _LONGEST_BYLINE and byline < element.prose
+
+
 def _inner_region(outer: Element, weights: dict[Element, float], fixed_roles: set[int]) -> Element | None:
     """The region that outweighs all beside it, if ``outer`` is only a frame around the article."""
 
