@@ -32,4 +32,4 @@ def test_short_texts(texts):
 
 
 def test_odd_texts_over_several_lots():
-    assert_hashes_stand_for_terms(2 * samples.ODD_TEXTS)
+    assert_hashes_stand_for_terms([*samples.ODD_TEXTS, samples.prose(2, 120_000), *samples.ODD_TEXTS])

@@ -28,9 +28,23 @@ def hash_terms(texts: pa.Array) -> pa.ListArray:
 
 
 def _hash_lot(texts: list[str]) -> pa.ListArray:
-    letters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    """A long text is hashed in stretches that end at a space, which bounds the working arrays."""
+    joined, text_ends, found, first = "".join(texts), np.cumsum([len(text) for text in texts]), [], 0
+    while first < len(joined):
+        end = joined.find(" ", first + 2 * _LOT_BYTES) + 1 or len(joined)
+        found.append(_uses(joined[first:end], text_ends - first))
+        first = end
+    uses = np.sort(np.concatenate(found))
+    uses = np.append(uses[:MOST_USES], uses[MOST_USES:][uses[MOST_USES:] != uses[:-MOST_USES]])
+    signed = ((uses & 0xFFFFFFFF) - 2**31).astype(np.int32)
+    return as_lists(signed, np.searchsorted(uses, np.arange(len(texts) + 1) << 32))
+
+
+def _uses(stretch: str, text_ends: np.ndarray) -> np.ndarray:
+    """One number for each use of a term, with the number of its text above its hash."""
+    letters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
     starts, ends = np.flatnonzero(np.diff(np.strings.isalnum(letters.view("<U1")), prepend=False)).reshape(-1, 2).T
-    owners = np.searchsorted(np.cumsum([len(text) for text in texts]), starts, side="right")
+    owners = np.searchsorted(text_ends, starts, side="right")
 
     # From running sums of a polynomial, the hash of any stretch is one difference, scaled back to its start.
     sums = np.append(np.uint64(0), np.cumsum(letters * _powers(_BASE, len(letters))))
@@ -40,11 +54,7 @@ def _hash_lot(texts: list[str]) -> pa.ListArray:
         longer = np.flatnonzero(ends - starts > length)
         hashes.append((sums[starts[longer] + length] - before[longer]) * scale[longer])
         rows.append(owners[longer])
-
-    uses = np.sort(np.concatenate(rows) << 32 | _upper_half_mixed(np.concatenate(hashes)))
-    uses = np.append(uses[:MOST_USES], uses[MOST_USES:][uses[MOST_USES:] != uses[:-MOST_USES]])
-    signed = ((uses & 0xFFFFFFFF) - 2**31).astype(np.int32)
-    return as_lists(signed, np.searchsorted(uses, np.arange(len(texts) + 1) << 32))
+    return np.concatenate(rows) << 32 | _upper_half_mixed(np.concatenate(hashes))
 
 
 def _powers(base: int, count: int) -> np.ndarray:
