@@ -78,7 +78,9 @@ class Encoder:
         return ids.flatten().to_numpy(), offsets_of(ids)[offsets_of(words)]
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        rows = pc.index_in(distinct, value_set=self.words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the words at hand, which are far fewer than those known.
+        places, rows = pc.index_in(self.words, value_set=distinct), np.full(len(distinct), -1)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
         is_plain = np.asarray(pc.utf8_is_alpha(distinct))
         plain, mixed = np.flatnonzero((rows < 0) & is_plain), np.flatnonzero((rows < 0) & ~is_plain)
         new = distinct.take(np.append(plain, mixed))
