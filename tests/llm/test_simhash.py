@@ -64,7 +64,8 @@ def test_a_dense_crowd_gives_far_fewer_links_than_pairs(spark):
 
 
 def test_odd_rows(odd_documents, no_broadcast):
-    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in near_duplicates(odd_documents).collect()]
+    rows = near_duplicates(odd_documents).collect()
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows]
     assert Counter(found) == Counter(by_brute_force(samples.ODD_ROWS))
 
 
@@ -81,6 +82,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert Counter(kept.select("doc_id", "text").collect()) == Counter(rows[no] for no in (1, 4, 6, 8, 9, 11))
 
 
+def test_dropping_shuffles_the_texts_once(spark, corpus, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    plan = drop_near_duplicates(jobs.read_table(spark, corpus, "documents"))._jdf.queryExecution().executedPlan()
+    nodes = [plan]
+    for node in nodes:
+        nodes += [node.children().apply(no) for no in range(node.children().size())]
+    assert sum(node.nodeName() == "Exchange" and "text" in node.schema().fieldNames() for node in nodes) == 1
+
+
 def test_no_rows(no_documents):
     assert near_duplicates(no_documents).collect() == []
 

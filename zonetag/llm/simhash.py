@@ -65,12 +65,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     firsts = _components(documents, shingle_words, max_distance).where("doc_id <=> component_id")
     kept = firsts.groupBy("component", "doc_id").agg(*named(text_hash="min(text_hash)"))
     key = unused_name(documents)
-    identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
-    keyed = documents.withColumn(key, identity)
+    keyed = documents.withColumn(key, _identity(F.xxhash64(text_of())))
     copy_no = unused_name(keyed)
     once = keyed.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(F.isnull("text"))))
-    chosen = kept.select(F.struct("doc_id", "text_hash").alias(key))
-    return once.where(F.col(copy_no) == 1).join(chosen, key, "left_semi").drop(key, copy_no)
+    chosen = kept.select(_identity(F.col("text_hash")).alias(key))
+    # Unlike a semi join, this one stays above the window and shares its shuffle, so the texts move once.
+    return once.where(F.col(copy_no) == 1).join(chosen, key).drop(key, copy_no)
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -139,6 +139,10 @@ def spanning_links(fingerprints: DataFrame, count: int, max_distance: int, cell_
     )
 
 
+def _identity(text_hash: Column) -> Column:
+    return F.concat_ws(":", F.col("doc_id").cast("bigint").cast("string"), text_hash.cast("string"))
+
+
 def _components(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1 or not 0 <= max_distance <= MOST_DISTANCE:
         raise ValueError(f"a shingle needs a word, and max_distance must be from 0 to {MOST_DISTANCE}")
