@@ -45,7 +45,8 @@ class Site:
         if "rich_text" in self.habits:
             for form in ("<h2>{}</h2>", "<ul><li>{}</li><li>{}</li></ul>", "<blockquote><p>{}</p></blockquote>"):
                 if chance.random() < 0.4:
-                    blocks.insert(chance.randint(1, len(blocks)), (form, [words(3, 12) for _ in range(form.count("{"))]))
+                    place, texts = chance.randint(1, len(blocks)), [words(3, 12) for _ in range(form.count("{"))]
+                    blocks.insert(place, (form, texts))
         body = [form.format(*texts) for form, texts in blocks]
         if "inline_advert" in self.habits and chance.random() < 0.7:
             advert = self._part("advert", f'<p>{self._fixed(1)}</p><a href="/buy">{words(4, 12)}</a>')

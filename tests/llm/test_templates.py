@@ -82,7 +82,8 @@ def test_a_class_whose_order_changes_is_no_template(spark):
     ("markup", "text"),
     [
         ("no  tags\n at all, 1 < 2 &amp;&lt;b&gt; &#233;&#x41;&nbsp;x", "no tags at all, 1 < 2 &<b> éA x"),
-        ('<P title="a>b">in<B>line</b> <a href=x>link</a><br>next<li>item</LI></span></div>', "inline link\nnext\nitem"),
+        ('<P title="a>b">in<B>line</b> <a href=x>link</a><br>next<li>item</LI></span></div>',
+         "inline link\nnext\nitem"),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c --><svg/><p>kept<!-- open', "kept"),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header>Body<footer>f</footer>", "Title\nBody"),
         ('<form><div class="has-sidebar"><main>Body</main><aside>a longer aside</aside></div></form>', "Body"),
@@ -101,7 +102,8 @@ def test_a_class_whose_order_changes_is_no_template(spark):
         ("<table><tr><td><a href=1>One</a> | <a href=2>Two</a><td><h2>T</h2>line one<br>line two<td>ad</table>",
          "T\nline one\nline two"),
         ("<article><p>Body<div><h3>2 replies</h3><ol><li><b>A</b><p>yes<li><b>B</b><p>no</ol></div>", "Body"),
-        ("<article><p>Lead<div><div><h2>A</h2><p>one</div><div><h2>B</h2><p>two</div></div>", "Lead\nA\none\nB\ntwo"),
+        ("<article><p>Lead<div><div><h2>A</h2><p>one</div><div><h2>B</h2><p>two</div></div>",
+         "Lead\nA\none\nB\ntwo"),
         ("<article><div><div><b>Q</b><p>why</div><div><b>A</b><p>because</div></div>", "Q\nwhy\nA\nbecause"),
         ('<nav>menu</nav><div class="cookie-notice">notice</div><form>form</form>', ""),
     ],
