@@ -25,3 +25,10 @@ def test_copies_count_once_and_odd_labels_not_at_all(spark):
     labels = samples.labels(spark, [(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (4, 7), (None, 1), (99, 0)])
     examples = draw_examples(documents, labels, 100, 10_000)
     assert sorted(examples.select("text", "label").collect()) == [("", 0), ("a", 1)]
+
+
+def test_an_id_that_most_rows_share_does_not_fill_the_sample(spark):
+    documents = samples.documents(spark, [(no if no < 50 else 0, f"text {no}") for no in range(5000)])
+    examples = draw_examples(documents, samples.labels(spark, [(no, no % 2) for no in range(50)]), 200, 1 << 20)
+    texts = {row.text for row in examples.collect()}
+    assert {f"text {no}" for no in range(1, 50)} < texts and len(texts) < 90

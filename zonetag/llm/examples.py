@@ -11,6 +11,7 @@ from zonetag.operators.lookup import look_up
 from zonetag.session import materialize
 
 _LEAST_TEXTS_IN_BUDGET = 16
+_TEXTS_PER_ID = 16
 
 
 def draw_examples(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -19,11 +20,13 @@ def draw_examples(documents: DataFrame, labels: DataFrame, max_rows: int, max_by
     ``labels`` has ``doc_id`` and ``label``; rows whose label is not 0 or 1 or whose id is null or
     unknown are ignored. An example has its ``text``, its ``label``, a ``weight`` that restores the
     share of its label, and a ``draw`` that puts the examples in a fixed random order. Copies of a
-    text count once. The sample depends on the rows alone, not on their order or partitions.
+    text count once, and an id that very many rows share gives only a few of them. The sample depends on
+    the rows alone, not on their order or partitions.
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label").where("label IN (0, 1)")
     texts = texts_by_id(documents)
-    known = materialize(look_up(texts.select("doc_id"), known.distinct(), ["doc_id"]).distinct())
+    labelled = look_up(texts.select("doc_id"), known.distinct(), ["doc_id"])
+    known = materialize(labelled.groupBy("doc_id", "label").agg(F.count("*").alias("sharers")))
     totals = {0: 0, 1: 0} | dict(known.groupBy("label").count().collect())
 
     # Thinning by a hash first keeps what the tasks send close to the size of the sample.
@@ -32,9 +35,8 @@ def draw_examples(documents: DataFrame, labels: DataFrame, max_rows: int, max_by
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53 * total
     drawn = known.where(place < rows_each).orderBy(place, "doc_id", "label").limit(max_rows)
     fitting = texts.where(F.octet_length("text") <= bytes_each // _LEAST_TEXTS_IN_BUDGET)
-    examples = materialize(
-        fitting.join(F.broadcast(drawn), "doc_id").select("text", "label").distinct()
-    ).withColumn("draw", F.xxhash64("text", "label"))
+    found = fitting.join(F.broadcast(drawn), "doc_id").where(f"pmod(xxhash64(text), sharers) < {_TEXTS_PER_ID}")
+    examples = materialize(found.select("text", "label").distinct()).withColumn("draw", F.xxhash64("text", "label"))
 
     sizes = examples.select("label", "draw", F.octet_length("text")).orderBy("draw").limit(max_rows).toArrow()
     classes, draws, lengths = (column.to_numpy() for column in sizes.columns)
