@@ -59,6 +59,15 @@ def test_sites_of_many_layouts(spark, naming, least_exact):
     assert sum(found == article for found, article in pairs) >= least_exact * len(made)
 
 
+def test_a_heading_stays_beside_fixed_wording(spark):
+    def page(no):
+        lead, heading, body = (line(f"{part}{no}", 12) for part in "abc")
+        return f"<article><p>{lead}<div><h2>{heading}</h2>[edit]</div><p>{body}", f"{lead}\n{heading}\n{body}"
+
+    pages = as_table(spark, [(no, "http://wiki.example/", page(no)[0]) for no in range(6)])
+    assert [row.text for row in sorted(extract_articles(pages).collect())] == [page(no)[1] for no in range(6)]
+
+
 def test_copies_and_shared_paragraphs_are_no_template(spark):
     def page(*paragraphs):
         return f"<div><p>{'<p>'.join(paragraphs)}</div>", "\n".join(paragraphs)

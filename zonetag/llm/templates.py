@@ -232,9 +232,11 @@ def _is_inset(region: Element, fixed_roles: set[int]) -> bool:
     """Whether a region has no running text, but only links under a fixed caption, or a list of records."""
     if region.tag not in ("div", "section") or region.holds_title or _bare_prose(region, fixed_roles):
         return False
-    has_caption = any(each.role in fixed_roles or each.tag == "form" for each in (region, *region.children))
-    items = [each for each in region.children if each.prose and each.role not in fixed_roles]
-    items = [each for each in items if each.tag not in _HEADINGS]
+    has_form = any(each.tag == "form" for each in region.children)
+    has_caption = has_form or any(each.role in fixed_roles for each in (region, *region.children))
+    texts = [each for each in region.children if each.prose and each.role not in fixed_roles]
+    # A heading over neither records nor a form is the article's own.
+    items = [each for each in texts if each.tag not in _HEADINGS] or ([] if has_form else texts)
     if len(items) == 1 and not _is_record(items[0]) and not _bare_prose(items[0], set()):
         items = [each for each in items[0].children if each.prose]
     return (has_caption or len(items) > 1) and all(map(_is_record, items))
