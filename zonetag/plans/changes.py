@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonetag.operators import history
 from zonetag.operators.changes import AS_FIRST_STATE, VERSION, last_changes, periods, versions
 from zonetag.operators.containment import AreaIndex
 from zonetag.operators.copies import first_of_each_shape
 from zonetag.operators.geometry import parse_points, with_point
-from zonetag.plans.book import LABEL, Book
+from zonetag.plans.book import LABEL, VALUE, Book
 from zonetag.plans.tag_store import TagStore
 from zonetag.session import materialize, work_folder
+from zonetag.sources.folders import store_table
 
 
 def merge_poi_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,6 +65,28 @@ def poi_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods(materialize(labelled), "poi_id", "risk_label")
 
 
+def daily_exposure_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the locations and insured value under each risk label at the end of every day with a change.
+
+    Each UTC day equals tagging that day's register afresh on that day's map. An earlier table in
+    ``output`` is replaced.
+    """
+    book = Book(spark, data_dir)
+    register = with_point(_states(book, "pois", "poi_changes", "poi_id", VALUE, "wkt")).drop("wkt")
+    risk_map = _states(book, "boundaries", "boundary_changes", "boundary_id", LABEL, "wkt")
+    movements = history.label_movements(
+        history.daily_states(register, "poi_id").where("x IS NOT NULL"),
+        history.daily_states(risk_map, "boundary_id"),
+        "boundary_id",
+        "risk_label",
+        poi_count="count(*)",
+        total_value="sum(value)",
+    )
+    feeds = book.read("poi_changes", "changed_at").union(book.read("boundary_changes", "changed_at"))
+    daily = history.daily_totals(movements, "risk_label", feeds).where("poi_count > 0")
+    return store_table(daily.withColumnRenamed("date", "as_of_date"), output or work_folder(spark, "daily-exposure"))
+
+
 def _states(book: Book, table: str, feed: str, *columns: str) -> DataFrame:
     """The rows of a starting table and of its change feed, as one series of states."""
     starting = book.read(table, *columns, *AS_FIRST_STATE)
