@@ -1,9 +1,14 @@
-"""The reports on tag quality, on a made-up book small enough to work out by hand."""
+"""The reports on tag quality, on a made-up book small enough to work out by hand and against brute force."""
+
+import itertools
+import math
+import statistics
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.model import made_up
+from tests.model.book import grouped
 from tests.model.made_up import point, square
 from zonetag.plans import tag_quality
 
@@ -45,3 +50,27 @@ def test_map_coverage_by_district(spark, folder):
 
 def test_loss_share_by_label(spark, folder):
     assert_rows(tag_quality.loss_share_by_label(spark, folder), [("High", 2, 1, 4, 0.5), ("", 4, 1, None, 0.25)])
+
+
+def test_hot_spots_pool_only_the_tiles_around(spark, folder):
+    assert_rows(tag_quality.loss_hot_spots(spark, folder, side=5), [(1, 1, 2, 1, 1.0, 0.0), (3, 1, 4, 1, 1.0, 0.0)])
+    assert_rows(tag_quality.loss_hot_spots(spark, folder, side=10), [(0, 0, 6, 2, 2.0, 0.0), (1, 0, 6, 2, 2.0, 0.0)])
+
+
+def test_a_tag_that_leaves_no_room_for_chance_gives_no_score(spark, tmp_path):
+    tables = {"pois": [{"poi_id": 1, "wkt": point(-1, 0)}], "poi_losses": [{"poi_id": 1, "had_loss": True}]}
+    assert_rows(tag_quality.loss_hot_spots(spark, made_up.write_tables(tmp_path, tables)), [(-1, 0, 1, 1, 1.0, None)])
+
+
+def test_loss_hot_spots(spark, book):
+    lost = {row.poi_id: row.had_loss for row in book.rows("poi_losses") if row.had_loss is not None}
+    known = [poi for poi in book.points if poi.poi_id in lost]
+    chance = {tag: statistics.fmean(lost[p.poi_id] for p in pois) for tag, pois in grouped(known, book.tag).items()}
+    tiles, expected = grouped(known, lambda poi: tuple(math.floor(value / 1000) for value in poi.xy)), []
+    for x, y in tiles:
+        around = [poi for tile in itertools.product((x - 1, x, x + 1), (y - 1, y, y + 1)) for poi in tiles.get(tile, [])]
+        losses, chances = sum(lost[poi.poi_id] for poi in around), [chance[book.tag(poi)] for poi in around]
+        deviation = math.sqrt(sum(p * (1 - p) for p in chances))
+        z_score = (losses - sum(chances)) / deviation if deviation else None
+        expected.append((x, y, len(around), losses, sum(chances), z_score))
+    assert_rows(tag_quality.loss_hot_spots(spark, book.folder), expected, near=1e-7)

@@ -1,4 +1,4 @@
-"""Estimating a value anywhere from the places where it is known."""
+"""Pooling neighbouring tiles, and estimating a value anywhere from the places where it is known."""
 
 from __future__ import annotations
 
@@ -22,6 +22,18 @@ _FALLBACK_WEIGHT = 0.25
 _FALLBACK_SCALE = 4
 
 
+def neighbourhood_sums(rows: DataFrame, **values: str) -> DataFrame:
+    """For each ``tile_x`` and ``tile_y`` that has a row, the sums of SQL expressions over it and the eight around."""
+    tiles = rows.groupBy("tile_x", "tile_y").agg(*named(**{name: f"sum({sql})" for name, sql in values.items()}))
+    return (
+        tiles.selectExpr("*", f"inline(array({_AROUND})) AS (_dx, _dy, _weight)")
+        .groupBy(*named(tile_x="try_add(tile_x, _dx)", tile_y="try_add(tile_y, _dy)"))
+        .agg(*named(**{name: f"sum({name})" for name in values}, _has_row="bool_or(_dx = 0 AND _dy = 0)"))
+        .where("_has_row")
+        .drop("_has_row")
+    )
+
+
 @dataclass(frozen=True)
 class SmoothField:
     """A kernel average on tiles. Where samples are scarce it leans on wider tiles, then the mean."""

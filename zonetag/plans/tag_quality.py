@@ -4,8 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonetag.functions.planar import double
 from zonetag.operators.columns import named
+from zonetag.operators.lookup import look_up
+from zonetag.operators.smoothing import neighbourhood_sums
+from zonetag.operators.tiling import points_on_tiles
 from zonetag.plans.book import LABEL, VALUE, Book
+from zonetag.session import materialize
+
+# Reported and expected losses that differ by no more than this differ only by rounding.
+_NO_DIFFERENCE = 1e-6
 
 
 def stacked_positions(spark: SparkSession, data_dir: str, least_accounts: int = 3) -> DataFrame:
@@ -50,13 +58,43 @@ def loss_share_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     does not list.
     """
     book = Book(spark, data_dir)
-    outcomes = book.read("poi_losses").where("had_loss IS NOT NULL")
     return (
-        book.tag_index()
-        .tag(book.points().join(outcomes, "poi_id"))
-        .selectExpr(LABEL, "had_loss")
+        _tagged_outcomes(book)
         .groupBy("risk_label")
         .agg(*named(poi_count="count(*)", loss_count="count_if(had_loss)"))
         .join(book.read("risk_classes", "risk_label", "severity"), "risk_label", "left")
         .selectExpr("*", "loss_count / poi_count AS loss_share")
     )
+
+
+def loss_hot_spots(spark: SparkSession, data_dir: str, side: float = 1000.0) -> DataFrame:
+    """Score how far each neighbourhood's losses depart from what its tags explain, to find where the map is wrong.
+
+    A neighbourhood is a tile that holds a location with a known outcome, and the eight around it. A
+    location's chance of a loss is the share of losses under its tag. ``z_score`` is the excess of reported
+    over expected losses in standard deviations; it is null where the tags leave no room for chance.
+    """
+    if side <= 0:
+        raise ValueError(f"side must be positive, got {side}")
+    counts = materialize(
+        points_on_tiles(_tagged_outcomes(Book(spark, data_dir)), double(side))
+        .groupBy("tile_x", "tile_y", "risk_label")
+        .agg(*named(pois="count(*)", losses="count_if(had_loss)"))
+    )
+    chances = counts.groupBy("risk_label").agg(*named(chance="sum(losses) / sum(pois)"))
+    around = neighbourhood_sums(
+        look_up(counts, chances, ["risk_label"]),
+        poi_count="pois",
+        loss_count="losses",
+        expected_losses="pois * chance",
+        variance="pois * chance * (1D - chance)",
+    )
+    excess = "(loss_count - expected_losses)"
+    z_score = f"try_divide(IF(abs({excess}) <= {double(_NO_DIFFERENCE)}, 0D, {excess}), sqrt(variance))"
+    return around.selectExpr("* EXCEPT (variance)", f"{z_score} AS z_score")
+
+
+def _tagged_outcomes(book: Book) -> DataFrame:
+    """``x``, ``y``, ``risk_label`` and ``had_loss`` of each point whose outcome is known."""
+    outcomes = book.read("poi_losses").where("had_loss IS NOT NULL")
+    return book.tag_index().tag(book.points().join(outcomes, "poi_id")).selectExpr("x", "y", LABEL, "had_loss")
