@@ -97,6 +97,19 @@ def square(x: float, y: float, side: float) -> str:
     return polygon((x, y), (x + side, y), (x + side, y + side), (x, y + side))
 
 
+def tangle(draw: random.Random, origin: float, step: float) -> str:
+    """Random rings on so few positions that they cross, touch and coincide in every way."""
+
+    def ring():
+        corners = [[round(origin + step * draw.randrange(6), 2) for _ in "xy"] for _ in range(draw.randint(3, 7))]
+        return f"({', '.join(f'{x} {y}' for x, y in corners + corners[:1])})"
+
+    def several(make):
+        return f"({', '.join(make() for _ in range(draw.randint(1, 3)))})"
+
+    return f"MULTIPOLYGON {several(lambda: several(ring))}"
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write the given tables. Columns and tables that are left out are null and empty."""
     for name, sample in awkward_tables().items():

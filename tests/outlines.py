@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pytest
 
 from tests.model.geometry import Geometry, ground, meeting_edges, read, shoelace_size, sides
 
 
-def assert_valid_outline(text: str, size: float, members: list[Geometry]) -> None:
-    """The text has the ground of the members and no other, and its edges at most touch."""
-    outline = read(text)
-    together = Geometry("MULTIPOLYGON", polygons=[p for shape in members for p in shape.polygons])
+def united(shapes: Sequence[Geometry]) -> Geometry:
+    return Geometry("MULTIPOLYGON", polygons=[p for shape in shapes for p in shape.polygons])
+
+
+def assert_valid_outline(text: str, size: float, members: list[Geometry], less: Sequence[Geometry] = ()) -> None:
+    """The text has just the ground of the members, ``less`` that of some others, and its edges at most touch."""
+    outline, layers = read(text), [united(members), united(less)]
     assert outline.kind in ("POLYGON", "MULTIPOLYGON")
-    assert size == pytest.approx(ground([together], lambda inside: inside), abs=1e-3)
+    assert size == pytest.approx(ground(layers, lambda given, taken: given & ~taken, layers[0].box), abs=1e-3)
     assert shoelace_size(outline) == pytest.approx(size, abs=1e-3)
-    assert ground([outline, together], np.not_equal) < 1e-3
+    reach = united([outline, *members]).box
+    assert ground([outline, *layers], lambda own, given, taken: own != (given & ~taken), reach) < 1e-3
     assert (outline.box is None) == (size == 0)
 
     edges = outline.edges[(outline.edges[:, :2] != outline.edges[:, 2:]).any(axis=1)]

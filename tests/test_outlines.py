@@ -32,15 +32,7 @@ def merged(spark, texts):
 @pytest.mark.parametrize(("origin", "step"), [(0, 1), (-250_000.37, 10.01)])
 def test_tangles_on_a_small_lattice(spark, origin, step):
     draw = random.Random(0)
-
-    def ring():
-        corners = [[round(origin + step * draw.randrange(6), 2) for _ in "xy"] for _ in range(draw.randint(3, 7))]
-        return f"({', '.join(f'{x} {y}' for x, y in corners + corners[:1])})"
-
-    def several(make):
-        return f"({', '.join(make() for _ in range(draw.randint(1, 3)))})"
-
-    texts = [f"MULTIPOLYGON {several(lambda: several(ring))}" for _ in range(300)]
+    texts = [made_up.tangle(draw, origin, step) for _ in range(300)]
     for given, (text, size) in zip(texts, repaired(spark, texts)):
         assert_valid_outline(text, size, [read(given)])
         assert all(len(set(ring)) == len(ring) - 1 for rings in read(text).polygons for ring in rings)

@@ -15,8 +15,8 @@ from zonetag.kernels.edges import Bounds, Edges
 from zonetag.kernels.lists import expand_in_lots
 
 CONTACT = (
-    "group_id bigint, run_id bigint, edge_no bigint, heading double, end_x double, end_y double,"
-    " polygon_id bigint, x double, y double, flips_left boolean, flips_right boolean"
+    "edge_no bigint, heading double, end_x double, end_y double,"
+    " x double, y double, flips_left boolean, flips_right boolean"
 )
 
 
@@ -25,7 +25,7 @@ def contacts(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Edges go from their lesser end, by x and then y, and their ``heading`` rises from -1 to 1 as they
     turn left. A contact says on which sides of the edge the ring is crossed there. An edge that starts
-    with ground of the ring beside it has a contact at its start.
+    with ground of the ring beside it has a contact at its start. A pair's other columns come first.
     """
     for batch in pairs:
         runs, pieces = (_forward(*batch[name].flatten()[:2]) for name in ("run", "piece"))
@@ -40,11 +40,11 @@ def contacts(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, x, y, left, right = map(np.concatenate, zip(_at_start(a, b), _along(a, b)))
             is_held = boxes.take(a.path[found]).meets(Bounds(x, x, y, y))
             edge = a.take(found)
-            rows = batch.select(["group_id", "run_id", "polygon_id"]).take(edge.path)
+            rows = batch.drop_columns(["run", "piece"]).take(edge.path)
             yield pa.record_batch({
-                "group_id": rows["group_id"], "run_id": rows["run_id"], "edge_no": numbers[i[found]],
+                **dict(zip(rows.column_names, rows.columns)), "edge_no": numbers[i[found]],
                 "heading": edge.dy / (edge.dx + abs(edge.dy)), "end_x": edge.x2, "end_y": edge.y2,
-                "polygon_id": rows["polygon_id"], "x": x, "y": y, "flips_left": left, "flips_right": right,
+                "x": x, "y": y, "flips_left": left, "flips_right": right,
             }).filter(is_held)
 
 

@@ -40,7 +40,7 @@ def with_polygons(rows: DataFrame) -> DataFrame:
 
 
 def with_flaw(rows: DataFrame) -> DataFrame:
-    """Like ``with_polygons``, and add an area's ``flaw``, or its ``size`` if it is simple.
+    """Like ``with_polygons``, and add an area's ``flaw`` and its ``size``, which is right only if it has none.
 
     The flaw is the first of these. ``bad_edges``: a ring has under three edges, or two edges share
     anything but the common end of neighbours. ``stray_hole``: a hole lies beyond its shell or in

@@ -1,10 +1,8 @@
-"""The valid outline of the ground inside any of a group of areas: for merging, and for repair.
+"""Valid outlines of ground that several rings decide: for merging, for repair and for removing overlaps.
 
-A stretch of an edge belongs to the outline if there is ground on just one side of it. Runs of edges
-are joined, tile by tile, with the pieces of rings that they meet, which tells where the ground beside
-each edge enters or leaves a polygon. A running sum along the edge then counts the polygons on either
-side. Seams have ground on both sides and vanish. What is left is linked into paths, again tile by
-tile, so that a group's last step only has to put its paths in order.
+A stretch of an edge belongs to an outline if the ground is on just one side of it; see ``stretches``.
+Seams have ground on both sides and vanish. What is left is linked into paths tile by tile, so that an
+outline's last step only has to put its paths in order.
 """
 
 from __future__ import annotations
@@ -12,20 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.functions.planar import BOX, Box, double
-from zonetag.kernels.contacts import CONTACT, contacts
+from zonetag.functions.planar import double
 from zonetag.kernels.rings import assemble, link_edges
-from zonetag.kernels.subdivision import subdivide
+from zonetag.operators import stretches
 from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, with_kernel
-from zonetag.operators.edges import area_runs
-from zonetag.operators.geometry import PIECES_TYPE, POLYGONS_TYPE
+from zonetag.operators.geometry import POLYGONS_TYPE
 from zonetag.operators.lookup import look_up
 from zonetag.session import materialize, task_count
 
-# Coordinates are rounded to seven decimals, or to as many as leave them 15 digits.
-_LARGEST = f"max(greatest(1D, {', '.join(f'abs({bound})' for bound in BOX)}))"
-_STEPS_PER_UNIT = f"pow(10, least(7, 15 - ceil(log10({_LARGEST}))))"
+_STEPS_PER_UNIT = f"min({stretches.steps_per_unit()})"
 
 # The side of a tile in which edges are linked, in tiles of the runs.
 _RUNS_PER_TILE = 32
@@ -36,7 +30,7 @@ def repair(areas: DataFrame, key: str) -> DataFrame:
     """For each distinct bigint ``key``: valid ``polygons`` with the same ground inside, and its ``size``."""
     alone = materialize(areas.selectExpr(f"{key} AS group_id", "polygons", "box"))
     groups = alone.groupBy("group_id").agg(*named(steps=_STEPS_PER_UNIT))
-    return _outlines(alone, groups).withColumnRenamed("group_id", key)
+    return _unions(alone, groups).withColumnRenamed("group_id", key)
 
 
 def merge_groups(areas: DataFrame) -> DataFrame:
@@ -44,47 +38,71 @@ def merge_groups(areas: DataFrame) -> DataFrame:
     areas = materialize(areas).select("group_id", "polygons", "box", "size")
     groups = materialize(areas.groupBy("group_id").agg(*named(steps=_STEPS_PER_UNIT, members="count(*)")))
     alone = look_up(areas, groups.where("members = 1"), ["group_id"], "left_semi").drop("box")
-    return alone.union(_outlines(areas.drop("size"), groups.where("members > 1").drop("members")))
+    return alone.union(_unions(areas.drop("size"), groups.where("members > 1").drop("members")))
 
 
-def _outlines(areas: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row for each of the ``groups``, which say how many lattice ``steps`` make a unit."""
-    tasks = task_count(areas.sparkSession)
-    runs, pieces = _runs_and_pieces(look_up(areas, groups, ["group_id"]))
-    met = runs.meeting(pieces, keys=["group_id"], by_pairs=True).mapInArrow(contacts, CONTACT)
-    paths = _paths(_outline_edges(met), _RUNS_PER_TILE * runs.typical_tile_side)
-    gathered = paths.repartition(tasks, "group_id").groupBy("group_id").agg(*named(paths="collect_list(path)"))
-    outlines = groups.repartition(tasks, "group_id").join(gathered.hint("merge"), "group_id", "left")
-    assembled = with_kernel(outlines, assemble, ["paths", "steps"], f"polygons {POLYGONS_TYPE}, size double")
-    return assembled.drop("paths", "steps")
+def flatten(areas: DataFrame, key: str) -> DataFrame:
+    """For each area: the ``polygons`` and ``size`` of its ground that is inside no area with a lower ``key``.
+
+    The rows are areas from ``with_flaw``, simple or not, with distinct bigint keys. One that keeps nothing
+    has no polygons. A simple one that no lower box meets stays as it is. All others share one overlay, in
+    which an edge is cut once however many areas lie under it.
+    """
+    layer = Boxes.of(areas.selectExpr(f"{key} AS area_id", "polygons", "box", "size", "flaw"))
+    lattices = stretches.choose_lattices(layer, layer, "cover_id < area_id")
+    changing = Boxes.of(lattices.where("flaw IS NOT NULL OR cover_count > 0").select("area_id", "box", "steps"))
 
+    members = stretches.covers_on_lattices(changing, layer, "cover_id <= area_id")
+    runs, pieces = stretches.runs_and_pieces(members, ["steps", "area_id"], ["steps", "area_id AS cover_id"])
+    edges = _edges_between_owners(runs.meeting(pieces, keys=["steps"], by_pairs=True))
+    groups = changing.rows.selectExpr("area_id AS group_id", "steps")
+    changed = _assembled(look_up(edges, groups, ["group_id", "steps"], "left_semi").drop("steps"), groups, runs)
+    unchanged = layer.rows.join(changing.rows, "area_id", "left_anti").drop("box", "flaw")
+    return unchanged.union(changed).withColumnRenamed("area_id", key)
 
-def _outline_edges(met: DataFrame) -> DataFrame:
-    """From ``contacts``, the edges of each group's outline, in lattice steps and with the ground on their left."""
-    along = "ORDER BY x, IF(heading < 0, -y, y)"
-    so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    in_polygon = f"OVER (PARTITION BY run_id, edge_no, polygon_id {along} {so_far})"
-    on_edge = f"OVER (PARTITION BY run_id, edge_no {along})"
-    sides = ("left", "right")
-    stretches = (
-        met.repartition("run_id")
-        .selectExpr("*", *(f"sum(int(flips_{side})) {in_polygon} % 2 = 1 AS inside_{side}" for side in sides))
-        .selectExpr("*", *(f"IF(flips_{side}, IF(inside_{side}, 1, -1), 0) AS entered_{side}" for side in sides))
-        .selectExpr(
-            "group_id", "heading", "x", "y",
-            *(f"coalesce(lead({axis}) {on_edge}, end_{axis}) AS next_{axis}" for axis in "xy"),
-            *(f"sum(entered_{side}) {on_edge} > 0 AS ground_{side}" for side in sides),
-        )
-        .where("ground_left != ground_right AND (x != next_x OR y != next_y)")
+
+def _unions(areas: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row for each of the ``groups``, which say how many lattice ``steps`` make a unit."""
+    runs, pieces = stretches.runs_and_pieces(look_up(areas, groups, ["group_id"]), ["group_id"], ["group_id"])
+    cut = stretches.cut_edges(runs.meeting(pieces, keys=["group_id"], by_pairs=True), ground="true")
+    return _assembled(_with_ground_on_left(cut.where("has_length AND ground_left != ground_right")), groups, runs)
+
+
+def _edges_between_owners(pairs: DataFrame) -> DataFrame:
+    """The stretches whose sides have different lowest areas, once for each of the two as ``group_id``.
+
+    The lower of the two has its rim there, so only rims that no still lower area reaches are looked at.
+    """
+    cut = stretches.cut_edges(pairs, own="cover_id = area_id", lower="cover_id < area_id")
+    owners = (
+        stretches.polygons_beside(cut, "own_left != own_right AND NOT (lower_left OR lower_right)")
+        .groupBy("run_id", "steps", "heading", "stretch")
+        .agg(*named(**{side: f"min(IF(inside_{side}, cover_id, NULL))" for side in stretches.SIDES}))
+        .selectExpr("*", "stretch.*", "stack(2, left, true, right, false) AS (group_id, ground_left)")
     )
-    return stretches.selectExpr(
+    return _with_ground_on_left(owners.where("group_id IS NOT NULL"), "steps")
+
+
+def _with_ground_on_left(rims: DataFrame, *carried: str) -> DataFrame:
+    return rims.selectExpr(
         "group_id",
+        *carried,
         *(f"IF(ground_left, {axis}, next_{axis}) AS {axis}1" for axis in "xy"),
         *(f"IF(ground_left, next_{axis}, {axis}) AS {axis}2" for axis in "xy"),
         "IF(ground_left, heading, heading + 2) AS heading",
     )
 
 
+def _assembled(edges: DataFrame, groups: DataFrame, runs: Boxes) -> DataFrame:
+    """The ``polygons`` and ``size`` of each of the ``groups``, from the edges that are left of some ``runs``."""
+    tasks = task_count(edges.sparkSession)
+    paths = _paths(edges, _RUNS_PER_TILE * runs.typical_tile_side)
+    gathered = paths.repartition(tasks, "group_id").groupBy("group_id").agg(*named(paths="collect_list(path)"))
+    outlines = groups.repartition(tasks, "group_id").join(gathered.hint("merge"), "group_id", "left")
+    assembled = with_kernel(outlines, assemble, ["paths", "steps"], f"polygons {POLYGONS_TYPE}, size double")
+    return assembled.drop("paths", "steps")
+
+
 def _paths(edges: DataFrame, tile_side: float) -> DataFrame:
     tile = ["group_id", "tile_x", "tile_y"]
     tiled = edges.selectExpr("*", *(f"floor({axis}1 / {double(tile_side)}) AS tile_{axis}" for axis in "xy"))
@@ -92,23 +110,3 @@ def _paths(edges: DataFrame, tile_side: float) -> DataFrame:
     once = tiled.repartition(task_count(edges.sparkSession), *tile).distinct()
     gathered = once.groupBy(*tile).agg(*named(edges="collect_list(struct(x1, y1, x2, y2, heading))"))
     return gathered.select("group_id", F.explode(F.arrow_udf(link_edges, _PATHS_TYPE)("edges")).alias("path"))
-
-
-def _runs_and_pieces(areas: DataFrame) -> tuple[Boxes, Boxes]:
-    ring = ", ".join(f"'{axis}', transform(_ring.{axis}, _value -> rint(_value * steps))" for axis in ("xs", "ys"))
-    spread = areas.repartition(task_count(areas.sparkSession), F.xxhash64("polygons"))
-    on_lattice = materialize(spread.selectExpr(
-        "group_id",
-        "monotonically_increasing_id() AS area_id",
-        "box",
-        f"transform(polygons, _rings -> transform(_rings, _ring -> named_struct({ring}))) AS polygons",
-    ))
-    runs = area_runs(on_lattice).selectExpr(
-        "group_id", "monotonically_increasing_id() AS run_id", "struct(xs, ys, run_box AS box) AS run"
-    )
-    pieces = on_lattice.withColumn("_piece", F.explode(F.arrow_udf(subdivide, PIECES_TYPE)("polygons"))).selectExpr(
-        "group_id",
-        "xxhash64(area_id, _piece.polygon_no) AS polygon_id",
-        "struct(_piece.xs, _piece.ys, _piece.box) AS piece",
-    )
-    return Boxes.of(runs, Box.of("run.box")), Boxes.of(pieces, Box.of("piece.box"))

@@ -1,4 +1,4 @@
-"""Boundaries against boundaries, districts and tiles. Sizes are in square metres."""
+"""Boundaries against boundaries, districts, footprints and tiles. Sizes are in square metres."""
 
 from __future__ import annotations
 
@@ -9,12 +9,16 @@ from zonetag.functions.wkt import area_text
 from zonetag.operators import overlay
 from zonetag.operators.columns import named
 from zonetag.operators.containment import AreaIndex
-from zonetag.operators.copies import count_copies
-from zonetag.operators.geometry import simple_areas
-from zonetag.operators.outlines import merge_groups
+from zonetag.operators.copies import DIGEST, count_copies, first_of_each_shape
+from zonetag.operators.coverage import covered_sizes
+from zonetag.operators.geometry import IS_AREA, parse_areas, simple_areas, with_flaw
+from zonetag.operators.lookup import look_up
+from zonetag.operators.outlines import flatten, merge_groups
 from zonetag.operators.reshape import clip_to_tiles
+from zonetag.operators.shapes import tag_shapes
 from zonetag.plans.book import Book
-from zonetag.session import materialize
+from zonetag.session import materialize, work_folder
+from zonetag.sources.folders import store_table
 
 # Shared ground up to this size is a sliver and is not reported.
 SLIVER = 0.1
@@ -65,3 +69,42 @@ def dissolve_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(merge_groups(grouped), "group_id").select(
         *members.columns, *named(area_m2="size", merged_wkt=area_text("polygons"))
     )
+
+
+def flatten_risk_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the map without overlaps, so that no tag depends on the order in which boundaries are tested.
+
+    Shared ground stays with the lowest id, as in ``tag_points``, so locations keep their tags. A boundary
+    that is left with a sliver or less, such as a copy, has no row. An earlier table in ``output`` is replaced.
+    """
+    shapes = materialize(first_of_each_shape(Book(spark, data_dir).boundaries(), ["boundary_id"]))
+    kept = flatten(with_flaw(shapes).where(IS_AREA), "boundary_id").where(f"size > {double(SLIVER)}")
+    flat = kept.join(shapes.drop("wkt"), "boundary_id").select(
+        "boundary_id", "risk_label", *named(area_m2="size", flat_wkt=area_text("polygons"))
+    )
+    return store_table(flat, output or work_folder(spark, "flat-map"))
+
+
+def footprint_share_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each footprint's ground under each risk label, which also rates those on a border.
+
+    Labels are measured apart, so where they overlap the shares add up to more than 1. Ground outside all
+    boundaries has a null label. ``contained_whole`` says whether a single boundary contains the footprint.
+    """
+    book = Book(spark, data_dir)
+    rows = materialize(book.read("pois", "poi_id", "wkt").where("wkt ILIKE '%polygon%'"))
+    shapes = materialize(count_copies(rows, "poi_id").selectExpr("shape_id AS area_id", DIGEST, "wkt"))
+    covers = materialize(
+        count_copies(book.boundaries(), "boundary_id", "risk_label")
+        .selectExpr("shape_id AS area_id", "risk_label AS label", "wkt")
+    )
+    index = AreaIndex.build(covers.selectExpr("area_id AS boundary_id", "wkt"), unique=True)
+    sizes = covered_sizes(parse_areas(shapes), parse_areas(covers)).where(f"size > {double(SLIVER)}")
+    shares = sizes.join(tag_shapes(shapes, "area_id", index), "area_id").selectExpr(
+        "digest",
+        "label AS risk_label",
+        "size AS area_m2",
+        "least(share, 1D) AS ground_share",
+        "boundary_id IS NOT NULL AS contained_whole",
+    )
+    return look_up(rows.selectExpr("poi_id", DIGEST).distinct(), shares, ["digest"]).drop("digest")
