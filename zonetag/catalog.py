@@ -74,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         tag_quality.stacked_positions,
         tag_quality.map_coverage_by_district,
         tag_quality.loss_share_by_label,
+        tag_quality.loss_hot_spots,
         proximity.nearest_boundary_within,
         proximity.k_nearest_boundaries,
         proximity.near_border_pois,
@@ -96,10 +97,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         overlays.clip_boundaries_to_tiles,
         overlays.district_risk_overlay,
         overlays.dissolve_by_label,
+        overlays.flatten_risk_map,
+        overlays.footprint_share_by_label,
         changes.merge_poi_changes,
         changes.retag_after_boundary_changes,
         changes.tag_changes_as_of,
         changes.poi_tag_history,
+        changes.daily_exposure_backfill,
         estimates.approx_tag_points,
         estimates.approx_accounts_per_cell,
         estimates.approx_value_quantiles,
