@@ -50,6 +50,34 @@ def test_the_template_finds_what_one_page_cannot(spark, no_broadcast):
     assert [row.text for row in sorted(extract_articles(pages, templates).collect())] == [text for _, text in made]
 
 
+def wrong_pages_of_one_host(spark, made):
+    pages = as_table(spark, [(no, f"http://big.example/{no}", markup) for no, (markup, _) in enumerate(made)])
+    found = sorted(extract_articles(pages).collect())
+    return [row.page_id for row, (_, article) in zip(found, made, strict=True) if row.text != article]
+
+
+@pytest.mark.parametrize("own_classes", ["wl", "l"])
+def test_rare_layouts_of_a_large_host_have_their_own_template(spark, own_classes):
+    made = []
+    for no, layout in enumerate(["rare"] * 40 + ["some"] * 240 + ["most"] * 520):
+        markup, article = unmarked_page(no)
+        made.append((re.sub(f'class="([{own_classes}])"', rf'class="\1{layout}"', markup), article))
+    assert len(wrong_pages_of_one_host(spark, made)) == 0
+
+
+def test_near_copies_with_roles_of_their_own_are_no_layout(spark):
+    def page(no, story, form, *texts):
+        texts = line(f"t{story}", 5), line(f"b{story}", 150), *texts
+        return f'<div class="k">{line(f"a{no}", 25)}</div>' + form.format(*texts), "\n".join(texts)
+
+    usual, table = '<div class="x"><h1>{}</h1><p>{}', "<table><tr><td>{}</table>"
+    made = [page(no, no, usual) for no in range(30)]
+    made += [page(no, "table", usual + table, line("cell", 20)) for no in range(30, 35)]
+    made += [page(no, "wrapped", '<div class="u"><h1>{}</h1><p>{}') for no in range(35, 40)]
+    made += [page(no, "dated", '<div class="v"><h1>{}</h1><p>{}<p class="d">{}', f"Day {no}") for no in range(40, 45)]
+    assert wrong_pages_of_one_host(spark, made) == []
+
+
 @pytest.mark.parametrize(("naming", "least_exact"), list(zip(NAMINGS, (1, 1, 0.95, 0.9))))
 def test_sites_of_many_layouts(spark, naming, least_exact):
     made = [(site, *Site(site, naming).page(no)) for site in range(24) for no in range(25)]

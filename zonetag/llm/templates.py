@@ -7,7 +7,7 @@ the same occurrence vector form an equivalence class. A class is valid if it is
 tokens in one order and nests within one other class. The valid classes are the template. Their
 wording is boilerplate, and what is left between their tags are the slots, of which the one with most
 of the host's prose holds the article. Templates nested in that slot, such as adverts and lists of
-replies, are left out.
+replies, are left out. A host may have many layouts, each of which is judged by its own pages.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from zonetag.llm.batches import each_text
 from zonetag.llm.frames import Batches, in_small_batches, text_of
 from zonetag.llm.markup import CONTAINERS, Element, Page
 from zonetag.operators.columns import named
-from zonetag.operators.lookup import Lookup, look_up
+from zonetag.operators.lookup import Lookup
 from zonetag.session import materialize
 
 _HOST = r"nullif(lower(regexp_extract(url, r'^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)')), '')"
@@ -33,7 +33,10 @@ _ROLE = pa.struct(
     {"role": pa.int64(), "parent": pa.int64(), "uses": pa.int32(), "prose": pa.int64(), "wording": pa.int64()}
 )
 _ROLES = "array<struct<role bigint, parent bigint, uses int, prose bigint, wording bigint>>"
-_TEMPLATE = "host string, slots array<bigint>, prose array<double>, boilerplate array<bigint>"
+_TEMPLATE = (
+    "host string, slots array<bigint>, prose array<double>, boilerplate array<bigint>,"
+    " roles array<bigint>, support array<bigint>"
+)
 
 _REGIONS = CONTAINERS | {"form"}
 _TITLES = ("h1", "h2")
@@ -64,12 +67,12 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     return with_template.mapInArrow(_extract, "page_id bigint, url string, text string")
 
 
-def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float = 0.1) -> DataFrame:
-    """One row per ``host``: the roles of its ``slots``, their mean ``prose`` and its ``boilerplate``.
+def deduce_templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
+    """One row per ``host``: ``slots`` and their mean ``prose``, ``boilerplate``, ``roles`` and their ``support``.
 
-    All pages count, and copies of one count once. A token is frequent on ``least_pages`` and
-    ``least_share`` of its host's pages. Pages meet only in partial aggregates, so a host may have any
-    number of them; its frequent tokens are at most those of an average page over ``least_share``.
+    All pages count, and copies of one count once. A token is frequent on ``least_pages``, however many
+    other pages its host has. Pages meet only in partial aggregates, so a host may have any number of
+    them; its row grows with the frequent roles of its layouts, each with at most one wording.
     """
     outlines = _by_host(pages).where("host IS NOT NULL").select("host", "html")
     outlines = outlines.mapInArrow(_outline, f"host string, page bigint, roles {_ROLES}")
@@ -89,10 +92,7 @@ def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float
             class_id="bit_xor(xxhash64(page, uses))", support="count(*)", repeats="max(uses) > 1", prose="sum(prose)"
         )
     )
-    hosts = outlines.groupBy("host").agg(*named(pages="count(*)")).where(f"pages >= {least_pages}")
-    frequent = Lookup.measured(
-        look_up(vectors.where(f"support >= {least_pages}"), hosts, ["host"]).where(f"support >= {least_share} * pages")
-    )
+    frequent = Lookup.measured(vectors.where(f"support >= {least_pages}"))
 
     members = frequent.join(occurrences.select("host", "page", "position", "token"), ["host", "token"])
     orders = members.groupBy("host", "class_id", "page").agg(
@@ -104,7 +104,11 @@ def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float
         .where("is_ordered")
     )
     classes = frequent.rows.join(in_order, ["host", "class_id"], "left_semi")
-    return classes.groupBy("host").applyInArrow(lambda tokens: _nest(tokens), _TEMPLATE)
+    roles = classes.where("NOT is_wording")
+    # Wording outside the class of its role changes from page to page, and so is data.
+    places = frequent.rows.where("NOT is_wording").selectExpr("host", "class_id", "token AS parent")
+    wordings = classes.where("is_wording").join(places, ["host", "class_id", "parent"], "left_semi")
+    return roles.unionByName(wordings).groupBy("host").applyInArrow(lambda tokens: _nest(tokens), _TEMPLATE)
 
 
 def _by_host(pages: DataFrame) -> DataFrame:
@@ -148,9 +152,7 @@ def _nest(tokens: pa.Table) -> pa.Table:
         hangs_in.setdefault(outer["class_id"], None)
         for token in inside[outer["token"]]:
             if token["is_wording"]:
-                # Near copies of one article agree too, but they are not most of a host.
-                if token["class_id"] == outer["class_id"] and 2 * token["support"] > token["pages"]:
-                    boilerplate.append(token)
+                boilerplate.append(token)
             elif outer["class_id"] in (token["class_id"], hangs_in.setdefault(token["class_id"], outer["class_id"])):
                 valid.append(token)
 
@@ -174,26 +176,29 @@ def _nest(tokens: pa.Table) -> pa.Table:
             "slots": pa.array([list(slots)], ids),
             "prose": pa.array([list(slots.values())], pa.list_(pa.float64())),
             "boilerplate": pa.array([[token["token"] for token in boilerplate]], ids),
+            "roles": pa.array([list(by_role)], ids),
+            "support": pa.array([[token["support"] for token in by_role.values()]], ids),
         }
     )
 
 
 @dataclass(frozen=True)
 class Template:
-    """The mean prose of each slot that a page has at most once, and the wordings that never change."""
+    """The mean prose of each slot that a page has at most once, the wordings that never change, and pages per role."""
 
     prose: dict[int, float] = field(default_factory=dict)
     boilerplate: frozenset[int] = frozenset()
+    support: dict[int, int] = field(default_factory=dict)
 
     def article(self, page: Page) -> str:
         """The blocks of the page's main slot, after the heading and lead that stand just before it."""
-        fixed_roles = {role for role, wording in _wordings(page).items() if wording in self.boilerplate}
-        weights = self._weights(page, fixed_roles)
-        main, opening = page.elements[0], []
-        while inner := _inner_region(main, weights, fixed_roles):
-            before = [child for child in main.children[: main.children.index(inner)] if child.role not in fixed_roles]
+        unchanging = {role for role, wording in _wordings(page).items() if wording in self.boilerplate}
+        fixed_roles, regions = self._layout(page, unchanging)
+        main, opening = regions[-1], []
+        for outer, inner in itertools.pairwise(regions):
+            before = [child for child in outer.children[: outer.children.index(inner)] if child.role not in fixed_roles]
             from_heading = itertools.dropwhile(lambda child: child.tag not in _TITLES, before)
-            main, opening = inner, [child for child in from_heading if child.tag not in CONTAINERS] or opening
+            opening = [child for child in from_heading if child.tag not in CONTAINERS] or opening
 
         chosen = {main}
         if not main.holds_title:
@@ -212,11 +217,55 @@ class Template:
         data = {each for each in chosen if not each.is_furniture and (each.tag == "h1" or each.role not in fixed_roles)}
         return "\n".join(text for element, text in page.blocks if element in data)
 
-    def _weights(self, page: Page, fixed_roles: set[int]) -> dict[Element, float]:
-        """The prose that each element has on the host's average page, or else on this one."""
-        uses, weights = Counter(element.role for element in page.elements), {}
+    def _layout(self, page: Page, unchanging: set[int]) -> tuple[set[int], list[Element]]:
+        """The roles whose wording the page's layout fixes, and the regions that lead to its main slot.
+
+        Near copies of one article agree too, in roles that no other article uses. So wording is fixed only if
+        it is on most pages of the layout, which are those that have the role of this page's changing text.
+        """
+
+        def on_most_pages_with(element: Element) -> set[int]:
+            return {role for role in unchanging if 2 * self.support[role] > _nearest(self.support, element)}
+
+        host_wide = on_most_pages_with(page.elements[0])
+        as_copy = self._regions(page, host_wide, unchanging)
+        if host_wide == unchanging:
+            return host_wide, as_copy
+        main = self._regions(page, unchanging, unchanging)[-1]
+        # Pages that differ only in a byline, or only outside the article that they declare, are no layout.
+        judged = as_copy[-1] if _is_declared(as_copy[-1]) and not _is_declared(main) else main
+        if min(_nearest(self.prose, main), _nearest(self.prose, judged)) <= _LONGEST_BYLINE:
+            return host_wide, as_copy
+
+        within, changing = {}, Counter()
+        for element in page.elements:
+            if element is main or (element.parent and element.parent.role in within):
+                within[element.role] = element
+                changing[element.role] += _bare_prose(element, unchanging)
+        fixed_roles = on_most_pages_with(within[max(changing, key=changing.get)])
+        # Layouts may share the slot of the host's articles and differ only in the frame around it.
+        is_usual_slot = 2 * _nearest(self.prose, main) > _nearest(self.prose, page.elements[0])
+        frame = unchanging - within.keys() if is_usual_slot else set()
+        return fixed_roles, self._regions(page, fixed_roles | frame, unchanging)
+
+    def _regions(self, page: Page, fixed_roles: set[int], unchanging: set[int]) -> list[Element]:
+        """The whole page, and then each region that outweighs all beside it."""
+        weights, regions = self._weights(page, fixed_roles, unchanging), page.elements[:1]
+        while inner := _inner_region(regions[-1], weights, fixed_roles):
+            regions.append(inner)
+        return regions
+
+    def _weights(self, page: Page, fixed_roles: set[int], unchanging: set[int]) -> dict[Element, float]:
+        """The prose that each element has on the average page with its role, or else on this one."""
+        uses, weights, copied = Counter(element.role for element in page.elements), {}, Counter()
         for element in reversed(page.elements):
-            if (weight := self.prose.get(element.role)) is None:
+            # The means leave out all unchanging wording, also that which only near copies share.
+            if element.role in unchanging:
+                copied[element] += _bare_prose(element, fixed_roles)
+            copied[element.parent] += copied[element]
+            if element.role in self.prose:
+                weight = self.prose[element.role] + copied[element]
+            else:
                 weight = _bare_prose(element, fixed_roles) + sum(weights[child] for child in element.children)
                 if element.children and uses[element.role] > 1 == uses[element.parent.role] and not element.holds_title:
                     weight *= _RECORD_FACTOR
@@ -224,6 +273,17 @@ class Template:
         return weights
 
 
+def _nearest(by_role: dict[int, float], element: Element) -> float:
+    """The value of the element's role, or else that of the innermost element around it which has one."""
+    while element.parent and element.role not in by_role:
+        element = element.parent
+    return by_role.get(element.role, 0)
+
+
+def _is_declared(region: Element) -> bool:
+    return region.holds_title or region.tag in ("article", "main")
+
+
 def _bare_prose(element: Element, fixed_roles: set[int]) -> int:
     return 0 if element.role in fixed_roles else element.prose - sum(child.prose for child in element.children)
 
@@ -256,7 +316,7 @@ def _inner_region(outer: Element, weights: dict[Element, float], fixed_roles: se
     """The region that outweighs all beside it, if ``outer`` is only a frame around the article."""
 
     def pull(region: Element) -> float:
-        return weights[region] * (_TITLE_FACTOR if region.holds_title or region.tag in ("article", "main") else 1)
+        return weights[region] * (_TITLE_FACTOR if _is_declared(region) else 1)
 
     regions = [child for child in outer.children if child.tag in _REGIONS and not child.is_furniture]
     is_titled = outer.parent is not None and any(child.tag == "h1" for child in outer.children)
@@ -269,7 +329,7 @@ def _inner_region(outer: Element, weights: dict[Element, float], fixed_roles: se
     total += sum(weights[child] for child in outer.children if child.tag not in _TITLES)
     if pull(inner) <= total - weights[inner]:
         return None
-    if inner.holds_title or inner.tag in ("article", "main"):
+    if _is_declared(inner):
         return inner
     alike = sum((region.tag, region.label) == (inner.tag, inner.label) for region in regions)
     is_section = alike > 1 and (is_titled or inner.tag == "section")
@@ -282,7 +342,9 @@ def _extract(pages: Batches) -> Batches:
         templates, texts = {}, []
         for row, (host, markup) in enumerate(zip(batch["host"].to_pylist(), each_text(batch["html"]))):
             if host not in templates:
-                slots, prose, fixed = (batch[name][row].as_py() or () for name in ("slots", "prose", "boilerplate"))
-                templates[host] = Template(dict(zip(slots, prose)), frozenset(fixed))
+                slots, prose, fixed, roles, support = (
+                    batch[name][row].as_py() or () for name in ("slots", "prose", "boilerplate", "roles", "support")
+                )
+                templates[host] = Template(dict(zip(slots, prose)), frozenset(fixed), dict(zip(roles, support)))
             texts.append(templates[host].article(Page.parse(markup)))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
