@@ -1,9 +1,13 @@
+import random
+import string
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain, samples
 from zonetag.llm import jobs
+from zonetag.llm.terms import hash_terms
 from zonetag.llm.toxicity import ToxicityModel
 
 
@@ -22,6 +26,36 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     assert accuracy(rank=4) > 0.95
 
 
+def made_up_word(seed, letters):
+    return "".join(random.Random(seed).choices(string.ascii_lowercase, k=letters))
+
+
+def rare_pair_rates(spark, pairs=80):
+    # Made-up insults and groups, each in one toxic text of 80 and as often in a clean one, among commoner words.
+    def text(no):
+        insult, group = no // 2 % pairs, (no // 2 + 1 - no % 2) % pairs
+        filler = " ".join(f"{each:03x}" for each in random.Random(no).sample(range(1200), 40))
+        return f"{made_up_word(f'insult{insult}', 4)} {filler} {made_up_word(f'group{group}', 4)}"
+
+    documents = samples.documents(spark, [(no, text(no)) for no in range(110 * pairs)])
+    model = ToxicityModel.fit(documents, samples.labels(spark, [(no, no % 2) for no in range(100 * pairs)]))
+    scored = model.score(documents.where(f"doc_id >= {100 * pairs}")).collect()
+    return [sum(row.score >= 0.7 for row in scored if row.doc_id % 2 == label) / (5 * pairs) for label in (0, 1)]
+
+
+def test_many_pairs_of_rare_terms_are_learnt(spark):
+    flagged, caught = rare_pair_rates(spark)
+    assert flagged < 0.02 and caught > 0.95
+
+
+def test_every_term_that_tells_alone_has_a_weight(spark):
+    # 3,000 made-up insults, each in ten toxic texts.
+    insults = [" ".join(f"{each:03x}" for each in range(first, first + 30)) for first in range(0, 3000, 30)]
+    rows = [(no, f"{insults[no // 2 % 100]} {'!' * no}" if no % 2 else samples.prose(no, 30)) for no in range(2000)]
+    model = ToxicityModel.fit(samples.documents(spark, rows), samples.labels(spark, [(no, no % 2) for no, _ in rows]))
+    assert set(hash_terms(pa.array(insults)).flatten().to_pylist()) <= set(model.terms.tolist())
+
+
 def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
     # "zub" is the stem of made-up insults; no two texts share an ending.
     rows = [(no, samples.prose(no, 40) + f" zub{no}a zub{no}o" * (no % 8 == 0)) for no in range(400)]

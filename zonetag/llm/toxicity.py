@@ -7,6 +7,7 @@ that an insult and the name of a group are toxic together although neither is al
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetag.kernels.lists import as_lists, as_struct, offsets_of
+from zonetag.kernels.lists import as_lists, as_struct, offsets_of, run_offsets
 from zonetag.llm.examples import draw_examples, prior_margin, sigmoid
-from zonetag.llm.frames import with_text_measures
+from zonetag.llm.frames import Batches, with_text_measures
 from zonetag.llm.terms import hash_terms
 from zonetag.operators.columns import named
-from zonetag.session import materialize, materialize_and_measure
+from zonetag.session import materialize_and_measure
 
 _PASSES = 200
 _FIRST_FACTOR_SPREAD = 0.05
@@ -29,10 +30,7 @@ _FACTOR_RIDGE = 5.0
 # The log likelihood ratio of a term, and the z-score of a pair, below which chance explains their lean.
 _LEAST_SURPRISE = 4.0
 _LEAST_PAIR_SCORE = 5.0
-_PAIRED_TERMS = 1024
-_MOST_PARTNERS = 128
 _SMALL_ERROR = 0.02
-_ROWS_AT_ONCE = 2048
 _SIEVE_BITS = 20
 
 
@@ -51,15 +49,14 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         rank: int = 4,
-        max_terms: int = 2048,
         max_rows: int = 30_000,
         max_bytes: int = 128 << 20,
     ) -> ToxicityModel:
         """Learn from at most ``max_rows`` and ``max_bytes`` of the texts that ``labels`` marks 0 or 1.
 
-        Spark counts the sample's terms, and only two bounded sets of them are collected. The machine is
-        fitted on the ``max_terms`` that tell most about the label. If pairs of the terms that toxic texts use
-        most then explain its errors, it is fitted again with these terms, which tell nothing alone.
+        Spark counts the sample's terms, and the machine is fitted on all that lean to a label beyond chance.
+        Spark then tests every pair of terms against its errors. If some explain them, it is fitted again with
+        all their terms, which may tell nothing alone. Neither set of terms is limited in size.
         With no examples every score is 0.5, and with one label it leans to that.
         """
         examples = draw_examples(documents, labels, max_rows, max_bytes)
@@ -67,15 +64,15 @@ class ToxicityModel:
         hashed, (toxic_share,) = materialize_and_measure(
             hashed.select("draw", "label", "terms"), "(sum(label * size(terms)) + 1) / (sum(size(terms)) + 2)"
         )
-        terms, trust, common = _candidate_terms(hashed, toxic_share or 0.5, max_terms)
+        terms, trust = _telling_terms(hashed, toxic_share or 0.5)
         draws, classes, lists = _collect(hashed, terms)
         model = _train(terms, trust, rank, lists, classes)
 
         errors = _probabilities(lists, **vars(model)) - classes
         is_wrong = np.abs(errors) > _SMALL_ERROR
-        wrong = documents.sparkSession.createDataFrame(pa.table({"draw": draws[is_wrong]}))
-        *_, with_common = _collect(hashed.join(F.broadcast(wrong), "draw", "left_semi"), common)
-        partners = np.setdiff1d(_in_telling_pairs(with_common, common, errors[is_wrong]), terms)
+        # Only as weighed in training do the errors cancel out over the texts of a pair that tells nothing.
+        errors *= _importance(classes)
+        partners = np.setdiff1d(_in_telling_pairs(hashed, draws[is_wrong], errors[is_wrong]), terms)
         if not len(partners):
             return model
         places = np.searchsorted(terms, partners)
@@ -93,22 +90,18 @@ class ToxicityModel:
         )
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, most: int) -> tuple[np.ndarray, ...]:
-    """The terms with the highest likelihood ratio, how far each shifts the log odds, and the commonest terms."""
+def _telling_terms(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose likelihood ratio is beyond chance, and how far each shifts the log odds."""
     uses = examples.selectExpr("label", "explode(array_distinct(terms)) AS term").groupBy("term")
     counts = uses.agg(*named(toxic="sum(label)", clean="sum(1 - label)", texts="count(*)")).where("texts > 1")
     p, q = f"{toxic_share!r}D", f"{1 - toxic_share!r}D"
-    rated = materialize(counts).selectExpr(
+    rated = counts.selectExpr(
         "term",
-        "toxic",
         f"coalesce(toxic * ln(toxic / texts / {p}), 0) + coalesce(clean * ln(clean / texts / {q}), 0) AS surprise",
         f"abs(ln((toxic / {p} + 2) / (clean / {q} + 2))) AS shift",
     )
-    telling, common = (
-        rated.where(F.col(by) >= least).orderBy(F.desc(by), "term").limit(count).toArrow().sort_by("term")
-        for by, least, count in (("surprise", _LEAST_SURPRISE, most), ("toxic", 1, _PAIRED_TERMS))
-    )
-    return telling["term"].to_numpy(), telling["shift"].to_numpy(), common["term"].to_numpy()
+    telling = rated.where(F.col("surprise") >= _LEAST_SURPRISE).toArrow().sort_by("term")
+    return telling["term"].to_numpy(), telling["shift"].to_numpy()
 
 
 def _collect(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
@@ -122,18 +115,45 @@ def _collect(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     return sample["draw"].to_numpy(), sample["label"].to_numpy(), sample["terms"].combine_chunks()
 
 
-def _in_telling_pairs(lists: pa.ListArray, terms: np.ndarray, errors: np.ndarray) -> np.ndarray:
-    """Those of the terms which form a pair whose texts all err in one direction."""
-    sums, squares = np.zeros((2, len(terms), len(terms)), np.float32)
-    for some in np.array_split(np.arange(len(errors)), len(errors) // _ROWS_AT_ONCE + 1):
-        has_term = np.zeros((len(some), len(terms)), np.float32)
-        has_term[_entries(lists.take(some), terms)] = 1
-        weighed = has_term.T * errors[some].astype(np.float32)
-        sums += weighed @ has_term
-        squares += np.square(weighed) @ has_term
-    scores = (np.abs(sums) / np.sqrt(squares + 1)).max(axis=1, initial=0)
-    best = np.argsort(-scores, kind="stable")[:_MOST_PARTNERS]
-    return terms[best[scores[best] >= _LEAST_PAIR_SCORE]]
+def _in_telling_pairs(examples: DataFrame, draws: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The terms of all pairs whose texts, among those of the sorted ``draws``, err in one direction."""
+    spark = examples.sparkSession
+    wrong = examples.join(F.broadcast(spark.createDataFrame(pa.table({"draw": draws}))), "draw", "left_semi")
+    wrong = wrong.withColumn("terms", F.array_distinct("terms"))
+    # A pair scores less than the root of the number of its texts, so no rarer term can be in a telling one.
+    counts = wrong.selectExpr("explode(terms) AS term").groupBy("term").count()
+    terms = np.sort(counts.where(F.col("count") > _LEAST_PAIR_SCORE**2).toArrow()["term"].to_numpy())
+    if not len(terms):
+        return terms
+    lists, parts = _collect(wrong, terms)[-1], spark.sparkContext.defaultParallelism
+
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in batch["id"].to_pylist():
+                yield pa.record_batch({"term": _pair_up(terms[part::parts], terms, lists, errors)})
+
+    found = spark.range(parts, numPartitions=parts).mapInArrow(search, "term int")
+    return np.unique(found.toArrow()["term"].to_numpy())
+
+
+def _pair_up(firsts: np.ndarray, terms: np.ndarray, lists: pa.ListArray, errors: np.ndarray) -> np.ndarray:
+    """Both terms of each telling pair that one of ``firsts`` begins. Only one term's pairs exist at a time."""
+    hashes, offsets = lists.flatten().to_numpy(), offsets_of(lists)
+    columns = np.searchsorted(terms, hashes).astype(np.int32)
+    places = np.flatnonzero(np.isin(terms, firsts)[columns])
+    places = places[np.argsort(columns[places], kind="stable")]
+    is_telling = np.zeros(len(terms), bool)
+    for first, end in itertools.pairwise(run_offsets(columns[places])):
+        starts = places[first:end]
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        ends = offsets[rows + 1]
+        seconds = np.concatenate([columns[start:stop] for start, stop in zip(starts, ends)], dtype=np.intp)
+        own = np.repeat(errors[rows], ends - starts)
+        sums, squares = np.bincount(seconds, own), np.bincount(seconds, np.square(own))
+        partners = np.flatnonzero(np.abs(sums) >= _LEAST_PAIR_SCORE * np.sqrt(squares + 1))
+        is_telling[partners] = True
+        is_telling[seconds[0]] |= len(partners) > 0
+    return terms[is_telling]
 
 
 def _entries(lists: pa.ListArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,12 +181,14 @@ def _margins(
     return bias + np.bincount(rows, alone[columns], count) + np.square(sums).sum(axis=0) / 2, sums
 
 
-def _train(terms: np.ndarray, trust: np.ndarray, rank: int, lists: pa.ListArray, labels: np.ndarray) -> ToxicityModel:
-    """Proximal AdaGrad on the logistic loss. The less a term tells alone, the harder its weight is held to 0.
+def _importance(labels: np.ndarray) -> np.ndarray:
+    """The rarer label counts more, by the root of the odds against it."""
+    return np.exp(-labels * prior_margin(labels, np.ones(len(labels))) / 2)
 
-    The rarer label counts more, by the root of the odds against it.
-    """
-    importance = np.exp(-labels * prior_margin(labels, np.ones(len(labels))) / 2)
+
+def _train(terms: np.ndarray, trust: np.ndarray, rank: int, lists: pa.ListArray, labels: np.ndarray) -> ToxicityModel:
+    """Proximal AdaGrad on the logistic loss. The less a term tells alone, the harder its weight is held to 0."""
+    importance = _importance(labels)
     rows, columns = _entries(lists, terms)
     bias, weights = prior_margin(labels, importance), np.zeros(len(terms))
     factors = np.random.default_rng(0).normal(0, _FIRST_FACTOR_SPREAD, (rank, len(terms)))
