@@ -56,6 +56,15 @@ def test_every_term_that_tells_alone_has_a_weight(spark):
     assert set(hash_terms(pa.array(insults)).flatten().to_pylist()) <= set(model.terms.tolist())
 
 
+@pytest.mark.parametrize("max_rows", [400, 30_000])
+def test_the_prior_does_not_depend_on_the_size_of_the_sample(spark, max_rows):
+    # The texts differ but have no terms, so only the prior can be learnt: the root of odds of 1 to 9.
+    documents = samples.documents(spark, [(no, "!" * no) for no in range(3000)])
+    labels = samples.labels(spark, [(no, int(no % 10 == 0)) for no in range(3000)])
+    model = ToxicityModel.fit(documents, labels, max_rows=max_rows)
+    assert model.score(documents).first().score == pytest.approx(0.25, abs=0.01)
+
+
 def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
     # "zub" is the stem of made-up insults; no two texts share an ending.
     rows = [(no, samples.prose(no, 40) + f" zub{no}a zub{no}o" * (no % 8 == 0)) for no in range(400)]

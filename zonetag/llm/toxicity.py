@@ -62,22 +62,24 @@ class ToxicityModel:
         examples = draw_examples(documents, labels, max_rows, max_bytes)
         hashed = with_text_measures(examples, lambda texts: as_struct(terms=hash_terms(texts)), "terms array<int>")
         hashed, (toxic_share,) = materialize_and_measure(
-            hashed.select("draw", "label", "terms"), "(sum(label * size(terms)) + 1) / (sum(size(terms)) + 2)"
+            hashed.select("draw", "label", "weight", "terms"),
+            "(sum(label * size(terms)) + 1) / (sum(size(terms)) + 2)"
         )
         terms, trust = _telling_terms(hashed, toxic_share or 0.5)
-        draws, classes, lists = _collect(hashed, terms)
-        model = _train(terms, trust, rank, lists, classes)
+        draws, classes, weights, lists = _collect(hashed, terms)
+        importance = _importance(classes, weights)
+        model = _train(terms, trust, rank, lists, classes, importance)
 
         errors = _probabilities(lists, **vars(model)) - classes
         is_wrong = np.abs(errors) > _SMALL_ERROR
         # Only as weighed in training do the errors cancel out over the texts of a pair that tells nothing.
-        errors *= _importance(classes)
+        errors *= importance
         partners = np.setdiff1d(_in_telling_pairs(hashed, draws[is_wrong], errors[is_wrong]), terms)
         if not len(partners):
             return model
         places = np.searchsorted(terms, partners)
         terms, trust = np.insert(terms, places, partners), np.insert(trust, places, 1)
-        return _train(terms, trust, rank, _collect(hashed, terms)[-1], classes)
+        return _train(terms, trust, rank, _collect(hashed, terms)[-1], classes, importance)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the ``score`` of each whole ``text``, from 0 to 1, in place of any namesake.
@@ -104,15 +106,15 @@ def _telling_terms(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray,
     return telling["term"].to_numpy(), telling["shift"].to_numpy()
 
 
-def _collect(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-    """The examples' draws, in order, their labels, and their uses of these terms alone."""
+def _collect(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.ListArray]:
+    """The examples' draws, in order, their labels, their weights, and their uses of these terms alone."""
 
     def known_only(lists: pa.Array) -> pa.Array:
         rows, columns = _entries(lists, terms)
         return as_lists(terms[columns], np.searchsorted(rows, np.arange(len(lists) + 1)))
 
     sample = examples.withColumn("terms", F.arrow_udf(known_only, "array<int>")("terms")).toArrow().sort_by("draw")
-    return sample["draw"].to_numpy(), sample["label"].to_numpy(), sample["terms"].combine_chunks()
+    return *(sample[name].to_numpy() for name in ("draw", "label", "weight")), sample["terms"].combine_chunks()
 
 
 def _in_telling_pairs(examples: DataFrame, draws: np.ndarray, errors: np.ndarray) -> np.ndarray:
@@ -181,14 +183,15 @@ def _margins(
     return bias + np.bincount(rows, alone[columns], count) + np.square(sums).sum(axis=0) / 2, sums
 
 
-def _importance(labels: np.ndarray) -> np.ndarray:
-    """The rarer label counts more, by the root of the odds against it."""
-    return np.exp(-labels * prior_margin(labels, np.ones(len(labels))) / 2)
+def _importance(labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rarer label counts more, by the root of the odds against it among all labelled rows, drawn or not."""
+    return weights * np.exp(-labels * prior_margin(labels, weights) / 2)
 
 
-def _train(terms: np.ndarray, trust: np.ndarray, rank: int, lists: pa.ListArray, labels: np.ndarray) -> ToxicityModel:
+def _train(
+    terms: np.ndarray, trust: np.ndarray, rank: int, lists: pa.ListArray, labels: np.ndarray, importance: np.ndarray
+) -> ToxicityModel:
     """Proximal AdaGrad on the logistic loss. The less a term tells alone, the harder its weight is held to 0."""
-    importance = _importance(labels)
     rows, columns = _entries(lists, terms)
     bias, weights = prior_margin(labels, importance), np.zeros(len(terms))
     factors = np.random.default_rng(0).normal(0, _FIRST_FACTOR_SPREAD, (rank, len(terms)))
