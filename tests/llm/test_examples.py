@@ -20,6 +20,15 @@ def test_the_sample_is_bounded_balanced_weighted_and_repeatable(labelled, bounds
     assert sorted(draw_examples(documents.repartition(7), labels, **bounds).collect()) == sample
 
 
+def test_long_texts_are_drawn_while_there_is_room(spark):
+    sizes = [(0, 10)] * 50 + [(0, 2000)] * 3 + [(0, 4800), (1, 5000), (1, 5001)]
+    documents = samples.documents(spark, [(no, f"{no:0{size}}") for no, (_, size) in enumerate(sizes)])
+    labels = samples.labels(spark, [(no, label) for no, (label, _) in enumerate(sizes)])
+    sample = draw_examples(documents, labels, 1000, 10_000).collect()
+    assert sorted((row.label, len(row.text)) for row in sample) == [(0, 10)] * 50 + [(0, 2000)] * 2 + [(1, 5000)]
+    assert sum(row.weight * row.label for row in sample) / len(sample) == pytest.approx(2 / len(sizes))
+
+
 def test_copies_count_once_and_odd_labels_not_at_all(spark):
     documents = samples.documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (None, "c")])
     labels = samples.labels(spark, [(1, 1), (1, 1), (2, 1), (3, 0), (4, None), (4, 7), (None, 1), (99, 0)])

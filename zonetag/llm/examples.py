@@ -22,6 +22,9 @@ def draw_examples(documents: DataFrame, labels: DataFrame, max_rows: int, max_by
     share of its label, and a ``draw`` that puts the examples in a fixed random order. Copies of a
     text count once, and an id that very many rows share gives only a few of them. The sample depends on
     the rows alone, not on their order or partitions.
+
+    A text over a sixteenth of its label's bytes is drawn after the shorter ones, if it fits the room that
+    they leave, so that a few long texts cannot crowd out all others.
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label").where("label IN (0, 1)")
     texts = texts_by_id(documents)
@@ -34,24 +37,41 @@ def draw_examples(documents: DataFrame, labels: DataFrame, max_rows: int, max_by
     total = F.when(F.col("label") == 1, totals[1]).otherwise(totals[0])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53 * total
     drawn = known.where(place < rows_each).orderBy(place, "doc_id", "label").limit(max_rows)
-    fitting = texts.where(F.octet_length("text") <= bytes_each // _LEAST_TEXTS_IN_BUDGET)
+    fitting = texts.where(F.octet_length("text") <= bytes_each)
     found = fitting.join(F.broadcast(drawn), "doc_id").where(f"pmod(xxhash64(text), sharers) < {_TEXTS_PER_ID}")
     examples = materialize(found.select("text", "label").distinct()).withColumn("draw", F.xxhash64("text", "label"))
 
     sizes = examples.select("label", "draw", F.octet_length("text")).orderBy("draw").limit(max_rows).toArrow()
     classes, draws, lengths = (column.to_numpy() for column in sizes.columns)
     kept = {
-        label: draws[classes == label][np.cumsum(lengths[classes == label], dtype=np.int64) <= bytes_each]
+        label: _fill(draws[classes == label], lengths[classes == label], bytes_each)
         for label in np.unique(classes).tolist()
     }
-    per_labelled_row = sum(map(len, kept.values())) / max(1, sum(totals[label] for label in kept))
+    counts = {label: len(short) + len(long) for label, (short, long) in kept.items()}
+    per_labelled_row = sum(counts.values()) / max(1, sum(totals[label] for label in kept))
+    is_short = F.octet_length("text") <= bytes_each // _LEAST_TEXTS_IN_BUDGET
     weight = F.lit(None).cast("double")
-    for label, own in kept.items():
-        is_kept = (F.col("label") == label) & (F.col("draw") <= int(own[-1]))
-        weight = F.when(is_kept, per_labelled_row * totals[label] / len(own)).otherwise(weight)
+    for label, (short, long) in kept.items():
+        is_kept = F.col("draw").isin(long)
+        if short:
+            is_kept |= is_short & (F.col("draw") <= short[-1])
+        own_weight = per_labelled_row * totals[label] / counts[label]
+        weight = F.when((F.col("label") == label) & is_kept, own_weight).otherwise(weight)
     return examples.withColumn("weight", weight).where("weight IS NOT NULL")
 
 
+def _fill(draws: np.ndarray, lengths: np.ndarray, room: int) -> tuple[list[int], list[int]]:
+    """The draws of the first short texts that fit ``room`` bytes, and of each long one that fits what is left."""
+    is_short = lengths <= room // _LEAST_TEXTS_IN_BUDGET
+    fits = is_short & (np.cumsum(lengths * is_short, dtype=np.int64) <= room)
+    room, long = room - int(lengths[fits].sum()), []
+    for draw, length in zip(draws[~is_short].tolist(), lengths[~is_short].tolist()):
+        if length <= room:
+            long.append(draw)
+            room -= length
+    return draws[fits].tolist(), long
+
+
 def sigmoid(margins: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
