@@ -58,3 +58,9 @@ def _is_near(first: tuple, second: tuple, near: float) -> bool:
         math.isclose(a, b, abs_tol=near) if isinstance(a, float) and b is not None else a == b
         for a, b in zip(first, second, strict=True)
     )
+
+
+def share_of_fullest_task(result):
+    """The greatest share of a result's rows that one task gives."""
+    counts = Counter(task for task, *_ in result.selectExpr("spark_partition_id()", "*").collect())
+    return max(counts.values()) / counts.total()

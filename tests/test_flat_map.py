@@ -5,12 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, share_of_fullest_task
 from tests.model import made_up
 from tests.model.book import Book, Row, areas_around, boxes, first
 from tests.model.geometry import ground
 from tests.model.made_up import square
 from tests.outlines import assert_valid_outline, united
+from zonetag.operators import lookup, outlines, stretches
+from zonetag.operators.geometry import parse_areas
 from zonetag.plans.overlays import flatten_risk_map
 
 
@@ -19,6 +21,12 @@ def map_of(folder, texts):
     return made_up.write_tables(folder, {"boundaries": rows})
 
 
+def pairs_in_a_chain(spark, count, apart):
+    rows = [(1.0, square(no * apart, no * apart, 10)) for no in range(count)]
+    areas = parse_areas(spark.createDataFrame(rows, "steps double, wkt string"))
+    return stretches.meeting_on_lattices(*stretches.runs_and_pieces(areas, ["steps"], ["steps"]))
+
+
 def assert_flattened(rows, book):
     found, envelopes = {key: rest for key, *rest in rows}, boxes(book.areas)
     assert len(found) == len(rows) and set(found) <= {area.boundary_id for area in book.areas}
@@ -58,3 +66,26 @@ def test_a_map_worked_out_by_hand_replaces_an_earlier_one(spark, tmp_path):
     flatten_risk_map(spark, map_of(tmp_path, texts), output)
     expected = [(0, 4.0), (1, 96.0), (3, 50.0), (5, 4e40), (6, 2e40), (7, 0.495)]
     assert_rows(spark.read.parquet(output).select("boundary_id", "area_m2"), expected, near=1e-9)
+
+
+@pytest.mark.parametrize(("count", "apart"), [(2000, 7), (300, 1)], ids=["long", "crowded"])
+def test_edges_are_cut_in_as_many_tasks_as_their_pairs_need(spark, monkeypatch, count, apart):
+    """Either chain of squares forms about 6,000 pairs, which is work for 30 tasks."""
+    monkeypatch.setattr(stretches, "_PAIRS_PER_TASK", 200)
+    assert share_of_fullest_task(stretches.cut_edges(pairs_in_a_chain(spark, count, apart), ground="true")) < 0.1
+
+
+def test_runs_and_pieces_are_joined_in_as_many_tasks_as_they_need(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(lookup, "_PAIRED_ROWS_PER_TASK", 200)
+    pairs = pairs_in_a_chain(spark, 2000, 7)
+    assert pairs.count() == 3 * 2000 - 2
+    assert share_of_fullest_task(pairs) < 0.1
+
+
+def test_a_map_is_flattened_whole_in_many_small_tasks(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(stretches, "_PAIRS_PER_TASK", 10)
+    monkeypatch.setattr(outlines, "_RUNS_PER_TASK", 3)
+    book = Book(map_of(tmp_path, [square(7 * no, 3 * no, 10) for no in range(90)]))
+    flat = flatten_risk_map(spark, book.folder)
+    assert_flattened(rows_of(flat), book)
+    assert len(flat.inputFiles()) > 20

@@ -34,7 +34,7 @@ def covered_sizes(areas: DataFrame, covers: DataFrame) -> DataFrame:
     )
     rims = own_runs.rows.drop("run_id").unionByName(_edges_in_boxes(lattices.rows, cover_runs))
     runs = Boxes.of(rims.selectExpr("*", "monotonically_increasing_id() AS run_id"), stretches.RUN)
-    pairs = runs.meeting(cover_pieces, keys=["steps"], by_pairs=True).unionByName(
+    pairs = stretches.meeting_on_lattices(runs, cover_pieces).unionByName(
         runs.meeting(own_pieces, keys=["area_id"], by_pairs=True), allowMissingColumns=True
     )
     # Each of the two layers numbers its polygons from the start.

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonetag.operators.salting import SALT, KeyLoad
-from zonetag.session import materialize_and_measure, task_count
+from zonetag.session import materialize_and_measure, task_count, tasks_for
 
 BROADCAST_SETTING = "spark.zonetag.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _KEY_ROW_BYTES = 16
+_PAIRED_ROWS_PER_TASK = 50_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -91,7 +92,9 @@ class Lookup:
         if by_pairs and self.is_small:
             probes = probes.repartition(tasks, F.xxhash64(*probes.columns))
         elif by_pairs:
-            probes, rows, keys = KeyLoad.of_pairs(probes, rows, keys).salted(rows)
+            load = KeyLoad.of_pairs(probes, rows, keys)
+            tasks = max(tasks, tasks_for(probes.sparkSession, load.count + load.others, _PAIRED_ROWS_PER_TASK))
+            probes, rows, keys = load.salted(rows)
             probes, rows = probes.repartition(tasks, *keys), rows.repartition(tasks, *keys)
         elif not self.is_small:
             load = KeyLoad.of(probes, keys, identity)

@@ -17,12 +17,13 @@ from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, with_kernel
 from zonetag.operators.geometry import POLYGONS_TYPE
 from zonetag.operators.lookup import look_up
-from zonetag.session import materialize, task_count
+from zonetag.session import materialize, task_count, tasks_for
 
 _STEPS_PER_UNIT = f"min({stretches.steps_per_unit()})"
 
 # The side of a tile in which edges are linked, in tiles of the runs.
 _RUNS_PER_TILE = 32
+_RUNS_PER_TASK = 50_000
 _PATHS_TYPE = "array<struct<xs: array<double>, ys: array<double>, heading: double, last_heading: double>>"
 
 
@@ -54,7 +55,7 @@ def flatten(areas: DataFrame, key: str) -> DataFrame:
 
     members = stretches.covers_on_lattices(changing, layer, "cover_id <= area_id")
     runs, pieces = stretches.runs_and_pieces(members, ["steps", "area_id"], ["steps", "area_id AS cover_id"])
-    edges = _edges_between_owners(runs.meeting(pieces, keys=["steps"], by_pairs=True))
+    edges = _edges_between_owners(stretches.meeting_on_lattices(runs, pieces))
     groups = changing.rows.selectExpr("area_id AS group_id", "steps")
     changed = _assembled(look_up(edges, groups, ["group_id", "steps"], "left_semi").drop("steps"), groups, runs)
     unchanged = layer.rows.join(changing.rows, "area_id", "left_anti").drop("box", "flaw")
@@ -95,18 +96,19 @@ def _with_ground_on_left(rims: DataFrame, *carried: str) -> DataFrame:
 
 def _assembled(edges: DataFrame, groups: DataFrame, runs: Boxes) -> DataFrame:
     """The ``polygons`` and ``size`` of each of the ``groups``, from the edges that are left of some ``runs``."""
-    tasks = task_count(edges.sparkSession)
-    paths = _paths(edges, _RUNS_PER_TILE * runs.typical_tile_side)
+    spark = edges.sparkSession
+    tasks = max(task_count(spark), tasks_for(spark, runs.count, _RUNS_PER_TASK))
+    paths = _paths(edges, _RUNS_PER_TILE * runs.typical_tile_side, tasks)
     gathered = paths.repartition(tasks, "group_id").groupBy("group_id").agg(*named(paths="collect_list(path)"))
     outlines = groups.repartition(tasks, "group_id").join(gathered.hint("merge"), "group_id", "left")
     assembled = with_kernel(outlines, assemble, ["paths", "steps"], f"polygons {POLYGONS_TYPE}, size double")
     return assembled.drop("paths", "steps")
 
 
-def _paths(edges: DataFrame, tile_side: float) -> DataFrame:
+def _paths(edges: DataFrame, tile_side: float, tasks: int) -> DataFrame:
     tile = ["group_id", "tile_x", "tile_y"]
     tiled = edges.selectExpr("*", *(f"floor({axis}1 / {double(tile_side)}) AS tile_{axis}" for axis in "xy"))
     # Members whose edges coincide on the outline give the same stretch.
-    once = tiled.repartition(task_count(edges.sparkSession), *tile).distinct()
+    once = tiled.repartition(tasks, *tile).distinct()
     gathered = once.groupBy(*tile).agg(*named(edges="collect_list(struct(x1, y1, x2, y2, heading))"))
     return gathered.select("group_id", F.explode(F.arrow_udf(link_edges, _PATHS_TYPE)("edges")).alias("path"))

@@ -29,7 +29,8 @@ def key_columns(rows: DataFrame) -> list[str]:
 class KeyLoad:
     """What a sample says about the probes of a join: their ``count``, and the hot keys' ``salts``.
 
-    There are at most a few hot keys per task, whatever the size of the input.
+    There are at most a few hot keys per task, whatever the size of the input. ``others`` is the number of
+    rows on the other side, if they were counted.
     """
 
     probes: DataFrame
@@ -37,6 +38,7 @@ class KeyLoad:
     identity: Sequence[str]
     count: int
     salts: Mapping[int, int]
+    others: int = 0
 
     @classmethod
     def of(cls, probes: DataFrame, keys: Sequence[str], identity: Sequence[str] = ()) -> KeyLoad:
@@ -68,14 +70,14 @@ class KeyLoad:
             sides.groupBy("key")
             .agg(*named(probes="count_if(is_probe)", others="count_if(NOT is_probe)"))
             .rollup("key")
-            .agg(*named(probes="sum(probes)", pairs="sum(double(probes) * others)"))
+            .agg(*named(probes="sum(probes)", others="sum(others)", pairs="sum(double(probes) * others)"))
             .orderBy(F.desc("pairs"), "key")
             .take(shares + 1)
         )
-        (_, count, pairs), *loads = heaviest or [(None, 0, 0)]
+        (_, count, others, pairs), *loads = heaviest or [(None, 0, 0, 0)]
         fair = max(pairs / shares, _LEAST_ROWS_PER_SALT)
         salts = {load.key: min(math.ceil(load.pairs / fair), load.probes) for load in loads if load.pairs > fair}
-        return cls(probes, keys, (), count, salts)
+        return cls(probes, keys, (), count, salts, others)
 
     def salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, Sequence[str]]:
         """Deal the probes of each hot key over its salts and copy its ``rows`` to all of them.

@@ -19,7 +19,7 @@ from zonetag.operators.box_join import Boxes
 from zonetag.operators.columns import named, other_columns
 from zonetag.operators.edges import area_runs
 from zonetag.operators.geometry import PIECES_TYPE
-from zonetag.session import materialize, task_count
+from zonetag.session import materialize, task_count, tasks_for
 
 SIDES = ("left", "right")
 ENDS = ("x", "y", "next_x", "next_y")
@@ -30,6 +30,9 @@ _ON_EDGE = "PARTITION BY run_id, edge_no"
 _ALONG = "ORDER BY x, IF(heading < 0, -y, y)"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+# A task holds the contacts of its pairs in up to six sorts at once.
+_PAIRS_PER_TASK = 20_000
+
 
 def steps_per_unit(box: Box = BOX) -> str:
     """The finest lattice for a box: seven decimals, or as many as leave its coordinates 15 digits."""
@@ -76,13 +79,23 @@ def runs_and_pieces(areas: DataFrame, of_runs: Sequence[str], of_pieces: Sequenc
     return Boxes.of(runs, RUN), Boxes.of(pieces, PIECE)
 
 
+def meeting_on_lattices(runs: Boxes, pieces: Boxes) -> DataFrame:
+    """Pair the runs with the pieces that they meet and that have the same ``steps``."""
+    # For a floating-point key, Spark would shuffle once more and choose the number of tasks itself.
+    decimals = "int(round(log10(steps))) AS _decimals"
+    runs, pieces = runs.select("*", decimals, box=RUN), pieces.select("* EXCEPT (steps)", decimals, box=PIECE)
+    return runs.meeting(pieces, keys=["_decimals"], by_pairs=True).drop("_decimals")
+
+
 def cut_edges(pairs: DataFrame, **kinds: str) -> DataFrame:
     """From pairs of a ``run`` and a ``piece``: one row per contact, with the stretch from there to the next.
 
     Each of the ``kinds`` is a condition on a pair's other columns. The flags ``{kind}_left`` and
     ``{kind}_right`` say whether such a polygon lies on that side. Of the contacts at one position, just
-    one ``has_length``.
+    one ``has_length``. The pairs are counted first, so that a larger or more crowded map makes more tasks
+    and not fuller ones.
     """
+    tasks = tasks_for(pairs.sparkSession, pairs.count(), _PAIRS_PER_TASK)
     met = pairs.mapInArrow(contacts, f"{pairs.drop('run', 'piece').schema.toNullable().toDDL()}, {CONTACT}")
     in_polygon, on_edge = f"OVER ({_ON_EDGE}, polygon_id {_ALONG} {_SO_FAR})", f"OVER ({_ON_EDGE} {_ALONG})"
     flags = [
@@ -92,7 +105,7 @@ def cut_edges(pairs: DataFrame, **kinds: str) -> DataFrame:
     ]
     ends = [f"coalesce(lead({axis}) {on_edge}, end_{axis}) AS next_{axis}" for axis in "xy"]
     return (
-        met.repartition("run_id")
+        met.repartition(tasks, "run_id")
         .selectExpr("*", *(f"sum(int(flips_{side})) {in_polygon} % 2 = 1 AS _in_{side}" for side in SIDES))
         .selectExpr("*", *(f"IF(flips_{side}, IF(_in_{side}, 1, -1), 0) AS _entered_{side}" for side in SIDES))
         .selectExpr(*met.columns, *ends, *flags)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 import weakref
@@ -69,3 +70,11 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle has before Spark merges small ones."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, count: int, per_task: int) -> int:
+    """How many tasks keep all cores busy and share ``count`` rows at no more than ``per_task`` each.
+
+    Spark sizes tasks by their compressed bytes, which is no guide where rows swell after the shuffle.
+    """
+    return max(math.ceil(count / per_task), spark.sparkContext.defaultParallelism)
