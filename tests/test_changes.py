@@ -1,7 +1,10 @@
 import itertools
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, share_of_fullest_task
 from tests.model.book import after_changes, areas_around, first, grouped, in_order
+from tests.model.made_up import square
+from zonetag.operators import box_join
+from zonetag.operators.containment import AreaIndex
 from zonetag.plans import changes
 from zonetag.plans.tag_store import TagStore
 
@@ -59,3 +62,14 @@ def test_poi_tag_history(spark, book):
         periods = [(*run, end) for run, end in zip(runs, ends) if run[0] is not None]
         expected += [(key, no, *period) for no, period in enumerate(periods, 1)]
     assert_rows(changes.poi_tag_history(spark, book.folder), expected)
+
+
+def test_states_are_tagged_in_as_many_tasks_as_they_need(spark, monkeypatch, no_broadcast):
+    """Half of the states lie in the first square, and a third of all are just outside their square."""
+    monkeypatch.setattr(box_join, "_POINTS_PER_TASK", 1000)
+    squares = [(no, square(100 * no, 0, 10)) for no in range(500)]
+    index = AreaIndex.for_tagging(spark.createDataFrame(squares, "boundary_id bigint, wkt string"))
+    states = spark.range(90_000).selectExpr("id", "id % 2 * (id % 500) * 100D + 5 AS x", "id % 3 * 5D + 1 AS y")
+    tagged = index.tag(states, unique=True).select("id", "boundary_id")
+    assert_rows(tagged, [(no, no % 2 * (no % 500) if no % 3 < 2 else None) for no in range(90_000)])
+    assert share_of_fullest_task(tagged) < 0.1

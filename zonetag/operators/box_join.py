@@ -19,6 +19,9 @@ from zonetag.session import materialize_and_measure
 _SIZE_BINS = 2048
 _TILE_KEY_BYTES = 24
 
+# A point takes about a kilobyte in the join and in the aggregates that follow in the same task.
+_POINTS_PER_TASK = 150_000
+
 
 @dataclass(frozen=True)
 class Boxes:
@@ -82,6 +85,7 @@ class Boxes:
             f"{self.box.covers(POINT.box)} AND ({condition})",
             how,
             identity=key_columns(points),
+            probes_per_task=_POINTS_PER_TASK,
         )
 
     def partitioning(self, pairs: DataFrame) -> list[str]:

@@ -6,6 +6,7 @@ while a spatial join is skewed by work. So the spatial operators make both choic
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -80,6 +81,7 @@ class Lookup:
         how: str = "inner",
         identity: Sequence[str] = (),
         by_pairs: bool = False,
+        probes_per_task: float = math.inf,
     ) -> DataFrame:
         """Join ``probes``, on the left, with these rows on equal ``keys`` and an SQL condition.
 
@@ -87,6 +89,8 @@ class Lookup:
         salted, the result has a ``SALT`` column; grouping by it and the keys needs no further shuffle.
         For ``identity``, see ``KeyLoad.of``. ``by_pairs`` spreads the pairs evenly over all tasks,
         however few bytes the two sides have; it is for joins whose pairs are many or costly.
+        ``probes_per_task`` is for probes that swell after a shuffled join: once they are more than that
+        for every core, the number of tasks follows them.
         """
         rows, tasks = self.rows, task_count(probes.sparkSession)
         if by_pairs and self.is_small:
@@ -97,8 +101,11 @@ class Lookup:
             probes, rows, keys = load.salted(rows)
             probes, rows = probes.repartition(tasks, *keys), rows.repartition(tasks, *keys)
         elif not self.is_small:
-            load = KeyLoad.of(probes, keys, identity)
+            load = KeyLoad.of(probes, keys, identity, probes_per_task)
             probes, rows, keys = load.salted(self._needed_by(load))
+            needed = tasks_for(probes.sparkSession, load.count, probes_per_task)
+            if needed > probes.sparkSession.sparkContext.defaultParallelism:
+                probes, rows = (side.repartition(max(tasks, needed), *keys) for side in (probes, rows))
         theirs = {key: f"_their_{key}" for key in keys}
         rows = rows.withColumnsRenamed(theirs).hint("broadcast" if self.is_small else "merge")
         equal = " AND ".join(f"{key} = {other}" for key, other in theirs.items())

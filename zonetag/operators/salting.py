@@ -41,8 +41,13 @@ class KeyLoad:
     others: int = 0
 
     @classmethod
-    def of(cls, probes: DataFrame, keys: Sequence[str], identity: Sequence[str] = ()) -> KeyLoad:
-        """With an ``identity``, the columns that tell probes apart, Spark samples right at the scan."""
+    def of(
+        cls, probes: DataFrame, keys: Sequence[str], identity: Sequence[str] = (), per_task: float = math.inf
+    ) -> KeyLoad:
+        """With an ``identity``, the columns that tell probes apart, Spark samples right at the scan.
+
+        If a task is to get only ``per_task`` probes, the salts are made small enough for that.
+        """
         is_drawn = f"rand(0) * {_SAMPLE_ONE_IN} < 1"
         if identity:
             is_drawn = f"pmod(xxhash64({', '.join(identity)}), {_SAMPLE_ONE_IN}) = 0"
@@ -56,7 +61,7 @@ class KeyLoad:
             .take(shares + 1)
         )
         count = loads.pop(None, 0)
-        fair = max(count / shares, _LEAST_ROWS_PER_SALT)
+        fair = max(min(count / shares, per_task / _SALTS_PER_TASK), _LEAST_ROWS_PER_SALT)
         salts = {key: math.ceil(load / fair) for key, load in loads.items() if load > fair}
         return cls(probes, keys, identity, count, salts)
 

@@ -72,7 +72,7 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, count: int, per_task: int) -> int:
+def tasks_for(spark: SparkSession, count: int, per_task: float) -> int:
     """How many tasks keep all cores busy and share ``count`` rows at no more than ``per_task`` each.
 
     Spark sizes tasks by their compressed bytes, which is no guide where rows swell after the shuffle.
